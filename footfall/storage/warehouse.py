@@ -19,14 +19,15 @@ from collections import deque
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.files import Files
 from footfall.runtime import cached
 from footfall.storage.schemas import TableSpec
 
-READER_GRACE_S = 3600
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 _MANIFESTS_KEPT = 10
 _WHOLE_TABLE = ""
 
@@ -47,13 +48,15 @@ class ParquetTable:
     `reader_grace_s`. Folders of earlier runs are never removed; `unused_folders` lists them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, reader_grace_s: float = READER_GRACE_S):
+    reader_grace_s = 3600
+    max_appends = 256
+
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self._data = f"{path}/data"
         self._manifests = f"{path}/manifests"
         self._files = Files(spark, path)
-        self._reader_grace_s = reader_grace_s
         self._own_manifests: deque[str] = deque()
         self._own_writes: dict[str, float | None] = {}
 
@@ -72,9 +75,9 @@ class ParquetTable:
         schema = self.spec.schema
         return self.spark.read.schema(schema).option("basePath", self._data).parquet(*paths).selectExpr(*schema.names)
 
-    def partitions(self) -> dict[str, int]:
-        """The value of each partition, as text, with the number of writes that it is spread over."""
-        return {value: len(folders) for value, folders in self._manifest().folders.items()}
+    def partitions(self) -> list[str]:
+        """The values of the partitions that hold rows, as text."""
+        return sorted(self._manifest().folders)
 
     def replace(self, rows: DataFrame, partitions: Iterable[object] = (), batch: int | None = None) -> None:
         """Replace `partitions` and every other partition that `rows` has; a listed one may end up empty."""
@@ -84,21 +87,25 @@ class ParquetTable:
         self._commit(base, kept | self._write(rows), batch)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add `rows`. A partition that many appends have scattered over small files is then rewritten whole."""
         base = self._manifest()
         grown = {value: base.folders.get(value, []) + folders for value, folders in self._write(rows).items()}
         self._commit(base, base.folders | grown, batch)
+        scattered = [value for value, folders in grown.items() if len(folders) > self.max_appends]
+        if scattered:
+            self.replace(self.read(scattered), scattered)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: int | None = None
-    ) -> None:
-        """Replace the partitions that `rows` touches by `combine(their stored rows, rows)`."""
-        if self.spec.partition_by is None:
-            self.replace(combine(self.read(), rows), batch=batch)
-            return
+    def merge(self, rows: DataFrame, combine: Combine, batch: int | None = None) -> list:
+        """Replace the partitions that `rows` touches by `combine(their stored rows, rows)`, and return them.
+
+        A `batch` that was applied before changes nothing. `rows` is evaluated exactly once in either case,
+        which a stateful stream needs in order to advance its state.
+        """
         with cached(rows):
-            touched = partition_values(rows, self.spec.partition_by)
-            if touched:
+            touched = partition_values(rows, self.spec.partition_by or F.lit(_WHOLE_TABLE))
+            if touched and (batch is None or batch > self.last_batch):
                 self.replace(combine(self.read(touched), rows), touched, batch)
+        return touched
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> None:
         """Insert `rows`. One that matches a stored row in `keys` replaces it, except for the `keep` columns."""
@@ -113,12 +120,6 @@ class ParquetTable:
 
         self.merge(rows, combine)
 
-    def compact(self, max_writes: int) -> None:
-        """Rewrite the partitions that appends have spread over more than `max_writes` folders."""
-        crowded = [value for value, writes in self.partitions().items() if writes > max_writes]
-        if crowded:
-            self.replace(self.read(crowded), crowded)
-
     def unused_folders(self) -> list[str]:
         """Folders that were superseded or never committed, for housekeeping while no job is running."""
         current = {folder for folders in self._manifest().folders.values() for folder in folders}
@@ -164,7 +165,7 @@ class ParquetTable:
         now = time.monotonic()
         for write in self._own_writes.keys() - in_use:
             unused_since = self._own_writes[write] = self._own_writes[write] or now
-            if now - unused_since >= self._reader_grace_s:
+            if now - unused_since >= self.reader_grace_s:
                 self._files.discard(f"{self._data}/{write}")
                 del self._own_writes[write]
 
@@ -180,6 +181,6 @@ class Warehouse:
         return ParquetTable(self.spark, f"{self.path}/{spec.name}", spec)
 
 
-def partition_values(rows: DataFrame, column: str) -> list:
+def partition_values(rows: DataFrame, column: Column | str) -> list:
     """The distinct values of a partition column: one for each folder that writing `rows` would touch."""
     return sorted(value for (value,) in rows.select(column).distinct().collect())
