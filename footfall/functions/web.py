@@ -37,6 +37,11 @@ def host_of(url: Column | str) -> Column:
     return F.lower(F.regexp_extract(url, "://([^/?#:]*)", 1))
 
 
+def section_of(url: Column | str) -> Column:
+    """The first step of a URL's path, such as `goods` or `search`; '' for a home page."""
+    return F.regexp_extract(url, "://[^/?#]*/([^/?#]*)", 1)
+
+
 def platform_of(user_agent: Column | str, rules: Sequence[tuple[str, str]] = PLATFORM_RULES) -> Column:
     """The platform of the first rule whose substring occurs in the user agent."""
     agent = F.lower(user_agent)

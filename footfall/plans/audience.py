@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.web import platform_of
-from footfall.operators import audience, traffic
+from footfall.operators import audience, identity, traffic
 from footfall.runtime import scratch_folder
 from footfall.sources import dataset
 from footfall.storage import dashboard
@@ -82,3 +82,8 @@ def visitor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawler_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client addresses with twenty or more page views in one minute."""
     return audience.bursting_addresses(dataset.events(spark, data_dir))
+
+
+def visitor_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitor cookies grouped by chains of shared sessions and addresses."""
+    return identity.clusters(dataset.events(spark, data_dir))

@@ -5,13 +5,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans import audience, commerce, ingest, live, maintenance, navigation, reports, sessions
+from footfall.plans import (
+    audience,
+    commerce,
+    estimates,
+    ingest,
+    live,
+    maintenance,
+    navigation,
+    predictions,
+    reports,
+    sessions,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (ingest, reports, maintenance, sessions, audience, commerce, navigation, live)
+    for module in (ingest, reports, maintenance, sessions, audience, commerce, navigation, live, estimates, predictions)
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__

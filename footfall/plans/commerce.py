@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators import attribution, commerce
+from footfall.operators import attribution, baskets, commerce
 from footfall.sources import dataset, goods
 from footfall.storage.database import Database
 from footfall.vocabulary import EVENT_KEY
@@ -73,3 +73,18 @@ def search_cart_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_source_attribution(spark: SparkSession, data_dir: str, own_host: str = SHOP_HOST) -> DataFrame:
     """Daily payments credited to the outside site that last sent the visitor within seven days."""
     return attribution.payments_by_source(dataset.events(spark, data_dir), own_host)
+
+
+def carted_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that at least two sessions carted together, with their lift."""
+    return baskets.carted_together(dataset.events(spark, data_dir))
+
+
+def frequent_cart_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of products, of any size, that are often carted in one session: candidates for bundles."""
+    return baskets.frequent_sets(dataset.events(spark, data_dir))
+
+
+def similar_goods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products viewed by largely the same sessions, for a list of alternatives."""
+    return baskets.viewed_alike(dataset.events(spark, data_dir))

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators import navigation
+from footfall.operators import navigation, page_graph, sequences
 from footfall.sources import dataset
 
+HOME_PAGE = "https://shop.example/"
+
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sessions move from page to page, and how long they stay before moving."""
@@ -14,3 +16,23 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_and_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where sessions begin, end and bounce, and which landings lead to orders."""
     return navigation.landings_and_exits(dataset.events(spark, data_dir))
+
+
+def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages' PageRank over the links that visitors followed."""
+    return page_graph.page_rank(dataset.events(spark, data_dir))
+
+
+def click_distance(spark: SparkSession, data_dir: str, home_page: str = HOME_PAGE) -> DataFrame:
+    """How many clicks each page lies from the home page, along links that visitors really used."""
+    return page_graph.click_distance(dataset.events(spark, data_dir), home_page)
+
+
+def page_order_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each page, the chance that browsing on from it ends in an order."""
+    return page_graph.order_chance(dataset.events(spark, data_dir))
+
+
+def frequent_event_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical orders of viewing, searching, carting and paying within sessions."""
+    return sequences.frequent_sequences(dataset.events(spark, data_dir))

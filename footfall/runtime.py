@@ -33,6 +33,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Tasks for a stage that adaptive execution cannot size: the user's shuffle partitions, else one per core."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach. It is removed when the application ends."""
     files, run_folder = _run_folder(spark, _shared_folder(spark))

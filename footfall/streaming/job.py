@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from footfall.runtime import parallelism
 from footfall.storage.warehouse import Warehouse
 
 # State lives on disk rather than on the heap, and each batch uploads only what it changed.
@@ -81,7 +82,7 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     The first run fixes the number of state partitions for good, and each costs a commit in every batch. One
     per core therefore suits better than Spark's constant 200.
     """
-    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
