@@ -1,28 +1,29 @@
-"""Segments of visitors who behave alike."""
+"""Segments of visitors who behave alike, by k-means over the logarithms of their activity counts.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+Most visitors share their counts with many others, so the clustering runs on the distinct points, weighted.
+MLlib's k-means ignores weights when it seeds, and would spend centres on a handful of crawlers. It is seeded
+here from the most common points instead, which also makes reruns give the same groups on any cluster.
+"""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import count_events
-from footfall.operators.skew import number_rows
-from footfall.runtime import cached, materialize, materialize_measured
+from footfall.runtime import cached, materialize
 from footfall.vocabulary import ADD_TO_CART, PAGE_VIEW, PAYMENT, SEARCH
 
 COUNTED_EVENTS = {"page_views": PAGE_VIEW, "searches": SEARCH, "carts": ADD_TO_CART, "payments": PAYMENT}
 COUNTS = ("sessions", *COUNTED_EVENTS)
 
-_POINTS_PER_TASK = 100_000
-_SEEDS = range(10)
+_SEED_POINTS = 2000
+_SEED_TRIALS = 8
+_MAX_STEPS = 50
+_SETTLED_SHIFT = 0.01
 
 
 def segment_visitors(events: DataFrame, segments: int = 5) -> DataFrame:
-    """Each visitor's activity counts and `segment`, found by k-means over the counts' logarithms.
-
-    Most visitors share their counts with many others, so the clustering runs on the distinct points, weighted.
-    Those are laid out in a way that depends on the data alone, so reruns give the same groups on any cluster.
-    """
+    """Each visitor's activity counts and `segment`, numbered from 0 in rising order of activity."""
     visitors = materialize(
         events.groupBy("uid").agg(
             F.count_distinct("sid").alias("sessions"),
@@ -30,16 +31,57 @@ def segment_visitors(events: DataFrame, segments: int = 5) -> DataFrame:
         ),
         "visitor-counts",
     )
-    points, found = materialize_measured(visitors.groupBy(*COUNTS).count(), "points", count=F.count("*"))
-    if found["count"] <= segments:
-        assigned = visitors.join(number_rows(points, COUNTS, "segment", first=0), list(COUNTS))
-        return assigned.select("uid", *COUNTS, F.col("segment").cast("int"))
-
-    position = array_to_vector(F.array(*map(F.log1p, COUNTS)))
-    laid_out = points.repartition(found["count"] // _POINTS_PER_TASK + 1, *COUNTS).sortWithinPartitions(*COUNTS)
-    with cached(laid_out.withColumn("features", position)) as weighted:
-        for seed in _SEEDS:
-            model = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=50, tol=5e-3, seed=seed).fit(weighted)
-            if model.transform(weighted).select("segment").distinct().count() == segments:
+    with cached(visitors.groupBy(*COUNTS).count()) as points:
+        common = np.array(points.orderBy(F.desc("count"), *COUNTS).limit(_SEED_POINTS).collect(), dtype=float)
+        if not len(common):
+            return visitors.withColumn("segment", F.lit(0))
+        centres = _refine(points, _seed(np.log1p(common[:, :-1]), common[:, -1], min(segments, len(common))))
+    return visitors.withColumn("segment", _nearest(centres))
+
+
+def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Move each centre to the mean of its visitors until the centres settle, or one would lose them all."""
+    means = [F.sum(F.log1p(name) * F.col("count")) / F.sum("count") for name in COUNTS]
+    proposed = centres
+    for _ in range(_MAX_STEPS):
+        moved = sorted(points.groupBy(_nearest(proposed)).agg(*means).collect())
+        if len(moved) < len(centres):
+            break
+        centres, proposed = proposed, np.round(np.array(moved)[:, 1:], 9)
+        if np.abs(proposed - centres).max() < _SETTLED_SHIFT:
+            break
+    return centres
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    def distance(centre: np.ndarray) -> str:
+        return " + ".join(f"pow(log1p({name}) - {value:.9f}D, 2)" for name, value in zip(COUNTS, centre))
+
+    options = ", ".join(f"struct({distance(centre)} AS distance, {n} AS segment)" for n, centre in enumerate(centres))
+    return F.expr(f"array_min(array({options})).segment")
+
+
+def _seed(points: np.ndarray, weights: np.ndarray, segments: int) -> np.ndarray:
+    """The best of several weighted k-means++ runs over a bounded list of points."""
+    random = np.random.default_rng(0)
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    def trial() -> np.ndarray:
+        centres = points[[random.choice(len(points), p=weights / weights.sum())]]
+        while len(centres) < segments:
+            pull = weights * distances(centres).min(axis=1)
+            centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
+        proposed = centres
+        for _ in range(_MAX_STEPS):
+            shares = (distances(proposed).argmin(axis=1) == np.arange(segments)[:, None]) * weights
+            if not shares.any(axis=1).all():
+                break
+            centres, proposed = proposed, shares @ points / shares.sum(axis=1, keepdims=True)
+            if np.array_equal(centres, proposed):
                 break
-    return model.transform(visitors.withColumn("features", position)).drop("features")
+        return centres
+
+    best = min((trial() for _ in range(_SEED_TRIALS)), key=lambda centres: weights @ distances(centres).min(axis=1))
+    return best[np.argsort(best.sum(axis=1), kind="stable")]

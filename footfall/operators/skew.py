@@ -85,7 +85,7 @@ def with_running_total(rows: DataFrame, keys: Sequence[str], position: str, amou
     return (
         ranged.join(offsets, [*keys, "_range"])
         .withColumn("running_total", F.col("_offset") + F.sum(amount).over(within_range))
-        .drop("_range", "_offset")
+        .select(*rows.columns, "running_total", "group_total")
     )
 
 

@@ -86,19 +86,10 @@ def kafka_lines(records: DataFrame) -> DataFrame:
     return _as_log(records, line_id=F.col("offset"), feed=F.col("partition"), received_ms=F.unix_millis("timestamp"))
 
 
-def socket_feeds(spark: SparkSession, addresses: Sequence[tuple[str, int]]) -> DataFrame:
-    """The lines of several (host, port) sockets as one stream. Sockets cannot resend what a crash lost."""
-    return unite(
-        [
-            _as_log(
-                spark.readStream.load(format="socket", host=host, port=port, includeTimestamp=True),
-                line_id=F.lit(None),
-                feed=F.lit(feed),
-                received_ms=F.unix_millis("timestamp"),
-            )
-            for feed, (host, port) in enumerate(addresses)
-        ]
-    )
+def socket_feed(spark: SparkSession, host: str, port: int, feed: int = 0) -> DataFrame:
+    """The lines that a TCP server sends; `unite` joins several. A socket cannot resend what a crash lost."""
+    lines = spark.readStream.load(format="socket", host=host, port=port, includeTimestamp=True)
+    return _as_log(lines, line_id=F.lit(None), feed=F.lit(feed), received_ms=F.unix_millis("timestamp"))
 
 
 def _check_start(start: str) -> None:

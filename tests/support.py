@@ -1,20 +1,27 @@
 """Helpers for building small inputs and for comparing results."""
 
+import io
 import math
 import os
 from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from footfall.files import Files
 from footfall.functions.time import day_of
+from footfall.operators.geo import AddressRules, load_rules
 from footfall.plans.definitions import sql_definition
 from footfall.sources.dataset import SCHEMAS
+from footfall.storage.schemas import TableSpec
 
 TABLES = {**SCHEMAS, "goods_catalog": "goods_id bigint, cat_id bigint"}
 
@@ -48,6 +55,14 @@ def events_frame(spark: SparkSession, events) -> DataFrame:
     return frame(spark, SCHEMAS["event_log"], events).withColumn("event_date", day_of("access_time"))
 
 
+def stored_events(data_dir: str) -> list[dict]:
+    return pq.read_table(Path(data_dir) / "event_log.parquet").to_pylist()
+
+
+def is_blank(text: str | None) -> bool:
+    return all(char.isspace() and char not in "\x85\u00a0\u2007\u202f" for char in text or "")
+
+
 def beacon(at: int = 0, ip: str = "0.0.0.5", **parameters) -> str:
     """A raw line `at` milliseconds after T0. A parameter given as None is left out."""
     sent = {"en": "e_pv", "uid": "u", "sid": "s", **parameters}
@@ -60,6 +75,30 @@ def rule_line(start, end, country="C", province="P", city="X") -> str:
     return f"a|b|{start}|{end}|continent|{country}|{province}|{city}|district|carrier|1|Country|CC|0.0|0.0"
 
 
+def rules_of(spark: SparkSession, *lines: str) -> AddressRules:
+    return load_rules(frame(spark, "line string", [(line,) for line in lines]))
+
+
+@contextmanager
+def failing_commit(spec: TableSpec):
+    """Expect the block to fail because a table's files are written but cannot be committed."""
+    create_text = Files.create_text
+
+    def create_or_fail(files, path, text):
+        if f"/{spec.name}/" in path:
+            raise OSError("simulated outage")
+        create_text(files, path, text)
+
+    with mock.patch.object(Files, "create_text", create_or_fail), pytest.raises(Exception, match="simulated outage"):
+        yield
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as output:
+        result.explain("formatted")
+    return output.getvalue()
+
+
 def write_data_folder(folder: Path, **tables) -> str:
     """Write every input table to `folder`; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
