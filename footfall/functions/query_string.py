@@ -5,7 +5,9 @@ still percent-encoded. Looking up one name in it is then a plain substring searc
 the parameters it reads, and only the event store builds the full map.
 """
 
-from pyspark.sql import Column
+from urllib.parse import quote
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import split_fields
@@ -14,6 +16,7 @@ _TIDY_REQUEST = r"\A[^?]*+\?(?:[^&=%?]*+=(?=[^&])[^&=%?]*+(?:%\p{XDigit}\p{XDigi
 _ITEM = r"&([^&=]*+=[^&=]++)=*+(?![^&])"
 _BAD_ESCAPE = "%(?![0-9A-Fa-f]{2})"
 _ESCAPED_NAME = "&[^=%]*+%"
+_MARKER = "\x01"
 
 
 def query_if_tidy(request: str) -> Column:
@@ -60,22 +63,35 @@ def parameter(query: Column, name: str) -> Column:
     return F.when(has_parameter(query, name), F.try_url_decode(value))
 
 
-def parameter_map(query: Column) -> Column:
-    """All parameters, decoded. A repeated name keeps its last value."""
-    last_first = F.reverse(_items(query))
-    decoded = F.struct(
-        F.transform(last_first, _name).alias("names"), F.transform(last_first, _value).alias("values")
+def with_parameter_map(requests: DataFrame, name: str) -> DataFrame:
+    """Add the column `name`: all parameters of `query`, decoded. A repeated name keeps its last value.
+
+    Usually the names are plain and distinct, and all values can be decoded in one call with a marker between
+    them. Other queries are taken apart item by item, which is several times slower.
+    """
+    names, values = F.col("_names"), F.col("_values")
+    marked = F.regexp_replace("query", "&[^=%+]*+=", _MARKER)
+    is_usual = (F.size(values) == F.size(names) + 1) & (F.size(F.array_distinct(names)) == F.size(names))
+    is_usual &= ~F.col("query").contains(_MARKER) & ~F.col("query").contains(quote(_MARKER))
+    at_once = F.map_from_arrays(names, F.slice(values, 2, F.size(names)))
+    return (
+        requests.withColumn("_names", F.regexp_extract_all("query", F.lit("&([^=]*+)="), 1))
+        .withColumn("_values", F.split(F.try_url_decode(marked), _MARKER))
+        .withColumn(name, F.when(is_usual, at_once).otherwise(_item_by_item(F.col("query"))))
+        .drop("_names", "_values")
     )
 
+
+def _item_by_item(query: Column) -> Column:
+    last_first = F.reverse(_items(query))
+    decoded = F.struct(F.transform(last_first, _name).alias("names"), F.transform(last_first, _value).alias("values"))
+
     def first_of_each_name(items: Column) -> Column:
         names = F.array_distinct(items["names"])
-        values = F.transform(
-            names, lambda name: F.element_at(items["values"], F.array_position(items["names"], name).cast("int"))
-        )
-        repeats = F.size(names) < F.size(items["names"])
-        return F.map_from_arrays(names, F.when(repeats, values).otherwise(items["values"]))
+        values = F.transform(names, lambda name: items["values"][F.array_position(items["names"], name) - 1])
+        return F.map_from_arrays(names, values)
 
-    # Passing the decoded items through a one-element array evaluates them once, not once per use.
+    # Passing the decoded items through a one-element array evaluates them once, not once per name.
     return F.transform(F.array(decoded), first_of_each_name)[0]
 
 

@@ -18,6 +18,7 @@ from footfall.sources.logs import parse_days, read_day_logs
 from footfall.storage.event_store import EventStore, distinct_requests, stored_form
 from footfall.storage.schemas import REJECTED_LINES
 from footfall.storage.warehouse import Warehouse
+from footfall.vocabulary import EVENT_KEY
 
 log = logging.getLogger(__name__)
 
@@ -67,10 +68,11 @@ def ingest_days(
         event_days=sorted(found["event_days"]),
     )
 
-    requests = distinct_requests(parsing.with_event_columns(parsing.accepted(checked), zone))
+    beacons = parsing.with_event_columns(parsing.accepted(checked), zone)
+    events, keys = stored_form(distinct_requests(beacons), rules, zone), beacons.select(*EVENT_KEY).distinct()
     concurrently(
         warehouse.spark,
-        lambda: EventStore(warehouse).merge(stored_form(requests, rules, zone), report.event_days),
+        lambda: EventStore(warehouse).merge(events, keys, report.event_days),
         lambda: warehouse.table(REJECTED_LINES).replace(checked.where(rejected), days),
     )
     log.info("lines: %(input_count)d read, %(rejected_count)d rejected, %(output_count)d loaded", found)

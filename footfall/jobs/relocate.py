@@ -12,19 +12,25 @@ _OLD_PLACE = {level: f"old_{level}" for level in PLACE}
 
 
 def relocate(store: EventStore, rules: AddressRules) -> DataFrame:
-    """Give every stored event the place that `rules` assign to its address, and return what changed.
+    """Correct a store in place, and return what changed.
 
-    The changes are found from the key, address and place columns alone. Only days with a change are
-    rewritten, so a run with unchanged rules writes nothing.
+    Only days with a change are rewritten, so a run with unchanged rules leaves the store alone.
     """
-    compared = rules.locate(store.read().withColumnsRenamed(_OLD_PLACE))
-    changes, found = materialize_measured(
-        compared.where(F.array(*PLACE) != F.array(*_OLD_PLACE.values())).select(
-            *EVENT_KEY, "ip", *_OLD_PLACE.values(), *PLACE, "event_date"
-        ),
-        "relocated",
-        days=F.collect_set("event_date"),
-    )
+    changes, found = materialize_measured(moves(store.read(), rules), "relocated", days=F.collect_set("event_date"))
     if found["days"]:
-        store.replace_days(rules.locate(store.table.read(found["days"]).drop(*PLACE)))
-    return changes.drop("event_date")
+        store.replace_days(corrected(store.table.read(found["days"]), rules))
+    return changes
+
+
+def corrected(events: DataFrame, rules: AddressRules) -> DataFrame:
+    """The events with the places that `rules` assign to their addresses."""
+    return rules.locate(events.drop(*PLACE)).select(*events.columns)
+
+
+def moves(events: DataFrame, rules: AddressRules) -> DataFrame:
+    """The events whose place `rules` would change, with the old place and the new."""
+    return (
+        rules.locate(events.withColumnsRenamed(_OLD_PLACE))
+        .where(F.array(*PLACE) != F.array(*_OLD_PLACE.values()))
+        .select(*EVENT_KEY, "ip", *_OLD_PLACE.values(), *PLACE, "event_date")
+    )

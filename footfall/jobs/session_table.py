@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.time import day_of, week_start
 from footfall.operators.sessions import merged_span_measures, session_spans
 from footfall.runtime import materialize_measured
-from footfall.storage.schemas import TableSpec
+from footfall.storage.schemas import Layout, TableSpec
 from footfall.storage.warehouse import Warehouse, partition_values
 from footfall.vocabulary import EVENT_KEY
 
@@ -20,7 +20,7 @@ COUNTED_EVENTS = TableSpec(
     "sessions_counted_events",
     "access_time bigint, uid string, en string, sid string, merge_no int",
     partition_by="merge_no",
-    sort_by=("access_time",),
+    layout=Layout.AS_GIVEN,
 )
 
 

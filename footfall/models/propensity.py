@@ -14,7 +14,7 @@ from footfall.operators.skew import top_per_group
 from footfall.runtime import materialize, materialize_measured
 from footfall.vocabulary import FIRST_VISIT, ORDER
 
-_TOKEN_FEATURES = 512
+_TOKEN_FEATURES = 256
 _RIDGE_PENALTY = 0.005
 
 

@@ -19,7 +19,7 @@ COUNTS = ("sessions", *COUNTED_EVENTS)
 _SEED_POINTS = 2000
 _SEED_TRIALS = 8
 _MAX_STEPS = 50
-_SETTLED_SHIFT = 0.01
+_SETTLED_SHARE = 0.01
 
 
 def segment_visitors(events: DataFrame, segments: int = 5) -> DataFrame:
@@ -40,16 +40,17 @@ def segment_visitors(events: DataFrame, segments: int = 5) -> DataFrame:
 
 
 def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Move each centre to the mean of its visitors until the centres settle, or one would lose them all."""
-    means = [F.sum(F.log1p(name) * F.col("count")) / F.sum("count") for name in COUNTS]
+    """Move each centre to the mean of its visitors, until that would regroup hardly any or empty a segment."""
+    weight = F.col("count")
+    means = [F.sum(F.log1p(name) * weight) / F.sum(weight) for name in COUNTS]
     proposed = centres
-    for _ in range(_MAX_STEPS):
-        moved = sorted(points.groupBy(_nearest(proposed)).agg(*means).collect())
-        if len(moved) < len(centres):
-            break
-        centres, proposed = proposed, np.round(np.array(moved)[:, 1:], 9)
-        if np.abs(proposed - centres).max() < _SETTLED_SHIFT:
+    for step in range(_MAX_STEPS):
+        regrouped = F.sum(F.when(F.col("segment") != _nearest(centres), weight).otherwise(0))
+        groups = points.withColumn("segment", _nearest(proposed)).groupBy("segment")
+        found = np.array(sorted(groups.agg(regrouped, F.sum(weight), *means).collect()))
+        if len(found) < len(centres) or (step and found[:, 1].sum() <= _SETTLED_SHARE * found[:, 2].sum()):
             break
+        centres, proposed = proposed, np.round(found[:, 3:], 9)
     return centres
 
 

@@ -101,8 +101,9 @@ def check_rules(lines: DataFrame) -> DataFrame:
     problem = F.when(start.isNull(), MALFORMED).when(F.bool_or("_overlaps"), OVERLAPPING)
     return (
         _parse_rules(lines)
-        .distinct()
         .withColumn("_block", _blocks(_OVERLAP_BLOCK_BITS))
+        .repartition("_block", "line")
+        .distinct()
         .withColumn("_overlaps", overlaps)
         .groupBy(*RULE_FIELDS, "line")
         .agg(problem.alias("problem"))

@@ -1,6 +1,7 @@
 """Passing values along the edges of a graph, for the iterative queries.
 
-An edge (node, source, weight) says that the value of `node` depends on the value of `source`.
+An edge (node, source, weight) says that the value of `node` depends on the value of `source`. Nodes are
+numbers here, because every step joins and groups on them.
 """
 
 from __future__ import annotations
@@ -11,10 +12,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import ROWS_PER_SALT
-from footfall.runtime import materialize_measured, parallelism
+from footfall.runtime import materialize, materialize_measured, moved_to, parallelism, session_with
 
-_EDGES_PER_TASK = 50_000
-_LEAST_SHORTCUT_BUDGET = 1_000_000
+_EDGES_PER_TASK = 20_000
+_LEAST_BYPASS_BUDGET = 1_000_000
+
+# Every step has the same sizes, so adapting its plan gains nothing and would break the shared partitioning.
+# Without stage numbers in class names, all steps also share one piece of compiled code.
+_STEP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
+
+def number_nodes(rows: DataFrame) -> DataFrame:
+    """Give each row a unique `node` number. The rows are stored, so the numbers survive recomputation."""
+    return materialize(rows.withColumn("node", F.monotonically_increasing_id()), "nodes")
+
+
+def number_edges(edges: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
+    """Replace the names in `node` and `source` by their numbers, dropping edges with an unlisted end."""
+    for end in ("node", "source"):
+        numbers = nodes.select(F.col(name).alias(end), F.col("node").alias("_number"))
+        edges = edges.join(numbers, end).withColumn(end, F.col("_number")).drop("_number")
+    return edges
 
 
 def own_value(column: str) -> Column:
@@ -23,16 +45,18 @@ def own_value(column: str) -> Column:
 
 
 class Graph:
-    """Edges that are partitioned by source and cached once, so that a step shuffles only the nodes' values.
+    """Edges that are partitioned by source and cached once, so that a step is one shuffle of combined values.
 
     Every node gets an edge of weight 0 from itself, which keeps it in the result. The edges of a hub, such as
     the home page, are split by a salt, and its value is copied once for each. Use it as a context manager.
     """
 
-    def __init__(self, nodes: DataFrame, edges: DataFrame, edges_per_salt: int = ROWS_PER_SALT):
-        self._nodes, self._edges_per_salt = nodes, edges_per_salt
-        self._load(edges)
-        self._shortcut_budget = max(self._size, _LEAST_SHORTCUT_BUDGET)
+    edges_per_salt = ROWS_PER_SALT
+
+    def __init__(self, nodes: DataFrame, edges: DataFrame):
+        self._nodes = nodes
+        self._session = session_with(nodes.sparkSession, _STEP_SETTINGS)
+        self._bypass_budget = max(self._load(edges), _LEAST_BYPASS_BUDGET)
 
     def __enter__(self) -> Graph:
         return self
@@ -52,8 +76,9 @@ class Graph:
             if self._hubs is not None:
                 salts = F.explode(F.sequence(F.lit(0), F.coalesce("salts", F.lit(1)) - 1))
                 sent = sent.join(self._hubs, "source", "left").withColumn("salt", salts)
-            values = self._cache.join(sent.hint("merge"), self._keys).groupBy("node").agg(*update)
-        return materialize_measured(values, "node-values", nodes=F.count("*"), **metrics)
+            values = self._cache.join(sent.hint("shuffle_hash"), self._keys).groupBy("node").agg(*update)
+        values, found = materialize_measured(values, "node-values", nodes=F.count("*"), **metrics)
+        return moved_to(values, self._nodes.sparkSession), found
 
     def bypass(self, slow: DataFrame, combined_weight: Column, parallel_weight: Column) -> None:
         """Let nodes depend directly on the sources of the `slow` nodes that they depend on.
@@ -68,31 +93,40 @@ class Graph:
             self._edges.join(slow, "node", "left_semi")
             .groupBy("node")
             .count()
-            .where(F.col("count") * dependents <= self._shortcut_budget)
+            .where(F.col("count") * dependents <= self._bypass_budget)
         )
         onward = self._edges.join(narrow, "node", "left_semi").toDF("source", "onward", "onward_weight")
         weight = F.when(F.col("onward").isNull(), F.col("weight")).otherwise(combined_weight)
-        shortened = (
+        self._cache.unpersist()
+        self._load(
             self._edges.join(onward, "source", "left")
             .select("node", F.coalesce("onward", "source").alias("source"), weight.alias("weight"))
             .groupBy("node", "source")
             .agg(parallel_weight.alias("weight"))
         )
-        self._cache.unpersist()
-        self._load(shortened)
 
-    def _load(self, edges: DataFrame) -> None:
+    def _load(self, edges: DataFrame) -> int:
+        """Store, salt and cache `edges`, and return their number."""
         self._edges, found = materialize_measured(edges.select("node", "source", "weight"), "edges", size=F.count("*"))
-        self._size, self._hubs, self._keys = found["size"], None, ["source"]
+        size = found["size"]
+        tasks = min(parallelism(self._nodes.sparkSession), size // _EDGES_PER_TASK + 2)
         edges = self._edges.union(self._nodes.select("node", "node", F.lit(0)))
 
-        if self._size > self._edges_per_salt:
-            salts = self._edges.groupBy("source").agg(F.ceil(F.count("*") / self._edges_per_salt).alias("salts"))
-            hubs, found = materialize_measured(salts.where(F.col("salts") > 1), "hubs", count=F.count("*"))
-            if found["count"]:
-                self._hubs, self._keys = hubs, ["source", "salt"]
-                salt = F.pmod(F.xxhash64("node"), F.coalesce("salts", F.lit(1)))
-                edges = edges.join(hubs, "source", "left").withColumn("salt", salt).drop("salts")
-
-        tasks = min(parallelism(edges.sparkSession), self._size // _EDGES_PER_TASK + 1)
-        self._cache = edges.repartition(tasks, *self._keys).sortWithinPartitions(*self._keys).persist()
+        self._hubs, self._keys = self._find_hubs(size, tasks), ["source"]
+        if self._hubs is not None:
+            salt = F.pmod(F.xxhash64("node"), F.coalesce("salts", F.lit(1)))
+            edges = edges.join(self._hubs, "source", "left").withColumn("salt", salt).drop("salts")
+            self._keys.append("salt")
+
+        self._session.conf.set("spark.sql.shuffle.partitions", tasks)
+        self._cache = moved_to(edges, self._session).repartition(tasks, *self._keys).persist()
+        return size
+
+    def _find_hubs(self, size: int, tasks: int) -> DataFrame | None:
+        """The sources with more edges than a task's fair share. There are fewer of them than tasks."""
+        fair_share = max(self.edges_per_salt, size // tasks)
+        if size <= fair_share:
+            return None
+        salts = self._edges.groupBy("source").agg(F.ceil(F.count("*") / fair_share).alias("salts"))
+        hubs, found = materialize_measured(salts.where(F.col("salts") > 1), "hubs", count=F.count("*"))
+        return F.broadcast(hubs) if found["count"] else None

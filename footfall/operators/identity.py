@@ -5,11 +5,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.graph import Graph
+from footfall.operators.graph import Graph, number_edges, number_nodes
 from footfall.operators.skew import join_groups
 from footfall.runtime import materialize, materialize_measured
 
-_STEPS_PER_CONTRACTION = 6
+_STEPS_PER_CONTRACTION = 10
 
 
 def clusters(events: DataFrame) -> DataFrame:
@@ -24,12 +24,11 @@ def clusters(events: DataFrame) -> DataFrame:
     anchors = uses.groupBy("kind", "shared").agg(F.min("uid").alias("anchor"), F.count("*").alias("visitors"))
     links = join_groups(uses, anchors.where(F.col("visitors") > 1), ["kind", "shared"], size="visitors")
 
-    visitors = uses.select(F.col("uid").alias("node")).distinct()
-    labelled = materialize(components(visitors, links.select("uid", "anchor")), "components")
-    groups = labelled.groupBy("label").agg(F.min("node").alias("cluster_uid"), F.count("*").alias("cluster_size"))
-    return join_groups(labelled, groups, ["label"], size="cluster_size").select(
-        F.col("node").alias("uid"), "cluster_uid", "cluster_size"
-    )
+    visitors = number_nodes(uses.select("uid").distinct())
+    numbered = number_edges(links.selectExpr("uid AS node", "anchor AS source"), visitors, "uid")
+    labelled = materialize(components(visitors, numbered).drop("node"), "components")
+    groups = labelled.groupBy("label").agg(F.min("uid").alias("cluster_uid"), F.count("*").alias("cluster_size"))
+    return join_groups(labelled, groups, ["label"], size="cluster_size").drop("label")
 
 
 def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             break
         linked = links.select("node").distinct()
         with Graph(linked, links.withColumn("weight", F.lit(0))) as graph:
-            lowest = F.min(F.struct(F.xxhash64("label", F.lit(attempt)), "label"))["label"].alias("label")
+            lowest = F.min_by("label", F.xxhash64("label", F.lit(attempt))).alias("label")
             labels, _ = graph.propagate(linked.withColumn("label", F.col("node")), _STEPS_PER_CONTRACTION, [lowest])
         fusions.append(labels)
         links = links.join(labels, "node").join(labels.toDF("source", "other"), "source").select("label", "other")
@@ -54,8 +53,8 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     chain = [nodes.withColumn("label", F.col("node")), *fusions]
     resolved = chain.pop()
     for earlier in reversed(chain):
-        relabelled = earlier.join(resolved.toDF("label", "final"), "label", "left")
-        resolved = relabelled.select("node", F.coalesce("final", "label").alias("label"))
+        relabelled = earlier.join(resolved.selectExpr("node AS label", "label AS final"), "label", "left")
+        resolved = relabelled.withColumn("label", F.coalesce("final", "label")).drop("final")
     return resolved
 
 

@@ -1,90 +1,95 @@
 """The shop as a graph of pages: their importance, their distance from home and their chance of an order."""
 
 import math
+from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import in_session, is_event, shows_page
 from footfall.functions.web import page_of
-from footfall.operators.graph import Graph, own_value
+from footfall.operators.graph import Graph, number_edges, number_nodes, own_value
 from footfall.operators.navigation import VIEW_ORDER, page_views, with_previous_view
 from footfall.operators.skew import join_groups
 from footfall.runtime import materialize
 from footfall.vocabulary import ORDER
 
-STEPS_PER_PASS = 10
+STEPS_PER_PASS = 12
+
+# A page's score, followed by its scores one, two and more steps before.
+_HISTORY = ("score", *(f"score_{age}" for age in range(1, 8)))
 
 # The two ways in which browsing ends. No page can have these names, since a page holds no `?`.
 _ORDERED, _LEFT = "?ordered", "?left"
 
 
 def link_graph(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The viewed pages as `node`, and the links (node, source, views) followed from one to another."""
+    """The viewed pages as (page, node), and the links (node, source, views) followed from one to another."""
     referrals = materialize(
-        page_views(events)
-        .groupBy(F.col("page").alias("node"), page_of("referrer").alias("source"))
-        .agg(F.count("*").alias("views")),
+        page_views(events).groupBy("page", page_of("referrer").alias("source")).agg(F.count("*").alias("views")),
         "referrals",
     )
-    pages = materialize(referrals.select("node").distinct(), "pages")
-    return pages, referrals.where("node != source").join(pages.toDF("source"), "source", "left_semi")
+    pages = number_nodes(referrals.select("page").distinct())
+    return pages, number_edges(referrals.withColumnRenamed("page", "node").where("node != source"), pages, "page")
 
 
 def page_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """The weighted PageRank of every page, each within `tolerance` of its own size. The scores sum to 1.
 
-    How much each page receives from jumps only scales the solution. It is therefore kept fixed within a pass
-    of steps and rebalanced between passes, instead of summing up the dead ends after every step.
+    How much each page receives from jumps only scales the solution, so it is fixed at 1. Instead of summing up
+    the dead ends after every step, the scores are rescaled to fit that inflow between passes of several steps.
     """
     pages, links = link_graph(events)
-    edges = _shares(links, "source", "views")
-    leads_on = F.col("node").isin(links.select("source"))
-    scores = pages.withColumns({"score": F.lit(1.0), "passes_on": F.when(leads_on, damping).otherwise(0.0)})
-    jump = 1 - damping
+    edges = materialize(_shares(links, "source", "views"), "links")
+    has_links = F.col("node").isin(edges.select("source").distinct())
+    scores = pages.select("node").withColumns(
+        {"score": F.lit(1 / (1 - damping)), "jumps": F.when(has_links, 1 - damping).otherwise(1.0)}
+    )
+    carried = [own_value("jumps").alias("jumps"), *(own_value(new).alias(old) for new, old in pairwise(_HISTORY))]
+    changes = [f"(({new} - {old}) / score)" for new, old in pairwise(_HISTORY)]
     with Graph(pages, edges) as graph:
         while True:
             scores, found = graph.propagate(
-                scores,
+                scores.withColumns(dict.fromkeys(_HISTORY[1:], F.col("score"))),
                 STEPS_PER_PASS,
-                update=[
-                    (jump + damping * _weighted("score")).alias("score"),
-                    own_value("score").alias("before"),
-                    own_value("passes_on").alias("passes_on"),
-                ],
+                update=[(1 + damping * _weighted("score")).alias("score"), *carried],
                 total=F.sum("score"),
-                jumping=F.sum(F.col("score") * (1 - F.col("passes_on"))),
-                change=F.max(F.abs(F.col("score") / F.col("before") - 1)),
+                jumping=F.sum(F.col("score") * F.col("jumps")),
+                change=F.expr("max(abs(score - score_1))"),
+                relative_change=F.expr("max(abs(score / score_1 - 1))"),
+                products=F.expr(f"array({', '.join(f'sum({a} * {b})' for a in changes for b in changes)})"),
             )
-            if not found["nodes"] or found["change"] * _error_growth(found["nodes"], damping) <= tolerance:
-                return scores.select(F.col("node").alias("page"), (F.col("score") / found["total"]).alias("score"))
-            jump = found["jumping"] / found["nodes"]
+            if not found["nodes"] or _error_bound(found, damping) <= tolerance:
+                return pages.join(scores, "node").select("page", (F.col("score") / found["total"]).alias("score"))
+            rescaled = _extrapolated(found["products"]) * (found["nodes"] / found["jumping"])
+            scores = scores.withColumn("score", F.greatest(rescaled, F.lit(1.0)))
 
 
 def click_distance(events: DataFrame, home_page: str) -> DataFrame:
     """The fewest links from `home_page` to every page, and the least page from which that is reached."""
     pages, links = link_graph(events)
-    distances = pages.withColumn("clicks", F.when(F.col("node") == home_page, 0))
-    reached_last = F.col("clicks").isNotNull() & ~F.col("clicks").eqNullSafe(F.col("before"))
+    distances = pages.select("node", F.when(F.col("page") == home_page, 0).alias("clicks"))
     with Graph(pages, links.withColumn("weight", F.lit(1))) as graph:
         while True:
             distances, found = graph.propagate(
                 distances,
                 STEPS_PER_PASS,
                 update=[F.min(F.col("clicks") + F.col("weight")).alias("clicks"), own_value("clicks").alias("before")],
-                changed=F.count_if(reached_last),
+                changed=F.count_if(~F.col("clicks").eqNullSafe(F.col("before"))),
             )
             if not found["changed"]:
                 break
             graph.bypass(distances.where("clicks IS NULL"), F.col("weight") + F.col("onward_weight"), F.min("weight"))
 
+    pages = pages.join(distances, "node").select("node", "page", "clicks")
     nearest = (
-        links.join(distances.select(F.col("node").alias("source"), "clicks").dropna(), "source")
+        links.join(pages.withColumnRenamed("node", "source").dropna(), "source")
         .groupBy("node")
-        .agg(F.min(F.struct("clicks", "source"))["source"].alias("via_page"))
+        .agg(F.min(F.struct("clicks", "page"))["page"].alias("via_page"))
     )
-    return distances.join(nearest.where(F.col("node") != home_page), "node", "left").select(
-        F.col("node").alias("page"), F.col("clicks").alias("click_count"), "via_page"
+    return pages.join(nearest, "node", "left").selectExpr(
+        "page", "clicks AS click_count", "IF(clicks > 0, via_page, NULL) AS via_page"
     )
 
 
@@ -95,15 +100,16 @@ def order_chance(events: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     its size. A reload changes no chance, so reloads are left out of the walk.
     """
     moves = materialize(_moves_until_order(events), "moves")
-    views = moves.groupBy("node").agg(F.sum("moves").alias("page_views"))
-    goal = events.sparkSession.range(1).select(F.lit(_ORDERED).alias("node"))
-    nodes = views.select("node").union(goal)
-    edges = _shares(moves.where("node != source"), "node", "moves").where(F.col("source") != _LEFT)
+    staying_ordered = moves.sparkSession.range(1).select(F.lit(_ORDERED), F.lit(_ORDERED), F.lit(1))
+    pages = number_nodes(
+        moves.union(staying_ordered).groupBy(F.col("node").alias("page")).agg(F.sum("moves").alias("page_views"))
+    )
+    edges = _shares(moves.where("node != source"), "node", "moves").union(staying_ordered)
 
     low, high = F.col("low"), F.col("high")
-    chances = nodes.withColumns({"low": (F.col("node") == _ORDERED).cast("double"), "high": F.lit(1.0)})
+    chances = pages.select("node", (F.col("page") == _ORDERED).cast("double").alias("low"), F.lit(1.0).alias("high"))
     is_slow = high - low > 0.5
-    with Graph(nodes, edges.union(goal.select("node", "node", F.lit(1.0)))) as graph:
+    with Graph(pages, number_edges(edges, pages, "page")) as graph:
         while True:
             chances, found = graph.propagate(
                 chances,
@@ -117,8 +123,8 @@ def order_chance(events: DataFrame, tolerance: float = 1e-3) -> DataFrame:
             if found["slow"]:
                 graph.bypass(chances.where(is_slow), F.col("weight") * F.col("onward_weight"), F.sum("weight"))
 
-    chance = F.when(low > 0, F.least((low + high) / 2, F.lit(1.0))).otherwise(0.0)
-    return views.join(chances, "node").select(F.col("node").alias("page"), "page_views", chance.alias("order_chance"))
+    chance = F.when(low > 0, F.least((low + high) / 2, F.lit(1.0))).otherwise(0.0).alias("order_chance")
+    return pages.where(F.col("page") != _ORDERED).join(chances, "node").select("page", "page_views", chance)
 
 
 def _moves_until_order(events: DataFrame) -> DataFrame:
@@ -156,11 +162,23 @@ def _weighted(column: str) -> Column:
     return F.sum(F.col("weight") * F.col(column))
 
 
-def _error_growth(nodes: int, damping: float) -> float:
-    """A bound on a score's relative error, as a multiple of the largest relative change in the last step.
+def _extrapolated(products: list[float]) -> Column:
+    """The mix of the last few scores whose changes cancel best (reduced rank extrapolation).
+
+    Pages that link only to each other converge slowest, and this skips most of that wait. `products` holds
+    the inner products of every two of the last changes.
+    """
+    gram = np.reshape(products, (len(_HISTORY) - 1, -1))
+    mix = np.linalg.solve(gram + 1e-13 * gram.trace() * np.eye(len(gram)), np.ones(len(gram)))
+    return sum(float(part) * F.col(name) for part, name in zip(mix / mix.sum(), _HISTORY))
+
+
+def _error_bound(found: dict, damping: float) -> float:
+    """The greatest relative error that any score can still have, judged by the changes of the last step.
 
-    The error grows with the mean number of links that a walker on the page has followed since their last
-    jump. Every page has at least (1 - damping) / nodes of the walkers, which limits that mean. The factor 2
-    allows for the final division by the total.
+    A change is amplified as the jumps are, which gives one bound. The other grows with the mean number of
+    links that a walker has followed since their last jump, which is limited because every page holds at least
+    (1 - damping) / nodes of the walkers. The factor 2 allows for the final division by the total.
     """
-    return 2 * (math.log((1 - damping) / nodes, damping) + 1 / (1 - damping))
+    links_followed = math.log((1 - damping) / found["nodes"], damping) + 1 / (1 - damping)
+    return 2 * min(found["change"], found["relative_change"] * links_followed)

@@ -112,8 +112,8 @@ def decode_events(lines: DataFrame, zone: str = UTC) -> DataFrame:
 def expand_parameters(lines: DataFrame) -> DataFrame:
     """One row per `line_id` and decoded parameter name. A redelivered line counts once."""
     requests = accepted(read_requests(lines)).select("line_id", "log_day", "query").distinct()
-    parameters = F.explode(query_string.parameter_map(F.col("query")))
-    return requests.select("line_id", "log_day", parameters.alias("param_name", "param_value"))
+    parameters = F.explode_outer("params").alias("param_name", "param_value")
+    return query_string.with_parameter_map(requests, "params").select("line_id", "log_day", parameters).dropna()
 
 
 def _is_accepted() -> Column:

@@ -2,6 +2,7 @@
 
 import math
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame
@@ -9,36 +10,38 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import in_session
 from footfall.functions.numbers import floor_div
-from footfall.functions.time import DAY_MS
-from footfall.operators.skew import SLICE_MS
+from footfall.functions.time import DAY_MS, MINUTE_MS
 from footfall.runtime import materialize, materialize_measured, parallelism
 
 _SCHEMA = "event_names string, step_count int, session_count bigint"
 _STEPS_MINED_PER_TASK = 1_000_000
+_WORTH_SHORTENING = 200
+
+# A sequence is a text with one character per step; the frequent names take the characters from this one on.
+FIRST_SYMBOL = ord("a")
 
 
 def frequent_sequences(events: DataFrame, min_share: Fraction = Fraction(1, 20), min_sessions: int = 3) -> DataFrame:
     """Patterns of event names, in order but not necessarily adjacent, found in `min_share` of the sessions."""
     steps = events.where(in_session())
-    totals = materialize(
-        steps.rollup("en").agg(F.count_distinct("sid").alias("sessions"), F.count("*").alias("steps")), "name-counts"
-    )
-    sessions, step_count = totals.where("en IS NULL").drop("en").first() or (0, 0)
-    needed = max(min_sessions, math.ceil(sessions * min_share))
-    # A frequent pattern occurs in `needed` sessions, which limits its length and the number of frequent names.
-    longest_pattern = step_count // needed
-    names = sorted(row.en for row in totals.dropna().where(F.col("sessions") >= needed).collect())
+    name_counts, length_counts = _census(steps)
+    needed = max(min_sessions, math.ceil(sum(length_counts.values()) * min_share))
+    # No more names than the mean length of a session divided by `min_share` can be frequent.
+    names = sorted(row.en for row in name_counts.where(F.col("count") >= needed).collect())
     if not names:
         return events.sparkSession.createDataFrame([], _SCHEMA)
+    at_least_as_long = zip(length_counts, accumulate(length_counts.values()))
+    longest_pattern = next(length for length, sessions in at_least_as_long if sessions >= needed)
 
     sequences, found = materialize_measured(_sequences(steps, names, longest_pattern), "sequences", count=F.count("*"))
-    miner = PrefixSpan(
+    itemsets = sequences.repartition(parallelism(events.sparkSession)).select(
+        F.transform(F.split("steps", ""), lambda step: F.array(F.ascii(step) - FIRST_SYMBOL)).alias("sequence")
+    )
+    patterns = PrefixSpan(
         minSupport=(needed - 0.5) / found["count"],
         maxPatternLength=longest_pattern,
         maxLocalProjDBSize=_STEPS_MINED_PER_TASK,
-    )
-    itemsets = sequences.select(F.transform("steps", lambda step: F.array(step)).alias("sequence"))
-    patterns = miner.findFrequentSequentialPatterns(itemsets.repartition(parallelism(events.sparkSession)))
+    ).findFrequentSequentialPatterns(itemsets)
     return patterns.select(
         F.array_join(F.transform(F.flatten("sequence"), lambda step: F.lit(names)[step]), ">").alias("event_names"),
         F.size("sequence").alias("step_count"),
@@ -47,7 +50,7 @@ def frequent_sequences(events: DataFrame, min_share: Fraction = Fraction(1, 20),
 
 
 def shortened(steps: Column, alphabet: int, longest_pattern: int) -> Column:
-    """Drop the steps that no pattern of up to `longest_pattern` steps needs; it holds the same such patterns.
+    """Drop the steps that no pattern of up to `longest_pattern` steps needs; the same such patterns remain.
 
     Matching a pattern as early as possible reaches a step only after a certain number of pattern steps. That
     number is tracked for each of the `alphabet` symbols, and steps beyond the limit are left out (Simon's
@@ -55,33 +58,40 @@ def shortened(steps: Column, alphabet: int, longest_pattern: int) -> Column:
     """
 
     def take(state: Column, step: Column) -> Column:
-        cost = state["costs"][step]
+        symbol = F.ascii(step) - FIRST_SYMBOL
+        cost = state["costs"][symbol]
         costs = F.transform(
-            state["costs"], lambda other, symbol: F.when(symbol == step, cost + 1).otherwise(F.least(other, cost + 1))
+            state["costs"], lambda other, index: F.when(index == symbol, cost + 1).otherwise(F.least(other, cost + 1))
         )
-        taken = F.struct(costs.alias("costs"), F.array_append(state["kept"], step).alias("kept"))
+        taken = F.struct(costs.alias("costs"), F.concat(state["kept"], step).alias("kept"))
         return F.when(cost <= longest_pattern, taken).otherwise(state)
 
-    start = F.struct(F.array_repeat(F.lit(1), alphabet).alias("costs"), F.array().cast("array<int>").alias("kept"))
-    return F.when(F.size(steps) > longest_pattern, F.aggregate(steps, start, take)["kept"]).otherwise(steps)
+    start = F.struct(F.array_repeat(F.lit(1), alphabet).alias("costs"), F.lit("").alias("kept"))
+    return F.aggregate(F.split(steps, ""), start, take)["kept"]
+
+
+def _census(steps: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """The number of sessions per event name, and per length rounded up to a power of two, longest first."""
+    length = F.when(F.col("en").isNull(), F.pow(2, F.ceil(F.log2("steps"))).cast("long")).alias("length")
+    per_session = steps.groupingSets([["sid", "en"], ["sid"]], "sid", "en").agg(F.count("*").alias("steps"))
+    counts = materialize(per_session.groupBy("en", length).count(), "session-census")
+    return counts.where("en IS NOT NULL"), dict(sorted(counts.where("en IS NULL").drop("en").collect(), reverse=True))
 
 
 def _sequences(steps: DataFrame, names: list[str], longest_pattern: int) -> DataFrame:
-    """Each session's frequent steps as positions in `names`.
+    """The sequence of each session's frequent steps.
 
-    They are gathered per time slice, then per day, then per session, and shortened at every stage, so that
-    a session of any length is never held whole.
+    Steps are gathered per minute, then per day, then per session, and shortened at every stage, so that a
+    session of any length is never held whole.
     """
-
-    def gathered(pieces: DataFrame, *period: Column) -> DataFrame:
-        in_order = F.flatten(F.sort_array(F.collect_list(F.struct("time", "steps")))["steps"])
+    text = F.col("steps")
+    short = F.when(F.length(text) > _WORTH_SHORTENING, shortened(text, len(names), longest_pattern)).otherwise(text)
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("time", "steps")))["steps"], "")
+
+    symbols = F.lit([chr(FIRST_SYMBOL + position) for position in range(len(names))])
+    symbol = F.map_from_arrays(F.lit(names), symbols)[F.col("en")]
+    pieces = steps.where(F.col("en").isin(names)).select("sid", F.col("access_time").alias("time"), symbol.alias("steps"))
+    for period in ([floor_div("time", MINUTE_MS)], [floor_div("time", DAY_MS)], []):
         joined = pieces.groupBy("sid", *period).agg(F.min("time").alias("time"), in_order.alias("steps"))
-        return joined.select("sid", "time", shortened(F.col("steps"), len(names), longest_pattern).alias("steps"))
-
-    symbol = (F.array_position(F.lit(names), F.col("en")) - 1).cast("int")
-    pieces = steps.where(F.col("en").isin(names)).select(
-        "sid", F.col("access_time").alias("time"), F.array(symbol).alias("steps")
-    )
-    for period_ms in (SLICE_MS, DAY_MS):
-        pieces = gathered(pieces, floor_div("time", period_ms))
-    return gathered(pieces).select("steps")
+        pieces = joined.select("sid", "time", short.alias("steps"))
+    return pieces.select("steps")

@@ -112,7 +112,7 @@ def stream_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _recording(spark: SparkSession, data_dir: str, **layout) -> Recording:
-    return Recording(dataset.log_lines(spark, data_dir), **layout)
+    return Recording(dataset.table(spark, data_dir, "access_log"), **layout)
 
 
 def _play_located(spark: SparkSession, data_dir: str, job_class: type) -> DataFrame:

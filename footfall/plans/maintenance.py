@@ -6,13 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.jobs.relocate import relocate
+from footfall.jobs import relocate
 from footfall.jobs.session_table import SessionTable
 from footfall.operators import dimensions, selection, traffic
 from footfall.plans import workspace
 from footfall.plans.ingest import dedupe_events
 from footfall.runtime import concurrently, materialize
 from footfall.sources import dataset
+from footfall.storage.event_store import EventStore
 from footfall.storage.star_schema import StarSchema
 from footfall.vocabulary import ADD_TO_CART, ORDER, PAGE_VIEW, PAYMENT, PLACE, SEARCH
 
@@ -40,13 +41,10 @@ def filter_events(
 
 
 def relocate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct the stored events' places by the current address rules, and list the events that moved."""
-    store, rules = concurrently(
-        spark,
-        lambda: workspace.event_store(workspace.new_warehouse(spark), data_dir),
-        lambda: dataset.address_rules(spark, data_dir),
-    )
-    return relocate(store, rules)
+    """Write the event history with its places corrected by the current rules, and list the events that moved."""
+    events, rules = dataset.events(spark, data_dir), dataset.address_rules(spark, data_dir)
+    EventStore(workspace.new_warehouse(spark)).replace_days(relocate.corrected(events, rules))
+    return relocate.moves(events, rules).drop("event_date")
 
 
 def merge_session_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,21 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling of `spark` with its current settings plus `settings`. The caller's session stays as it is."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            sibling.conf.set(key, value)
+    return sibling
+
+
+def moved_to(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows, to be planned with the settings of another session. A union takes its left side's."""
+    return session.range(1).select().where("false").unionByName(rows, allowMissingColumns=True)
+
+
 def parallelism(spark: SparkSession) -> int:
     """Tasks for a stage that adaptive execution cannot size: the user's shuffle partitions, else one per core."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)

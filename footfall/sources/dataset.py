@@ -47,13 +47,13 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw beacon lines.
 
-    Parsing costs far more than reading, so a log too small to give each core a split of its own is spread
-    over the cores first. Larger logs are not shuffled.
+    Parsing costs far more than reading, so a log too small to give even half the cores a split is spread
+    over them first. Larger logs are not shuffled.
     """
     lines = table(spark, data_dir, "access_log")
     size = Files(spark, data_dir).size(_path(data_dir, "access_log"))
     cores = spark.sparkContext.defaultParallelism
-    if 2 * _PARSE_BYTES_PER_TASK <= size < cores * _SMALLEST_SPLIT_BYTES:
+    if 2 * _PARSE_BYTES_PER_TASK <= size < cores * _SMALLEST_SPLIT_BYTES / 2:
         return lines.repartition(min(cores, size // _PARSE_BYTES_PER_TASK))
     return lines
 

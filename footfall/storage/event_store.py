@@ -8,11 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.query_string import parameter_map
+from footfall.functions.query_string import with_parameter_map
 from footfall.functions.time import UTC
 from footfall.operators.geo import AddressRules
 from footfall.operators.parsing import with_event_columns
 from footfall.operators.quality import collapse_duplicates
+from footfall.runtime import materialize_measured
 from footfall.storage.schemas import EVENTS
 from footfall.storage.warehouse import Warehouse
 from footfall.vocabulary import EVENT_KEY, PLACE, UNKNOWN
@@ -28,13 +29,25 @@ class EventStore:
         return self.table.read()
 
     def replace_days(self, events: DataFrame) -> None:
-        """Store `events` in place of the days that they lie on. Events from elsewhere may lack `params`."""
+        """Store `events` in place of the days that they lie on. Events from elsewhere may lack `params`.
+
+        They are not shuffled, so input in order of time, such as another event store, gives the best files.
+        """
         self.table.replace(events if "params" in events.columns else events.withColumn("params", F.lit(None)))
 
-    def merge(self, events: DataFrame, days: Collection[date]) -> None:
-        """Add distinct `events`, which lie on `days`. Each replaces, whole, a stored event with its key."""
-        kept = self.table.read(days).join(events, list(EVENT_KEY), "left_anti")
-        self.table.replace(kept.unionByName(EVENTS.conform(events)), days)
+    def merge(self, events: DataFrame, keys: DataFrame, days: Collection[date]) -> None:
+        """Add distinct `events`, which lie on `days`. Each replaces, whole, a stored event with its key.
+
+        `keys` lists the events' keys and is cheaper to compute. Only keys are shuffled to find the stored
+        events that are replaced. A day without any is just added to; the others are copied without them.
+        """
+        replaced, found = materialize_measured(
+            self.table.read(days).select(*EVENT_KEY, "event_date").join(keys, list(EVENT_KEY), "left_semi"),
+            "replaced-events",
+            days=F.collect_set("event_date"),
+        )
+        kept = self.table.read(found["days"]).join(replaced, list(EVENT_KEY), "left_anti")
+        self.table.append(kept.unionByName(EVENTS.conform(events)), dropping=found["days"])
 
 
 def distinct_requests(events: DataFrame) -> DataFrame:
@@ -45,7 +58,8 @@ def distinct_requests(events: DataFrame) -> DataFrame:
 def stored_form(requests: DataFrame, rules: AddressRules | None, zone: str = UTC) -> DataFrame:
     """Requests as rows of the store: known parameters as columns, all of them in `params`, and the place.
 
+    They are gathered by day while they are still narrow, a busy day being split over many tasks.
     Without `rules` every place is `unknown`, to be filled in by relocating the store later.
     """
-    events = with_event_columns(requests, zone).withColumn("params", parameter_map(F.col("query")))
+    events = with_parameter_map(with_event_columns(requests.hint("rebalance", "event_date"), zone), "params")
     return rules.locate(events) if rules else events.withColumns({level: F.lit(UNKNOWN) for level in PLACE})

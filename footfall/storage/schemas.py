@@ -3,10 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from enum import Enum
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from footfall.runtime import parallelism
+
+
+class Layout(Enum):
+    """How rows are dealt to the tasks that write them."""
+
+    BALANCED = "a small partition gets one file and a large one is split over many tasks"
+    FILE_PER_PARTITION = "for summaries, whose partitions stay small however many events there are"
+    AS_GIVEN = "no shuffle, for bulky rows that their producer has already grouped"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -19,9 +31,10 @@ class TableSpec:
     name: str
     ddl: str
     partition_by: str | None = None
+    layout: Layout = Layout.BALANCED
     sort_by: tuple[str, ...] = ()
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
@@ -29,6 +42,16 @@ class TableSpec:
         """Exactly the table's columns, in order and with its types."""
         return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """`rows` in the table's columns, dealt out and sorted for writing."""
+        folder = [self.partition_by] if self.partition_by else []
+        rows = self.conform(rows)
+        if self.layout is Layout.BALANCED:
+            rows = rows.hint("rebalance", *folder)
+        elif self.layout is Layout.FILE_PER_PARTITION:
+            rows = rows.repartition(parallelism(rows.sparkSession), *folder)
+        return rows.sortWithinPartitions(*folder, *self.sort_by) if self.sort_by else rows
+
     def empty(self, spark: SparkSession) -> DataFrame:
         return self.conform(spark.range(1).selectExpr(*(f"NULL AS {name}" for name in self.schema.names))).limit(0)
 
@@ -39,6 +62,7 @@ EVENTS = TableSpec(
     "gid string, country string, province string, city string, url string, referrer string, tt string, "
     "b_usa string, b_rst string, lang string, ct string, params map<string, string>, event_date date",
     partition_by="event_date",
+    layout=Layout.AS_GIVEN,
     sort_by=("access_time",),
 )
 REJECTED_LINES = TableSpec("rejected_lines", "log_day date, reject_reason string, line string", "log_day")
@@ -53,11 +77,12 @@ FLOW_FACTS = TableSpec(
     "stats_location_flow",
     "date_id bigint, location_id bigint, nu bigint, uv bigint, pv bigint, sn bigint, bounces bigint, created date",
     partition_by="date_id",
+    layout=Layout.FILE_PER_PARTITION,
 )
 
 
 def _task_result(name: str, ddl: str) -> TableSpec:
-    return TableSpec(name, f"task_id bigint, {ddl}", partition_by="task_id")
+    return TableSpec(name, f"task_id bigint, {ddl}", partition_by="task_id", layout=Layout.FILE_PER_PARTITION)
 
 
 SESSION_SHARES = _task_result(

@@ -40,6 +40,10 @@ class Manifest:
     last_batch: int = -1
     folders: dict[str, list[str]] = field(default_factory=dict)
 
+    def without(self, partitions: Iterable[object]) -> dict[str, list[str]]:
+        dropped = set(map(str, partitions))
+        return {value: folders for value, folders in self.folders.items() if value not in dropped}
+
 
 class ParquetTable:
     """One table below `path`.
@@ -82,15 +86,17 @@ class ParquetTable:
     def replace(self, rows: DataFrame, partitions: Iterable[object] = (), batch: int | None = None) -> None:
         """Replace `partitions` and every other partition that `rows` has; a listed one may end up empty."""
         base = self._manifest()
-        cleared = set(map(str, partitions))
-        kept = {value: folders for value, folders in base.folders.items() if value not in cleared}
-        self._commit(base, kept | self._write(rows), batch)
+        self._commit(base, base.without(partitions) | self._write(rows), batch)
+
+    def append(self, rows: DataFrame, batch: int | None = None, dropping: Iterable[object] = ()) -> None:
+        """Add `rows` and, in the same commit, drop the earlier rows of the partitions in `dropping`.
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add `rows`. A partition that many appends have scattered over small files is then rewritten whole."""
+        A partition that many appends have scattered over small files is then rewritten whole.
+        """
         base = self._manifest()
-        grown = {value: base.folders.get(value, []) + folders for value, folders in self._write(rows).items()}
-        self._commit(base, base.folders | grown, batch)
+        kept = base.without(dropping)
+        grown = {value: kept.get(value, []) + folders for value, folders in self._write(rows).items()}
+        self._commit(base, kept | grown, batch)
         scattered = [value for value, folders in grown.items() if len(folders) > self.max_appends]
         if scattered:
             self.replace(self.read(scattered), scattered)
@@ -127,13 +133,8 @@ class ParquetTable:
         return [f"{self._data}/{folder}" for folder in stored if folder not in current]
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        """Rebalancing gives a small partition one file and splits a huge one over many tasks."""
-        layout = [self.spec.partition_by] if self.spec.partition_by else []
-        rows = self.spec.conform(rows).hint("rebalance", *layout)
-        if self.spec.sort_by:
-            rows = rows.sortWithinPartitions(*layout, *self.spec.sort_by)
         target = self._files.new_folder(self._data, "write=w")
-        rows.write.partitionBy(*layout).parquet(target)
+        self.spec.arrange(rows).write.parquet(target, partitionBy=self.spec.partition_by)
         write = target.rpartition("/")[2]
         self._own_writes[write] = None
         return self._folders_of(write)

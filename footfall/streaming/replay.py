@@ -13,6 +13,8 @@ from footfall.runtime import scratch_folder
 from footfall.sources import feeds
 from footfall.streaming.job import LiveJob
 
+_LEAST_ROWS_PER_FILE = 2000
+
 
 class Recording:
     """Stored rows cut into `deliveries` by their arrival time, `received_ms`, ready to be played once.
@@ -25,12 +27,16 @@ class Recording:
         self._folder = scratch_folder(self._spark, "recording")
         self._files = Files(self._spark, self._folder)
 
-        first, last = (time or 0 for time in rows.agg(F.min("received_ms"), F.max("received_ms")).first())
+        extent = rows.agg(F.count("*"), F.min("received_ms"), F.max("received_ms")).first()
+        size, first, last = (figure or 0 for figure in extent)
         placement = {
             "delivery": floor_div(F.col("received_ms") - first, (last - first) // deliveries + 1),
             "source": F.col("feed") if by_feed else F.lit(0),
         }
-        rows.withColumns(placement).write.partitionBy(*placement).parquet(f"{self._folder}/pending")
+        # Enough files that every core has lines to parse in every batch.
+        rows_per_file = max(size // (deliveries * self._spark.sparkContext.defaultParallelism) + 1, _LEAST_ROWS_PER_FILE)
+        writer = rows.withColumns(placement).write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(f"{self._folder}/pending", partitionBy=list(placement))
 
     def play(self, job: LiveJob, read_feed: Callable[[str], DataFrame] | None = None) -> DataFrame:
         """Hand over one delivery after the other and return the job's result.

@@ -109,9 +109,9 @@ def test_frequent_event_sequences(spark, request, source):
 
 def test_shortening_a_sequence_keeps_exactly_its_short_patterns(spark):
     rng = random.Random(2)
-    originals = [(rng.choices(range(3), weights=[40, 5, 1], k=rng.randrange(200)),) for _ in range(60)]
-    result = frame(spark, "steps array<int>", originals).withColumn("short", sequences.shortened(F.col("steps"), 3, 4))
-    patterns = [pattern for length in range(1, 5) for pattern in itertools.product(range(3), repeat=length)]
+    originals = [("".join(rng.choices("abc", weights=[40, 5, 1], k=rng.randrange(1, 200))),) for _ in range(60)]
+    result = frame(spark, "steps string", originals).withColumn("short", sequences.shortened(F.col("steps"), 3, 4))
+    patterns = [pattern for length in range(1, 5) for pattern in itertools.product("abc", repeat=length)]
     for steps, short in result.collect():
         assert len(short) < 35
         assert [contains(steps, pattern) for pattern in patterns] == [contains(short, pattern) for pattern in patterns]

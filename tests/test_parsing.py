@@ -5,9 +5,8 @@ import re
 from urllib.parse import unquote_plus
 
 import pytest
-from pyspark.sql import functions as F
 
-from footfall.functions.query_string import parameter_map
+from footfall.functions.query_string import with_parameter_map
 from footfall.operators import parsing, quality
 from tests.support import T0, beacon, frame, rows_of
 
@@ -66,7 +65,7 @@ def test_random_requests_decode_as_by_hand(lines):
     parts = ["&en=", "&en=", "&%65n=", "&a=", "&", "=", "?", "x", "x", "y", "é", "+", "%", "%26", "%3d", "%E4%B8", "%AD"]
     requests = ["/a?" + "".join(rng.choices(parts, k=rng.randrange(9))).removeprefix("&") for _ in range(4000)]
     result = parsing.read_requests(lines(*(f"1.2.3.4|1|server|{request}" for request in requests)))
-    decoded = parsing.with_event_columns(parsing.accepted(result)).select("request", "en", parameter_map(F.col("query")))
+    decoded = with_parameter_map(parsing.with_event_columns(parsing.accepted(result)), "all").select("request", "en", "all")
 
     expected = {request: parameters_by_hand(request) for request in requests}
     assert {request: (en, found) for request, en, found in decoded.collect()} == {
