@@ -13,7 +13,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.functions.time import UTC
+from footfall.functions.time import HOUR_MS, UTC
 from footfall.jobs import reports
 from footfall.jobs.ingest import ingest_days
 from footfall.jobs.relocate import relocate
@@ -75,6 +75,10 @@ class Invocation:
     def events_of_days(self) -> DataFrame:
         return EventStore(self.warehouse()).table.read(logs.parse_days(self.args.days) or None)
 
+    def closing(self) -> live_traffic.DayClosing | None:
+        hours = self.args.close_after_hours
+        return None if hours is None else live_traffic.DayClosing(hours * HOUR_MS, self.args.disorder)
+
     def lines(self) -> DataFrame:
         return feeds.unite([self._feed(number, source) for number, source in enumerate(self.args.source)])
 
@@ -94,8 +98,10 @@ class Invocation:
 
 
 LIVE_JOBS: dict[str, Callable[[Warehouse, Invocation], LiveJob]] = {
-    "traffic": lambda home, run: live_traffic.LocationFlow(home, run.rules(), StarSchema(run.results()), run.args.zone),
-    "closed-day-traffic": lambda home, run: live_traffic.ClosedDayFlow(home, run.rules(), zone=run.args.zone),
+    "traffic": lambda home, run: live_traffic.LocationFlow(
+        home, run.rules(), StarSchema(run.results()), run.closing(), run.args.zone
+    ),
+    "country-traffic": lambda home, run: live_traffic.CountryFlow(home, run.rules(), run.closing(), run.args.zone),
     "daily-visitors": lambda home, run: live_traffic.DailyVisitors(home, zone=run.args.zone),
     "visitor-estimates": lambda home, run: live_traffic.VisitorEstimates(home, run.rules(), run.args.zone),
     "archive": lambda home, run: live_ingest.LogArchive(home),
@@ -216,6 +222,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--start", choices=feeds.STARTS, default="latest", help="where a new Kafka consumer begins")
     command.add_argument("--lines-per-batch", type=int, help="most lines to take from Kafka in one batch")
     command.add_argument("--interval", help="time between batches, such as '5 seconds'")
+    command.add_argument("--close-after-hours", type=int, help="traffic jobs: close each day this long after its end")
+    command.add_argument(
+        "--disorder", default=live_traffic.DayClosing.disorder, help="how far feeds may be read out of arrival order"
+    )
     command.add_argument("--catch-up", action="store_true", help="process what has arrived, then stop")
 
     command = add(query)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def floor_div(number: Column | str, divisor: int) -> Column:
-    """Divide and round towards minus infinity."""
+    """The floor of a quotient, also for negative numbers."""
     number = F.col(number) if isinstance(number, str) else number
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 

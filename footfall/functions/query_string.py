@@ -53,14 +53,15 @@ def with_plain_names(query: Column) -> Column:
     return F.when(query.rlike(_ESCAPED_NAME), respelled).otherwise(query)
 
 
-def has_parameter(query: Column, name: str) -> Column:
-    return query.contains(f"&{name}=")
+def has_parameter(name: str) -> Column:
+    """True if the column `query` holds the parameter `name`."""
+    return F.col("query").contains(f"&{name}=")
 
 
-def parameter(query: Column, name: str) -> Column:
-    """The decoded last value of the parameter `name`, or null if it is absent."""
-    value = F.substring_index(F.substring_index(query, f"&{name}=", -1), "&", 1)
-    return F.when(has_parameter(query, name), F.try_url_decode(value))
+def parameter(name: str) -> Column:
+    """The decoded last value of `name` in the column `query`, or null. The name is letters, digits and `_`."""
+    # Without a match the search yields the whole query, in which nothing precedes the first `&`.
+    return F.expr(f"try_url_decode(nullif(substring_index(substring_index(query, '&{name}=', -1), '&', 1), ''))")
 
 
 def with_parameter_map(requests: DataFrame, name: str) -> DataFrame:

@@ -19,9 +19,9 @@ def carts_by_search(events: DataFrame) -> DataFrame:
 
     An addition is credited to the latest search of its session at or before it.
     """
-    search = F.struct("access_time", "uid", search_keyword("kw").alias("keyword"))
+    search = F.when(is_event(SEARCH), F.struct("access_time", "uid", search_keyword("kw").alias("keyword")))
     steps = events.where(in_session() & (is_search() | is_cart_addition())).select(
-        "sid", "access_time", "uid", (~is_event(SEARCH)).alias("is_cart"), F.when(is_event(SEARCH), search).alias("search")
+        "sid", "access_time", "uid", (~is_event(SEARCH)).alias("is_cart"), search.alias("search")
     )
     return (
         with_previous(steps, ["sid"], ["access_time", "is_cart", "uid"], "search")

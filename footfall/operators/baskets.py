@@ -2,15 +2,14 @@
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import in_session, is_cart_addition, is_product_view
 from footfall.operators.pairs import overlapping_items
-from footfall.operators.skew import join_groups
-from footfall.runtime import materialize, materialize_measured, parallelism
+from footfall.runtime import materialize, materialize_measured
 
 
 def carted_together(events: DataFrame, min_baskets: int = 2) -> DataFrame:
@@ -18,15 +17,14 @@ def carted_together(events: DataFrame, min_baskets: int = 2) -> DataFrame:
     baskets = _products_of_sessions(events, is_cart_addition())
     all_baskets = baskets.agg(F.count_distinct("group")).scalar()
     pairs = overlapping_items(baskets, lambda _: F.lit(min_baskets), lambda shared, *_: shared >= min_baskets)
+    by_chance = F.col("groups_a").cast("double") * F.col("groups_b")
     return pairs.select(
         F.col("item_a").alias("gid_a"),
         F.col("item_b").alias("gid_b"),
         F.col("shared").alias("pair_baskets"),
         F.col("groups_a").alias("baskets_a"),
         F.col("groups_b").alias("baskets_b"),
-        (F.col("shared").cast("double") * all_baskets / (F.col("groups_a").cast("double") * F.col("groups_b"))).alias(
-            "lift"
-        ),
+        (F.col("shared").cast("double") * all_baskets / by_chance).alias("lift"),
     )
 
 
@@ -43,36 +41,49 @@ def viewed_alike(events: DataFrame, threshold: Fraction = Fraction(3, 10), min_s
         return shared * whole >= (sessions_a + sessions_b - shared) * part
 
     pairs = overlapping_items(_products_of_sessions(events, is_product_view()), least_shared, qualifies, min_sessions)
-    return pairs.selectExpr("item_a AS gid_a", "item_b AS gid_b", "shared / (groups_a + groups_b - shared) AS similarity")
+    return pairs.selectExpr(
+        "item_a AS gid_a", "item_b AS gid_b", "shared / (groups_a + groups_b - shared) AS similarity"
+    )
 
 
 def frequent_sets(events: DataFrame, min_share: Fraction = Fraction(1, 1000), min_baskets: int = 3) -> DataFrame:
     """Sets of two or more products that lie in at least `min_share` of the baskets, and in `min_baskets`.
 
-    Baskets are reduced to the frequent products before they become arrays. No more than the mean basket size
-    divided by `min_share` can be frequent, which bounds even a crawler's basket without changing the result.
+    Sets grow by one product per level (Eclat; Zaki, 2000). A basket carries, for each frequent `prefix` that it
+    holds, only the `options` that are known to extend that prefix to a frequent set. No more products than the
+    mean basket size divided by `min_share` can be frequent, which bounds those lists even for a crawler.
+    MLlib's FP-growth is not used, because its recursion overflows the stack on just such a basket.
     """
     members = _products_of_sessions(events, is_cart_addition())
     needed = max(min_baskets, math.ceil(members.select("group").distinct().count() * min_share))
-    frequent = members.groupBy("item").count().where(F.col("count") >= needed)
-    baskets, found = materialize_measured(
-        join_groups(members, frequent, ["item"], size="count")
-        .groupBy("group")
-        .agg(F.collect_list("item").alias("items"))
-        .where(F.size("items") > 1)
-        .select("items"),
-        "baskets",
-        count=F.count("*"),
-    )
-    if found["count"] < needed:
-        sets = baskets.withColumn("freq", F.lit(0).cast("long")).limit(0)
-    else:
-        miner = FPGrowth(minSupport=(needed - 0.5) / found["count"], numPartitions=parallelism(events.sparkSession))
-        sets = miner.fit(baskets).freqItemsets
-    return sets.where(F.size("items") > 1).select(
-        F.array_join(F.sort_array("items"), ",").alias("goods_ids"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("basket_count"),
+    extensions = members.withColumn("prefix", F.array().cast("array<string>"))
+    levels = []
+    while True:
+        counts = extensions.groupBy("prefix", "item").agg(F.count("*").alias("basket_count"))
+        frequent, found = materialize_measured(counts.where(F.col("basket_count") >= needed), "sets", sets=F.count("*"))
+        levels.append(frequent)
+        # A set of the next size needs all of its subsets of this size to be frequent.
+        if found["sets"] <= len(levels):
+            break
+        holdings = (
+            extensions.join(frequent, ["prefix", "item"], "left_semi")
+            .groupBy("group", "prefix")
+            .agg(F.sort_array(F.collect_list("item")).alias("options"))
+            .where(F.size("options") > 1)
+        )
+        extensions = (
+            materialize(holdings, "basket-options")
+            .select("*", F.posexplode("options").alias("position", "chosen"))
+            .select(
+                "group",
+                F.array_append("prefix", F.col("chosen")).alias("prefix"),
+                F.explode(F.slice("options", F.col("position") + 2, F.size("options"))).alias("item"),
+            )
+        )
+    return (
+        reduce(DataFrame.union, levels)
+        .where(F.size("prefix") > 0)
+        .selectExpr("concat_ws(',', prefix, item) AS goods_ids", "size(prefix) + 1 AS set_size", "basket_count")
     )
 
 

@@ -70,7 +70,8 @@ def province_carts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The set of cities is bounded by the cities of one province, however many events there are.
     """
     cities = F.array_join(F.sort_array(F.collect_set(F.nullif("city", F.lit("")))), ",")
-    return events.where(is_cart_addition()).groupBy(*by, "province", "gid").agg(_cart_count(), cities.alias("city_infos"))
+    additions = events.where(is_cart_addition())
+    return additions.groupBy(*by, "province", "gid").agg(_cart_count(), cities.alias("city_infos"))
 
 
 def top_products(carts: DataFrame, by: Sequence[str] = (), n: int = 3) -> DataFrame:

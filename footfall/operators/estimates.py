@@ -67,17 +67,14 @@ def heavy_hitters(
         .dropna()
         .withColumn("merger", F.spark_partition_id() % _MERGE_TASKS)
         .groupBy("field_name", "merger")
-        .agg(F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES})").alias("sketch"), F.count("*").alias("entries"))
+        .agg(F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES}) AS sketch"), F.count("*").alias("entries"))
         .groupBy("field_name")
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {_TRACKED_VALUES})").alias("sketch"),
-            F.sum("entries").alias("field_total"),
-        )
+        .agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED_VALUES}) AS sketch"), F.sum("entries").alias("total"))
     )
     leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {min(int(2 / min_share), _TRACKED_VALUES)})"))
-    return sketches.select("field_name", leaders.alias("field_value", "count_estimate"), "field_total").where(
-        F.col("count_estimate") / F.col("field_total") >= min_share
-    )
+    return sketches.select(
+        "field_name", leaders.alias("field_value", "count_estimate"), F.col("total").alias("field_total")
+    ).where(F.col("count_estimate") / F.col("field_total") >= min_share)
 
 
 def category_overlap(events: DataFrame, goods: DataFrame) -> DataFrame:
@@ -99,5 +96,6 @@ def category_overlap(events: DataFrame, goods: DataFrame) -> DataFrame:
     return (
         pair_up(shop, "category", "shop", "categories", _SKETCHES_PER_TILE)
         .withColumn("union_estimate", F.least(F.greatest(either, *sizes), sum(sizes)))
-        .select("category_a", "category_b", (sum(sizes) - F.col("union_estimate")).alias("shared_estimate"), "union_estimate")
+        .withColumn("shared_estimate", sum(sizes) - F.col("union_estimate"))
+        .select("category_a", "category_b", "shared_estimate", "union_estimate")
     )

@@ -9,7 +9,7 @@ from footfall.operators.graph import Graph, number_edges, number_nodes
 from footfall.operators.skew import join_groups
 from footfall.runtime import materialize, materialize_measured
 
-_STEPS_PER_CONTRACTION = 10
+_STEPS_PER_FUSION = 10
 
 
 def clusters(events: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         linked = links.select("node").distinct()
         with Graph(linked, links.withColumn("weight", F.lit(0))) as graph:
             lowest = F.min_by("label", F.xxhash64("label", F.lit(attempt))).alias("label")
-            labels, _ = graph.propagate(linked.withColumn("label", F.col("node")), _STEPS_PER_CONTRACTION, [lowest])
+            labels, _ = graph.propagate(linked.withColumn("label", F.col("node")), _STEPS_PER_FUSION, [lowest])
         fusions.append(labels)
         links = links.join(labels, "node").join(labels.toDF("source", "other"), "source").select("label", "other")
 

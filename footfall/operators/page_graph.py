@@ -114,7 +114,7 @@ def order_chance(events: DataFrame, tolerance: float = 1e-3) -> DataFrame:
             chances, found = graph.propagate(
                 chances,
                 STEPS_PER_PASS,
-                update=[_weighted("low").alias("low"), _weighted("high").alias("high"), own_value("low").alias("before")],
+                update=[*(_weighted(name).alias(name) for name in ("low", "high")), own_value("low").alias("before")],
                 unsettled=F.count_if((low > 0) & ((F.col("before") == 0) | (high - low > tolerance * low))),
                 slow=F.count_if(is_slow),
             )

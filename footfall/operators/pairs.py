@@ -105,4 +105,5 @@ def _mark_largest_groups(members: DataFrame, least_shared: Callable[[Column], Co
         )
         .where((F.col("groups") >= min_groups) & (F.col("largest_kept") > 1))
     )
-    return materialize(join_groups(sized.where(F.col("group_size") > 1), cuts, ["item"], size="groups"), "marked-groups")
+    shareable = sized.where(F.col("group_size") > 1)
+    return materialize(join_groups(shareable, cuts, ["item"], size="groups"), "marked-groups")

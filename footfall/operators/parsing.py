@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import query_string
+from footfall.functions.query_string import has_parameter, parameter
 from footfall.functions.text import not_blank, split_fields, trim_controls
 from footfall.functions.time import UTC, day_of
 from footfall.functions.web import is_ipv4
@@ -69,11 +70,8 @@ def read_requests(lines: DataFrame) -> DataFrame:
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """As `read_requests`, also rejecting lines that name no visitor or no event."""
-
-    def lacks(name: str) -> Column:
-        return ~query_string.has_parameter(F.col("query"), name)
-
-    incomplete = F.when(lacks("uid") & lacks("uuid"), "no_uid").when(lacks("en"), "no_en")
+    has_visitor = has_parameter("uid") | has_parameter("uuid")
+    incomplete = F.when(~has_visitor, "no_uid").when(~has_parameter("en"), "no_en")
     return read_requests(lines).withColumn("reject_reason", F.coalesce("reject_reason", incomplete))
 
 
@@ -88,11 +86,7 @@ def with_event_columns(requests: DataFrame, zone: str = UTC) -> DataFrame:
     The older page tag sends the visitor as `uuid` and a search keyword as `gid`; both are put right here.
     What the server recorded (`ip`, `access_time`) is never overridden by a parameter of the same name.
     """
-
-    def parameter(name: str) -> Column:
-        return query_string.parameter(F.col("query"), name)
-
-    keyword_in_gid = (F.col("en") == SEARCH) & ~query_string.has_parameter(F.col("query"), "kw")
+    keyword_in_gid = (F.col("en") == SEARCH) & ~has_parameter("kw")
     return _evaluated_once(requests, en=parameter("en")).withColumns(
         {
             "uid": F.coalesce(parameter("uid"), parameter("uuid")),

@@ -1,6 +1,6 @@
 """Picking events by time, name and content, with filters that reach the Parquet scan."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,18 +12,23 @@ from footfall.functions.time import UTC, day_of
 REPORT_COLUMNS = ("uid", "sid", "en", "access_time", "b_n", "os_n", "kw", "gid", "country", "province", "city")
 
 
-def during(start_ms: int, end_ms: int, zone: str = UTC) -> Column:
-    """True from `start_ms` up to, but excluding, `end_ms`.
+def during(ranges: Iterable[tuple[int, int]], zone: str = UTC) -> Column:
+    """True inside any of the (start, end) `ranges` of epoch milliseconds, each excluding its end.
 
-    The condition on `event_date` adds nothing logically, but it is what lets Spark skip day folders.
+    The condition on `event_date` adds nothing logically, but it is what lets Spark skip day folders. It is
+    kept apart from the one on `access_time`, because a mix of the two could not be handed to Parquet.
     """
-    first_day, last_day = (day_of(F.lit(time).cast("long"), zone) for time in (start_ms, end_ms - 1))
-    return F.col("access_time").between(start_ms, end_ms - 1) & F.col("event_date").between(first_day, last_day)
+    in_time = in_days = F.lit(False)
+    for start, end in _merged(ranges):
+        first, last = F.lit(start).cast("long"), F.lit(end - 1).cast("long")
+        in_time |= F.col("access_time").between(first, last)
+        in_days |= F.col("event_date").between(day_of(first, zone), day_of(last, zone))
+    return in_time & in_days
 
 
 def scan_events(events: DataFrame, start_ms: int, end_ms: int, zone: str = UTC) -> DataFrame:
     """The columns that reports read, for the events of one time range."""
-    return events.where(during(start_ms, end_ms, zone)).select(*REPORT_COLUMNS)
+    return events.where(during([(start_ms, end_ms)], zone)).select(*REPORT_COLUMNS)
 
 
 def filter_events(events: DataFrame, names: Sequence[str] = (), any_filled: Sequence[str] = ()) -> DataFrame:
@@ -33,3 +38,14 @@ def filter_events(events: DataFrame, names: Sequence[str] = (), any_filled: Sequ
     if any_filled:
         events = events.where(not_blank(F.concat_ws("", *any_filled)))
     return events
+
+
+def _merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The fewest disjoint ranges that cover the same instants."""
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(bounds for bounds in ranges if bounds[0] < bounds[1]):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(merged[-1][1], end))
+        else:
+            merged.append((start, end))
+    return merged

@@ -8,7 +8,7 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.events import in_session
+from footfall.functions.events import in_session, is_event
 from footfall.functions.numbers import floor_div
 from footfall.functions.time import DAY_MS, MINUTE_MS
 from footfall.runtime import materialize, materialize_measured, parallelism
@@ -90,7 +90,7 @@ def _sequences(steps: DataFrame, names: list[str], longest_pattern: int) -> Data
 
     symbols = F.lit([chr(FIRST_SYMBOL + position) for position in range(len(names))])
     symbol = F.map_from_arrays(F.lit(names), symbols)[F.col("en")]
-    pieces = steps.where(F.col("en").isin(names)).select("sid", F.col("access_time").alias("time"), symbol.alias("steps"))
+    pieces = steps.where(is_event(*names)).select("sid", F.col("access_time").alias("time"), symbol.alias("steps"))
     for period in ([floor_div("time", MINUTE_MS)], [floor_div("time", DAY_MS)], []):
         joined = pieces.groupBy("sid", *period).agg(F.min("time").alias("time"), in_order.alias("steps"))
         pieces = joined.select("sid", "time", short.alias("steps"))

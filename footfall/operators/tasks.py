@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import logging
-import operator
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -45,7 +43,7 @@ class Tasks:
 
     def ids(self) -> list[int]:
         """The ids of the valid tasks, which name the partitions of a result table that a run replaces."""
-        rows = self.valid.select("task_id").toLocalIterator() if self.inline is None else self.inline
+        rows = self.valid.select("task_id").collect() if self.inline is None else self.inline
         return sorted(row.task_id for row in rows)
 
     def events(self, events: DataFrame) -> DataFrame:
@@ -62,16 +60,15 @@ class Tasks:
             f"IF(access_time >= {task.start_ms}L AND access_time < {task.end_ms}L, {task.task_id}L, NULL)"
             for task in self.inline
         )
-        ranges = _merged((task.start_ms, task.end_ms) for task in self.inline)
         return (
-            events.where(reduce(operator.or_, (during(*bounds, self.zone) for bounds in ranges), F.lit(False)))
+            events.where(during(((task.start_ms, task.end_ms) for task in self.inline), self.zone))
             .withColumn("task_id", F.expr(f"explode(array({holders}))"))
             .where(F.col("task_id").isNotNull())
         )
 
     def _join_by_day(self, events: DataFrame) -> DataFrame:
         start, end = self.valid.agg(F.min("start_ms"), F.max("end_ms")).first()
-        events = events.where(during(start or 0, end or 0, self.zone))
+        events = events.where(during([(start or 0, end or 0)], self.zone))
         # Clamping to the stored history keeps an open-ended task from expanding to millions of days.
         first, last = (F.lit(time or 0) for time in events.agg(F.min("access_time"), F.max("access_time")).first())
         first_day = floor_div(F.greatest("start_ms", first), DAY_MS)
@@ -117,9 +114,8 @@ def load_tasks(
 def check_tasks(stored: DataFrame, zone: str = UTC) -> DataFrame:
     """Read `startDate` and `endDate` from each task's JSON. An empty or reversed range is valid."""
     # Spark's parser stops after the first value. Inside brackets, text after the object is an error as well.
-    objects = F.from_json(
-        F.concat(F.lit("["), "task_param", F.lit("]")), "array<struct<startDate: string, endDate: string>>", _STRICT_JSON
-    )
+    bracketed = F.concat(F.lit("["), "task_param", F.lit("]"))
+    objects = F.from_json(bracketed, "array<struct<startDate: string, endDate: string>>", _STRICT_JSON)
     is_object = (F.size(objects) == 1) & F.col("task_param").rlike(r"(?s)\A\s*\{.*\}\s*\z")
 
     def bound(name: str) -> Column:
@@ -141,14 +137,3 @@ def _task_id(value: int | str) -> int:
     if not re.fullmatch("-?[0-9]{1,18}", str(value)):
         raise ValueError(f"task id {value!r} is not a number")
     return int(value)
-
-
-def _merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The fewest disjoint ranges that cover the same instants."""
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted(bounds for bounds in ranges if bounds[0] < bounds[1]):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(merged[-1][1], end))
-        else:
-            merged.append((start, end))
-    return merged

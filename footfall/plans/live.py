@@ -36,7 +36,7 @@ def stream_location_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_day_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counters per country, with each day closed at 02:00 and later events set aside."""
-    return _play_located(spark, data_dir, traffic.ClosedDayFlow)
+    return _play_located(spark, data_dir, traffic.CountryFlow, closing=traffic.DayClosing())
 
 
 def stream_daily_uv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +115,8 @@ def _recording(spark: SparkSession, data_dir: str, **layout) -> Recording:
     return Recording(dataset.table(spark, data_dir, "access_log"), **layout)
 
 
-def _play_located(spark: SparkSession, data_dir: str, job_class: type) -> DataFrame:
+def _play_located(spark: SparkSession, data_dir: str, job_class: type, **options) -> DataFrame:
     recording, rules = concurrently(
         spark, lambda: _recording(spark, data_dir), lambda: dataset.address_rules(spark, data_dir)
     )
-    return recording.play(job_class(new_warehouse(spark), rules))
+    return recording.play(job_class(new_warehouse(spark), rules, **options))

@@ -9,5 +9,6 @@ items AS (
     FROM requests WHERE len(pieces) = 2
 )
 SELECT line_id, item_no, split_part(item, '=', 1) AS raw_name, split_part(item, '=', 2) AS raw_value,
-       bool_or(contains(regexp_replace(item, '%[0-9A-Fa-f]{2}', '_', 'g'), '%')) OVER (PARTITION BY line_id) AS bad_escape
+       bool_or(contains(regexp_replace(item, '%[0-9A-Fa-f]{2}', '_', 'g'), '%'))
+           OVER (PARTITION BY line_id) AS bad_escape
 FROM items WHERE len(string_split(rtrim(item, '='), '=')) = 2

@@ -1,7 +1,8 @@
 -- uses: stream_location_flow
 WITH counters AS (
     SELECT * FROM stream_location_flow
-    LEFT JOIN (SELECT calendar AS event_date, min(date_id) AS date_id FROM dimension_date GROUP BY ALL) USING (event_date)
+    LEFT JOIN (SELECT calendar AS event_date, min(date_id) AS date_id FROM dimension_date GROUP BY ALL)
+        USING (event_date)
     LEFT JOIN (SELECT country, province, city, min(location_id) AS location_id FROM dimension_location GROUP BY ALL)
         USING (country, province, city)
 )

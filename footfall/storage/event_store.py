@@ -8,8 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import floor_div
 from footfall.functions.query_string import with_parameter_map
-from footfall.functions.time import UTC
+from footfall.functions.time import HOUR_MS, UTC
 from footfall.operators.geo import AddressRules
 from footfall.operators.parsing import with_event_columns
 from footfall.operators.quality import collapse_duplicates
@@ -58,8 +59,9 @@ def distinct_requests(events: DataFrame) -> DataFrame:
 def stored_form(requests: DataFrame, rules: AddressRules | None, zone: str = UTC) -> DataFrame:
     """Requests as rows of the store: known parameters as columns, all of them in `params`, and the place.
 
-    They are gathered by day while they are still narrow, a busy day being split over many tasks.
-    Without `rules` every place is `unknown`, to be filled in by relocating the store later.
+    They are gathered by hour while they are still narrow, a busy hour being split over many tasks, so that a
+    time range can skip whole files. Without `rules` every place is `unknown` until the store is relocated.
     """
-    events = with_parameter_map(with_event_columns(requests.hint("rebalance", "event_date"), zone), "params")
+    by_hour = requests.withColumn("hour", floor_div("access_time", HOUR_MS)).hint("rebalance", "hour")
+    events = with_parameter_map(with_event_columns(by_hour, zone), "params")
     return rules.locate(events) if rules else events.withColumns({level: F.lit(UNKNOWN) for level in PLACE})

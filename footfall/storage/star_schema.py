@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators import dimensions
-from footfall.runtime import concurrently
+from footfall.runtime import cached, concurrently
 from footfall.storage.database import Database, DatabaseTable
 from footfall.storage.schemas import DATE_DIMENSION, FLOW_FACTS, LOCATION_DIMENSION
 from footfall.storage.warehouse import ParquetTable, Warehouse
@@ -24,6 +24,8 @@ class StarSchema:
     that stops halfway leaves at worst some unused members, and running it again completes it.
     """
 
+    members_per_write = 200_000
+
     def __init__(self, store: Warehouse | Database):
         self._spark = store.spark
         self._highest_in_facts = dict.fromkeys(FACT_KEY)
@@ -50,7 +52,7 @@ class StarSchema:
 
     def add_places(self, places: DataFrame) -> None:
         """List every (country, province, city) of `places` in the location dimension."""
-        self._extend(self.locations, places.select(*PLACE).distinct(), PLACE, "location_id")
+        self._extend(self.locations, places.select(*PLACE), PLACE, "location_id")
 
     def resolve(self, flow: DataFrame) -> DataFrame:
         """Daily counters as fact rows, adding the days and places that are new. `flow` is read several times."""
@@ -73,9 +75,13 @@ class StarSchema:
     def _extend(
         self, table: ParquetTable | DatabaseTable, wanted: DataFrame, key: Sequence[str], id_column: str
     ) -> None:
-        stored = table.read()
-        if wanted.join(stored, list(key), "left_anti").isEmpty():
-            return
-        in_use = (stored.agg(F.max(id_column)).first()[0], self._highest_in_facts[id_column])
-        highest = max((number for number in in_use if number is not None), default=0)
-        table.append(dimensions.new_members(wanted, stored, key, id_column, highest + 1))
+        """Add the unlisted members of `wanted`, a bounded number at a time until none is left."""
+        added = self.members_per_write
+        while added == self.members_per_write:
+            stored = table.read()
+            in_use = F.greatest(stored.agg(F.max(id_column)).scalar(), F.lit(self._highest_in_facts[id_column]))
+            members = dimensions.next_members(wanted, stored, key, F.coalesce(in_use, F.lit(0)), self.members_per_write)
+            with cached(members.withColumnRenamed("id", id_column)) as new:
+                added = new.count()
+                if added:
+                    table.append(new)

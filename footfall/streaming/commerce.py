@@ -18,7 +18,7 @@ from footfall.storage.warehouse import Warehouse, partition_values
 from footfall.streaming.job import PublishingJob
 from footfall.vocabulary import ORDER, PAGE_VIEW, PAYMENT
 
-PRODUCT_RANKING = TableSpec("area_top_products", "province string, product_id string, cart_count bigint, city_infos string")
+PRODUCT_RANKING = TableSpec("top_products", "province string, product_id string, cart_count bigint, city_infos string")
 CATEGORY_CLICKS = TableSpec(
     "category_clicks",
     "window_start_ms bigint, rank_no int, category_id bigint, click_count bigint, window_date date",

@@ -102,7 +102,9 @@ class ContinuousIngest(PublishingJob):
             days, first, last = requests.agg(
                 F.collect_set("event_date"), F.min("access_time"), F.max("access_time")
             ).first()
-            seen = table.read(days).where(F.col("access_time").between(first, last))
+            # Probing the store with the batch, not the other way, lets Spark broadcast a small batch.
+            nearby = table.read(days).where(F.col("access_time").between(first, last))
+            seen = nearby.join(requests, list(EVENT_KEY), "left_semi")
             table.append(stored_form(requests.join(seen, list(EVENT_KEY), "left_anti"), self._rules, self._zone))
 
     def result(self) -> DataFrame:

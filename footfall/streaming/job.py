@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 class LiveJob(ABC):
     """A streaming query whose checkpoint and tables lie together in `home`, on shared storage.
@@ -82,12 +85,13 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     The first run fixes the number of state partitions for good, and each costs a commit in every batch. One
     per core therefore suits better than Spark's constant 200.
     """
-    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -34,7 +34,8 @@ class Recording:
             "source": F.col("feed") if by_feed else F.lit(0),
         }
         # Enough files that every core has lines to parse in every batch.
-        rows_per_file = max(size // (deliveries * self._spark.sparkContext.defaultParallelism) + 1, _LEAST_ROWS_PER_FILE)
+        file_count = deliveries * self._spark.sparkContext.defaultParallelism
+        rows_per_file = max(size // file_count + 1, _LEAST_ROWS_PER_FILE)
         writer = rows.withColumns(placement).write.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(f"{self._folder}/pending", partitionBy=list(placement))
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import count_events
@@ -22,98 +23,117 @@ from footfall.streaming import counters
 from footfall.streaming.job import PublishingJob
 from footfall.vocabulary import PAGE_VIEW, PLACE
 
-_MEASURES = "nu bigint, uv bigint, pv bigint, sn bigint, bounces bigint"
+_PLACE = "country string, province string, city string"
+_MEASURES = "nu bigint, uv bigint, pv bigint, sn bigint, bounces bigint, late_events bigint"
 
-LOCATION_FLOW = TableSpec(
-    "location_flow", f"event_date date, country string, province string, city string, {_MEASURES}", "event_date"
-)
-COUNTRY_FLOW = TableSpec("country_flow", f"event_date date, country string, {_MEASURES}, late_events bigint")
+LOCATION_FLOW = TableSpec("location_flow", f"event_date date, {_PLACE}, {_MEASURES}", partition_by="event_date")
+COUNTRY_FLOW = TableSpec("country_flow", f"event_date date, country string, {_MEASURES}")
 LATE_EVENTS = TableSpec(
     "late_events",
-    "event_date date, country string, received_ms bigint, access_time bigint, uid string, sid string, en string, "
-    "line string",
+    f"event_date date, {_PLACE}, received_ms bigint, access_time bigint, "
+    "uid string, sid string, en string, line string",
     partition_by="event_date",
 )
 DAILY_VISITORS = TableSpec("daily_uv", "event_date date, uv_count bigint")
 VISITOR_ESTIMATES = TableSpec("uv_estimates", "event_date date, country string, pv bigint, uv_estimate bigint")
 
 
-class LocationFlow(PublishingJob):
-    """Exact daily counters per country, province and city, optionally published to a star schema.
+@dataclass(frozen=True)
+class DayClosing:
+    """Close each day `grace_ms` after it ends, so that the counters' state stays bounded.
 
-    An event updates its own day however late it comes, so no day's state is ever dropped. `ClosedDayFlow`
-    is the variant that can run indefinitely.
+    An event received after its day closed goes to a side table and counts only in `late_events`. The day's
+    state is dropped once arrival times have passed its closing by `disorder`. That must cover how far feeds
+    are read out of arrival order: Spark discards a punctual event that is read later still.
     """
 
-    _KEYS = ("event_date", *PLACE)
+    grace_ms: int = 2 * HOUR_MS
+    disorder: str = "10 minutes"
+
+
+class CountryFlow(PublishingJob):
+    """Exact daily traffic counters per country.
+
+    Without `closing`, an event updates its own day however late it comes, and no day's state is ever dropped.
+    """
 
-    def __init__(self, home: Warehouse, rules: AddressRules, star: StarSchema | None = None, zone: str = UTC):
+    spec = COUNTRY_FLOW
+    keys = ("event_date", "country")
+
+    def __init__(self, home: Warehouse, rules: AddressRules, closing: DayClosing | None = None, zone: str = UTC):
         super().__init__(home)
-        self._rules, self._star, self._zone = rules, star, zone
-        self._totals = home.table(LOCATION_FLOW)
-        if star:
-            star.reserve_fact_ids()
+        self._rules, self._closing, self._zone = rules, closing, zone
+        self._totals = home.table(self.spec)
+        self.late_events = home.table(LATE_EVENTS)
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        events = self._rules.locate(decode_events(lines, self._zone)).select(*self._KEYS, "uid", "sid", "en")
-        return counters.flow_sightings(at_all_levels(events), self._KEYS)
+        if not self._closing:
+            return counters.flow_sightings(self._under_each_group(self._events(lines)), self.keys)
+
+        # Spark evicts by the lower of the two watermarks. That is the one on arrival, so an event dated in the
+        # future closes nothing early; the other one only marks `closes_at` as the time at which state expires.
+        closes_at = F.timestamp_millis(midnight_ms(F.date_add("event_date", 1), self._zone) + self._closing.grace_ms)
+        lines = lines.withColumn("arrival", F.timestamp_millis("received_ms"))
+        late = self._events(lines.withWatermark("arrival", self._closing.disorder)).where(F.col("arrival") >= closes_at)
+        punctual = self._events(lines).withColumn("closes_at", closes_at).where("arrival < closes_at")
+        sightings = counters.flow_sightings(
+            self._under_each_group(punctual.withWatermark("closes_at", "0 seconds")), ["closes_at", *self.keys]
+        )
+        return sightings.drop("closes_at").unionByName(LATE_EVENTS.conform(late), allowMissingColumns=True)
 
     def publish(self, rows: DataFrame, batch: int) -> None:
-        changes = rows.groupBy(*self._KEYS).agg(*counters.flow_changes())
-        days = self._totals.merge(changes, partial(counters.apply_changes, keys=self._KEYS), batch)
-        if self._star and days:
-            self._star.publish(self._totals.read(days))
+        if not self._closing:
+            self._count(rows, F.lit(False), batch)
+            return
+        with cached(rows):
+            is_late = F.col("received_ms").isNotNull()
+            late = rows.where(is_late)
+            changed = self._count(rows.where(~is_late).unionByName(self._under_each_group(late)), is_late, batch)
+            if changed and batch > self.late_events.last_batch:
+                self.late_events.append(late, batch)
 
     def result(self) -> DataFrame:
-        return self._totals.read()
+        return self._totals.read() if self._closing else self._totals.read().drop("late_events")
 
+    def _events(self, lines: DataFrame) -> DataFrame:
+        return self._rules.locate(decode_events(lines, self._zone))
 
-class ClosedDayFlow(PublishingJob):
-    """Exact daily counters per country, with each day closed `grace_ms` after it ends.
+    def _under_each_group(self, events: DataFrame) -> DataFrame:
+        return events
 
-    An event received after its day closed goes to a side table and is counted only in `late_events`. The
-    state of a day is dropped once arrival times have passed its closing by `disorder`, which must cover how
-    far the feeds may be read out of arrival order.
-    """
+    def _count(self, rows: DataFrame, is_late: Column, batch: int) -> list:
+        """Apply a batch to the totals, and return the partitions that it touches."""
+        changes = rows.groupBy(*self.keys).agg(*counters.flow_changes(), F.count_if(is_late).alias("late_events"))
+        return self._totals.merge(changes, partial(counters.apply_changes, keys=self.keys), batch)
 
-    _KEYS = ("event_date", "country")
+
+class LocationFlow(CountryFlow):
+    """The same counters per country, province and city, upserted into `star` after each batch if one is given."""
+
+    spec = LOCATION_FLOW
+    keys = ("event_date", *PLACE)
 
     def __init__(
         self,
         home: Warehouse,
         rules: AddressRules,
-        grace_ms: int = 2 * HOUR_MS,
-        disorder: str = "10 minutes",
+        star: StarSchema | None = None,
+        closing: DayClosing | None = None,
         zone: str = UTC,
     ):
-        super().__init__(home)
-        self._rules, self._grace_ms, self._disorder, self._zone = rules, grace_ms, disorder, zone
-        self._totals = home.table(COUNTRY_FLOW)
-        self.late_events = home.table(LATE_EVENTS)
-
-    def transform(self, lines: DataFrame) -> DataFrame:
-        # Spark evicts by the lower of the two watermarks. That is the one on arrival, so an event dated in the
-        # future closes nothing early; the other one only marks `closes_at` as the time at which state expires.
-        arriving = lines.withColumn("arrival", F.timestamp_millis("received_ms"))
-        late = self._events(arriving.withWatermark("arrival", self._disorder)).where("arrival >= closes_at")
-        on_time = self._events(arriving).where("arrival < closes_at").withWatermark("closes_at", "0 seconds")
-        sightings = counters.flow_sightings(on_time, ["closes_at", *self._KEYS]).drop("closes_at")
-        return sightings.unionByName(LATE_EVENTS.conform(late), allowMissingColumns=True)
-
-    def publish(self, rows: DataFrame, batch: int) -> None:
-        is_late = F.col("received_ms").isNotNull()
-        with cached(rows):
-            changes = rows.groupBy(*self._KEYS).agg(*counters.flow_changes(), F.count_if(is_late).alias("late_events"))
-            self._totals.merge(changes, partial(counters.apply_changes, keys=self._KEYS), batch)
-            if batch == self._totals.last_batch and batch > self.late_events.last_batch:
-                self.late_events.append(rows.where(is_late), batch)
+        super().__init__(home, rules, closing, zone)
+        self._star = star
+        if star:
+            star.reserve_fact_ids()
 
-    def result(self) -> DataFrame:
-        return self._totals.read()
+    def _under_each_group(self, events: DataFrame) -> DataFrame:
+        return at_all_levels(events)
 
-    def _events(self, lines: DataFrame) -> DataFrame:
-        closes_at = F.timestamp_millis(midnight_ms(F.date_add("event_date", 1), self._zone) + self._grace_ms)
-        return self._rules.locate(decode_events(lines, self._zone)).withColumn("closes_at", closes_at)
+    def _count(self, rows: DataFrame, is_late: Column, batch: int) -> list:
+        days = super()._count(rows, is_late, batch)
+        if self._star and days:
+            self._star.publish(self._totals.read(days).where(F.col("uv") > 0))
+        return days
 
 
 class DailyVisitors(PublishingJob):
@@ -149,10 +169,9 @@ class VisitorEstimates(PublishingJob):
         self._estimates = home.table(VISITOR_ESTIMATES)
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return (
-            self._rules.locate(decode_events(lines, self._zone))
-            .groupBy(*self._KEYS)
-            .agg(count_events(PAGE_VIEW).alias("pv"), F.hll_sketch_estimate(distinct_sketch("uid")).alias("uv_estimate"))
+        events = self._rules.locate(decode_events(lines, self._zone))
+        return events.groupBy(*self._KEYS).agg(
+            count_events(PAGE_VIEW).alias("pv"), F.hll_sketch_estimate(distinct_sketch("uid")).alias("uv_estimate")
         )
 
     def publish(self, rows: DataFrame, batch: int) -> None:

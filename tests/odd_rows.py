@@ -16,7 +16,8 @@ BUSY = "busy"
 NAMES = ["e_pv"] * 6 + ["e_ad"] * 4 + ["e_s", "e_ord", "e_pay"] * 2 + ["e_l", "E_PV", "pre_pv"]
 VISITORS = [BUSY] * 4 + ["a", "A", " a", "é", "\U0001f600", "\uff5e", "10", "2"]
 SESSIONS = [BUSY] * 7 + [None, None, "", "0.0.0.5"] + [f"s{number}" for number in range(10)]
-GOODS = ["1", "2", "3", "7", "10", "11"] * 3 + [None, "", " ", "\u3000", "\u00a0", "007", "0", "2147483647", "x,y", "99"]
+GOODS = ["1", "2", "3", "7", "10", "11"] * 3
+GOODS += [None, "", " ", "\u3000", "\u00a0", "007", "0", "2147483647", "x,y", "99"]
 KEYWORDS = [None, "", "\t", "\u3000", "\u00a0", "Red  Shoe", " red\u3000shoe ", "a,b", "ÉTÉ", "été"]
 PLACES = [
     ("C", "P", "X"),
@@ -29,11 +30,13 @@ PLACES = [
     ("C", "P", "all"),
     ("unknown", "unknown", "unknown"),
 ]
-ADDRESSES = ["0.0.0.5"] * 4 + ["0.0.0.0", "000.0.0.010", "0.0.0.11", "0.0.0.25", "0.0.0.45", "0.1.0.0", "255.255.255.255"]
+ADDRESSES = ["0.0.0.5"] * 4
+ADDRESSES += ["0.0.0.0", "000.0.0.010", "0.0.0.11", "0.0.0.25", "0.0.0.45", "0.1.0.0", "255.255.255.255"]
 PAGES = [None, "", "https://shop.example/", "https://shop.example/?a#b"] + [
     f"https://shop.example/goods/{number}{tail}" for number in range(5) for tail in ("", "#top?x")
 ]
-REFERRERS = PAGES + ["HTTPS://Search.Example:80/x", "http://ads.example?u=http://b", "no-scheme", "x:///", "a://SHOP.example"]
+REFERRERS = PAGES + ["HTTPS://Search.Example:80/x", "http://ads.example?u=http://b"]
+REFERRERS += ["no-scheme", "x:///", "a://SHOP.example"]
 STARTS = [0, DAY - 60_000, 3 * DAY, 7 * DAY, 8 * DAY, 15 * DAY, 22 * DAY, 31 * DAY - 120_000]
 OFFSETS = [0, 0, 1, 3_999, 4_000, 59_999, 60_000, 120_000, 240_001, 599_999, 600_000, 1_800_000, 1_800_001]
 
@@ -83,7 +86,9 @@ def odd_tables() -> dict[str, list]:
             for at in (0, 1_999, 2_000, 700_000)
             for line in (None, "", "   ", " a  b ", "a\tb A", "a \t")
         ],
-        "goods_catalog": [(-1, 1), (0, 1), (1, 1), (2, 1), (3, 2), (7, 3), (10, None), (11, -4), (12, 5), (2147483647, 6)],
+        "goods_catalog": [
+            (-1, 1), (0, 1), (1, 1), (2, 1), (3, 2), (7, 3), (10, None), (11, -4), (12, 5), (2147483647, 6)
+        ],
         "ip_rule_lines": [(line,) for line in _rule_lines()],
         "report_tasks": list(enumerate(_task_parameters(), start=-1)),
         "dimension_date": [
@@ -91,7 +96,9 @@ def odd_tables() -> dict[str, list]:
         ],
         "dimension_location": [(8, "C", "all", "all"), (3, "C", "all", "all"), (5, "gone", "all", "all")],
         "prior_location_flow": [
-            (date_id, location_id, 9, 9, 9, 9, 9, date(2025, 5, 5)) for date_id in (1, 2, 4, 9) for location_id in (3, 5, 8, 9)
+            (date_id, location_id, 9, 9, 9, 9, 9, date(2025, 5, 5))
+            for date_id in (1, 2, 4, 9)
+            for location_id in (3, 5, 8, 9)
         ],
         "prior_area_products": [(task_id, "P", "old", 9, "X,") for task_id in (0, 2, 2, 5, 5, 99)],
     }
@@ -117,7 +124,8 @@ def _events(pick) -> list[dict]:
         for _ in range(400)
     ]
     short_visits = [
-        event(pick(STARTS) + step * 2_500, uid=f"v{n}", sid=f"v{n}", ip=f"9.9.9.{n // 2}", en=pick(NAMES), gid=pick(GOODS), url=pick(PAGES))
+        event(pick(STARTS) + step * 2_500, uid=f"v{n}", sid=f"v{n}", ip=f"9.9.9.{n // 2}")
+        | {"en": pick(NAMES), "gid": pick(GOODS), "url": pick(PAGES)}
         for n in range(300)
         for step in range(n % 4 + 1)
     ]
@@ -145,10 +153,16 @@ def _log(pick, events: list[dict]) -> list[tuple]:
 
 
 def _rule_lines() -> list[str]:
-    usable = [rule_line(1, 10), rule_line("0000000001", 10), rule_line(21, 30, '"C', "", ""), rule_line(11, 11, city="all")]
+    usable = [
+        rule_line(1, 10), rule_line("0000000001", 10), rule_line(21, 30, '"C', "", ""), rule_line(11, 11, city="all")
+    ]
     wide = [rule_line(65_530, 65_540, city="Y"), "a|b|4000000000|4294967295|continent|D|P|"]
-    overlapping = [rule_line(40, 100), rule_line(41, 42), rule_line(100, 101), rule_line(200, 201), rule_line(200, 201, "D")]
-    malformed = ["", "# comment", "a|b|0|0|continent|C|P", rule_line(9, 8), rule_line(" 0", 0), rule_line(0, 4294967296)]
+    overlapping = [
+        rule_line(40, 100), rule_line(41, 42), rule_line(100, 101), rule_line(200, 201), rule_line(200, 201, "D")
+    ]
+    malformed = [
+        "", "# comment", "a|b|0|0|continent|C|P", rule_line(9, 8), rule_line(" 0", 0), rule_line(0, 4294967296)
+    ]
     return usable + wide + overlapping + malformed
 
 

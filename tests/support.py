@@ -1,10 +1,9 @@
 """Helpers for building small inputs and for comparing results."""
 
-import io
 import math
 import os
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -94,9 +93,8 @@ def failing_commit(spec: TableSpec):
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as output:
-        result.explain("formatted")
-    return output.getvalue()
+    """What `explain("formatted")` would print."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def write_data_folder(folder: Path, **tables) -> str:

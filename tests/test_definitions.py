@@ -1,21 +1,52 @@
-"""Every query that SQL can state returns what its SQL definition returns."""
+"""Every ready-made query returns what its SQL definition returns, by a plan that scales."""
+
+import re
+from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from footfall.plans.catalog import QUERIES
 from footfall.plans.definitions import defined_names
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, plan_of
+
+# A join without keys, Python on the executors, or a window over all rows at once.
+UNSCALABLE = r"CartesianProduct|NestedLoopJoin|EvalPython|windowspecdefinition\((specified|[^,]* (ASC|DESC))"
+
+CASES = [(name, data) for name in QUERIES for data in ("shop_data", "odd_data", "no_data")]
+CASES = [(name, data) for name, data in CASES if name in defined_names() or data != "shop_data"]
+
+
+def check(spark, name, data, data_dir):
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search(UNSCALABLE, plan_of(result))
+    if name in defined_names():
+        assert_matches_definition(result, name, data_dir)
+    else:
+        assert result.isEmpty() == (data == "no_data")
+
 
-DEFINED = [name for name in QUERIES if name in defined_names()]
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """Start the selected checks four at a time, since one alone leaves most cores idle on data this small."""
+    write = DataFrameWriter.parquet
 
+    def inspect_and_write(writer, *args, **options):
+        assert not re.search(UNSCALABLE, plan_of(writer._df))
+        write(writer, *args, **options)
 
-@pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("data", ["shop_data", "odd_data", "no_data"])
-def test_query_matches_its_sql_definition(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_definition(QUERIES[name](spark, data_dir), name, data_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    folders = {case["data"]: request.getfixturevalue(case["data"]) for case in selected}
+    with mock.patch.object(DataFrameWriter, "parquet", inspect_and_write):
+        pool = ThreadPoolExecutor(max_workers=4)
+        yield {
+            (case["name"], case["data"]): pool.submit(check, spark, data_dir=folders[case["data"]], **case)
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
-def test_query_without_sql_returns_nothing_for_no_input(spark, no_data, name):
-    assert QUERIES[name](spark, no_data).collect() == []
+@pytest.mark.parametrize("name, data", CASES)
+def test_query(checks, name, data):
+    checks[name, data].result()

@@ -86,9 +86,13 @@ def test_session_quantiles(spark, data_dir):
 def test_heavy_hitters(spark, data_dir):
     actual = rows_of(estimates.approx_heavy_hitters(spark, data_dir))
     for field in ("uid", "ip", "gid", "kw"):
-        counts = dict(exact(data_dir, "history", f"SELECT {field}, count(*) FROM t WHERE {field} IS NOT NULL GROUP BY 1"))
+        counts = dict(
+            exact(data_dir, "history", f"SELECT {field}, count(*) FROM t WHERE {field} IS NOT NULL GROUP BY 1")
+        )
         total = sum(counts.values())
-        found = {value: estimate for name, value, estimate, field_total in actual if (name, field_total) == (field, total)}
+        found = {
+            value: estimate for name, value, estimate, field_total in actual if (name, field_total) == (field, total)
+        }
         assert {value for value, count in counts.items() if 200 * count >= total} <= set(found)
         for value, estimate in found.items():
             assert counts[value] >= 0.004 * total

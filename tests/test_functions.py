@@ -12,12 +12,13 @@ def applied(spark, kind, function, values):
 
 
 def test_blank_covers_white_space_but_not_no_break_spaces(spark):
-    expected = {None: False, "": False, " \t\x1f　 ": False, " ": True, " ": True, " x": True}
+    expected = {None: False, "": False, " \t\x1f\u3000\u2028": False, "\u00a0": True, "\u202f": True, " x": True}
     assert applied(spark, "string", text.not_blank, expected) == expected
 
 
 def test_weeks_start_on_sunday_and_new_year_lies_in_week_one(spark):
-    expected = {date(2018, 10, 18): 42, date(2018, 12, 30): 1, date(2019, 1, 6): 2, date(2021, 1, 1): 1, date(2022, 12, 31): 53}
+    expected = {date(2018, 10, 18): 42, date(2018, 12, 30): 1, date(2019, 1, 6): 2}
+    expected |= {date(2021, 1, 1): 1, date(2022, 12, 31): 53}
     assert applied(spark, "date", time.week_number, expected) == expected
 
 
@@ -39,7 +40,8 @@ def test_ratios_are_rounded_half_up_exactly(spark):
 
 
 def test_addresses_become_numbers(spark):
-    expected = {"192.168.233.201": 3_232_295_369, "000.0.0.010": 10, "1.2.3": None, "1.2.3.256": None, "1.2.3.4\n": None}
+    expected = {"192.168.233.201": 3_232_295_369, "000.0.0.010": 10}
+    expected |= {"1.2.3": None, "1.2.3.256": None, "1.2.3.4\n": None}
     assert applied(spark, "string", web.ipv4_number, expected) == expected
 
 

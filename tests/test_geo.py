@@ -12,7 +12,9 @@ def located(spark, rules, numbers, **options):
     return rules.locate(addresses, **options)
 
 
-@pytest.mark.parametrize("broadcast_limit, join", [(geo.BROADCAST_LIMIT_BYTES, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    "broadcast_limit, join", [(geo.BROADCAST_LIMIT_BYTES, "BroadcastHashJoin"), (0, "SortMergeJoin")]
+)
 def test_bounds_are_inclusive_whether_or_not_the_rules_are_broadcast(spark, broadcast_limit, join):
     rules = rules_of(spark, rule_line(21, 30, "second"), rule_line(1, 10, "first"), rule_line(65_530, 65_540, "third"))
     expected = {0: "unknown", 1: "first", 10: "first", 11: "unknown", 21: "second", 30: "second", 31: "unknown"}

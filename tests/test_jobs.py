@@ -26,7 +26,9 @@ def ingest(run, tmp_path):
     """Two days of logs. The second holds a late event of the first, and a corrected copy of another."""
     logs = {
         "01": [beacon(0, en="e_ad", gid="7", extra="x+y"), beacon(1, gid="old"), "garbage"],
-        "02": [beacon(DAY, en="e_ad", gid="8"), beacon(2, en="e_ad", gid="7"), beacon(1, gid="new"), beacon(1, gid="new")],
+        "02": [
+            beacon(DAY, en="e_ad", gid="8"), beacon(2, en="e_ad", gid="7"), beacon(1, gid="new"), beacon(1, gid="new")
+        ],
     }
     for day, lines in logs.items():
         folder = tmp_path / "logs/2024/12" / day
@@ -60,7 +62,9 @@ def test_an_ingest_that_stopped_loses_and_doubles_nothing(ingest, warehouse):
     assert rows_of(EventStore(warehouse).read(), "access_time", "gid") == LOADED
 
 
-@pytest.mark.parametrize("day, complaint", [("2024-11-31", "malformed"), ("20241201", "malformed"), ("2024-12-03", "no logs")])
+@pytest.mark.parametrize(
+    "day, complaint", [("2024-11-31", "malformed"), ("20241201", "malformed"), ("2024-12-03", "no logs")]
+)
 def test_ingest_refuses_bad_days(ingest, warehouse, capsys, day, complaint):
     assert ingest("2024-12-01", day) == 2
     assert complaint in capsys.readouterr().err

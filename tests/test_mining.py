@@ -55,7 +55,8 @@ def test_similar_goods_finds_every_qualifying_pair(spark):
 
 def test_a_basket_too_large_to_square_is_no_obstacle(spark):
     everything = spark.range(200_000).selectExpr("'crawler' AS sid", "string(id) AS gid")
-    carts = everything.union(frame(spark, "sid string, gid string", [("s", "1"), ("s", "2")])).withColumn("en", F.lit("e_ad"))
+    shopper = frame(spark, "sid string, gid string", [("s", "1"), ("s", "2")])
+    carts = everything.union(shopper).withColumn("en", F.lit("e_ad"))
     assert rows_of(baskets.carted_together(carts)) == [("1", "2", 2, 2, 2, 1.0)]
 
 
@@ -83,6 +84,16 @@ def test_frequent_cart_sets(spark, request, source):
     assert rows_of(baskets.frequent_sets(events_frame(spark, history))) == sorted(expected)
 
 
+def test_frequent_sets_with_a_basket_of_thousands_of_frequent_products(spark):
+    products = spark.range(2500)
+    carts = (
+        products.selectExpr("explode(array('crawler', concat('a', id DIV 4), concat('b', id % 700))) AS sid", "id")
+        .union(frame(spark, "sid string, id bigint", [("third", 0), ("third", 1)]))
+        .selectExpr("sid", "string(id) AS gid", "'e_ad' AS en")
+    )
+    assert rows_of(baskets.frequent_sets(carts)) == [("0,1", 2, 3)]
+
+
 def contains(steps, pattern):
     remaining = iter(steps)
     return all(name in remaining for name in pattern)

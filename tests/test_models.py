@@ -84,7 +84,9 @@ def test_recommendations(spark, data_dir, has_signal):
     best_sellers = sorted(popularity, key=lambda gid: (-popularity[gid], int(gid)))
     returning = history.keys() & later.keys()
     hits = sum(bool(later[uid] & set(offered[uid])) for uid in returning)
-    baseline = sum(bool(later[uid] & set([gid for gid in best_sellers if gid not in history[uid]][:10])) for uid in returning)
+    baseline = sum(
+        bool(later[uid] & set([gid for gid in best_sellers if gid not in history[uid]][:10])) for uid in returning
+    )
     assert not has_signal or hits >= 1.15 * baseline
 
 
@@ -96,7 +98,9 @@ def test_recommendations_equal_scoring_every_product(spark):
     expected = []
     for uid in sorted({uid for uid, _ in seen}):
         own = Counter(gid % 4 for visitor, gid in seen if visitor == uid)
-        rates = {shelf: 1 / len(seen) + own[shelf] / (own.total() + 3) / size for shelf, size in shelf_popularity.items()}
+        rates = {
+            shelf: 1 / len(seen) + own[shelf] / (own.total() + 3) / size for shelf, size in shelf_popularity.items()
+        }
         ranked = sorted((-rates[gid % 4] * count, gid) for gid, count in popularity.items() if (uid, gid) not in seen)
         expected += [(uid, rank_no, str(gid)) for rank_no, (_, gid) in enumerate(ranked[:3], start=1)]
 
@@ -182,7 +186,9 @@ def test_embeddings_place_products_of_a_category_together(spark, data_dir, has_s
 
     # The model never sees the catalogue, so categories are held-out labels. Chance would score under 0.1.
     category = dict(sql(data_dir, sql_definition("categories")).fetchall())
-    labels, vectors = map(np.array, zip(*((category[gid], v) for gid, views, v in rows if gid in category and views >= 10)))
+    labels, vectors = map(
+        np.array, zip(*((category[gid], v) for gid, views, v in rows if gid in category and views >= 10))
+    )
     nearest = (vectors @ vectors.T - 2 * np.eye(len(vectors))).argmax(axis=1)
     assert not has_signal or (labels[nearest] == labels).mean() >= 0.4
 

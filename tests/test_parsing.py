@@ -12,8 +12,8 @@ from tests.support import T0, beacon, frame, rows_of
 
 REJECTED = {
     None: "blank",
-    "\t　": "blank",
-    " ": "field_count",
+    "\t\u3000": "blank",
+    "\u00a0": "field_count",
     "1.2.3.4|1|server": "field_count",
     "1.2.3.4|1|server|": "field_count",
     "1.2.3.4|1|server|/a?en=x&uid=u|more": "field_count",
@@ -62,10 +62,13 @@ def parameters_by_hand(request):
 
 def test_random_requests_decode_as_by_hand(lines):
     rng = random.Random(0)
-    parts = ["&en=", "&en=", "&%65n=", "&a=", "&", "=", "?", "x", "x", "y", "é", "+", "%", "%26", "%3d", "%E4%B8", "%AD"]
+    parts = [
+        "&en=", "&en=", "&%65n=", "&a=", "&", "=", "?", "x", "x", "y", "é", "+", "%", "%26", "%3d", "%E4%B8", "%AD"
+    ]
     requests = ["/a?" + "".join(rng.choices(parts, k=rng.randrange(9))).removeprefix("&") for _ in range(4000)]
     result = parsing.read_requests(lines(*(f"1.2.3.4|1|server|{request}" for request in requests)))
-    decoded = with_parameter_map(parsing.with_event_columns(parsing.accepted(result)), "all").select("request", "en", "all")
+    events = parsing.with_event_columns(parsing.accepted(result))
+    decoded = with_parameter_map(events, "all").select("request", "en", "all")
 
     expected = {request: parameters_by_hand(request) for request in requests}
     assert {request: (en, found) for request, en, found in decoded.collect()} == {

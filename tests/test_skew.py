@@ -12,7 +12,10 @@ from tests.support import rows_of
 def rows(spark):
     """A third of the rows have key 0. Times repeat, and most values are null."""
     return spark.range(3000).selectExpr(
-        "id", "IF(id % 3 = 0, 0, id % 50) AS key", "hash(id) % 700 AS time", "IF(hash(id, 1) % 9 = 0, id, NULL) AS value"
+        "id",
+        "IF(id % 3 = 0, 0, id % 50) AS key",
+        "hash(id) % 700 AS time",
+        "IF(hash(id, 1) % 9 = 0, id, NULL) AS value",
     )
 
 

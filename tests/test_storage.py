@@ -67,12 +67,13 @@ def test_a_refused_insert_takes_back_the_delete(database, scores):
 def test_star_schema_keeps_ids_and_created_dates(spark, store):
     known, new, earlier = date(2024, 12, 1), date(2024, 12, 2), date(2020, 1, 1)
     star = StarSchema(store)
+    star.members_per_write = 1
     star.load(
         frame(spark, DATE_DIMENSION.ddl, [(7, 2024, 4, 12, 49, 1, known, "day")]),
         frame(spark, LOCATION_DIMENSION.ddl, [(5, "C", "all", "all"), (2, "C", "all", "all")]),
         frame(spark, FLOW_FACTS.ddl, [(7, 2, 9, 9, 9, 9, 9, earlier), (7, 5, 9, 9, 9, 9, 9, earlier)]),
     )
-    flow = [(day, country, "all", "all", 1, 2, 3, 4, 0) for day, country in [(known, "C"), (new, "B"), (new, "A")]]
+    flow = [(day, country, "all", "all", 1, 2, 3, 4, 0, 0) for day, country in [(known, "C"), (new, "B"), (new, "A")]]
     for _ in range(2):
         star.publish(frame(spark, LOCATION_FLOW.ddl, flow))
         assert rows_of(star.locations.read(), "location_id", "country") == [(2, "C"), (5, "C"), (6, "A"), (7, "B")]

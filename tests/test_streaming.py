@@ -96,7 +96,9 @@ def play_shuffled(make_job, inbox):
         ("union_log_feeds", ingest.LogArchive, None),
     ],
 )
-def test_late_lines_and_a_replayed_batch_change_nothing(spark, odd_data, warehouse, inbox, definition, job_class, lookup):
+def test_late_lines_and_a_replayed_batch_change_nothing(
+    spark, odd_data, warehouse, inbox, definition, job_class, lookup
+):
     lookups = [lookup(spark, odd_data)] if lookup else []
     assert_matches_definition(play_shuffled(lambda: job_class(warehouse, *lookups), inbox), definition, odd_data)
 
@@ -145,11 +147,12 @@ def test_a_bounce_is_taken_back_exactly_once(spark, warehouse, inbox):
     assert seen == [(3, 1, 2, 1), (6, 1, 2, 0), (8, 1, 3, 1)]
 
 
-def test_closed_days_leave_no_state_and_set_late_events_aside(spark, warehouse, inbox):
+@pytest.mark.parametrize("job_class, levels", [(traffic.CountryFlow, 1), (traffic.LocationFlow, 3)])
+def test_closed_days_leave_no_state_and_set_late_events_aside(spark, warehouse, inbox, job_class, levels):
     rules = rules_of(spark)
 
     def job():
-        return traffic.ClosedDayFlow(warehouse, rules)
+        return job_class(warehouse, rules, closing=traffic.DayClosing())
 
     inbox.put(*(beacon(uid=f"u{n}", sid=f"s{n}") for n in range(20)), beacon(400 * DAY))
     job().catch_up(inbox.lines)
@@ -160,9 +163,10 @@ def test_closed_days_leave_no_state_and_set_late_events_aside(spark, warehouse,
 
     query = job().catch_up(inbox.lines)
 
-    rows_per_open_day = len(["group", "visitor", "session"])
+    rows_per_open_day = levels * len(["group", "visitor", "session"])
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2 * rows_per_open_day
-    assert rows_of(job().result())[0] == (date(2024, 12, 1), "unknown", 0, 21, 21, 20, 19, 1)
+    closed_day = job().result().where("event_date = '2024-12-01'")
+    assert rows_of(closed_day, "nu", "uv", "pv", "sn", "bounces", "late_events") == [(0, 21, 21, 20, 19, 1)] * levels
     assert rows_of(job().late_events.read(), "uid") == [("too-late",)]
 
 
@@ -183,7 +187,8 @@ def test_token_counts_do_not_carry_over_between_windows(warehouse, inbox):
     inbox.put(" a ", received=2000)
     crash_after_publishing(TokenCounts(warehouse), inbox.lines)
     TokenCounts(warehouse).catch_up(inbox.lines)
-    assert rows_of(TokenCounts(warehouse).result()) == [(T0, "a", 2), (T0, "b", 1), (T0 + 2000, "", 1), (T0 + 2000, "a", 1)]
+    counts = rows_of(TokenCounts(warehouse).result())
+    assert counts == [(T0, "a", 2), (T0, "b", 1), (T0 + 2000, "", 1), (T0 + 2000, "a", 1)]
 
 
 def test_the_dashboard_series_is_exported_after_each_batch(warehouse, inbox):
@@ -219,7 +224,7 @@ def test_a_queue_consumer_starts_at_the_latest_resumes_and_skips_what_expired(sp
 def test_kafka_records_become_log_rows(spark):
     sent = datetime.fromtimestamp(T0 / 1000, timezone.utc)
     records = frame(spark, "value binary, partition int, offset bigint, timestamp timestamp", [(b"a\xff", 2, 9, sent)])
-    assert rows_of(feeds.kafka_lines(records)) == [(9, 2, T0, date(2024, 12, 1), "a�")]
+    assert rows_of(feeds.kafka_lines(records)) == [(9, 2, T0, date(2024, 12, 1), "a\ufffd")]
     assert feeds.kafka_options("broker:9092", ["a", "b"], "earliest", None)["failOnDataLoss"] == "false"
     with pytest.raises(ValueError, match="start must be"):
         feeds.kafka_options("broker:9092", ["a"], "middle", None)
