@@ -1,8 +1,9 @@
 """The chance that a session orders and that a visitor returns, learnt only from events before a cutoff."""
 
 from pyspark.ml import Transformer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +12,12 @@ from footfall.functions.numbers import floor_div
 from footfall.functions.time import DAY_MS
 from footfall.functions.web import host_of, section_of
 from footfall.operators.skew import top_per_group
-from footfall.runtime import materialize, materialize_measured
+from footfall.runtime import materialize, materialize_measured, scratch_folder
 from footfall.vocabulary import FIRST_VISIT, ORDER
 
-_TOKEN_FEATURES = 256
-_RIDGE_PENALTY = 0.005
+_TOKEN_FEATURES = 4096
+_RIDGE_PENALTY = 0.001
+_EXAMPLES_PER_TASK = 200_000
 
 
 def session_orders(events: DataFrame, cutoff_ms: int, opening_events: int = 3) -> DataFrame:
@@ -104,19 +106,26 @@ def visitor_returns(events: DataFrame, cutoff_ms: int, horizon_days: int = 14) -
 def _fit_and_score(training: DataFrame, scoring: DataFrame, encoder: Transformer, label: str, output: str) -> DataFrame:
     """Fit a logistic regression of the boolean `label` and add its probability to `scoring` as `output`.
 
-    Equal examples are folded into one weighted row first, so the solver's few passes run over the distinct
-    ones. Without examples of both outcomes there is nothing to learn, and all rows get the smoothed base rate.
+    Equal examples are folded into one weighted row, so the solver's passes run over the distinct ones. Their
+    layout depends on the data alone, which makes reruns agree. Without examples of both outcomes there is
+    nothing to learn, and all rows get the smoothed base rate.
     """
     examples, found = materialize_measured(
         training.groupBy(*training.columns).count().withColumn("label", F.col(label).cast("double")),
         "examples",
+        distinct=F.count("*"),
         positive=F.sum(F.col("count") * F.col("label")),
         total=F.sum("count"),
     )
     positive, total = found["positive"] or 0, found["total"] or 0
     if positive in (0, total):
         return scoring.withColumn(output, F.lit((positive + 1) / (total + 2)))
-    learner = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=_RIDGE_PENALTY, predictionCol=output
-    )
-    return learner.fit(encoder.transform(examples)).transform(encoder.transform(scoring))
+
+    tasks = found["distinct"] // _EXAMPLES_PER_TASK + 1
+    examples = examples.repartition(tasks, *training.columns).sortWithinPartitions(*training.columns)
+    learner = LogisticRegression(weightCol="count", regParam=_RIDGE_PENALTY, tol=1e-7)
+    # Storing the model sheds its training summary, which refers to the session and cannot be sent to tasks.
+    path = scratch_folder(scoring.sparkSession, "model")
+    learner.fit(encoder.transform(examples)).save(path)
+    scored = LogisticRegressionModel.load(path).transform(encoder.transform(scoring))
+    return scored.withColumn(output, vector_to_array("probability")[1])

@@ -113,10 +113,10 @@ def load_tasks(
 
 def check_tasks(stored: DataFrame, zone: str = UTC) -> DataFrame:
     """Read `startDate` and `endDate` from each task's JSON. An empty or reversed range is valid."""
-    # Spark's parser stops after the first value. Inside brackets, text after the object is an error as well.
-    bracketed = F.concat(F.lit("["), "task_param", F.lit("]"))
-    objects = F.from_json(bracketed, "array<struct<startDate: string, endDate: string>>", _STRICT_JSON)
-    is_object = (F.size(objects) == 1) & F.col("task_param").rlike(r"(?s)\A\s*\{.*\}\s*\z")
+    # Spark's parser ignores whatever follows the first value. Making it read on to a second one exposes that.
+    followed = F.concat(F.lit("["), "task_param", F.lit(",null]"))
+    objects = F.from_json(followed, "array<struct<startDate: string, endDate: string>>", _STRICT_JSON)
+    is_object = (F.size(objects) == 2) & F.col("task_param").rlike(r"\}\s*\z")
 
     def bound(name: str) -> Column:
         return parse_wall_time(F.col("parameters")[name], zone)

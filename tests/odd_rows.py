@@ -182,6 +182,9 @@ def _task_parameters() -> list[str | None]:
         valid[:-1],
         valid + " trailing",
         valid + "}",
+        f"{valid}],[{valid}",
+        f"{valid},{valid}",
+        valid.replace('"other"', "other"),
         f"[{valid}]",
         valid.replace('"', "'"),
         between("2024-12-01", "2024-12-02"),

@@ -70,6 +70,20 @@ def test_visitor_return_prediction(spark, data_dir, has_signal):
     assert [row[2] for row in blind] == pytest.approx([row[2] for row in rows], abs=1e-9)
 
 
+def test_the_return_model_copes_with_masses_of_identical_visitors(spark):
+    """Visitors active a week ago return nine times in ten, and those active three weeks ago once in ten."""
+    active_days = "CASE WHEN id % 20 < 9 THEN array(-21, -7, 7) WHEN id % 20 = 9 THEN array(-21) "
+    active_days += "WHEN id % 20 = 10 THEN array(-35, -7) ELSE array(-35) END"
+    events = (
+        spark.range(200_000)
+        .selectExpr("string(id) AS uid", "'e_pv' AS en", f"explode({active_days}) AS day")
+        .withColumn("access_time", T0 + F.col("day").cast("long") * 24 * HOUR)
+    )
+    scores = propensity.visitor_returns(events, T0)
+    by_outcome = dict(scores.groupBy("came_back").agg(F.avg("return_probability")).collect())
+    assert 0 < by_outcome[False] < 0.5 < by_outcome[True] < 1
+
+
 def test_recommendations(spark, data_dir, has_signal):
     history, later, offered = defaultdict(set), defaultdict(set), defaultdict(list)
     for time, uid, _, _, gid, _ in sql(data_dir, sql_definition("attach_category")).fetchall():
