@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators import audience, commerce, sessions
 from footfall.operators.tasks import Tasks
-from footfall.runtime import concurrently
+from footfall.runtime import cached, concurrently
 from footfall.storage import schemas
 from footfall.storage.database import Database
 from footfall.storage.warehouse import Warehouse
@@ -25,14 +26,19 @@ class TaskReports:
     def __init__(self, tasks: Tasks, events: DataFrame, goods: DataFrame | None = None):
         self.tasks = tasks
         self._events = tasks.events(events)
-        self._task_ids = tasks.valid.select("task_id")
         self._goods = goods
 
+    @cached_property
+    def session_statistics(self) -> DataFrame:
+        """One row per task, from which both session reports take their columns."""
+        spans = sessions.session_spans(self._events, _BY_TASK)
+        return sessions.statistics(spans, self.tasks.valid.select("task_id"))
+
     def session_aggr_stat(self) -> DataFrame:
-        return sessions.shares(sessions.session_spans(self._events, _BY_TASK), self._task_ids)
+        return schemas.SESSION_SHARES.conform(self.session_statistics)
 
     def session_averages(self) -> DataFrame:
-        return sessions.averages(sessions.session_spans(self._events, _BY_TASK), self._task_ids)
+        return schemas.SESSION_AVERAGES.conform(self.session_statistics)
 
     def daily_new_users(self) -> DataFrame:
         return audience.new_users(self._events, ["task_id", "event_date"])
@@ -88,7 +94,9 @@ def deliver(
         table.replace(computed[name], task_ids)
         return table.read(task_ids)
 
-    return dict(zip(computed, concurrently(results.spark, *(partial(store, name) for name in computed))))
+    both_session_reports = {"session_aggr_stat", "session_averages"} <= computed.keys()
+    with cached(reports.session_statistics) if both_session_reports else nullcontext():
+        return dict(zip(computed, concurrently(results.spark, *(partial(store, name) for name in computed))))
 
 
 def delivery_note(tasks: Tasks, delivered: Mapping[str, DataFrame]) -> DataFrame:

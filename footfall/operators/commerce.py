@@ -22,7 +22,11 @@ JOURNEY_STAGES = {"viewed": PAGE_VIEW, "carted": ADD_TO_CART, "ordered": ORDER,
 
 
 def with_category(rows: DataFrame, goods: DataFrame) -> DataFrame:
-    """The rows whose `gid` is a catalogued product with a category, with that `category_id`."""
+    """The rows whose `gid` is a catalogued product with a category, with that `category_id`.
+
+    The catalogue grows with the shop, so it carries no broadcast hint. Spark broadcasts it while its size
+    allows, and beyond that adaptive execution splits a best seller's share of the join.
+    """
     return rows.join(goods.where(F.col("category_id").isNotNull()).select("gid", "category_id"), "gid")
 
 

@@ -93,7 +93,7 @@ class Graph:
             self._edges.join(slow, "node", "left_semi")
             .groupBy("node")
             .count()
-            .where(F.col("count") * dependents <= self._bypass_budget)
+            .where((F.col("count") - 1) * dependents <= self._bypass_budget)
         )
         onward = self._edges.join(narrow, "node", "left_semi").toDF("source", "onward", "onward_weight")
         weight = F.when(F.col("onward").isNull(), F.col("weight")).otherwise(combined_weight)

@@ -1,7 +1,7 @@
 """The shop as a graph of pages: their importance, their distance from home and their chance of an order."""
 
 import math
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,12 @@ from footfall.vocabulary import ORDER
 
 STEPS_PER_PASS = 12
 
+# Plain steps always converge, so only the first passes try to leap ahead.
+_EXTRAPOLATED_PASSES = 8
+
+# A page converges slowly if a step leaves more than this share of its uncertainty.
+_SLOW_RATE = 0.95
+
 # A page's score, followed by its scores one, two and more steps before.
 _HISTORY = ("score", *(f"score_{age}" for age in range(1, 8)))
 
@@ -49,7 +55,7 @@ def page_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     carried = [own_value("jumps").alias("jumps"), *(own_value(new).alias(old) for new, old in pairwise(_HISTORY))]
     changes = [f"(({new} - {old}) / score)" for new, old in pairwise(_HISTORY)]
     with Graph(pages, edges) as graph:
-        while True:
+        for passes in count():
             scores, found = graph.propagate(
                 scores.withColumns(dict.fromkeys(_HISTORY[1:], F.col("score"))),
                 STEPS_PER_PASS,
@@ -62,8 +68,9 @@ def page_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
             )
             if not found["nodes"] or _error_bound(found, damping) <= tolerance:
                 return pages.join(scores, "node").select("page", (F.col("score") / found["total"]).alias("score"))
-            rescaled = _extrapolated(found["products"]) * (found["nodes"] / found["jumping"])
-            scores = scores.withColumn("score", F.greatest(rescaled, F.lit(1.0)))
+            if passes < _EXTRAPOLATED_PASSES:
+                rescaled = _extrapolated(found["products"]) * (found["nodes"] / found["jumping"])
+                scores = scores.withColumn("score", F.greatest(rescaled, F.lit(1.0)))
 
 
 def click_distance(events: DataFrame, home_page: str) -> DataFrame:
@@ -108,20 +115,21 @@ def order_chance(events: DataFrame, tolerance: float = 1e-3) -> DataFrame:
 
     low, high = F.col("low"), F.col("high")
     chances = pages.select("node", (F.col("page") == _ORDERED).cast("double").alias("low"), F.lit(1.0).alias("high"))
-    is_slow = high - low > 0.5
+    update = [_weighted(name).alias(name) for name in ("low", "high")]
+    update += [own_value(name).alias(f"{name}_before") for name in ("low", "high")]
+    # A chance of 0 is final once a step gives no further page a way to an order.
+    is_unsettled = (low > 0) & ((F.col("low_before") == 0) | (high - low > tolerance * low))
+    is_slow = (high - low > _SLOW_RATE * (F.col("high_before") - F.col("low_before"))) & (high - low > tolerance)
+    progress = {"unsettled": F.count_if(is_unsettled), "widest_slow_gap": F.max(F.when(is_slow, high - low))}
     with Graph(pages, number_edges(edges, pages, "page")) as graph:
         while True:
-            chances, found = graph.propagate(
-                chances,
-                STEPS_PER_PASS,
-                update=[*(_weighted(name).alias(name) for name in ("low", "high")), own_value("low").alias("before")],
-                unsettled=F.count_if((low > 0) & ((F.col("before") == 0) | (high - low > tolerance * low))),
-                slow=F.count_if(is_slow),
-            )
+            chances, found = graph.propagate(chances, STEPS_PER_PASS, update, **progress)
             if not found["unsettled"]:
                 break
-            if found["slow"]:
-                graph.bypass(chances.where(is_slow), F.col("weight") * F.col("onward_weight"), F.sum("weight"))
+            if found["widest_slow_gap"]:
+                # Every page upstream of a tight loop is slow, but the gaps are widest in the loop itself.
+                slowest = chances.where(is_slow & (high - low >= found["widest_slow_gap"] / 2))
+                graph.bypass(slowest, F.col("weight") * F.col("onward_weight"), F.sum("weight"))
 
     chance = F.when(low > 0, F.least((low + high) / 2, F.lit(1.0))).otherwise(0.0).alias("order_chance")
     return pages.where(F.col("page") != _ORDERED).join(chances, "node").select("page", "page_views", chance)
@@ -151,11 +159,11 @@ def _moves_until_order(events: DataFrame) -> DataFrame:
     )
 
 
-def _shares(edges: DataFrame, end: str, count: str) -> DataFrame:
-    """Edges weighted by their share of `count` among the edges with the same `end`."""
-    totals = edges.groupBy(end).agg(F.sum(count).alias("total"), F.count("*").alias("degree"))
+def _shares(edges: DataFrame, end: str, amount: str) -> DataFrame:
+    """Edges weighted by their share of `amount` among the edges with the same `end`."""
+    totals = edges.groupBy(end).agg(F.sum(amount).alias("total"), F.count("*").alias("degree"))
     shared = join_groups(edges, totals, [end], size="degree")
-    return shared.select("node", "source", (F.col(count) / F.col("total")).alias("weight"))
+    return shared.select("node", "source", (F.col(amount) / F.col("total")).alias("weight"))
 
 
 def _weighted(column: str) -> Column:

@@ -13,7 +13,6 @@ from footfall.functions.numbers import floor_div
 from footfall.functions.time import DAY_MS, MINUTE_MS
 from footfall.runtime import materialize, materialize_measured, parallelism
 
-_SCHEMA = "event_names string, step_count int, session_count bigint"
 _STEPS_MINED_PER_TASK = 1_000_000
 _WORTH_SHORTENING = 200
 
@@ -29,7 +28,7 @@ def frequent_sequences(events: DataFrame, min_share: Fraction = Fraction(1, 20),
     # No more names than the mean length of a session divided by `min_share` can be frequent.
     names = sorted(row.en for row in name_counts.where(F.col("count") >= needed).collect())
     if not names:
-        return events.sparkSession.createDataFrame([], _SCHEMA)
+        return steps.limit(0).selectExpr("en AS event_names", "0 AS step_count", "0L AS session_count")
     at_least_as_long = zip(length_counts, accumulate(length_counts.values()))
     longest_pattern = next(length for length, sessions in at_least_as_long if sessions >= needed)
 

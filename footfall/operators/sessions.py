@@ -107,22 +107,22 @@ def histogram(sessions: DataFrame, measure: str, ranges: Ranges, label: str) ->
     return counts.unpivot([], list(ranges), label, "session_count")
 
 
-def shares(
+def statistics(
     sessions: DataFrame, groups: DataFrame, durations: Ranges = DURATION_RANGES, depths: Ranges = DEPTH_RANGES
 ) -> DataFrame:
-    """For each row of `groups`: its number of sessions, and their shares by duration and by depth.
+    """For each row of `groups`: its number of sessions, their shares by duration and depth, and both means.
 
     A session without page views lies in no depth range but counts in the total, so the depth shares may sum
-    to less than 1. A group without sessions has null shares.
+    to less than 1. A group without sessions has null shares and means.
     """
-    counts = {f"time_{name}": _count_within("duration_s", bounds) for name, bounds in durations.items()}
-    counts |= {f"step_{name}": _count_within("page_views", bounds) for name, bounds in depths.items()}
-    return _per_session(sessions, groups, counts)
-
-
-def averages(sessions: DataFrame, groups: DataFrame) -> DataFrame:
-    """For each row of `groups`: its number of sessions, and their mean duration and depth."""
-    return _per_session(sessions, groups, {"avg_duration_s": F.sum("duration_s"), "avg_depth": F.sum("page_views")})
+    totals = {f"time_{name}": _count_within("duration_s", bounds) for name, bounds in durations.items()}
+    totals |= {f"step_{name}": _count_within("page_views", bounds) for name, bounds in depths.items()}
+    totals |= {"avg_duration_s": F.sum("duration_s"), "avg_depth": F.sum("page_views")}
+    summed = sessions.groupBy(*groups.columns).agg(
+        F.count("*").alias("session_count"), *(total.alias(name) for name, total in totals.items())
+    )
+    ratios = {name: two_decimals(name, "session_count") for name in totals}
+    return groups.join(summed, groups.columns, "left").fillna(0, ["session_count"]).withColumns(ratios)
 
 
 def bursts(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
@@ -186,15 +186,6 @@ def _count_within(measure: str, bounds: tuple[int, int | None]) -> Column:
     return F.count_if(F.col(measure) >= low if high is None else F.col(measure).between(low, high))
 
 
-def _per_session(sessions: DataFrame, groups: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
-    """Divide each of `totals` by the number of sessions, for every row of `groups`."""
-    summed = sessions.groupBy(*groups.columns).agg(
-        F.count("*").alias("session_count"), *(total.alias(name) for name, total in totals.items())
-    )
-    ratios = {name: two_decimals(name, "session_count") for name in totals}
-    return groups.join(summed, groups.columns, "left").fillna(0, ["session_count"]).withColumns(ratios)
-
-
 def _number_sessions(spans: DataFrame, gap_ms: int) -> DataFrame:
     in_time = Window.partitionBy("uid").orderBy("start_ms")
     latest_before = F.max("end_ms").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

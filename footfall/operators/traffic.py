@@ -1,8 +1,9 @@
 """Traffic counters at country, province and city level.
 
-Visitors, sessions and bounces of a province cannot be summed from its cities, so each level is counted on
-its own. Two steps do all of it. `members` lists every visitor and every session under each group that it
-belongs to; once those rows are summed per member, every counter is a plain count or sum.
+Visitors, sessions and bounces of a province cannot be summed from its cities, so each level is counted on its
+own. Events are first summed per day, city and member, a member being a visitor or a session. However busy it
+is, a member then has few rows; these are brought together, and only then repeated for levels and periods. The
+repeated rows are therefore never shuffled.
 """
 
 from collections.abc import Sequence
@@ -34,39 +35,33 @@ def at_all_levels(rows: DataFrame) -> DataFrame:
     )
 
 
-def members(rows: DataFrame) -> DataFrame:
-    """Repeat each row for its visitor and, if it has one, its session: as `is_session` and `member`."""
-    kinds = F.array(
-        F.struct(F.lit(False).alias("is_session"), F.col("uid").alias("member")),
-        F.struct(F.lit(True).alias("is_session"), F.col("sid").alias("member")),
-    )
-    return rows.select("*", F.inline(kinds)).where(F.col("member").isNotNull()).drop("uid", "sid")
-
-
 def daily_flow(events: DataFrame) -> DataFrame:
     """New users, visitors, page views, sessions and bounces per day and place."""
-    return _count_flow(at_all_levels(_visits(events)), ["event_date", *PLACE])
+    activity = _member_activity(events).repartition("event_date", "member")
+    return _count_flow(at_all_levels(activity), ["event_date", *PLACE])
 
 
 def period_flow(events: DataFrame, periods: tuple[str, ...] = PERIODS) -> DataFrame:
     """The same counters per week, month, quarter and year, each visitor and session counting once."""
-    visits = _visits(events).select("*", F.inline(periods_of("event_date", periods)))
-    return _count_flow(at_all_levels(visits), ["date_type", "period_start", *PLACE])
+    activity = _member_activity(events).repartition("country", "member")
+    in_periods = activity.select("*", F.inline(periods_of("event_date", periods)))
+    return _count_flow(at_all_levels(in_periods), ["date_type", "period_start", *PLACE])
 
 
-def _visits(events: DataFrame) -> DataFrame:
-    """One row per session, day and city, so that only these rows are multiplied by levels and periods."""
-    return events.groupBy("event_date", *PLACE, "uid", "sid").agg(
-        F.count("*").alias("events"), count_events(FIRST_VISIT).alias("nu"), count_events(PAGE_VIEW).alias("pv")
+def _member_activity(events: DataFrame) -> DataFrame:
+    return (
+        events.select("event_date", *PLACE, "en", F.posexplode(F.array("uid", "sid")).alias("kind", "member"))
+        .where(F.col("member").isNotNull())
+        .groupBy("event_date", *PLACE, (F.col("kind") == 1).alias("is_session"), "member")
+        .agg(F.count("*").alias("events"), count_events(FIRST_VISIT).alias("nu"), count_events(PAGE_VIEW).alias("pv"))
     )
 
 
-def _count_flow(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _count_flow(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A bounce is a session with exactly one event in the group, so it may bounce in a city but not above."""
     session, visitor = F.col("is_session"), ~F.col("is_session")
     return (
-        members(visits)
-        .groupBy(*keys, "is_session", "member")
+        activity.groupBy(*keys, "is_session", "member")
         .agg(*(F.sum(name).alias(name) for name in ("events", "nu", "pv")))
         .groupBy(*keys)
         .agg(

@@ -26,7 +26,7 @@ def ingest_day_logs(spark: SparkSession, data_dir: str, days: Iterable[date | st
 
 def load_logs(warehouse: Warehouse, data_dir: str, days: Iterable[date | str] | None = None) -> EventStore:
     """Run the daily ingest over the raw logs, laid out as day folders, into a store of the event history."""
-    spark = warehouse.spark
+    spark, days = warehouse.spark, None if days is None else logs.parse_days(days)
     store, rules, (log_root, logged_days) = concurrently(
         spark,
         lambda: workspace.event_store(warehouse, data_dir),

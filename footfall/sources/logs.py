@@ -47,13 +47,13 @@ def write_day_logs(rows: DataFrame, root: str, delivery: str, log_format: str =
     in one rename, and a day that already has this delivery is left alone, so a repeat doubles nothing.
     """
     if log_format == "text":
-        rows = rows.select("log_day", F.coalesce("line", F.lit("")).alias("line"))
+        filed = rows.select(F.coalesce("line", F.lit("")), F.col("log_day").alias("day"))
+    else:
+        filed = rows.withColumn("day", F.col("log_day"))
     files = Files(rows.sparkSession, root)
     staging = files.new_folder(root, "_staging-")
     try:
-        rows.withColumn("day", F.col("log_day")).drop(*(["log_day"] if log_format == "text" else [])).write.save(
-            staging, format=log_format, partitionBy="day"
-        )
+        filed.write.save(staging, format=log_format, partitionBy="day")
         days = [date.fromisoformat(name.removeprefix("day=")) for name in files.names(staging)]
         for day in days:
             target = f"{_day_folder(root, day)}/{delivery}"

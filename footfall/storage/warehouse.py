@@ -52,7 +52,7 @@ class ParquetTable:
     `reader_grace_s`. Folders of earlier runs are never removed; `unused_folders` lists them.
     """
 
-    reader_grace_s = 3600
+    reader_grace_s = 900
     max_appends = 256
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):

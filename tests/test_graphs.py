@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from footfall.operators import identity, page_graph
+from footfall.operators.graph import Graph
 from footfall.plans.navigation import HOME_PAGE
 from tests.support import event, events_frame, rows_of, stored_events
 
@@ -21,9 +22,11 @@ def walk(pages, sid="s", ordered=False):
 
 
 def hard_graph():
-    """A long chain, a loop that is rarely left, a closed loop and a page that is mostly reloaded."""
+    """A long chain, a loop that is rarely left, a closed loop, a page that is mostly reloaded, and a hub."""
+    spokes = [view for n in range(200) for view in walk(["hub", f"spoke/{n}"], f"spoke{n}", ordered=n % 2)]
     return (
-        walk([HOME_PAGE, *(f"chain/{n}" for n in range(150))], "chain", ordered=True)
+        spokes
+        + walk([HOME_PAGE, *(f"chain/{n}" for n in range(150))], "chain", ordered=True)
         + walk(["ping", "pong"] * 400, "loop", ordered=True)
         + walk(["ping", "reloaded", *["reloaded"] * 300], "reloads")
         + walk(["island/a", "island/b", "island/a"], "island")
@@ -31,8 +34,11 @@ def hard_graph():
 
 
 @pytest.fixture(params=["shop_data", "odd_data", "hard_graph"])
-def history(request):
-    return hard_graph() if request.param == "hard_graph" else stored_events(request.getfixturevalue(request.param))
+def history(request, monkeypatch):
+    if request.param != "hard_graph":
+        return stored_events(request.getfixturevalue(request.param))
+    monkeypatch.setattr(Graph, "edges_per_salt", 10)
+    return hard_graph()
 
 
 def page(url):
