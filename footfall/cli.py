@@ -8,6 +8,7 @@ import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict
 from urllib.parse import urlsplit
 
@@ -195,7 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
         if "database" in shared:
             command.add_argument("--db-url", help="JDBC URL; if given, results go to this database")
             command.add_argument("--db-user", help=f"the password is read from {PASSWORD_VARIABLE}")
-            command.add_argument("--db-text-type", help="type of text in staging tables, such as VARCHAR(4000)")
+            command.add_argument("--db-text-type", help="such as VARCHAR(4000), if the database cannot compare long text")
         return command
 
     command = add(ingest, "warehouse", "rules", "zone")
@@ -240,9 +241,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
-    try:
-        args.handler(Invocation(spark or build_session(f"footfall {args.handler.__name__}"), args))
-    except (ValueError, FileNotFoundError) as error:
-        print(f"footfall: {error}", file=sys.stderr)
-        return 2
+    with nullcontext(spark) if spark else build_session(f"footfall {args.handler.__name__}") as session:
+        try:
+            args.handler(Invocation(session, args))
+        except (ValueError, FileNotFoundError) as error:
+            print(f"footfall: {error}", file=sys.stderr)
+            return 2
     return 0

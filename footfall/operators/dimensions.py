@@ -39,11 +39,14 @@ def next_members(wanted: DataFrame, dimension: DataFrame, key: Sequence[str], hi
 
 
 def flow_facts(flow: DataFrame, dates: DataFrame, locations: DataFrame) -> DataFrame:
-    """Daily counters with day and place replaced by their ids. A member listed twice uses its lowest id."""
+    """Daily counters with day and place replaced by their ids. An unlisted member has a null id.
+
+    A member that is listed twice uses its lowest id.
+    """
     date_ids = dates.groupBy(F.col("calendar").alias("event_date")).agg(F.min("date_id").alias("date_id"))
     location_ids = locations.groupBy(*PLACE).agg(F.min("location_id").alias("location_id"))
     return (
-        flow.join(date_ids, "event_date")
-        .join(location_ids, list(PLACE))
+        flow.join(date_ids, "event_date", "left")
+        .join(location_ids, list(PLACE), "left")
         .select("date_id", "location_id", *FLOW_MEASURES, F.col("event_date").alias("created"))
     )

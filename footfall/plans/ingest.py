@@ -31,7 +31,7 @@ def load_logs(warehouse: Warehouse, data_dir: str, days: Iterable[date | str] |
         spark,
         lambda: workspace.event_store(warehouse, data_dir),
         lambda: dataset.address_rules(spark, data_dir),
-        lambda: _day_folders(spark, data_dir),
+        lambda: workspace.day_folders(spark, data_dir),
     )
     ingest_days(warehouse, log_root, logged_days if days is None else days, rules)
     return store
@@ -39,7 +39,7 @@ def load_logs(warehouse: Warehouse, data_dir: str, days: Iterable[date | str] |
 
 def read_day_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line with the day of its folder, as the ingest reads them from `yyyy/MM/dd` text folders."""
-    return logs.read_day_logs(spark, *_day_folders(spark, data_dir))
+    return logs.read_day_logs(spark, *workspace.day_folders(spark, data_dir))
 
 
 def load_ip_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +97,3 @@ def reconcile_live_and_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where live counters, which count repeated beacons, differ from batch figures, which do not."""
     events = parsing.decode_events(dataset.log_lines(spark, data_dir))
     return quality.reconcile(events, dataset.address_rules(spark, data_dir))
-
-
-def _day_folders(spark: SparkSession, data_dir: str) -> tuple[str, list[date]]:
-    root = scratch_folder(spark, "logs")
-    return root, logs.write_day_logs(dataset.table(spark, data_dir, "access_log"), root, delivery="lines")

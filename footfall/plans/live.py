@@ -7,7 +7,7 @@ way, and returns what the job has stored at the end.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.plans.workspace import new_warehouse, star_schema
+from footfall.plans.workspace import day_folders, new_warehouse, star_schema
 from footfall.runtime import concurrently
 from footfall.sources import dataset, feeds
 from footfall.streaming import commerce, ingest, traffic
@@ -76,6 +76,14 @@ def union_log_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return _recording(spark, data_dir, by_feed=True).play(ingest.LineSink(new_warehouse(spark)))
 
 
+def read_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines as a live job receives them from the text files that web servers drop into a folder."""
+    root, _ = day_folders(spark, data_dir)
+    consumer = ingest.LineSink(new_warehouse(spark))
+    consumer.catch_up(feeds.text_feed(spark, root))
+    return consumer.result().select("line")
+
+
 def read_log_queue(spark: SparkSession, data_dir: str, start: str = "earliest") -> DataFrame:
     """The lines that a consumer takes from a queue of log segments, resuming at its saved positions."""
     consumer = ingest.LineSink(new_warehouse(spark))

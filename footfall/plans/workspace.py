@@ -1,9 +1,11 @@
 """Stored tables in the scratch space, set up from a data folder, for queries that run a job which writes."""
 
+from datetime import date
+
 from pyspark.sql import SparkSession
 
 from footfall.runtime import scratch_folder
-from footfall.sources import dataset
+from footfall.sources import dataset, logs
 from footfall.storage.event_store import EventStore
 from footfall.storage.star_schema import StarSchema
 from footfall.storage.warehouse import Warehouse
@@ -26,3 +28,9 @@ def star_schema(warehouse: Warehouse, data_dir: str) -> StarSchema:
     names = ("dimension_date", "dimension_location", "prior_location_flow")
     star.load(*(dataset.table(warehouse.spark, data_dir, name) for name in names))
     return star
+
+
+def day_folders(spark: SparkSession, data_dir: str) -> tuple[str, list[date]]:
+    """The root of `yyyy/MM/dd` text folders that hold the data folder's raw lines, and their days."""
+    root = scratch_folder(spark, "logs")
+    return root, logs.write_day_logs(dataset.table(spark, data_dir, "access_log"), root, delivery="lines")

@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField
 
 from footfall.storage.schemas import TableSpec
 
@@ -21,8 +22,8 @@ from footfall.storage.schemas import TableSpec
 class Database:
     """A JDBC connection. `options` are those of Spark's JDBC source, such as `user` and `password`.
 
-    `text_type` is the type of text columns in staging tables. Set it for databases whose default type for
-    text cannot be compared. `connections` limits the parallel readers and writers.
+    `text_type`, such as `VARCHAR(4000)`, is needed where Spark stages text in a type that the database cannot
+    compare, such as CLOB. `connections` limits the parallel readers and writers.
     """
 
     spark: SparkSession
@@ -70,9 +71,6 @@ class Database:
         """Hold `rows` in a new table while the block runs. A retried task may leave its rows there twice."""
         name = f"staging_{uuid.uuid4().hex[:16]}"
         options = {"url": self.url, "dbtable": name, "numPartitions": self.connections, **self.options}
-        text_columns = [column for column, kind in rows.dtypes if kind == "string"]
-        if self.text_type and text_columns:
-            options["createTableColumnTypes"] = ", ".join(f"{column} {self.text_type}" for column in text_columns)
         rows.limit(0).write.save(format="jdbc", **options)
         try:
             rows.write.save(format="jdbc", mode="append", **options)
@@ -124,9 +122,12 @@ class DatabaseTable:
             )
 
     def _insert_from(self, staging: str) -> str:
-        names = self.spec.schema.names
-        values = ", ".join(f"s.{self.database.quote(name)}" for name in names)
-        return f"INSERT INTO {self.spec.name} ({', '.join(names)}) SELECT DISTINCT {values} FROM {staging} s"
+        def value(column: StructField) -> str:
+            staged, text_type = f"s.{self.database.quote(column.name)}", self.database.text_type
+            return f"CAST({staged} AS {text_type})" if text_type and column.dataType == StringType() else staged
+
+        names, values = ", ".join(self.spec.schema.names), ", ".join(map(value, self.spec.schema))
+        return f"INSERT INTO {self.spec.name} ({names}) SELECT DISTINCT {values} FROM {staging} s"
 
     def _among(self, partitions: Iterable[int]) -> str:
         values = ", ".join(str(int(value)) for value in partitions)

@@ -57,11 +57,16 @@ class StarSchema:
     def resolve(self, flow: DataFrame) -> DataFrame:
         """Daily counters as fact rows, adding the days and places that are new. `flow` is read several times."""
         concurrently(self._spark, lambda: self.add_days(flow.select("event_date")), lambda: self.add_places(flow))
-        return dimensions.flow_facts(flow, self.dates.read(), self.locations.read())
+        return self._as_facts(flow)
 
     def publish(self, flow: DataFrame) -> None:
-        """Upsert daily counters. A stored fact takes the new figures and keeps its `created` date."""
-        self.facts.upsert(self.resolve(flow), FACT_KEY, keep=["created"])
+        """Upsert daily counters. A stored fact takes the new figures and keeps its `created` date.
+
+        A live batch seldom brings a new day or place, so the dimensions are extended only if an id is missing.
+        """
+        with cached(self._as_facts(flow)) as facts:
+            all_listed = facts.where("date_id IS NULL OR location_id IS NULL").isEmpty()
+            self.facts.upsert(facts if all_listed else self.resolve(flow), FACT_KEY, keep=["created"])
 
     def read(self) -> DataFrame:
         """The facts with their day and place spelled out."""
@@ -72,6 +77,9 @@ class StarSchema:
             .select("calendar", *PLACE, *(name for name in FLOW_FACTS.schema.names if name not in FACT_KEY))
         )
 
+    def _as_facts(self, flow: DataFrame) -> DataFrame:
+        return dimensions.flow_facts(flow, self.dates.read(), self.locations.read())
+
     def _extend(
         self, table: ParquetTable | DatabaseTable, wanted: DataFrame, key: Sequence[str], id_column: str
     ) -> None:

@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -20,6 +21,7 @@ from footfall.functions.time import day_of
 from footfall.operators.geo import AddressRules, load_rules
 from footfall.plans.definitions import sql_definition
 from footfall.sources.dataset import SCHEMAS
+from footfall.storage.database import Database
 from footfall.storage.schemas import TableSpec
 
 TABLES = {**SCHEMAS, "goods_catalog": "goods_id bigint, cat_id bigint"}
@@ -78,6 +80,13 @@ def rules_of(spark: SparkSession, *lines: str) -> AddressRules:
     return load_rules(frame(spark, "line string", [(line,) for line in lines]))
 
 
+def derby_with(spark: SparkSession, *specs: TableSpec) -> Database:
+    """A new in-memory database with empty tables. It lives inside Spark's own JVM and opens no port."""
+    database = Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", text_type="VARCHAR(1000)")
+    database.execute(*(f"CREATE TABLE {spec.name} ({spec.ddl.replace('string', 'VARCHAR(100)')})" for spec in specs))
+    return database
+
+
 @contextmanager
 def failing_commit(spec: TableSpec):
     """Expect the block to fail because a table's files are written but cannot be committed."""

@@ -6,12 +6,27 @@ from datetime import date
 import pytest
 
 from footfall import cli
+from footfall.jobs.reports import REPORTS, TaskReports, deliver, delivery_note
 from footfall.jobs.session_table import SESSIONS, SessionTable
 from footfall.operators.selection import scan_events
+from footfall.operators.tasks import load_tasks
+from footfall.sources import dataset
 from footfall.storage import schemas
 from footfall.storage.event_store import EventStore
 from footfall.storage.star_schema import StarSchema
-from tests.support import T0, beacon, event, events_frame, failing_commit, frame, plan_of, rows_of, rule_line
+from tests.support import (
+    T0,
+    assert_matches_definition,
+    beacon,
+    derby_with,
+    event,
+    events_frame,
+    failing_commit,
+    frame,
+    plan_of,
+    rows_of,
+    rule_line,
+)
 
 DAY = 86_400_000
 
@@ -101,6 +116,32 @@ def test_reports_replace_only_their_own_tasks(spark, ingest, run, warehouse, tmp
     assert rows_of(results.read()) == [(1, "P", "7", 2, "X")]
 
 
+def test_reports_read_tasks_and_goods_from_a_database_and_deliver_there(spark, ingest, run):
+    ingest("2024-12-01", "2024-12-02")
+    database = derby_with(spark, *(report.table for report in REPORTS.values()))
+    task = json.dumps({"startDate": "2024-12-01 00:00:00", "endDate": "2024-12-02 00:00:00"})
+    database.execute(
+        "CREATE TABLE tasks (task_id INT, task_param VARCHAR(100))",
+        f"INSERT INTO tasks VALUES (1, '{task}'), (2, '{task}')",
+        "CREATE TABLE goods (goods_id INT, cat_id SMALLINT)",
+        "INSERT INTO goods VALUES (7, 3), (8, 4)",
+    )
+    connection = ("--db-url", database.url, "--db-text-type", database.text_type)
+
+    for _ in range(2):
+        assert run("report", *connection, "--tasks", "db:tasks", "--goods", "db:goods", 1) == 0
+        assert rows_of(database.table(schemas.TOP_CATEGORIES).read()) == [(1, 3, 0, 2, 0, 0)]
+        assert rows_of(database.table(schemas.SESSION_AVERAGES).read()) == [(1, 1, 0.0, 1.0)]
+
+
+def test_a_failed_report_write_fails_the_job_and_a_rerun_completes_it(spark, odd_data, warehouse):
+    tasks = load_tasks(dataset.table(spark, odd_data, "report_tasks"))
+    reports = TaskReports(tasks, dataset.events(spark, odd_data), dataset.goods(spark, odd_data))
+    with failing_commit(schemas.TOP_CATEGORIES):
+        deliver(reports, warehouse)
+    assert_matches_definition(delivery_note(tasks, deliver(reports, warehouse)), "run_task_reports", odd_data)
+
+
 def test_maintenance_commands(ingest, run, warehouse, tmp_path, capsys):
     ingest("2024-12-01", "2024-12-02")
     (tmp_path / "new-rules.txt").write_text(rule_line(1, 10, country="D"))

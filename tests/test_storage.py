@@ -1,7 +1,6 @@
 """Stored tables, in Parquet and in an in-memory Derby database that lives inside the test's own JVM."""
 
 import json
-import uuid
 from datetime import date
 from pathlib import Path
 
@@ -11,21 +10,17 @@ from pyspark.sql import functions as F
 from footfall.files import Files
 from footfall.sources.goods import read_goods
 from footfall.storage import dashboard
-from footfall.storage.database import Database
 from footfall.storage.schemas import DATE_DIMENSION, FLOW_FACTS, LOCATION_DIMENSION, TableSpec
 from footfall.storage.star_schema import StarSchema
 from footfall.streaming.traffic import LOCATION_FLOW
-from tests.support import frame, rows_of
+from tests.support import derby_with, frame, rows_of
 
 SCORES = TableSpec("scores", "task_id bigint, name string, score bigint", partition_by="task_id")
 
 
 @pytest.fixture
 def database(spark):
-    database = Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", text_type="VARCHAR(200)")
-    for spec in (SCORES, DATE_DIMENSION, LOCATION_DIMENSION, FLOW_FACTS):
-        database.execute(f"CREATE TABLE {spec.name} ({spec.ddl.replace('string', 'VARCHAR(20)')})")
-    return database
+    return derby_with(spark, SCORES, DATE_DIMENSION, LOCATION_DIMENSION, FLOW_FACTS)
 
 
 @pytest.fixture(params=["warehouse", "database"])
@@ -59,7 +54,7 @@ def test_a_refused_insert_takes_back_the_delete(database, scores):
     table = database.table(SCORES)
     table.append(scores((1, "old", 1)))
     with pytest.raises(Exception, match="truncation"):
-        table.replace(scores((1, "far too long for the target column", 2)), [1])
+        table.replace(scores((1, "too long for the target column" * 5, 2)), [1])
     assert rows_of(table.read()) == [(1, "old", 1)]
     assert database.read("sys.systables").where("tablename LIKE 'STAGING%'").isEmpty()
 
