@@ -196,7 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
         if "database" in shared:
             command.add_argument("--db-url", help="JDBC URL; if given, results go to this database")
             command.add_argument("--db-user", help=f"the password is read from {PASSWORD_VARIABLE}")
-            command.add_argument("--db-text-type", help="such as VARCHAR(4000), if the database cannot compare long text")
+            command.add_argument("--db-text-type", help="such as VARCHAR(4000), where long text cannot be compared")
         return command
 
     command = add(ingest, "warehouse", "rules", "zone")

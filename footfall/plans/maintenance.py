@@ -79,7 +79,8 @@ def upsert_location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def flow_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily traffic counters with day and place replaced by dimension ids."""
     star, flow = _star_and_flow(spark, data_dir)
-    return star.resolve(flow)
+    star.add_members(flow)
+    return star.as_facts(flow)
 
 
 def upsert_flow_facts(spark: SparkSession, data_dir: str) -> DataFrame:

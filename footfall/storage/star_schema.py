@@ -54,19 +54,22 @@ class StarSchema:
         """List every (country, province, city) of `places` in the location dimension."""
         self._extend(self.locations, places.select(*PLACE), PLACE, "location_id")
 
-    def resolve(self, flow: DataFrame) -> DataFrame:
-        """Daily counters as fact rows, adding the days and places that are new. `flow` is read several times."""
+    def add_members(self, flow: DataFrame) -> None:
+        """List the days and places of daily counters in both dimensions."""
         concurrently(self._spark, lambda: self.add_days(flow.select("event_date")), lambda: self.add_places(flow))
-        return self._as_facts(flow)
 
-    def publish(self, flow: DataFrame) -> None:
-        """Upsert daily counters. A stored fact takes the new figures and keeps its `created` date.
+    def as_facts(self, flow: DataFrame) -> DataFrame:
+        """Daily counters, whose days and places must be listed, as rows of the fact table."""
+        return dimensions.flow_facts(flow, self.dates.read(), self.locations.read())
+
+    def upsert_facts(self, flow: DataFrame) -> None:
+        """Store counters of listed days and places. A stored fact takes the new figures and keeps `created`."""
+        self.facts.upsert(self.as_facts(flow), FACT_KEY, keep=["created"])
 
-        A live batch seldom brings a new day or place, so the dimensions are extended only if an id is missing.
-        """
-        with cached(self._as_facts(flow)) as facts:
-            all_listed = facts.where("date_id IS NULL OR location_id IS NULL").isEmpty()
-            self.facts.upsert(facts if all_listed else self.resolve(flow), FACT_KEY, keep=["created"])
+    def publish(self, flow: DataFrame) -> None:
+        """Store daily counters, adding the days and places that are new. `flow` is read several times."""
+        self.add_members(flow)
+        self.upsert_facts(flow)
 
     def read(self) -> DataFrame:
         """The facts with their day and place spelled out."""
@@ -77,9 +80,6 @@ class StarSchema:
             .select("calendar", *PLACE, *(name for name in FLOW_FACTS.schema.names if name not in FACT_KEY))
         )
 
-    def _as_facts(self, flow: DataFrame) -> DataFrame:
-        return dimensions.flow_facts(flow, self.dates.read(), self.locations.read())
-
     def _extend(
         self, table: ParquetTable | DatabaseTable, wanted: DataFrame, key: Sequence[str], id_column: str
     ) -> None:

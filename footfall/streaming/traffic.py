@@ -14,7 +14,7 @@ from footfall.functions.time import HOUR_MS, UTC, midnight_ms
 from footfall.operators.geo import AddressRules
 from footfall.operators.parsing import decode_events
 from footfall.operators.traffic import at_all_levels
-from footfall.runtime import cached
+from footfall.runtime import cached, concurrently
 from footfall.storage.dashboard import export_daily_visitors
 from footfall.storage.schemas import TableSpec
 from footfall.storage.star_schema import StarSchema
@@ -83,14 +83,14 @@ class CountryFlow(PublishingJob):
 
     def publish(self, rows: DataFrame, batch: int) -> None:
         if not self._closing:
-            self._count(rows, F.lit(False), batch)
+            self._apply(self._changes(rows, is_late=F.lit(False)), batch)
             return
         with cached(rows):
             is_late = F.col("received_ms").isNotNull()
             late = rows.where(is_late)
-            changed = self._count(rows.where(~is_late).unionByName(self._under_each_group(late)), is_late, batch)
-            if changed and batch > self.late_events.last_batch:
+            if late.count() and batch > self.late_events.last_batch:
                 self.late_events.append(late, batch)
+            self._apply(self._changes(rows.where(~is_late).unionByName(self._under_each_group(late)), is_late), batch)
 
     def result(self) -> DataFrame:
         return self._totals.read() if self._closing else self._totals.read().drop("late_events")
@@ -101,9 +101,11 @@ class CountryFlow(PublishingJob):
     def _under_each_group(self, events: DataFrame) -> DataFrame:
         return events
 
-    def _count(self, rows: DataFrame, is_late: Column, batch: int) -> list:
-        """Apply a batch to the totals, and return the partitions that it touches."""
-        changes = rows.groupBy(*self.keys).agg(*counters.flow_changes(), F.count_if(is_late).alias("late_events"))
+    def _changes(self, rows: DataFrame, is_late: Column) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*counters.flow_changes(), F.count_if(is_late).alias("late_events"))
+
+    def _apply(self, changes: DataFrame, batch: int) -> list:
+        """Add a batch's changes to the totals, and return the partitions that they touch."""
         return self._totals.merge(changes, partial(counters.apply_changes, keys=self.keys), batch)
 
 
@@ -129,10 +131,17 @@ class LocationFlow(CountryFlow):
     def _under_each_group(self, events: DataFrame) -> DataFrame:
         return at_all_levels(events)
 
-    def _count(self, rows: DataFrame, is_late: Column, batch: int) -> list:
-        days = super()._count(rows, is_late, batch)
-        if self._star and days:
-            self._star.publish(self._totals.read(days).where(F.col("uv") > 0))
+    def _apply(self, changes: DataFrame, batch: int) -> list:
+        update_totals = partial(super()._apply, changes, batch)
+        if not self._star:
+            return update_totals()
+        with cached(changes):
+            # Counting fills the cache, so that the state advances once although several jobs read the changes.
+            if not changes.count():
+                return []
+            days, _ = concurrently(self.home.spark, update_totals, lambda: self._star.add_members(changes))
+            changed = self._totals.read(days).join(changes, list(self.keys), "left_semi")
+            self._star.upsert_facts(changed.where(F.col("uv") > 0))
         return days
 
 
