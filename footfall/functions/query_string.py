@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.text import split_fields
 
-_TIDY_REQUEST = r"\A[^?]*+\?(?:[^&=%?]*+=(?=[^&])[^&=%?]*+(?:%\p{XDigit}\p{XDigit}[^&=%?]*+)*+(?:&(?!\z)|\z))++\z"
+_PLAIN = "[^&=%?]*"
+_VALUE = rf"(?=[^&])(?>{_PLAIN})(?:%\p{{XDigit}}\p{{XDigit}}{_PLAIN})*+"
+_TIDY_REQUEST = rf"\A[^?]*\?(?:{_PLAIN}={_VALUE}(?:&(?!\z)|\z))++\z"
 _ITEM = r"&([^&=]*+=[^&=]++)=*+(?![^&])"
 _BAD_ESCAPE = "%(?![0-9A-Fa-f]{2})"
 _ESCAPED_NAME = "&[^=%]*+%"
@@ -71,12 +73,12 @@ def with_parameter_map(requests: DataFrame, name: str) -> DataFrame:
     them. Other queries are taken apart item by item, which is several times slower.
     """
     names, values = F.col("_names"), F.col("_values")
-    marked = F.regexp_replace("query", "&[^=%+]*+=", _MARKER)
+    marked = F.concat_ws(_MARKER, F.lit(""), F.regexp_extract_all("query", F.lit("&[^=%+]*=([^&]*)"), 1))
     is_usual = (F.size(values) == F.size(names) + 1) & (F.size(F.array_distinct(names)) == F.size(names))
     is_usual &= ~F.col("query").contains(_MARKER) & ~F.col("query").contains(quote(_MARKER))
     at_once = F.map_from_arrays(names, F.slice(values, 2, F.size(names)))
     return (
-        requests.withColumn("_names", F.regexp_extract_all("query", F.lit("&([^=]*+)="), 1))
+        requests.withColumn("_names", F.regexp_extract_all("query", F.lit("&([^=]*)=[^&]*"), 1))
         .withColumn("_values", F.split(F.try_url_decode(marked), _MARKER))
         .withColumn(name, F.when(is_usual, at_once).otherwise(_item_by_item(F.col("query"))))
         .drop("_names", "_values")

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.time import day_of, week_start
+from footfall.functions.numbers import floor_div
+from footfall.functions.time import DAY_MS, day_of, week_start
+from footfall.operators.selection import during
 from footfall.operators.sessions import merged_span_measures, session_spans
 from footfall.runtime import materialize_measured
 from footfall.storage.schemas import Layout, TableSpec
@@ -76,10 +78,10 @@ class SessionTable:
         events = events.select(*EVENT_KEY, "sid")
         if merge_no == 0:
             return events
-        events, span = materialize_measured(
-            events, "merged-events", first=F.min("access_time"), last=F.max("access_time")
-        )
-        counted = self._ledger.read(range(merge_no)).where(F.col("access_time").between(span["first"], span["last"]))
+        # Only the ledger's entries for the days of these events are read.
+        events, found = materialize_measured(events, "new-events", days=F.collect_set(floor_div("access_time", DAY_MS)))
+        counted = self._ledger.read(range(merge_no)).withColumn("event_date", day_of("access_time"))
+        counted = counted.where(during((day * DAY_MS, (day + 1) * DAY_MS) for day in found["days"]))
         return events.join(counted, list(EVENT_KEY), "left_anti")
 
 

@@ -18,12 +18,10 @@ def during(ranges: Iterable[tuple[int, int]], zone: str = UTC) -> Column:
     The condition on `event_date` adds nothing logically, but it is what lets Spark skip day folders. It is
     kept apart from the one on `access_time`, because a mix of the two could not be handed to Parquet.
     """
-    in_time = in_days = F.lit(False)
-    for start, end in _merged(ranges):
-        first, last = F.lit(start).cast("long"), F.lit(end - 1).cast("long")
-        in_time |= F.col("access_time").between(first, last)
-        in_days |= F.col("event_date").between(day_of(first, zone), day_of(last, zone))
-    return in_time & in_days
+    bounds = [(F.lit(start).cast("long"), F.lit(end - 1).cast("long")) for start, end in _merged(ranges)]
+    in_time = [F.col("access_time").between(first, last) for first, last in bounds]
+    in_days = [F.col("event_date").between(day_of(first, zone), day_of(last, zone)) for first, last in bounds]
+    return _any_of(in_time) & _any_of(in_days)
 
 
 def scan_events(events: DataFrame, start_ms: int, end_ms: int, zone: str = UTC) -> DataFrame:
@@ -40,6 +38,14 @@ def filter_events(events: DataFrame, names: Sequence[str] = (), any_filled: Sequ
     return events
 
 
+def _any_of(conditions: list[Column]) -> Column:
+    """A balanced OR, since a chain of thousands would overflow the optimiser's stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return _any_of(conditions[:middle]) | _any_of(conditions[middle:])
+
+
 def _merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """The fewest disjoint ranges that cover the same instants."""
     merged: list[tuple[int, int]] = []

@@ -1,4 +1,15 @@
-"""A data folder: one Parquet file or folder per input table, named `<table>.parquet`."""
+"""A data folder: one Parquet file or folder per input table, named `<table>.parquet`.
+
+event_log            the event history: one row per `access_time` (epoch milliseconds), `uid` and `en`
+access_log           raw beacon lines, with their position, collecting server, arrival time and day folder
+text_feed            lines of space-separated words, with their feed and arrival time
+goods_catalog        `goods_id` and `cat_id`, of any integer type
+ip_rule_lines        the lines of the file of address ranges
+report_tasks         stored report requests
+dimension_date, dimension_location, prior_location_flow
+                     the traffic star schema that upserts start from
+prior_area_products  earlier results of the product report
+"""
 
 from __future__ import annotations
 

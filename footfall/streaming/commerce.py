@@ -1,6 +1,7 @@
 """Live rankings of products and categories, and the matching of orders with payments."""
 
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,7 +103,7 @@ class OrderPayments(PublishingJob):
     """Keeps a table of orders, each with the time at which it was paid or null.
 
     Either line may arrive first, even by days, which a join of two streams could only allow by holding both
-    in state forever. Here both are stored by day, and a batch settles again the days that it may affect.
+    in state forever. Here both are stored by day, and a batch settles again the orders that it may affect.
     """
 
     def __init__(self, home: Warehouse, window_ms: int = attribution.PAYMENT_WINDOW_MS):
@@ -117,15 +118,21 @@ class OrderPayments(PublishingJob):
         with cached(rows.distinct()) as new:
             reach = F.sequence(day_of(F.col("access_time") - self._window_ms), "event_date")
             days = partition_values(new, F.explode(reach))
-            payment_days = {day + timedelta(ahead) for day in days for ahead in range(self._window_ms // DAY_MS + 2)}
-            stored_orders = self._orders.read(days).select("uid", "gid", F.lit(ORDER), "order_ms", "order_date")
-            known = self._payments.read(payment_days).union(stored_orders).unionByName(new).distinct()
-            settled = attribution.settle_orders(known, self._window_ms).withColumn("order_date", day_of("order_ms"))
-
-            writes = [lambda: self._orders.replace(settled, days)]
+            writes = [partial(self._orders.replace, self._orders_after(new, days), days)]
             if batch > self._payments.last_batch:
-                writes.append(lambda: self._payments.append(new.where(is_event(PAYMENT)), batch))
+                writes.append(partial(self._payments.append, new.where(is_event(PAYMENT)), batch))
             concurrently(self.home.spark, *writes)
 
     def result(self) -> DataFrame:
         return self._orders.read().drop("order_date")
+
+    def _orders_after(self, new: DataFrame, days: list[date]) -> DataFrame:
+        """All orders of `days`, with those of the visitors and products in the batch `new` settled again."""
+        key = ["uid", "gid"]
+        payment_days = {day + timedelta(ahead) for day in days for ahead in range(self._window_ms // DAY_MS + 2)}
+        orders = self._orders.read(days)
+        stored = self._payments.read(payment_days).union(orders.select(*key, F.lit(ORDER), "order_ms", "order_date"))
+        purchases = new.select(*key).distinct()
+        concerned = stored.join(purchases, key, "left_semi").unionByName(new).distinct()
+        settled = attribution.settle_orders(concerned, self._window_ms).withColumn("order_date", day_of("order_ms"))
+        return orders.join(purchases, key, "left_anti").unionByName(settled)

@@ -24,7 +24,8 @@ class VisitorSessions(PublishingJob):
     """Keeps a table of sessions current, letting events that are days late extend or bridge them.
 
     Spark's session windows must either drop such events or emit all sessions ever seen in every batch. Here
-    the table is the state, and a batch rewrites only the days on which a session that it may touch ends.
+    the table is the state. A batch forms anew only the sessions of its own visitors, and rewrites only the
+    days on which a session that it may touch ends.
     """
 
     def __init__(self, home: Warehouse, gap_ms: int = sessions.SESSION_GAP_MS):
@@ -40,8 +41,10 @@ class VisitorSessions(PublishingJob):
             return
         with cached(sessions.bursts(rows, self._gap_ms).drop("tick")) as bursts:
             days = self._days_in_reach(bursts)
-            joined = sessions.join_spans(self._table.read(days).drop("end_date").unionByName(bursts), self._gap_ms)
-            self._table.replace(joined.withColumn("end_date", day_of("end_ms")), days, batch)
+            stored, visitors = self._table.read(days), bursts.select("uid")
+            concerned = stored.join(visitors, "uid", "left_semi").drop("end_date").unionByName(bursts)
+            joined = sessions.join_spans(concerned, self._gap_ms).withColumn("end_date", day_of("end_ms"))
+            self._table.replace(stored.join(visitors, "uid", "left_anti").unionByName(joined), days, batch)
 
     def result(self) -> DataFrame:
         return self._table.read().drop("end_date")

@@ -62,9 +62,8 @@ def parameters_by_hand(request):
 
 def test_random_requests_decode_as_by_hand(lines):
     rng = random.Random(0)
-    parts = [
-        "&en=", "&en=", "&%65n=", "&a=", "&", "=", "?", "x", "x", "y", "é", "+", "%", "%26", "%3d", "%E4%B8", "%AD"
-    ]
+    parts = ["&en=", "&en=", "&%65n=", "&a=", "&", "=", "?", "x", "x", "y", "é", "+"]
+    parts += ["%", "%26", "%3d", "%01", "%E4%B8", "%AD"]
     requests = ["/a?" + "".join(rng.choices(parts, k=rng.randrange(9))).removeprefix("&") for _ in range(4000)]
     result = parsing.read_requests(lines(*(f"1.2.3.4|1|server|{request}" for request in requests)))
     events = parsing.with_event_columns(parsing.accepted(result))
