@@ -101,6 +101,16 @@ def failing_commit(spec: TableSpec):
         yield
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Give an otherwise unset Spark setting a value for the length of the block."""
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def plan_of(result: DataFrame) -> str:
     """What `explain("formatted")` would print."""
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")

@@ -1,11 +1,14 @@
 """The skew-proof building blocks give what the plain window or join gives."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from footfall.operators import skew
-from tests.support import rows_of
+from footfall.operators import sessions, skew
+from footfall.runtime import materialize
+from tests.support import rows_of, session_setting
 
 
 @pytest.fixture
@@ -40,11 +43,32 @@ def test_a_salted_join_neither_adds_nor_drops_rows(rows):
     assert rows_of(salted) == rows_of(rows.join(groups, "key"))
 
 
-def test_numbers_are_consecutive_across_partitions(spark, rows):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        numbered = skew.number_rows(rows, [F.desc("id")], "number", first=11)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+@pytest.fixture
+def small_partitions(spark):
+    """Keep Spark from merging the tiny partitions of a test into one."""
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            yield
+
+
+def test_numbers_are_consecutive_across_partitions(rows, small_partitions):
+    numbered = skew.number_rows(rows, [F.desc("id")], "number", first=11)
     assert len(numbered.inputFiles()) > 1
     assert rows_of(numbered, "id", "number") == [(n, 3010 - n) for n in range(3000)]
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda events: skew.with_previous(events, ["uid"], ["access_time"], "en"),
+        lambda events: skew.with_running_total(events, ["uid"], "access_time", "id", width=100_000),
+        lambda events: skew.join_groups(events, events.groupBy("uid").count(), ["uid"], "count", rows_per_salt=100),
+        sessions.sessionize,
+    ],
+    ids=["previous", "running total", "join", "sessionize"],
+)
+def test_the_rows_of_one_key_are_shared_by_all_tasks(spark, small_partitions, operator):
+    one_visitor = spark.range(30_000).selectExpr("id", "'busy' AS uid", "id * 9000 AS access_time", "'e_pv' AS en")
+    events = materialize(one_visitor, "one-visitor")
+    rows_per_task = Counter(row.task for row in operator(events).withColumn("task", F.spark_partition_id()).collect())
+    assert max(rows_per_task.values()) < 30_000 / 4
