@@ -18,7 +18,7 @@ from footfall.runtime import cached, concurrently
 from footfall.storage.dashboard import export_daily_visitors
 from footfall.storage.schemas import TableSpec
 from footfall.storage.star_schema import StarSchema
-from footfall.storage.warehouse import Warehouse
+from footfall.storage.warehouse import Warehouse, partition_values
 from footfall.streaming import counters
 from footfall.streaming.job import PublishingJob
 from footfall.vocabulary import PAGE_VIEW, PLACE
@@ -43,8 +43,8 @@ class DayClosing:
     """Close each day `grace_ms` after it ends, so that the counters' state stays bounded.
 
     An event received after its day closed goes to a side table and counts only in `late_events`. The day's
-    state is dropped once arrival times have passed its closing by `disorder`. That must cover how far feeds
-    are read out of arrival order: Spark discards a punctual event that is read later still.
+    state is dropped once arrival times have passed its closing by `disorder`, which should cover how far
+    feeds are read out of arrival order. An event that is read only after that is set aside as late too.
     """
 
     grace_ms: int = 2 * HOUR_MS
@@ -74,23 +74,28 @@ class CountryFlow(PublishingJob):
         # future closes nothing early; the other one only marks `closes_at` as the time at which state expires.
         closes_at = F.timestamp_millis(midnight_ms(F.date_add("event_date", 1), self._zone) + self._closing.grace_ms)
         lines = lines.withColumn("arrival", F.timestamp_millis("received_ms"))
-        late = self._events(lines.withWatermark("arrival", self._closing.disorder)).where(F.col("arrival") >= closes_at)
         punctual = self._events(lines).withColumn("closes_at", closes_at).where("arrival < closes_at")
         sightings = counters.flow_sightings(
             self._under_each_group(punctual.withWatermark("closes_at", "0 seconds")), ["closes_at", *self.keys]
         )
-        return sightings.drop("closes_at").unionByName(LATE_EVENTS.conform(late), allowMissingColumns=True)
+        events = self._events(lines.withWatermark("arrival", self._closing.disorder)).select(
+            *LATE_EVENTS.schema.names, (F.col("arrival") >= closes_at).alias("received_late")
+        )
+        return sightings.drop("closes_at").unionByName(events, allowMissingColumns=True)
 
     def publish(self, rows: DataFrame, batch: int) -> None:
         if not self._closing:
             self._apply(self._changes(rows, is_late=F.lit(False)), batch)
             return
         with cached(rows):
-            is_late = F.col("received_ms").isNotNull()
-            late = rows.where(is_late)
-            if late.count() and batch > self.late_events.last_batch:
+            is_event = F.col("received_late").isNotNull()
+            sightings = rows.where(~is_event)
+            # The aggregation ignores a day whose state is gone, so such a day has events but no sightings.
+            counted_days = partition_values(sightings, "event_date")
+            late = rows.where(is_event & (F.col("received_late") | ~F.col("event_date").isin(counted_days)))
+            if batch > self.late_events.last_batch and late.count():
                 self.late_events.append(late, batch)
-            self._apply(self._changes(rows.where(~is_late).unionByName(self._under_each_group(late)), is_late), batch)
+            self._apply(self._changes(sightings.unionByName(self._under_each_group(late)), is_late=is_event), batch)
 
     def result(self) -> DataFrame:
         return self._totals.read() if self._closing else self._totals.read().drop("late_events")

@@ -169,6 +169,11 @@ def test_closed_days_leave_no_state_and_set_late_events_aside(spark, warehouse,
     assert rows_of(closed_day, "nu", "uv", "pv", "sn", "bounces", "late_events") == [(0, 21, 21, 20, 19, 1)] * levels
     assert rows_of(job().late_events.read(), "uid") == [("too-late",)]
 
+    inbox.put(beacon(uid="punctual but read too late"), received=HOUR)
+    job().catch_up(inbox.lines)
+    assert rows_of(job().result().where("event_date = '2024-12-01'"), "uv", "late_events") == [(21, 2)] * levels
+    assert rows_of(job().late_events.read(), "uid") == [("punctual but read too late",), ("too-late",)]
+
 
 def test_a_late_event_bridges_sessions_that_last_for_days(warehouse, inbox):
     job = VisitorSessions(warehouse)
