@@ -66,9 +66,16 @@ class ParquetTable:
 
     @property
     def last_batch(self) -> int:
-        """The `batch` of the latest write that gave one, or -1. A replayed batch is recognised by it."""
+        """The `batch` of the latest write that gave one, or -1."""
         return self._manifest().last_batch
 
+    def has_applied(self, batch: int) -> bool:
+        """True for a replay of the latest batch. Spark never replays an older one, so that is refused."""
+        last_batch = self.last_batch
+        if batch < last_batch:
+            raise RuntimeError(f"{self.spec.name} is ahead of the stream's checkpoint; start in a new home folder")
+        return batch == last_batch
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows of the table or of some partitions. Later writes do not change the result."""
         folders = self._manifest().folders
@@ -109,7 +116,7 @@ class ParquetTable:
         """
         with cached(rows):
             touched = partition_values(rows, self.spec.partition_by or F.lit(_WHOLE_TABLE))
-            if touched and (batch is None or batch > self.last_batch):
+            if touched and (batch is None or not self.has_applied(batch)):
                 self.replace(combine(self.read(touched), rows), touched, batch)
         return touched
 

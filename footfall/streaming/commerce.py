@@ -119,7 +119,7 @@ class OrderPayments(PublishingJob):
             reach = F.sequence(day_of(F.col("access_time") - self._window_ms), "event_date")
             days = partition_values(new, F.explode(reach))
             writes = [partial(self._orders.replace, self._orders_after(new, days), days)]
-            if batch > self._payments.last_batch:
+            if not self._payments.has_applied(batch):
                 writes.append(partial(self._payments.append, new.where(is_event(PAYMENT)), batch))
             concurrently(self.home.spark, *writes)
 

@@ -37,7 +37,7 @@ class VisitorSessions(PublishingJob):
         return decode_events(lines).select("uid", "access_time", "en")
 
     def publish(self, rows: DataFrame, batch: int) -> None:
-        if batch <= self._table.last_batch:
+        if self._table.has_applied(batch):
             return
         with cached(sessions.bursts(rows, self._gap_ms).drop("tick")) as bursts:
             days = self._days_in_reach(bursts)

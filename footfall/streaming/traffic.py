@@ -93,7 +93,7 @@ class CountryFlow(PublishingJob):
             # The aggregation ignores a day whose state is gone, so such a day has events but no sightings.
             counted_days = partition_values(sightings, "event_date")
             late = rows.where(is_event & (F.col("received_late") | ~F.col("event_date").isin(counted_days)))
-            if batch > self.late_events.last_batch and late.count():
+            if not self.late_events.has_applied(batch) and late.count():
                 self.late_events.append(late, batch)
             self._apply(self._changes(sightings.unionByName(self._under_each_group(late)), is_late=is_event), batch)
 

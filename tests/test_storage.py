@@ -3,6 +3,7 @@
 import json
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,6 +101,21 @@ def test_a_replayed_batch_is_not_merged_again(warehouse, scores):
     for batch in (0, 1, 1):
         warehouse.table(SCORES).merge(scores((1, "a", batch)), lambda stored, new: stored.union(new), batch)
     assert rows_of(warehouse.table(SCORES).read(), "score") == [(0,), (1,)]
+    with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
+        warehouse.table(SCORES).has_applied(0)
+
+
+def test_of_two_overlapping_writers_the_slower_one_fails(warehouse, scores):
+    arrange = TableSpec.arrange
+
+    def let_another_job_in(spec, rows):
+        with mock.patch.object(TableSpec, "arrange", arrange):
+            warehouse.table(SCORES).append(scores((1, "faster", 1)))
+        return arrange(spec, rows)
+
+    with mock.patch.object(TableSpec, "arrange", let_another_job_in), pytest.raises(RuntimeError, match="another job"):
+        warehouse.table(SCORES).append(scores((1, "slower", 2)))
+    assert rows_of(warehouse.table(SCORES).read()) == [(1, "faster", 1)]
 
 
 def test_a_job_removes_its_own_leftovers_and_no_others(warehouse, scores):
