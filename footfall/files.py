@@ -1,6 +1,6 @@
 """Folder bookkeeping on whichever file system Spark is configured for (HDFS, an object store, local disk).
 
-Rows never pass through this module. It lists and renames folders and reads and writes short texts.
+Rows never pass through this module. It lists and renames folders and reads and writes small files.
 """
 
 from __future__ import annotations
@@ -58,8 +58,11 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_bytes(path, text.encode("utf-8"))
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Make a new file that readers see either whole or not at all."""
-        self.move(self._draft(path, text), path)
+        self.move(self._draft(path, content), path)
         self._made.add(path)
 
     def replace_text(self, path: str, text: str) -> None:
@@ -67,7 +70,7 @@ class Files:
         options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
         options[0] = self._hadoop.Options.Rename.OVERWRITE
         context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
-        context.rename(self._path(self._draft(path, text)), self._path(path), options)
+        context.rename(self._path(self._draft(path, text.encode("utf-8"))), self._path(path), options)
 
     def discard(self, path: str) -> None:
         """Remove a path that came from this object's `new_folder` or `create_text`."""
@@ -85,11 +88,11 @@ class Files:
             raise PermissionError(f"refusing to remove {path}: it was not made by this run")
         self._made.remove(path)
 
-    def _draft(self, path: str, text: str) -> str:
+    def _draft(self, path: str, content: bytes) -> str:
         draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         return draft

@@ -116,12 +116,11 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first
 
     The rows are range-sorted and stored once. One count per partition then gives each partition's offset.
     """
-    placed = materialize(
-        rows.orderBy(*order).withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}),
-        "numbered",
-    )
-    parts = sorted(placed.groupBy("_part").agg(F.min("_id"), F.count("*")).collect())
+    place = F.struct(F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("id"))
+    placed = materialize(rows.orderBy(*order).withColumn(name, place), "numbered")
+    part_of, id_of = F.col(name)["part"], F.col(name)["id"]
+    parts = sorted(placed.groupBy(part_of).agg(F.min(id_of), F.count("*")).collect())
     starts = accumulate((size for _, _, size in parts), initial=first)
     shifts = {part: start - least_id for (part, least_id, _), start in zip(parts, starts)}
     shift = F.expr(f"array({', '.join(f'{shifts.get(part, 0)}L' for part in range(max(shifts, default=0) + 1))})")
-    return placed.withColumn(name, F.col("_id") + F.get(shift, "_part")).drop("_part", "_id")
+    return placed.withColumn(name, id_of + F.get(shift, part_of))
