@@ -11,13 +11,13 @@ from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 import footfall
 from footfall.files import Files
 from footfall.llm.batches import text_slices
-from footfall.runtime import moved_to, scratch_folder, session_with
+from footfall.runtime import scratch_folder, session_with
 
 _WORKING_SETTINGS = {
     # A join of two stored tables then always splits its hot keys, whatever the caller has configured.
@@ -31,9 +31,9 @@ _WORKING_SETTINGS = {
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
 
-def in_working_session(rows: DataFrame) -> DataFrame:
-    """The same rows in a session for an operator's intermediate steps. The caller's session stays as it is."""
-    return moved_to(rows, session_with(rows.sparkSession, _WORKING_SETTINGS))
+def working_session(spark: SparkSession) -> SparkSession:
+    """A session for an operator's joins. Keep Python steps out of it, as every session has its own workers."""
+    return session_with(spark, _WORKING_SETTINGS)
 
 
 def slice_udf(spark: SparkSession, result_type: str, compute: Callable[[pa.Array], pa.Array]) -> Callable[..., Column]:

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from footfall.llm import components, minhash
 from footfall.llm.batches import binary_array, list_array, struct_array
-from footfall.llm.cluster import in_working_session, slice_udf
-from footfall.llm.columns import row_key, with_findings
+from footfall.llm.cluster import slice_udf, working_session
+from footfall.llm.columns import row_key, with_fields, with_findings
 from footfall.runtime import materialize, materialize_measured, moved_to
 
 # Centres that a bucket of the exact step gets in its first round, and the factor by which each round adds more.
@@ -75,14 +75,17 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     one without words is linked with nothing. Each row is judged by its own text, also where ids repeat, and a
     null id names a component only if it has no other. Columns besides `doc_id` and `text` are not read.
     """
-    texts = in_working_session(docs.select("doc_id", "text", row_key().alias("key")))
-    sketch = similarity.sketch(texts.sparkSession).alias("sketch")
-    sketches = materialize(texts.select("doc_id", "key", sketch).select("doc_id", "key", "sketch.*"), "sketches")
+    spark, texts = docs.sparkSession, docs.select("doc_id", "text", row_key().alias("key"))
+    working = working_session(spark)
+    sketches = with_fields(texts, similarity.sketch(spark)).drop("text")
+    sketches = moved_to(materialize(sketches, "sketches"), working)
     nodes = _distinct_sets(sketches)
 
+    # Full sets outweigh their texts, so they are made only for the nodes that have a bucket mate.
     members = _shared_buckets(nodes)
-    needed = materialize(nodes.join(members, "node", "left_semi").select("node", "key"), "candidates")
-    sets = _full_sets(texts, needed, similarity)
+    candidates = moved_to(_texts_of(nodes.join(members, "node", "left_semi"), moved_to(texts, working)), spark)
+    sets = candidates.select("node", similarity.shingles(spark).alias("shingles"))
+    sets = moved_to(materialize(sets, "shingles"), working)
     links = _confirmed(_star_edges(members), sets, similarity)
     labels = components.roots(links.withColumnRenamed("other", "label"))
 
@@ -97,7 +100,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
         "key",
     )
-    return moved_to(materialize(verdicts, "near-duplicates"), docs.sparkSession)
+    return moved_to(materialize(verdicts, "near-duplicates"), spark)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -125,10 +128,10 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return materialize(members.join(materialize(shared, "buckets").hint("shuffle_hash"), "bucket"), "members")
 
 
-def _full_sets(texts: DataFrame, needed: DataFrame, similarity: Similarity) -> DataFrame:
-    """`node` and `shingles`. Sets outweigh their texts, so they are made only for the nodes to be compared."""
-    chosen = texts.join(needed.hint("shuffle_hash"), "key").dropDuplicates(["key"])
-    return materialize(chosen.select("node", similarity.shingles(texts.sparkSession).alias("shingles")), "shingles")
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each `node` with one `text` that has its set."""
+    wanted = materialize(nodes.select("node", "key"), "candidates").hint("shuffle_hash")
+    return materialize(texts.join(wanted, "key").select("node", "text").dropDuplicates(["node"]), "candidate-texts")
 
 
 def _star_edges(members: DataFrame) -> DataFrame:
