@@ -124,20 +124,31 @@ def _words(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a run of three that occurs twice or more. Sorting makes equal runs neighbours."""
+    """How many words lie in a run of three that occurs twice or more.
 
-    def run(first: Column, start: Column) -> Column:
-        return F.struct(F.xxhash64(first, words[start + 1], words[start + 2]).alias("hash"), start.alias("start"))
+    A run's key is its hash, rounded down to a multiple of the word count, plus its start. Sorting these plain
+    numbers makes equal runs neighbours, and only neighbours that close have their words compared.
+    """
+    count = F.size(words).cast("long")
+
+    def key(first: Column, start: Column) -> Column:
+        hashed = F.shiftrightunsigned(F.xxhash64(first, words[start + 1], words[start + 2]), 2)
+        return F.call_function("div", hashed, count) * count + start
+
+    def start_of(key: Column) -> Column:
+        return (key % count).cast("int")
 
-    def covered(runs: Column) -> Column:
-        def recurs(run: Column, i: Column) -> Column:
-            return (run["hash"] == F.get(runs, i - 1)["hash"]) | (run["hash"] == F.get(runs, i + 1)["hash"])
+    def places_if_equal(key: Column, next_key: Column) -> Column:
+        starts = start_of(key), start_of(next_key)
+        equal = (next_key - key < count) & (F.slice(words, starts[0] + 1, 3) == F.slice(words, starts[1] + 1, 3))
+        return F.when(equal, F.array(*(start + step for start in starts for step in range(3)))).otherwise(F.array())
 
-        spans = F.transform(F.filter(runs, recurs)["start"], lambda start: F.array(start, start + 1, start + 2))
-        return F.size(F.array_distinct(F.flatten(spans)))
+    def covered(keys: Column) -> Column:
+        places = F.transform(keys, lambda key, i: places_if_equal(key, F.get(keys, i + 1)))
+        return F.size(F.array_distinct(F.flatten(places)))
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return let(F.sort_array(F.transform(firsts, run)), covered)
+    return let(F.sort_array(F.transform(firsts, key)), covered)
 
 
 def _token_hashes(text: Column) -> Column:
