@@ -49,6 +49,8 @@ def ingest_days(
     """
     days = parse_days(days)
     lines = parsing.check_lines(read_day_logs(warehouse.spark, log_root, days, log_format))
+    store = EventStore(warehouse)
+    store.claim_zone(zone)
     rejected = F.col("reject_reason").isNotNull()
 
     # The text is read and checked once; the counts and the list of event days fall out of the same pass.
@@ -72,7 +74,7 @@ def ingest_days(
     events, keys = stored_form(distinct_requests(beacons), rules, zone), beacons.select(*EVENT_KEY).distinct()
     concurrently(
         warehouse.spark,
-        lambda: EventStore(warehouse).merge(events, keys, report.event_days),
+        lambda: store.merge(events, keys, report.event_days),
         lambda: warehouse.table(REJECTED_LINES).replace(checked.where(rejected), days),
     )
     log.info("lines: %(input_count)d read, %(rejected_count)d rejected, %(output_count)d loaded", found)

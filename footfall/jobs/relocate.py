@@ -18,7 +18,7 @@ def relocate(store: EventStore, rules: AddressRules) -> DataFrame:
     """
     changes, found = materialize_measured(moves(store.read(), rules), "relocated", days=F.collect_set("event_date"))
     if found["days"]:
-        store.replace_days(corrected(store.table.read(found["days"]), rules))
+        store.replace_days(corrected(store.read(found["days"]), rules))
     return changes
 
 

@@ -99,6 +99,12 @@ def deliver(
         return dict(zip(computed, concurrently(results.spark, *(partial(store, name) for name in computed))))
 
 
+def record_invalid(tasks: Tasks, warehouse: Warehouse) -> None:
+    """List every invalid task and its problem in the warehouse. A task that has been mended leaves the list."""
+    table = warehouse.table(schemas.INVALID_TASKS)
+    table.replace(table.read().join(tasks.checked, "task_id", "left_anti").unionByName(tasks.invalid))
+
+
 def delivery_note(tasks: Tasks, delivered: Mapping[str, DataFrame]) -> DataFrame:
     """For each task and report with a control column: the number of stored rows and that column's sum."""
     controls = {name: REPORTS[name].control_column for name in delivered if REPORTS[name].control_column}

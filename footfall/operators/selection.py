@@ -12,21 +12,36 @@ from footfall.functions.time import UTC, day_of
 REPORT_COLUMNS = ("uid", "sid", "en", "access_time", "b_n", "os_n", "kw", "gid", "country", "province", "city")
 
 
-def during(ranges: Iterable[tuple[int, int]], zone: str = UTC) -> Column:
-    """True inside any of the (start, end) `ranges` of epoch milliseconds, each excluding its end.
+def in_zone(events: DataFrame, zone: str) -> DataFrame:
+    """Note on `event_date` that its days are those of `zone`. Without such a note they are taken to be UTC's."""
+    return events.withMetadata("event_date", {"zone": zone})
+
+
+def zone_of(events: DataFrame) -> str:
+    return events.schema["event_date"].metadata.get("zone", UTC)
+
+
+def during(events: DataFrame, ranges: Iterable[tuple[int, int]]) -> DataFrame:
+    """The events inside any of the (start, end) `ranges` of epoch milliseconds, each excluding its end.
 
     The condition on `event_date` adds nothing logically, but it is what lets Spark skip day folders. It is
     kept apart from the one on `access_time`, because a mix of the two could not be handed to Parquet.
     """
-    bounds = [(F.lit(start).cast("long"), F.lit(end - 1).cast("long")) for start, end in _merged(ranges)]
+    zone = zone_of(events)
+    bounds = [(_instant(start), _instant(end - 1)) for start, end in _merged(ranges)]
     in_time = [F.col("access_time").between(first, last) for first, last in bounds]
     in_days = [F.col("event_date").between(day_of(first, zone), day_of(last, zone)) for first, last in bounds]
-    return _any_of(in_time) & _any_of(in_days)
+    return events.where(_any_of(in_time) & _any_of(in_days))
 
 
-def scan_events(events: DataFrame, start_ms: int, end_ms: int, zone: str = UTC) -> DataFrame:
-    """The columns that reports read, for the events of one time range."""
-    return events.where(during([(start_ms, end_ms)], zone)).select(*REPORT_COLUMNS)
+def scan_events(events: DataFrame, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
+    """The columns that reports read, for the events from `start_ms` until before `end_ms`. None is no bound."""
+    time, day, zone = F.col("access_time"), F.col("event_date"), zone_of(events)
+    if start_ms is not None:
+        events = events.where((time >= start_ms) & (day >= day_of(_instant(start_ms), zone)))
+    if end_ms is not None:
+        events = events.where((time < end_ms) & (day <= day_of(_instant(end_ms - 1), zone)))
+    return events.select(*REPORT_COLUMNS)
 
 
 def filter_events(events: DataFrame, names: Sequence[str] = (), any_filled: Sequence[str] = ()) -> DataFrame:
@@ -38,6 +53,10 @@ def filter_events(events: DataFrame, names: Sequence[str] = (), any_filled: Sequ
     return events
 
 
+def _instant(epoch_ms: int) -> Column:
+    return F.lit(epoch_ms).cast("long")
+
+
 def _any_of(conditions: list[Column]) -> Column:
     """A balanced OR, since a chain of thousands would overflow the optimiser's stack."""
     if len(conditions) < 2:

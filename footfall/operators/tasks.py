@@ -2,35 +2,33 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import re
-from collections.abc import Iterable
+from bisect import bisect_left
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import floor_div
-from footfall.functions.time import DAY_MS, UTC, parse_wall_time
-from footfall.operators.selection import during
+from footfall.functions.time import UTC, day_of, parse_wall_time
+from footfall.operators.selection import during, in_zone
 
 log = logging.getLogger(__name__)
 
-INLINE_LIMIT = 64
-
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_LOGGED_IDS = 20
 
 
 @dataclass(frozen=True)
 class Tasks:
     """Tasks as (task_id, start_ms, end_ms, problem). `problem` is null for a valid one.
 
-    `inline` holds the valid ones if they are few enough to be written into a query as literals.
+    `ranges` holds the valid ones by id. They are the job's arguments, and become part of its plan.
     """
 
     checked: DataFrame
-    inline: tuple[Row, ...] | None
+    ranges: Mapping[int, tuple[int, int]]
     zone: str
 
     @property
@@ -43,48 +41,30 @@ class Tasks:
 
     def ids(self) -> list[int]:
         """The ids of the valid tasks, which name the partitions of a result table that a run replaces."""
-        rows = self.valid.select("task_id").collect() if self.inline is None else self.inline
-        return sorted(row.task_id for row in rows)
+        return sorted(self.ranges)
 
     def events(self, events: DataFrame) -> DataFrame:
-        """Each event once for every valid task whose range holds it, with that `task_id`.
+        """Each event once for every valid task whose range holds it, with that `task_id` and its day in `zone`.
 
-        The ranges become a filter on the scan. A few tasks then need no join at all; many are joined by day,
-        so that an event is compared only with the tasks that cover its day.
+        The ranges become a filter on the scan. Their ends cut time into segments, each with a fixed list of
+        tasks, and an event finds its segment by binary search. No number of tasks needs a join or a shuffle.
         """
-        if self.inline is None:
-            return self._join_by_day(events)
-        if not self.inline:
-            return events.withColumn("task_id", F.lit(None).cast("long")).limit(0)
-        holders = ", ".join(
-            f"IF(access_time >= {task.start_ms}L AND access_time < {task.end_ms}L, {task.task_id}L, NULL)"
-            for task in self.inline
-        )
-        return (
-            events.where(during(((task.start_ms, task.end_ms) for task in self.inline), self.zone))
-            .withColumn("task_id", F.expr(f"explode(array({holders}))"))
-            .where(F.col("task_id").isNotNull())
-        )
-
-    def _join_by_day(self, events: DataFrame) -> DataFrame:
-        start, end = self.valid.agg(F.min("start_ms"), F.max("end_ms")).first()
-        events = events.where(during([(start or 0, end or 0)], self.zone))
-        # Clamping to the stored history keeps an open-ended task from expanding to millions of days.
-        first, last = (F.lit(time or 0) for time in events.agg(F.min("access_time"), F.max("access_time")).first())
-        first_day = floor_div(F.greatest("start_ms", first), DAY_MS)
-        last_day = floor_div(F.least(F.col("end_ms") - 1, last), DAY_MS)
-        days = self.valid.where(first_day <= last_day).withColumn("_day", F.explode(F.sequence(first_day, last_day)))
-        return (
-            events.withColumn("_day", floor_div("access_time", DAY_MS))
-            .join(days, "_day")
-            .where("access_time >= start_ms AND access_time < end_ms")
-            .select(*events.columns, "task_id")
-        )
-
-
-def load_tasks(
-    stored: DataFrame, task_ids: Iterable[int | str] | None = None, zone: str = UTC, inline_limit: int = INLINE_LIMIT
-) -> Tasks:
+        edges = sorted({edge for bounds in self.ranges.values() for edge in bounds})
+        holders = [[] for _ in edges]
+        for task_id, (start, end) in self.ranges.items():
+            for segment in range(bisect_left(edges, start), bisect_left(edges, end)):
+                holders[segment].append(task_id)
+
+        events = during(events, self.ranges.values()).withColumn("segment", F.lit(0))
+        starts, segment = _literal(edges, "array<bigint>"), F.col("segment")
+        for power in reversed(range(len(edges).bit_length())):
+            reached = F.get(starts, segment + 2**power) <= F.col("access_time")
+            events = events.withColumn("segment", segment + F.when(reached, 2**power).otherwise(0))
+        events = events.withColumn("task_id", F.explode(F.get(_literal(holders, "array<array<bigint>>"), segment)))
+        return in_zone(events.withColumn("event_date", day_of("access_time", self.zone)), self.zone).drop("segment")
+
+
+def load_tasks(stored: DataFrame, task_ids: Iterable[int | str] | None = None, zone: str = UTC) -> Tasks:
     """Validate the stored (task_id, task_param) rows, or only those of `task_ids`, and log the invalid ones.
 
     An id that is not a number or not stored is refused, since it means that the caller made a mistake.
@@ -96,19 +76,13 @@ def load_tasks(
         if unknown:
             raise ValueError(f"unknown task ids: {sorted(unknown)}")
 
-    checked = check_tasks(stored, zone)
-    rows = checked.limit(inline_limit + 1).collect()
-    if len(rows) <= inline_limit:
-        tasks = Tasks(checked, tuple(row for row in rows if row.problem is None), zone)
-        invalid = [row for row in rows if row.problem]
-    else:
-        tasks = Tasks(checked, None, zone)
-        invalid = tasks.invalid.orderBy("task_id").limit(_LOGGED_IDS).collect()
-        if len(invalid) == _LOGGED_IDS:
-            log.warning("%d tasks are invalid, among them:", tasks.invalid.count())
-    for row in invalid:
-        log.warning("skipping task %d: %s", row.task_id, row.problem)
-    return tasks
+    checked, ranges = check_tasks(stored, zone), {}
+    for task in checked.collect():
+        if task.problem:
+            log.warning("skipping task %d: %s", task.task_id, task.problem)
+        else:
+            ranges[task.task_id] = task.start_ms, task.end_ms
+    return Tasks(checked, ranges, zone)
 
 
 def check_tasks(stored: DataFrame, zone: str = UTC) -> DataFrame:
@@ -133,6 +107,10 @@ def check_tasks(stored: DataFrame, zone: str = UTC) -> DataFrame:
     )
 
 
+def _literal(values: list, data_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
 def _task_id(value: int | str) -> int:
     if not re.fullmatch("-?[0-9]{1,18}", str(value)):
         raise ValueError(f"task id {value!r} is not a number")

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.jobs.reports import TaskReports, deliver, delivery_note
+from footfall.jobs.reports import TaskReports, deliver, delivery_note, record_invalid
 from footfall.operators.selection import REPORT_COLUMNS
 from footfall.operators.tasks import Tasks, load_tasks
 from footfall.plans.ingest import load_logs
@@ -20,7 +20,9 @@ TaskIds = Iterable[int | str] | None
 def run_task_reports(spark: SparkSession, data_dir: str, task_ids: TaskIds = None) -> DataFrame:
     """Deliver every report of the tasks, and return the row count and a control total of each."""
     reports = _reports(spark, data_dir, task_ids, dataset.goods(spark, data_dir))
-    return delivery_note(reports.tasks, deliver(reports, new_warehouse(spark)))
+    warehouse = new_warehouse(spark)
+    record_invalid(reports.tasks, warehouse)
+    return delivery_note(reports.tasks, deliver(reports, warehouse))
 
 
 def area_top3_products(spark: SparkSession, data_dir: str, task_ids: TaskIds = None) -> DataFrame:

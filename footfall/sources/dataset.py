@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.files import Files
 from footfall.functions.time import day_of
 from footfall.operators.geo import AddressRules, load_rules
 from footfall.sources.goods import read_goods
@@ -41,9 +40,6 @@ SCHEMAS = {
     "prior_area_products": "task_id bigint, province string, product_id string, cart_count bigint, city_infos string",
 }
 
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_PARSE_BYTES_PER_TASK = 256 * 1024
-
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, read with its declared schema."""
@@ -56,17 +52,7 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw beacon lines.
-
-    Parsing costs far more than reading, so a log too small to give even half the cores a split is spread
-    over them first. Larger logs are not shuffled.
-    """
-    lines = table(spark, data_dir, "access_log")
-    size = Files(spark, data_dir).size(_path(data_dir, "access_log"))
-    cores = spark.sparkContext.defaultParallelism
-    if 2 * _PARSE_BYTES_PER_TASK <= size < cores * _SMALLEST_SPLIT_BYTES / 2:
-        return lines.repartition(min(cores, size // _PARSE_BYTES_PER_TASK))
-    return lines
+    return table(spark, data_dir, "access_log")
 
 
 def address_rules(spark: SparkSession, data_dir: str) -> AddressRules:

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.files import Files
 from footfall.functions.numbers import floor_div
 from footfall.functions.query_string import with_parameter_map
 from footfall.functions.time import HOUR_MS, UTC
 from footfall.operators.geo import AddressRules
 from footfall.operators.parsing import with_event_columns
 from footfall.operators.quality import collapse_duplicates
+from footfall.operators.selection import in_zone, zone_of
 from footfall.runtime import materialize_measured
 from footfall.storage.schemas import EVENTS
 from footfall.storage.warehouse import Warehouse
@@ -21,20 +23,35 @@ from footfall.vocabulary import EVENT_KEY, PLACE, UNKNOWN
 
 
 class EventStore:
-    """The events of a warehouse. A change costs the days that it touches, not the whole history."""
+    """The events of a warehouse. A change costs the days that it touches, not the whole history.
+
+    The first write fixes the time zone of the store's days, and `read` passes it on to the filters that skip days.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.table(EVENTS)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def replace_days(self, events: DataFrame) -> None:
-        """Store `events` in place of the days that they lie on. Events from elsewhere may lack `params`.
-
-        They are not shuffled, so input in order of time, such as another event store, gives the best files.
-        """
-        self.table.replace(events if "params" in events.columns else events.withColumn("params", F.lit(None)))
+        self._files = Files(warehouse.spark, warehouse.path)
+        self._zone_file = f"{warehouse.path}/{EVENTS.name}/zone"
+
+    @property
+    def zone(self) -> str:
+        return self._files.read_text(self._zone_file) if self._files.exists(self._zone_file) else UTC
+
+    def claim_zone(self, zone: str) -> None:
+        """Refuse to go on if the store's days are those of another zone."""
+        if not self._files.exists(self._zone_file):
+            self._files.create_text(self._zone_file, zone)
+        if self.zone != zone:
+            raise ValueError(f"this event store keeps its days in the zone {self.zone}, not {zone}")
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        return in_zone(self.table.read(days), self.zone)
+
+    def replace_days(self, events: DataFrame, days: Iterable[date | str] = ()) -> None:
+        """Store `events` in place of `days` and of the days that they lie on. They may lack `params`."""
+        self.claim_zone(zone_of(events))
+        events = events if "params" in events.columns else events.withColumn("params", F.lit(None))
+        self.table.replace(events.hint("rebalance", "event_date"), days)
 
     def merge(self, events: DataFrame, keys: DataFrame, days: Collection[date]) -> None:
         """Add distinct `events`, which lie on `days`. Each replaces, whole, a stored event with its key.

@@ -66,6 +66,7 @@ EVENTS = TableSpec(
     sort_by=("access_time",),
 )
 REJECTED_LINES = TableSpec("rejected_lines", "log_day date, reject_reason string, line string", "log_day")
+INVALID_TASKS = TableSpec("invalid_tasks", "task_id bigint, problem string")
 
 DATE_DIMENSION = TableSpec(
     "dimension_date",

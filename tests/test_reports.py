@@ -1,13 +1,17 @@
 """Hand-worked cases for the session, product and traffic reports, and for the tasks that they run for."""
 
 import json
-from datetime import date
+import re
+from datetime import date, datetime, timedelta
 
 import pytest
 
+from footfall.jobs.reports import record_invalid
 from footfall.operators import commerce, selection, sessions, traffic
 from footfall.operators.tasks import load_tasks
 from footfall.sources import dataset
+from footfall.storage.event_store import EventStore
+from footfall.storage.schemas import INVALID_TASKS
 from tests.support import T0, event, events_frame, frame, plan_of, rows_of
 
 
@@ -73,9 +77,31 @@ def test_invalid_tasks_are_reported_and_skipped(spark, caplog):
     assert "skipping task 1: endDate" in caplog.text
 
 
-def test_many_tasks_are_joined_by_day_with_the_same_result(spark, odd_data):
-    stored, events = dataset.table(spark, odd_data, "report_tasks"), dataset.events(spark, odd_data)
-    few, many = load_tasks(stored), load_tasks(stored, inline_limit=2)
-    assert "NestedLoop" not in plan_of(many.events(events))
-    assert many.ids() == few.ids()
-    assert rows_of(many.events(events)) == rows_of(few.events(events))
+def test_open_bounds_hide_no_event(spark):
+    events = events_frame(spark, [event(-T0 - 1), event(0), event(10**13)])
+    counts = [selection.scan_events(events, *bounds).count() for bounds in [(None, None), (T0, None), (None, T0)]]
+    assert counts == [3, 2, 1]
+
+
+def test_hundreds_of_tasks_read_only_their_ranges_and_every_invalid_one_is_named(spark, warehouse, caplog):
+    def wall_time(at):
+        return str(datetime(2024, 12, 1) + timedelta(milliseconds=at))
+
+    far = 55 * 86_400_000
+    ranges = {n: (n % 2 * far + n // 2 * 1000, n % 2 * far + n // 2 * 1000 + 3000) for n in range(200)}
+    rows = [(n, json.dumps({"startDate": wall_time(a), "endDate": wall_time(b)})) for n, (a, b) in ranges.items()]
+    tasks = load_tasks(frame(spark, "task_id bigint, task_param string", rows + [(n, "{") for n in range(200, 270)]))
+    times = [base + at for base in (0, far // 2, far) for at in (-1, 0, 2999, 3000, 50_500, 101_999, 102_000)]
+    store = EventStore(warehouse)
+    store.replace_days(events_frame(spark, map(event, times)))
+
+    selected = tasks.events(store.read())
+
+    pushed = next(line for line in plan_of(selected).splitlines() if line.startswith("PushedFilters"))
+    assert [int(bound) - T0 for bound in re.findall(r"\d{13}", pushed)] == [0, 101_999, far, far + 101_999]
+    assert "Join" not in plan_of(selected)
+    expected = [(n, T0 + at) for n, (start, end) in ranges.items() for at in times if start <= at < end]
+    assert rows_of(selected, "task_id", "access_time") == expected
+    record_invalid(tasks, warehouse)
+    assert rows_of(warehouse.table(INVALID_TASKS).read(), "task_id") == [(n,) for n in range(200, 270)]
+    assert caplog.text.count("skipping task") == 70
