@@ -42,16 +42,16 @@ def transitions(events: DataFrame) -> DataFrame:
 
 
 def landings_and_exits(events: DataFrame) -> DataFrame:
-    """Per page: its views, the sessions that begin and end on it, and how those that began there fared."""
+    """Per page: its views, the sessions that begin and end on it, and how those that began there fared.
+
+    Events outside a session take no part, not even as views.
+    """
+    events = events.where(in_session())
     view = F.when(shows_page(), F.struct(*VIEW_ORDER, page_of("url").alias("page")))
-    sessions = (
-        events.where(in_session())
-        .groupBy("sid")
-        .agg(
-            F.array(F.min(view)["page"], F.max(view)["page"]).alias("ends"),
-            (F.count("*") == 1).alias("bounced"),
-            F.bool_or(is_event(ORDER)).alias("ordered"),
-        )
+    sessions = events.groupBy("sid").agg(
+        F.array(F.min(view)["page"], F.max(view)["page"]).alias("ends"),
+        (F.count("*") == 1).alias("bounced"),
+        F.bool_or(is_event(ORDER)).alias("ordered"),
     )
 
     def landed(condition: Column) -> Column:

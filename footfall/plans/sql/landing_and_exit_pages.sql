@@ -1,9 +1,8 @@
 -- uses: history
 WITH sessions AS (SELECT sid, count(*) = 1 AS bounced, bool_or(en = 'e_ord') AS ordered FROM event_log GROUP BY sid),
 views AS (
-    SELECT page, sid, sid IS NOT NULL AND lag(page) OVER in_order IS NULL AS lands,
-           sid IS NOT NULL AND lead(page) OVER in_order IS NULL AS leaves
-    FROM history WHERE page IS NOT NULL
+    SELECT page, sid, lag(page) OVER in_order IS NULL AS lands, lead(page) OVER in_order IS NULL AS leaves
+    FROM history WHERE page IS NOT NULL AND sid IS NOT NULL
     WINDOW in_order AS (PARTITION BY sid ORDER BY access_time, uid)
 )
 SELECT page, count(*) AS page_views, count(*) FILTER (lands) AS landings, count(*) FILTER (leaves) AS exits,
