@@ -1,10 +1,13 @@
 """Segments of visitors who behave alike, by k-means over the logarithms of their activity counts.
 
 Most visitors share their counts with many others, so the clustering runs on the distinct points, weighted.
-MLlib's k-means ignores weights when it seeds, and would spend centres on a handful of crawlers. It is seeded
-here from the most common points instead, which also makes reruns give the same groups on any cluster.
+MLlib's k-means ignores weights when it seeds, and would spend centres on a handful of crawlers. Here several
+weighted k-means++ trials advance together, each step being one aggregation over all points, and only centres are
+collected. Random draws are hashes of the points, so reruns give the same groups on any cluster.
 """
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +19,7 @@ from footfall.vocabulary import ADD_TO_CART, PAGE_VIEW, PAYMENT, SEARCH
 COUNTED_EVENTS = {"page_views": PAGE_VIEW, "searches": SEARCH, "carts": ADD_TO_CART, "payments": PAYMENT}
 COUNTS = ("sessions", *COUNTED_EVENTS)
 
-_SEED_POINTS = 2000
-_SEED_TRIALS = 8
+_TRIALS = 8
 _MAX_STEPS = 50
 _SETTLED_SHARE = 0.01
 
@@ -31,58 +33,66 @@ def segment_visitors(events: DataFrame, segments: int = 5) -> DataFrame:
         ),
         "visitor-counts",
     )
-    with cached(visitors.groupBy(*COUNTS).count()) as points:
-        common = np.array(points.orderBy(F.desc("count"), *COUNTS).limit(_SEED_POINTS).collect(), dtype=float)
-        if not len(common):
+    point = F.array(*map(F.log1p, COUNTS))
+    with cached(visitors.groupBy(*COUNTS).count().withColumn("point", point).hint("rebalance")) as points:
+        if points.isEmpty():
             return visitors.withColumn("segment", F.lit(0))
-        centres = _refine(points, _seed(np.log1p(common[:, :-1]), common[:, -1], min(segments, len(common))))
-    return visitors.withColumn("segment", _nearest(centres))
+        centres = _refine(points, _seed(points, segments))
+    in_order = _literal(centres[np.argsort(centres.sum(axis=1), kind="stable")])
+    return visitors.withColumn("point", point).withColumn("segment", _nearest(in_order)["segment"]).drop("point")
+
+
+def _seed(points: DataFrame, segments: int) -> np.ndarray:
+    """The first centres of every trial. A point is drawn in proportion to its weight times its squared distance."""
+    centres = np.zeros((_TRIALS, 0, len(COUNTS)))
+    for number in range(segments):
+        distance = F.coalesce(_nearest(_literal(centres)[F.col("trial")])["distance"], F.lit(1.0))
+        uniform = (F.pmod(F.xxhash64(*COUNTS, "trial", F.lit(number)), F.lit(2**52)) + 1) / 2**52
+        # Of independent exponential waiting times, each is the shortest with a chance in proportion to its rate.
+        wait = -F.log(uniform) / (F.col("count") * distance)
+        drawn = _in_each_trial(points).where(distance > 0).groupBy("trial").agg(F.min_by("point", wait)).collect()
+        if not drawn:
+            break
+        centres = np.concatenate([centres, [[point] for _, point in sorted(drawn)]], axis=1)
+    return centres
 
 
 def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Move each centre to the mean of its visitors, until that would regroup hardly any or empty a segment."""
-    weight = F.col("count")
-    means = [F.sum(F.log1p(name) * weight) / F.sum(weight) for name in COUNTS]
-    proposed = centres
+    """Move centres to the means of their visitors until the best trial has settled, and return its centres."""
+    weight, nearest, trial = F.col("count"), F.col("nearest"), F.col("trial")
+    means = [F.sum(F.col("point")[axis] * weight) / F.sum(weight) for axis in range(len(COUNTS))]
+    best, before = centres[0], centres
     for step in range(_MAX_STEPS):
-        regrouped = F.sum(F.when(F.col("segment") != _nearest(centres), weight).otherwise(0))
-        groups = points.withColumn("segment", _nearest(proposed)).groupBy("segment")
-        found = np.array(sorted(groups.agg(regrouped, F.sum(weight), *means).collect()))
-        if len(found) < len(centres) or (step and found[:, 1].sum() <= _SETTLED_SHARE * found[:, 2].sum()):
+        regrouped = F.when(nearest["segment"] != _nearest(_literal(before)[trial])["segment"], weight).otherwise(0)
+        assigned = _in_each_trial(points).withColumn("nearest", _nearest(_literal(centres)[trial]))
+        sums = [F.sum(weight), F.sum(regrouped), F.sum(weight * nearest["distance"])]
+        found = np.zeros((*centres.shape[:2], len(sums) + len(means)))
+        for number, segment, *figures in assigned.groupBy(trial, nearest["segment"]).agg(*sums, *means).collect():
+            found[number, segment] = figures
+        (visitors, moved, spread), complete = found[..., :3].sum(axis=1).T, found[..., 0].all(axis=1)
+        if not complete.any():
             break
-        centres, proposed = proposed, np.round(found[:, 3:], 9)
-    return centres
+        leader = np.where(complete, np.round(spread / visitors, 9), np.inf).argmin()
+        best = centres[leader]
+        if step and moved[leader] <= _SETTLED_SHARE * visitors[leader]:
+            break
+        before, centres = centres, np.round(found[..., 3:], 9)
+    return best
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    def distance(centre: np.ndarray) -> str:
-        return " + ".join(f"pow(log1p({name}) - {value:.9f}D, 2)" for name, value in zip(COUNTS, centre))
+def _in_each_trial(points: DataFrame) -> DataFrame:
+    return points.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(_TRIALS - 1))))
 
-    options = ", ".join(f"struct({distance(centre)} AS distance, {n} AS segment)" for n, centre in enumerate(centres))
-    return F.expr(f"array_min(array({options})).segment")
 
+def _nearest(centres: Column) -> Column:
+    """The squared `distance` from `point` to the nearest of `centres`, and that centre's number as `segment`."""
 
-def _seed(points: np.ndarray, weights: np.ndarray, segments: int) -> np.ndarray:
-    """The best of several weighted k-means++ runs over a bounded list of points."""
-    random = np.random.default_rng(0)
+    def option(centre: Column, number: Column) -> Column:
+        distance = sum((F.col("point")[axis] - centre[axis]) ** 2 for axis in range(len(COUNTS)))
+        return F.struct(distance.alias("distance"), number.alias("segment"))
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
+    return F.array_min(F.transform(centres, option))
 
-    def trial() -> np.ndarray:
-        centres = points[[random.choice(len(points), p=weights / weights.sum())]]
-        while len(centres) < segments:
-            pull = weights * distances(centres).min(axis=1)
-            centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
-        proposed = centres
-        for _ in range(_MAX_STEPS):
-            shares = (distances(proposed).argmin(axis=1) == np.arange(segments)[:, None]) * weights
-            if not shares.any(axis=1).all():
-                break
-            centres, proposed = proposed, shares @ points / shares.sum(axis=1, keepdims=True)
-            if np.array_equal(centres, proposed):
-                break
-        return centres
 
-    best = min((trial() for _ in range(_SEED_TRIALS)), key=lambda centres: weights @ distances(centres).min(axis=1))
-    return best[np.argsort(best.sum(axis=1), kind="stable")]
+def _literal(numbers: np.ndarray) -> Column:
+    return F.from_json(F.lit(json.dumps(numbers.tolist())), "array<" * numbers.ndim + "double" + ">" * numbers.ndim)
