@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.events import in_session
 from footfall.functions.time import SECOND_MS
 from footfall.functions.web import section_of
-from footfall.operators.skew import with_previous
+from footfall.operators.skew import lookup, with_previous
 from footfall.runtime import concurrently, materialize, materialize_measured
 
 # The traits that make up each part of the score. For every trait, a high value is the suspicious one.
@@ -77,9 +77,9 @@ def _traits(events: DataFrame) -> DataFrame:
         return materialize(rarities, f"{column}-rarities")
 
     move_rarities, device_rarities = concurrently(events.sparkSession, lambda: rarity("move"), lambda: rarity("device"))
+    rated = lookup(moves, move_rarities, "move", spread_by="sid")
     return (
-        moves.join(move_rarities, "move")
-        .join(device_rarities, "device")
+        lookup(rated, device_rarities, "device", spread_by="sid", counted=moves)
         .groupBy("sid")
         .agg(
             F.sum("events").alias("event_count"),

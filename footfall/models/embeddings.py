@@ -6,18 +6,17 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import in_session, is_product_view
 from footfall.operators.navigation import VIEW_ORDER
-from footfall.operators.skew import number_rows, with_previous
-from footfall.runtime import materialize_measured, parallelism
+from footfall.operators.skew import lookup, number_rows, with_previous
+from footfall.runtime import materialize_measured
 
-_PAIRS_PER_BLOCK = 20_000
 
-
-def product_vectors(events: DataFrame, dimensions: int = 16, iterations: int = 6) -> DataFrame:
+def product_vectors(events: DataFrame, dimensions: int = 16, iterations: int = 6, blocks: int = 4) -> DataFrame:
     """Each product viewed in a session, with its `view_count` and an `embedding` of unit length.
 
     The matrix of how often two products were viewed one after the other is factorised by alternating least
     squares. Word2Vec learns much the same, but needs all vectors on one machine, whereas these stay
     partitioned however large the catalogue. The dot product of two embeddings is their cosine similarity.
+    The work is cut into `blocks`, of which a large catalogue wants more. Equal arguments give equal vectors.
     """
     views = events.where(in_session() & is_product_view()).select("sid", *VIEW_ORDER, "gid")
     moves, found = materialize_measured(
@@ -31,15 +30,14 @@ def product_vectors(events: DataFrame, dimensions: int = 16, iterations: int = 6
 
     # A product is its own neighbour too, so one that was only ever viewed alone still gets a vector.
     pairs = "inline(array(struct(id AS a, other AS b), struct(other AS a, id AS b), struct(id AS a, id AS b)))"
+    numbered = lookup(moves, products, "gid", spread_by="previous")
     neighbours = (
-        moves.join(products, "gid")
-        .join(products.selectExpr("gid AS previous", "id AS other"), "previous", "left")
+        lookup(numbered, products.selectExpr("gid AS previous", "id AS other"), "previous", "gid", "left", moves)
         .selectExpr(pairs, "count")
         .dropna()
         .groupBy("a", "b")
         .agg(F.log1p(F.sum("count")).alias("closeness"))
     )
-    blocks = min(parallelism(events.sparkSession), found["pairs"] // _PAIRS_PER_BLOCK + 2)
     learner = ALS(
         userCol="a",
         itemCol="b",

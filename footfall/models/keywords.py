@@ -63,7 +63,7 @@ def searches_with_outcome(events: DataFrame, goods: DataFrame) -> DataFrame:
     """
     steps = events.where(in_session()).withColumn("backwards_ms", -F.col("access_time"))
     searches = steps.where(is_search()).select("sid", "backwards_ms", "uid", "access_time", "kw")
-    views = with_category(steps.where(is_event(PAGE_VIEW)), goods).select(
+    views = with_category(steps.where(is_event(PAGE_VIEW)), goods, spread_by="access_time").select(
         "sid",
         "backwards_ms",
         F.bitwise_not("category_id").alias("tie"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import is_event
 from footfall.operators.commerce import with_category
-from footfall.operators.skew import number_rows, top_per_group
+from footfall.operators.skew import join_groups, lookup, number_rows, top_per_group
 from footfall.runtime import materialize, materialize_measured
 from footfall.vocabulary import ADD_TO_CART, ORDER, PAYMENT
 
@@ -22,8 +22,9 @@ def recommend(events: DataFrame, goods: DataFrame, n: int = 10) -> DataFrame:
     those gives the exact ranking at a cost that follows the histories, not visitors times products.
     """
     interest = F.when(is_event(ORDER, PAYMENT), 3).when(is_event(ADD_TO_CART), 2).otherwise(1)
+    interests = events.where(F.col("gid").isNotNull()).groupBy("uid", "gid").agg(F.max(interest).alias("interest"))
     history, found = materialize_measured(
-        with_category(events, goods).groupBy("uid", "gid", "category_id").agg(F.max(interest).alias("interest")),
+        with_category(materialize(interests, "interests"), goods, spread_by="uid"),
         "histories",
         interest=F.sum("interest"),
     )
@@ -45,20 +46,20 @@ def recommend(events: DataFrame, goods: DataFrame, n: int = 10) -> DataFrame:
 
     whole_history = F.max("interest").over(Window.partitionBy("uid"))
     leaning = F.when(F.size("shelf") > 0, F.col("interest") / (whole_history + _HALF_TRUST_INTEREST)).otherwise(0)
-    candidates = (
+    tastes = (
         history.withColumn("shelf", F.explode(shelves_of_row))
         .groupBy("uid", "shelf")
         .agg(F.count("*").alias("seen"), F.sum("interest").alias("interest"))
         .withColumn("leaning", leaning)
-        .join(shelves, "shelf")
-        .select(
-            "uid",
-            (1 / (found["interest"] or 1) + F.col("leaning") / F.col("shelf_popularity")).alias("rate"),
-            "first",
-            F.least("last", F.col("first") + F.col("seen") + (n - 1)).alias("last"),
-        )
     )
-    scored = _each_slot(candidates).join(slots, "slot").select("uid", "gid", F.expr("rate * popularity AS score"))
+    candidates = join_groups(tastes, shelves, ["shelf"], size="shelf_popularity").select(
+        "uid",
+        (1 / (found["interest"] or 1) + F.col("leaning") / F.col("shelf_popularity")).alias("rate"),
+        "first",
+        F.least("last", F.col("first") + F.col("seen") + (n - 1)).alias("last"),
+    )
+    offers = lookup(_each_slot(materialize(candidates, "candidates")), slots, "slot", spread_by="uid")
+    scored = offers.select("uid", "gid", F.expr("rate * popularity AS score"))
     unseen = (
         scored.unionByName(history.select("uid", "gid", "interest"), allowMissingColumns=True)
         .groupBy("uid", "gid")

@@ -154,7 +154,7 @@ def profiles(events: DataFrame, goods: DataFrame) -> DataFrame:
         )
     )
     favourites = (
-        with_category(events.select("uid", "gid"), goods)
+        with_category(events, goods, spread_by="access_time")
         .groupBy("uid", "category_id")
         .count()
         .groupBy("uid")

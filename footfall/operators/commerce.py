@@ -13,7 +13,7 @@ from footfall.functions.events import count_events, in_session, is_cart_addition
 from footfall.functions.numbers import floor_div
 from footfall.functions.text import not_blank, search_keyword
 from footfall.functions.time import DAY_MS, MINUTE_MS
-from footfall.operators.skew import top_per_group
+from footfall.operators.skew import lookup, top_per_group
 from footfall.vocabulary import ADD_TO_CART, ORDER, PAGE_VIEW, PAYMENT
 
 # The funnel's counters, in the order in which they rank categories, and the events that they count.
@@ -21,13 +21,14 @@ FUNNEL = {"click_count": PAGE_VIEW, "cart_count": ADD_TO_CART, "order_count": OR
 JOURNEY_STAGES = {"viewed": PAGE_VIEW, "carted": ADD_TO_CART, "ordered": ORDER, "paid": PAYMENT}
 
 
-def with_category(rows: DataFrame, goods: DataFrame) -> DataFrame:
+def with_category(rows: DataFrame, goods: DataFrame, spread_by: str | None = None) -> DataFrame:
     """The rows whose `gid` is a catalogued product with a category, with that `category_id`.
 
-    The catalogue grows with the shop, so it carries no broadcast hint. Spark broadcasts it while its size
-    allows, and beyond that adaptive execution splits a best seller's share of the join.
+    The catalogue grows with the shop, so it carries no broadcast hint. Unless `rows` are already summed per
+    product, name a column `spread_by` by which the rows of a best seller can be dealt to many tasks.
     """
-    return rows.join(goods.where(F.col("category_id").isNotNull()).select("gid", "category_id"), "gid")
+    categories = goods.where(F.col("category_id").isNotNull()).select("gid", "category_id")
+    return lookup(rows, categories, "gid", spread_by) if spread_by else rows.join(categories, "gid")
 
 
 def active_categories(events: DataFrame, goods: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def top_sessions(events: DataFrame, goods: DataFrame, categories: DataFrame, n:
     """For each of `categories`, the `n` sessions that clicked its products most."""
     clicks = events.where(is_event(PAGE_VIEW) & in_session())
     counts = (
-        with_category(clicks, goods.join(categories, "category_id", "left_semi"))
+        with_category(clicks, goods.join(categories, "category_id", "left_semi"), spread_by="access_time")
         .groupBy("category_id", "sid")
         .agg(F.count("*").alias("click_count"))
     )

@@ -83,7 +83,7 @@ def category_overlap(events: DataFrame, goods: DataFrame) -> DataFrame:
     Only the categories' sketches are paired, so the cost of that step is the size of the result.
     """
     audiences, found = materialize_measured(
-        with_category(events.select("gid", "uid"), goods)
+        with_category(events, goods, spread_by="access_time")
         .groupBy(F.col("category_id").alias("category"))
         .agg(distinct_sketch("uid", _OVERLAP_PRECISION_BITS).alias("sketch"))
         .withColumn("visitors", F.hll_sketch_estimate("sketch")),

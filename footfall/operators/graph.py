@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import ROWS_PER_SALT
+from footfall.operators.skew import ROWS_PER_SALT, lookup
 from footfall.runtime import materialize, materialize_measured, moved_to, parallelism, session_with
 
 _EDGES_PER_TASK = 20_000
@@ -33,9 +33,10 @@ def number_nodes(rows: DataFrame) -> DataFrame:
 
 def number_edges(edges: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
     """Replace the names in `node` and `source` by their numbers, dropping edges with an unlisted end."""
-    for end in ("node", "source"):
+    named = edges = materialize(edges, "named-edges")
+    for end, other_end in (("node", "source"), ("source", "node")):
         numbers = nodes.select(F.col(name).alias(end), F.col("node").alias("_number"))
-        edges = edges.join(numbers, end).withColumn(end, F.col("_number")).drop("_number")
+        edges = lookup(edges, numbers, end, other_end, counted=named).withColumn(end, F.col("_number")).drop("_number")
     return edges
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.graph import Graph, number_edges, number_nodes
-from footfall.operators.skew import join_groups
+from footfall.operators.skew import join_groups, lookup
 from footfall.runtime import materialize, materialize_measured
 
 _STEPS_PER_FUSION = 10
@@ -47,13 +47,15 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             lowest = F.min_by("label", F.xxhash64("label", F.lit(attempt))).alias("label")
             labels, _ = graph.propagate(linked.withColumn("label", F.col("node")), _STEPS_PER_FUSION, [lowest])
         fusions.append(labels)
-        links = links.join(labels, "node").join(labels.toDF("source", "other"), "source").select("label", "other")
+        labelled = lookup(links, labels, "node", spread_by="source")
+        links = lookup(labelled, labels.toDF("source", "other"), "source", "node", counted=links)
+        links = links.select("label", "other")
 
     # Later fusions are much smaller than earlier ones, so they are chained from the last backwards.
     chain = [nodes.withColumn("label", F.col("node")), *fusions]
     resolved = chain.pop()
     for earlier in reversed(chain):
-        relabelled = earlier.join(resolved.selectExpr("node AS label", "label AS final"), "label", "left")
+        relabelled = lookup(earlier, resolved.selectExpr("node AS label", "label AS final"), "label", "node", "left")
         resolved = relabelled.withColumn("label", F.coalesce("final", "label")).drop("final")
     return resolved
 

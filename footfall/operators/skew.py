@@ -98,17 +98,19 @@ def join_groups(
     cannot split a skewed join whose other side is an aggregate on the same key, hence the explicit salt.
     Only the list of salted keys is broadcast, and its length is limited; other keys join unsalted.
     """
-    keys = list(keys)
-    large = F.broadcast(
-        groups.where(F.col(size) > rows_per_salt)
-        .orderBy(F.desc(size), *keys)
-        .limit(_MAX_SALTED_KEYS)
-        .select(*keys, F.least(F.ceil(F.col(size) / rows_per_salt), F.lit(_MAX_SALTS)).alias("_salts"))
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(large, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    copies = groups.join(large, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"]).drop("_salt")
+    return _salted_join(rows, groups, _large_keys(groups, keys, size, rows_per_salt), rows.columns, "inner")
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner", counted: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join of `rows` with `table` that salts the busy keys of `rows`, in any session.
+
+    The keys are counted first, in `counted` if that is a cheaper way to the same keys. The rows of a busy key
+    are then dealt out by their column `spread_by`, which should differ among them.
+    """
+    counts = (rows if counted is None else counted).groupBy(key).count()
+    return _salted_join(rows, table, _large_keys(counts, [key], "count", ROWS_PER_SALT), [spread_by], how)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
@@ -124,3 +126,21 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first
     shifts = {part: start - least_id for (part, least_id, _), start in zip(parts, starts)}
     shift = F.expr(f"array({', '.join(f'{shifts.get(part, 0)}L' for part in range(max(shifts, default=0) + 1))})")
     return placed.withColumn(name, id_of + F.get(shift, part_of))
+
+
+def _large_keys(groups: DataFrame, keys: Sequence[str], size: str, rows_per_salt: int) -> DataFrame:
+    return F.broadcast(
+        groups.where(F.col(size) > rows_per_salt)
+        .orderBy(F.desc(size), *keys)
+        .limit(_MAX_SALTED_KEYS)
+        .select(*keys, F.least(F.ceil(F.col(size) / rows_per_salt), F.lit(_MAX_SALTS)).alias("_salts"))
+    )
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, large: DataFrame, spread_by: Sequence[str], how: str) -> DataFrame:
+    keys, salts = large.columns[:-1], F.coalesce("_salts", F.lit(1))
+    # A row without a key matches nothing, so it may go anywhere.
+    salt = F.pmod(F.xxhash64(*spread_by), F.when(F.col(keys[0]).isNull(), _MAX_SALTS).otherwise(salts))
+    salted = rows.join(large, keys, "left").withColumn("_salt", salt)
+    copies = table.join(large, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

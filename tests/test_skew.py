@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from footfall.operators import sessions, skew
-from footfall.runtime import materialize
+from footfall.operators import commerce, sessions, skew
+from footfall.runtime import materialize, session_with
 from tests.support import rows_of, session_setting
 
 
@@ -51,6 +51,24 @@ def small_partitions(spark):
             yield
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_gives_what_the_plain_join_gives(spark, rows, how, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
+    rows = rows.withColumn("key", F.nullif("key", F.lit(2)))
+    table = spark.range(60).selectExpr("id % 40 AS key", "id AS found")
+    assert rows_of(skew.lookup(rows, table, "key", "id", how)) == rows_of(rows.join(table, "key", how))
+
+
+def test_a_best_seller_is_spread_without_broadcasts_or_adaptive_execution(spark, small_partitions, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 200)
+    plain = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    events = plain.range(30_000).selectExpr("id AS access_time", "string(IF(id % 3 = 0, 0, id % 1000)) AS gid")
+    goods = plain.range(1000).selectExpr("string(id) AS gid", "id % 7 AS category_id")
+    joined = commerce.with_category(events, goods, spread_by="access_time")
+    rows_per_task = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
+    assert rows_per_task.total() == 30_000 and max(rows_per_task.values()) < 30_000 / 5
+
+
 def test_numbers_are_consecutive_across_partitions(rows, small_partitions):
     numbered = skew.number_rows(rows, [F.desc("id")], "number", first=11)
     assert len(numbered.inputFiles()) > 1
