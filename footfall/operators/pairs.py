@@ -4,6 +4,10 @@ A crawler's session holds most of the catalogue, and pairing its contents would
 prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). If a pair must share at least k groups, each item can
 set its k - 1 largest groups aside and the two still meet in one of the rest. The groups set aside are only
 consulted for pairs that can still qualify, so the counts are exact and nothing is capped.
+
+The item of a pair that has fewer groups can set still more aside, since it must share at least as many as it would
+with an item of its own size (Xiao, Wang, Lin and Yu, 2008). A group is paired only from the items that keep it even
+then, so crawlers pair just those products that are alike through crawlers alone.
 """
 
 from collections.abc import Callable
@@ -11,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import join_groups
+from footfall.operators.skew import join_groups, lookup
 from footfall.runtime import materialize, parallelism
 
 TILE_ITEMS = 256
@@ -27,41 +31,59 @@ def overlapping_items(
 
     `members` holds distinct (item, group) rows and is read several times. `least_shared(n)` is a lower bound
     on the groups that an item with n groups shares with any qualifying partner. `qualifies` must stay true
-    as `shared` grows. Items in fewer than `min_groups` groups take no part.
+    as `shared` grows or either item's groups shrink. Items in fewer than `min_groups` groups take no part.
     """
-    marked = _mark_largest_groups(members, least_shared, min_groups)
-    is_set_aside = F.col("group_size") > F.col("largest_kept")
+    marked = _mark_largest_groups(members, least_shared, qualifies, min_groups)
+
+    def kept(cut: str) -> Column:
+        return F.col("group_size") <= F.col(f"{cut}.largest_kept")
 
     def can_reach(shared: Column) -> Column:
         return qualifies(shared, F.col("groups_a"), F.col("groups_b"))
 
+    # Until the last step, item a is the one with fewer groups.
+    keeping = marked.where(kept("as_larger"))
+    keepers = keeping.groupBy("group").agg(F.count_if(kept("as_smaller")).alias("size_a"), F.count("*").alias("size_b"))
+    keeping = materialize(join_groups(keeping, keepers.where("size_a > 0"), ["group"], size="size_b"), "kept-groups")
+    smaller, larger = (
+        keeping.where(kept(cut)).select("group", "size_a", "size_b", "item", "groups", f"{cut}.*")
+        for cut in ("as_smaller", "as_larger")
+    )
+
     # Whatever else a pair shares lies among the groups set aside by the item that kept the smaller ones.
-    a_kept_less = F.col("largest_kept_a") <= F.col("largest_kept_b")
-    set_aside = F.when(a_kept_less, F.col("set_aside_a")).otherwise(F.col("set_aside_b"))
+    views = (
+        F.expr(f"struct(largest_kept_{own} AS kept, set_aside_{own} AS rest, item_{own} AS item, item_{other} AS mate)")
+        for own, other in ("ab", "ba")
+    )
     pair = ["item_a", "item_b", "groups_a", "groups_b"]
     candidates = materialize(
-        pair_up(marked.where(~is_set_aside), "item", "group", "group_size")
-        .where(can_reach(F.least("groups_a", "groups_b")))
-        .groupBy(*pair, a_kept_less.alias("a_holds"), set_aside.alias("set_aside"))
+        _join_tiles(smaller, larger, "item", "group", {"a": "size_a", "b": "size_b"}, TILE_ITEMS)
+        .where("groups_a < groups_b OR (groups_a = groups_b AND item_a < item_b)")
+        .where(can_reach(F.col("groups_a")))
+        .groupBy(*pair, F.least(*views).alias("holder"))
         .agg(F.count("*").alias("shared"))
-        .where(can_reach(F.col("shared") + F.col("set_aside"))),
+        .where(can_reach(F.col("shared") + F.col("holder.rest")))
+        .select(*pair, "shared", "holder.*"),
         "candidate-pairs",
     )
-    holder = F.when(F.col("a_holds"), F.col("item_a")).otherwise(F.col("item_b"))
-    partner = F.when(F.col("a_holds"), F.col("item_b")).otherwise(F.col("item_a"))
+    set_aside = marked.where(~kept("as_smaller")).select("item", "group", "group_size")
     also_shared = (
-        candidates.withColumn("item", holder)
-        .join(marked.where(is_set_aside).select("item", "group"), "item")
-        .withColumn("item", partner)
+        lookup(candidates, set_aside, "item", spread_by="mate")
+        .where("group_size > kept")
+        .withColumn("item", F.col("mate"))
         .join(members, ["item", "group"], "left_semi")
         .select(*pair, F.lit(1).alias("shared"))
     )
+    ends = [F.expr(f"struct(item_{side} AS item, groups_{side} AS groups)") for side in "ab"]
+    low, high = F.least(*ends), F.greatest(*ends)
     return (
         candidates.select(*pair, "shared")
         .unionByName(also_shared)
         .groupBy(*pair)
         .agg(F.sum("shared").alias("shared"))
         .where(can_reach(F.col("shared")))
+        .select(low["item"], high["item"], low["groups"], high["groups"], "shared")
+        .toDF(*pair, "shared")
     )
 
 
@@ -71,39 +93,53 @@ def pair_up(rows: DataFrame, item: str, group: str, size: str, tile_items: int =
     A group of `size` rows is cut into tiles and every two tiles are joined under a key of their own, so the
     work of a large group is shared by many tasks.
     """
-    tiles = F.ceil(F.col(size) / tile_items)
-    own_tile, every_tile = F.pmod(F.xxhash64(item), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    paired = _join_tiles(rows, rows, item, group, {"a": size, "b": size}, tile_items)
+    return paired.where(F.col(f"{item}_a") < F.col(f"{item}_b"))
+
+
+def _join_tiles(a: DataFrame, b: DataFrame, item: str, group: str, sizes: dict[str, str], tile_items: int) -> DataFrame:
+    """Each row of `a` beside each of `b` in its group. Both have the columns `sizes`, with either side's row count."""
+    tiles = {side: F.ceil(F.col(size) / tile_items) for side, size in sizes.items()}
     keys = [group, "tile_a", "tile_b"]
 
-    def side(own: str, other: str) -> DataFrame:
-        renamed = (F.col(name).alias(f"{name}_{own}") for name in rows.columns if name not in (group, size))
-        tiled = rows.select(group, own_tile.alias(f"tile_{own}"), every_tile.alias(f"tile_{other}"), *renamed)
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        rows = rows.select(
+            group,
+            F.pmod(F.xxhash64(item), tiles[own]).alias(f"tile_{own}"),
+            F.explode(F.sequence(F.lit(0), tiles[other] - 1)).alias(f"tile_{other}"),
+            *(F.col(name).alias(f"{name}_{own}") for name in rows.columns if name not in (group, *sizes.values())),
+        )
         # The join's output dwarfs its input, so its tasks must not be merged by the size of the input.
-        return tiled.repartition(parallelism(rows.sparkSession), *keys)
+        return rows.repartition(parallelism(rows.sparkSession), *keys)
 
-    paired = side("a", "b").join(side("b", "a").hint("merge"), keys)
-    return paired.where(F.col(f"{item}_a") < F.col(f"{item}_b")).drop(*keys)
+    return tiled(a, "a", "b").join(tiled(b, "b", "a").hint("merge"), keys).drop(*keys)
 
 
-def _mark_largest_groups(members: DataFrame, least_shared: Callable[[Column], Column], min_groups: int) -> DataFrame:
-    """Add `group_size` and, for the item, its `groups`, how many are `set_aside` and the `largest_kept` size.
+def _mark_largest_groups(members: DataFrame, least_shared: Callable, qualifies: Callable, min_groups: int) -> DataFrame:
+    """Add `group_size`, the item's number of `groups`, and its cuts `as_smaller` and `as_larger` item of a pair.
 
-    The cut is read off a histogram of group sizes, so a popular item's groups are never sorted in one task.
+    A cut says how many groups are `set_aside` and what the `largest_kept` size is. It is read off a histogram of
+    group sizes, so a popular item's groups are never sorted in one task.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("group_size"))
     sized = materialize(join_groups(members, sizes, ["group"], size="group_size"), "sized-groups")
     this_large = F.sum("count").over(Window.partitionBy("item").orderBy(F.desc("group_size")))
-    needed = F.col("this_large") >= least_shared(F.col("groups"))
+    for_any = F.col("this_large") >= least_shared(F.col("groups"))
+    for_larger = for_any & qualifies(F.col("this_large"), F.col("groups"), F.col("groups"))
+
+    def cut(needed: Column) -> Column:
+        return F.struct(
+            F.max(F.when(needed, F.col("group_size")).otherwise(0)).alias("largest_kept"),
+            F.sum(F.when(needed, 0).otherwise(F.col("count"))).alias("set_aside"),
+        )
+
     cuts = (
         sized.groupBy("item", "group_size")
         .count()
         .withColumns({"groups": F.sum("count").over(Window.partitionBy("item")), "this_large": this_large})
         .groupBy("item", "groups")
-        .agg(
-            F.max(F.when(needed, F.col("group_size"))).alias("largest_kept"),
-            F.sum(F.when(needed, 0).otherwise(F.col("count"))).alias("set_aside"),
-        )
-        .where((F.col("groups") >= min_groups) & (F.col("largest_kept") > 1))
+        .agg(cut(for_larger).alias("as_smaller"), cut(for_any).alias("as_larger"))
+        .where((F.col("groups") >= min_groups) & (F.col("as_larger.largest_kept") > 1))
     )
     shareable = sized.where(F.col("group_size") > 1)
     return materialize(join_groups(shareable, cuts, ["item"], size="groups"), "marked-groups")

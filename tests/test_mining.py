@@ -60,6 +60,13 @@ def test_a_basket_too_large_to_square_is_no_obstacle(spark):
     assert rows_of(baskets.carted_together(carts)) == [("1", "2", 2, 2, 2, 1.0)]
 
 
+def test_two_crawlers_over_a_catalogue_too_large_to_square_are_no_obstacle(spark):
+    """Products 0 and 1 share their three other sessions; every other product has three of its own."""
+    own = "transform(array('a', 'b', 'c'), name -> concat(name, greatest(id, 1)))"
+    views = spark.range(200_000).selectExpr("string(id) AS gid", f"explode(array('one', 'two') || {own}) AS sid")
+    assert rows_of(baskets.viewed_alike(views.withColumn("en", F.lit("e_pv")))) == [("0", "1", 1.0)]
+
+
 def test_tiles_give_each_pair_once(spark):
     rows = spark.range(40).selectExpr("id AS item", "0 AS shelf", "40 AS size")
     paired = pairs.pair_up(rows, "item", "shelf", "size", tile_items=7)
