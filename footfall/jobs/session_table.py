@@ -1,89 +1,60 @@
 """A stored table of sessions that is kept current by merging in new events."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import floor_div
-from footfall.functions.time import DAY_MS, day_of, week_start
-from footfall.operators.selection import during
+from footfall.functions.time import day_of
 from footfall.operators.sessions import merged_span_measures, session_spans
 from footfall.runtime import materialize_measured
 from footfall.storage.schemas import Layout, TableSpec
-from footfall.storage.warehouse import Warehouse, partition_values
+from footfall.storage.warehouse import Warehouse
 from footfall.vocabulary import EVENT_KEY
 
 SESSIONS = TableSpec(
     "sessions",
-    "sid string, start_ms bigint, end_ms bigint, event_count bigint, page_views bigint, "
-    "first_merge int, last_merge int, start_week date",
-    partition_by="start_week",
+    "sid string, start_ms bigint, end_ms bigint, event_count bigint, page_views bigint, merge_no int",
+    partition_by="merge_no",
+    layout=Layout.AS_GIVEN,
 )
 COUNTED_EVENTS = TableSpec(
     "sessions_counted_events",
-    "access_time bigint, uid string, en string, sid string, merge_no int",
-    partition_by="merge_no",
-    layout=Layout.AS_GIVEN,
+    "access_time bigint, uid string, en string, sid string, merge_no int, event_date date",
+    partition_by="event_date",
 )
 
 
 class SessionTable:
-    """Sessions by `sid`, with a ledger of the events that they already count.
+    """Sessions by `sid`, stored as what each merge added to them, with a ledger of the events that they count.
 
-    A merge first writes its new events to the ledger under its number and then commits the sessions with
-    that number. Ledger entries above the committed number are ignored and later replaced, so neither a stop
-    between the two writes nor overlapping input counts an event twice.
+    A merge reads only the ledger of its own events' days, and no stored session. It adds its new events to the
+    ledger and then commits their sums. After a stop between the two writes, the next merge takes over the number
+    and the entries of the unfinished one, so neither that nor overlapping input counts an event twice.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._sessions = warehouse.table(SESSIONS)
+        self._parts = warehouse.table(SESSIONS)
         self._ledger = warehouse.table(COUNTED_EVENTS)
 
     def merge(self, events: DataFrame) -> int:
         """Count those of the distinct `events` that are new, and return the number of this merge."""
-        merge_no = self._sessions.last_batch + 1
-        self._ledger.replace(self._uncounted(events, merge_no).withColumn("merge_no", F.lit(merge_no)), [merge_no])
-        additions = session_spans(self._ledger.read([merge_no])).withColumns(
-            {"first_merge": F.lit(merge_no), "last_merge": F.lit(merge_no), "start_week": _start_week()}
+        merge_no = self._parts.last_batch + 1
+        was_interrupted = self._ledger.last_batch == merge_no
+        number = F.lit(merge_no).alias("merge_no")
+        entries, found = materialize_measured(
+            events.select(*EVENT_KEY, "sid", number, day_of("access_time").alias("event_date")),
+            "new-events",
+            days=F.collect_set("event_date"),
         )
-        if merge_no == 0:
-            self._sessions.replace(additions, batch=merge_no)
-            return merge_no
-
-        # A late event may move a session to an earlier week, so both its old and its new week are rewritten.
-        continued = self._sessions.read().join(additions, "sid", "left_semi")
-        weeks = partition_values(continued.select("start_week").union(additions.select("start_week")), "start_week")
-        merged = (
-            self._sessions.read(weeks)
-            .unionByName(SESSIONS.conform(additions))
-            .groupBy("sid")
-            .agg(
-                *merged_span_measures(),
-                F.min("first_merge").alias("first_merge"),
-                F.max("last_merge").alias("last_merge"),
-            )
-        )
-        self._sessions.replace(merged.withColumn("start_week", _start_week()), weeks, batch=merge_no)
+        self._ledger.append(entries.join(self._ledger.read(found["days"]), list(EVENT_KEY), "left_anti"), merge_no)
+        added = self._ledger.read(None if was_interrupted else found["days"]).where(F.col("merge_no") == merge_no)
+        self._parts.append(session_spans(added).select("*", number), merge_no)
         return merge_no
 
     def read(self, since_merge: int = 0) -> DataFrame:
         """All sessions, with a `merge_action` that says what the merges from `since_merge` on did to each."""
         action = (
-            F.when(F.col("first_merge") >= since_merge, "inserted")
-            .when(F.col("last_merge") >= since_merge, "updated")
+            F.when(F.min("merge_no") >= since_merge, "inserted")
+            .when(F.max("merge_no") >= since_merge, "updated")
             .otherwise("kept")
         )
-        return self._sessions.read().withColumn("merge_action", action).drop("first_merge", "last_merge", "start_week")
-
-    def _uncounted(self, events: DataFrame, merge_no: int) -> DataFrame:
-        events = events.select(*EVENT_KEY, "sid")
-        if merge_no == 0:
-            return events
-        # Only the ledger's entries for the days of these events are read.
-        events, found = materialize_measured(events, "new-events", days=F.collect_set(floor_div("access_time", DAY_MS)))
-        counted = self._ledger.read(range(merge_no)).withColumn("event_date", day_of("access_time"))
-        counted = counted.where(during((day * DAY_MS, (day + 1) * DAY_MS) for day in found["days"]))
-        return events.join(counted, list(EVENT_KEY), "left_anti")
-
-
-def _start_week() -> Column:
-    return week_start(day_of("start_ms"))
+        return self._parts.read().groupBy("sid").agg(*merged_span_measures(), action.alias("merge_action"))

@@ -6,7 +6,7 @@ key, so the ids do not depend on which task happened to see a member first.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.time import week_number
@@ -30,12 +30,9 @@ def calendar_days(days: DataFrame) -> DataFrame:
     )
 
 
-def next_members(wanted: DataFrame, dimension: DataFrame, key: Sequence[str], highest_id: Column, n: int) -> DataFrame:
-    """The first `n` distinct rows of `wanted` that `dimension` does not list, each with the next free `id`."""
-    unlisted = wanted.join(dimension, list(key), "left_anti").distinct()
-    # Within one partition, which here holds at most `n` rows, generated ids are consecutive from 0.
-    in_order = unlisted.orderBy(*key).limit(n).coalesce(1).sortWithinPartitions(*key)
-    return in_order.withColumn("id", highest_id + 1 + F.monotonically_increasing_id())
+def unlisted_members(wanted: DataFrame, dimension: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct rows of `wanted` that `dimension` does not list."""
+    return wanted.join(dimension, list(key), "left_anti").distinct()
 
 
 def flow_facts(flow: DataFrame, dates: DataFrame, locations: DataFrame) -> DataFrame:

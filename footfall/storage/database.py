@@ -67,15 +67,13 @@ class Database:
         return self._dialect().quoteIdentifier(column)
 
     @contextmanager
-    def staged(self, rows: DataFrame, index: Sequence[str] = ()) -> Iterator[str]:
+    def staged(self, rows: DataFrame) -> Iterator[str]:
         """Hold `rows` in a new table while the block runs. A retried task may leave its rows there twice."""
         name = f"staging_{uuid.uuid4().hex[:16]}"
         options = {"url": self.url, "dbtable": name, "numPartitions": self.connections, **self.options}
         rows.limit(0).write.save(format="jdbc", **options)
         try:
             rows.write.save(format="jdbc", mode="append", **options)
-            if index:
-                self.execute(f"CREATE INDEX {name}_key ON {name} ({', '.join(map(self.quote, index))})")
             yield name
         finally:
             self.execute(f"DROP TABLE {name}")
@@ -106,20 +104,34 @@ class DatabaseTable:
             self.database.execute(delete, self._insert_from(staging))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> None:
-        """Insert `rows`. One that matches a stored row in `keys` replaces it, except for the `keep` columns."""
-        target, quote = self.spec.name, self.database.quote
-        same_key = " AND ".join(f"s.{quote(key)} = {target}.{key}" for key in keys)
-        with self.database.staged(self.spec.conform(rows), index=keys) as staging:
-            match = f"FROM {staging} s WHERE {same_key}"
-            assignments = ", ".join(
-                f"{name} = (SELECT MAX(s.{quote(name)}) {match})"
-                for name in self.spec.schema.names
-                if name not in (*keys, *keep)
-            )
-            self.database.execute(
-                f"UPDATE {target} SET {assignments} WHERE EXISTS (SELECT 1 {match})",
-                f"{self._insert_from(staging)} WHERE NOT EXISTS (SELECT 1 FROM {target} WHERE {same_key})",
-            )
+        """Insert `rows`. One that matches a stored row in `keys` replaces it, except for the `keep` columns.
+
+        This is one statement of the database's own. MySQL and MariaDB need a unique index on `keys` for it.
+        """
+        with self.database.staged(self.spec.conform(rows)) as staging:
+            self.database.execute(*self.upsert_statements(staging, keys, keep))
+
+    def upsert_statements(self, staging: str, keys: Sequence[str], keep: Sequence[str]) -> list[str]:
+        names, quote = self.spec.schema.names, self.database.quote
+        changing = [name for name in names if name not in (*keys, *keep)]
+        if self.database.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
+            assignments = ", ".join(f"{self.spec.name}.{name} = VALUES({name})" for name in changing)
+            return [f"{self._insert_from(staging)} ON DUPLICATE KEY UPDATE {assignments}"]
+
+        source, guards = f"(SELECT DISTINCT * FROM {staging})", []
+        if self.database.url.startswith("jdbc:derby:"):
+            # Derby merges only from a plain table, so rows that were staged twice must fail the write instead.
+            source = staging
+            guards = [f"CREATE UNIQUE INDEX {staging}_key ON {staging} ({', '.join(map(quote, keys))})"]
+        same_key = " AND ".join(f"t.{key} = s.{quote(key)}" for key in keys)
+        assignments = ", ".join(f"{name} = s.{quote(name)}" for name in changing)
+        values = ", ".join(f"s.{quote(name)}" for name in names)
+        return [
+            *guards,
+            f"MERGE INTO {self.spec.name} t USING {source} s ON ({same_key}) "
+            f"WHEN MATCHED THEN UPDATE SET {assignments} "
+            f"WHEN NOT MATCHED THEN INSERT ({', '.join(names)}) VALUES ({values})",
+        ]
 
     def _insert_from(self, staging: str) -> str:
         def value(column: StructField) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators import dimensions
+from footfall.operators.skew import number_rows
 from footfall.runtime import cached, concurrently
 from footfall.storage.database import Database, DatabaseTable
 from footfall.storage.schemas import DATE_DIMENSION, FLOW_FACTS, LOCATION_DIMENSION
@@ -24,8 +25,6 @@ class StarSchema:
     that stops halfway leaves at worst some unused members, and running it again completes it.
     """
 
-    members_per_write = 200_000
-
     def __init__(self, store: Warehouse | Database):
         self._spark = store.spark
         self._highest_in_facts = dict.fromkeys(FACT_KEY)
@@ -83,13 +82,9 @@ class StarSchema:
     def _extend(
         self, table: ParquetTable | DatabaseTable, wanted: DataFrame, key: Sequence[str], id_column: str
     ) -> None:
-        """Add the unlisted members of `wanted`, a bounded number at a time until none is left."""
-        added = self.members_per_write
-        while added == self.members_per_write:
-            stored = table.read()
-            in_use = F.greatest(stored.agg(F.max(id_column)).scalar(), F.lit(self._highest_in_facts[id_column]))
-            members = dimensions.next_members(wanted, stored, key, F.coalesce(in_use, F.lit(0)), self.members_per_write)
-            with cached(members.withColumnRenamed("id", id_column)) as new:
-                added = new.count()
-                if added:
-                    table.append(new)
+        """Add the unlisted members of `wanted`, numbered in the order of their `key` from the next free id."""
+        stored = table.read()
+        with cached(dimensions.unlisted_members(wanted, stored, key)) as new:
+            if new.count():
+                in_use = F.greatest(F.max(id_column), F.lit(self._highest_in_facts[id_column]))
+                table.append(number_rows(new, key, id_column, first=(stored.agg(in_use).first()[0] or 0) + 1))

@@ -53,7 +53,6 @@ class ParquetTable:
     """
 
     reader_grace_s = 900
-    max_appends = 256
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
@@ -96,17 +95,11 @@ class ParquetTable:
         self._commit(base, base.without(partitions) | self._write(rows), batch)
 
     def append(self, rows: DataFrame, batch: int | None = None, dropping: Iterable[object] = ()) -> None:
-        """Add `rows` and, in the same commit, drop the earlier rows of the partitions in `dropping`.
-
-        A partition that many appends have scattered over small files is then rewritten whole.
-        """
+        """Add `rows` and, in the same commit, drop the earlier rows of the partitions in `dropping`."""
         base = self._manifest()
         kept = base.without(dropping)
         grown = {value: kept.get(value, []) + folders for value, folders in self._write(rows).items()}
         self._commit(base, kept | grown, batch)
-        scattered = [value for value, folders in grown.items() if len(folders) > self.max_appends]
-        if scattered:
-            self.replace(self.read(scattered), scattered)
 
     def merge(self, rows: DataFrame, combine: Combine, batch: int | None = None) -> list:
         """Replace the partitions that `rows` touches by `combine(their stored rows, rows)`, and return them.

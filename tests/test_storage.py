@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from footfall.files import Files
 from footfall.sources.goods import read_goods
 from footfall.storage import dashboard
+from footfall.storage.batch_log import BatchLog
+from footfall.storage.database import Database
 from footfall.storage.schemas import DATE_DIMENSION, FLOW_FACTS, LOCATION_DIMENSION, TableSpec
 from footfall.storage.star_schema import StarSchema
 from footfall.streaming.traffic import LOCATION_FLOW
@@ -63,7 +65,6 @@ def test_a_refused_insert_takes_back_the_delete(database, scores):
 def test_star_schema_keeps_ids_and_created_dates(spark, store):
     known, new, earlier = date(2024, 12, 1), date(2024, 12, 2), date(2020, 1, 1)
     star = StarSchema(store)
-    star.members_per_write = 1
     star.load(
         frame(spark, DATE_DIMENSION.ddl, [(7, 2024, 4, 12, 49, 1, known, "day")]),
         frame(spark, LOCATION_DIMENSION.ddl, [(5, "C", "all", "all"), (2, "C", "all", "all")]),
@@ -121,9 +122,11 @@ def test_of_two_overlapping_writers_the_slower_one_fails(warehouse, scores):
 def test_a_job_removes_its_own_leftovers_and_no_others(warehouse, scores):
     warehouse.table(SCORES).append(scores((1, "from an earlier run", 0)))
     table = warehouse.table(SCORES)
-    table.reader_grace_s, table.max_appends = 0, 2
+    table.reader_grace_s = 0
     for score in range(1, 5):
         table.append(scores((1, "own", score)))
+    assert len(table.read().inputFiles()) == 5
+    table.replace(table.read())
 
     assert rows_of(table.read(), "score") == [(score,) for score in range(5)]
     assert len(table.read().inputFiles()) == 1
@@ -131,6 +134,32 @@ def test_a_job_removes_its_own_leftovers_and_no_others(warehouse, scores):
     assert rows_of(warehouse.spark.read.parquet(unused), "name") == [("from an earlier run",)]
 
 
+def test_a_logged_batch_shows_only_once_it_is_complete(warehouse, scores):
+    log, rows = BatchLog(warehouse, SCORES), [(1, "a", 1), (2, "b", 2)]
+    with mock.patch.object(Files, "replace_text", side_effect=OSError), pytest.raises(OSError):
+        log.append(scores(*rows), 0)
+    assert rows_of(log.read()) == []
+    for batch in (0, 0, 1):
+        log.append(scores(*rows), batch)
+    assert rows_of(log.read([2, 3])) == [rows[1]] * 2
+    with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
+        log.append(scores(), 0)
+
+
+@pytest.mark.parametrize(
+    "product, clause",
+    [
+        ("mysql", "FROM staged s ON DUPLICATE KEY UPDATE scores.score = VALUES(score)"),
+        ("postgresql", 'USING (SELECT DISTINCT * FROM staged) s ON (t.task_id = s."task_id") WHEN MATCHED'),
+    ],
+)
+def test_an_upsert_is_one_statement_of_the_database(spark, product, clause):
+    """Only the text is built; no connection is made."""
+    table = Database(spark, f"jdbc:{product}://db.example/shop").table(SCORES)
+    [statement] = table.upsert_statements("staged", keys=["task_id"], keep=["name"])
+    assert clause in statement
+
+
 def test_paths_from_elsewhere_are_never_removed(spark, tmp_path):
     with pytest.raises(PermissionError):
         Files(spark, str(tmp_path)).discard(str(tmp_path))
