@@ -4,12 +4,15 @@ Each query plays the lines to its job in the order of their arrival, stopping an
 way, and returns what the job has stored at the end.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.plans.workspace import day_folders, new_warehouse, star_schema
 from footfall.runtime import concurrently
 from footfall.sources import dataset, feeds
+from footfall.storage.warehouse import partition_values
 from footfall.streaming import commerce, ingest, traffic
 from footfall.streaming.replay import Recording
 from footfall.streaming.sessions import VisitorSessions
@@ -36,7 +39,8 @@ def stream_location_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_day_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counters per country, with each day closed at 02:00 and later events set aside."""
-    return _play_located(spark, data_dir, traffic.CountryFlow, closing=traffic.DayClosing())
+    closing = traffic.DayClosing(feeds=partition_values(dataset.log_lines(spark, data_dir), "feed"))
+    return _play_located(spark, data_dir, traffic.CountryFlow, closing=closing)
 
 
 def stream_daily_uv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,12 +88,10 @@ def read_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumer.result().select("line")
 
 
-def read_log_queue(spark: SparkSession, data_dir: str, start: str = "earliest") -> DataFrame:
-    """The lines that a consumer takes from a queue of log segments, resuming at its saved positions."""
+def read_log_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines taken from a spool folder in bounded batches, resuming at Spark's checkpoint after every stop."""
     consumer = ingest.LineSink(new_warehouse(spark))
-    return _recording(spark, data_dir).play(
-        consumer, lambda queue: feeds.folder_queue(spark, queue, consumer.home.path, start)
-    )
+    return _recording(spark, data_dir).play(consumer, partial(feeds.parquet_feed, spark, **feeds.spool_options()))
 
 
 def stream_sessionize(spark: SparkSession, data_dir: str) -> DataFrame:

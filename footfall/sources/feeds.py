@@ -6,19 +6,18 @@ been read is saved in the checkpoint of the job that consumes it, and only after
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.files import Files
 from footfall.functions.time import day_of
 from footfall.sources.dataset import SCHEMAS
 
 STARTS = ("earliest", "latest")
+BYTES_PER_BATCH = 1 << 30
 
 
 def unite(feeds: Sequence[DataFrame]) -> DataFrame:
@@ -40,39 +39,31 @@ def text_feed(spark: SparkSession, folder: str, feed: int = 0, **options: object
     return _as_log(lines, line_id=F.lit(None), feed=F.lit(feed), received_ms=received_ms)
 
 
-def folder_queue(spark: SparkSession, folder: str, consumer_folder: str, start: str = "latest") -> DataFrame:
-    """A queue kept as Parquet segments, in which `line_id` is a line's position within its `feed`.
+def spool_options(bytes_per_batch: int = BYTES_PER_BATCH) -> dict[str, object]:
+    """Options for a folder feed: work a backlog off in bounded batches, and skip files that expire meanwhile."""
+    return {"maxBytesPerTrigger": bytes_per_batch, "ignoreMissingFiles": True}
 
-    A new consumer begins at the `earliest` or after the `latest` positions. It notes them in its folder, so
-    that a restart resumes instead of choosing again. Segments that expired before being read are skipped.
-    """
-    _check_start(start)
-    files, note = Files(spark, consumer_folder), f"{consumer_folder}/starting-positions.json"
-    if not files.exists(note):
-        skipped = {}
-        if start == "latest" and Files(spark, folder).names(folder):
-            queued = spark.read.schema(SCHEMAS["access_log"]).parquet(f"{folder}/*")
-            skipped = dict(queued.groupBy("feed").agg(F.max("line_id")).collect())
-        files.create_text(note, json.dumps(skipped))
-
-    lines = parquet_feed(spark, folder, ignoreMissingFiles=True)
-    for feed, position in json.loads(files.read_text(note)).items():
-        lines = lines.where((F.col("feed") != int(feed)) | (F.col("line_id") > position))
-    return lines
-
-
-def kafka_queue(
-    spark: SparkSession, servers: str, topics: Sequence[str], start: str = "latest", lines_per_batch: int | None = None
-) -> DataFrame:
-    """The lines of Kafka topics. Spark's Kafka connector must be on the class path."""
-    options = kafka_options(servers, topics, start, lines_per_batch)
+
+def kafka_queue(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+    """The lines of Kafka topics, given `kafka_options`. Spark's Kafka connector must be on the class path."""
     return kafka_lines(spark.readStream.format("kafka").options(**options).load())
 
 
-def kafka_options(servers: str, topics: Sequence[str], start: str, lines_per_batch: int | None) -> dict[str, str]:
-    """Resume at saved offsets, else begin at `start`; where offsets have expired, skip to the earliest left."""
-    _check_start(start)
+def kafka_options(
+    servers: str,
+    topics: Sequence[str],
+    start: str = "latest",
+    lines_per_batch: int | None = None,
+    client: Mapping[str, str] | None = None,
+) -> dict[str, str]:
+    """Resume at saved offsets, else begin at `start`; where offsets have expired, skip to the earliest left.
+
+    `client` holds settings of Kafka's consumer, such as `group.id` or `security.protocol`.
+    """
+    if start not in STARTS:
+        raise ValueError(f"start must be one of {STARTS}, not {start!r}")
     options = {
+        **{f"kafka.{name}": value for name, value in (client or {}).items()},
         "kafka.bootstrap.servers": servers,
         "subscribe": ",".join(topics),
         "startingOffsets": start,
@@ -92,11 +83,6 @@ def socket_feed(spark: SparkSession, host: str, port: int, feed: int = 0) -> Dat
     return _as_log(lines, line_id=F.lit(None), feed=F.lit(feed), received_ms=F.unix_millis("timestamp"))
 
 
-def _check_start(start: str) -> None:
-    if start not in STARTS:
-        raise ValueError(f"start must be one of {STARTS}, not {start!r}")
-
-
 def _as_log(rows: DataFrame, line_id: Column, feed: Column, received_ms: Column) -> DataFrame:
     return rows.select(
         line_id.cast("long").alias("line_id"),

@@ -1,19 +1,17 @@
 """Live rankings of products and categories, and the matching of orders with payments."""
 
-from datetime import date, timedelta
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.events import is_event
 from footfall.functions.numbers import floor_div
 from footfall.functions.text import not_blank
-from footfall.functions.time import DAY_MS, MINUTE_MS, day_of
+from footfall.functions.time import HOUR_MS, MINUTE_MS, day_of
 from footfall.operators import attribution, commerce
 from footfall.operators.geo import AddressRules
 from footfall.operators.parsing import decode_events
 from footfall.runtime import cached, concurrently
+from footfall.storage.batch_log import BatchLog
 from footfall.storage.schemas import TableSpec
 from footfall.storage.warehouse import Warehouse, partition_values
 from footfall.streaming.job import PublishingJob
@@ -25,8 +23,11 @@ CATEGORY_CLICKS = TableSpec(
     "window_start_ms bigint, rank_no int, category_id bigint, click_count bigint, window_date date",
     partition_by="window_date",
 )
-ORDERS = TableSpec("orders", "uid string, gid string, order_ms bigint, paid_ms bigint, order_date date", "order_date")
-PAYMENTS = TableSpec("payments", "uid string, gid string, en string, access_time bigint, event_date date", "event_date")
+ORDERS = TableSpec("orders", "uid string, gid string, order_ms bigint, paid_ms bigint, hour bigint", "hour")
+PAYMENTS = TableSpec("payments", "uid string, gid string, en string, access_time bigint, hour bigint", "hour")
+
+_PURCHASE = ["uid", "gid"]
+_ORDER = [*_PURCHASE, "order_ms"]
 
 
 class TopProducts(PublishingJob):
@@ -103,36 +104,41 @@ class OrderPayments(PublishingJob):
     """Keeps a table of orders, each with the time at which it was paid or null.
 
     Either line may arrive first, even by days, which a join of two streams could only allow by holding both
-    in state forever. Here both are stored by day, and a batch settles again the orders that it may affect.
+    in state forever. Here both are stored by hour. A batch looks only into the hours within reach of its own
+    lines, and appends the orders that are new or have found an earlier payment.
     """
 
     def __init__(self, home: Warehouse, window_ms: int = attribution.PAYMENT_WINDOW_MS):
         super().__init__(home)
         self._window_ms = window_ms
-        self._orders, self._payments = home.table(ORDERS), home.table(PAYMENTS)
+        self._orders, self._payments = BatchLog(home, ORDERS), BatchLog(home, PAYMENTS)
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return PAYMENTS.conform(decode_events(lines).where(is_event(ORDER, PAYMENT) & not_blank("gid")))
+        events = decode_events(lines).where(is_event(ORDER, PAYMENT) & not_blank("gid"))
+        return PAYMENTS.conform(events.withColumn("hour", floor_div("access_time", HOUR_MS)))
 
     def publish(self, rows: DataFrame, batch: int) -> None:
         with cached(rows.distinct()) as new:
-            reach = F.sequence(day_of(F.col("access_time") - self._window_ms), "event_date")
-            days = partition_values(new, F.explode(reach))
-            writes = [partial(self._orders.replace, self._orders_after(new, days), days)]
-            if not self._payments.has_applied(batch):
-                writes.append(partial(self._payments.append, new.where(is_event(PAYMENT)), batch))
-            concurrently(self.home.spark, *writes)
+            changed = self._changed_orders(new).withColumn("hour", floor_div("order_ms", HOUR_MS))
+            concurrently(
+                self.home.spark,
+                lambda: self._orders.append(changed, batch),
+                lambda: self._payments.append(new.where(is_event(PAYMENT)), batch),
+            )
 
     def result(self) -> DataFrame:
-        return self._orders.read().drop("order_date")
-
-    def _orders_after(self, new: DataFrame, days: list[date]) -> DataFrame:
-        """All orders of `days`, with those of the visitors and products in the batch `new` settled again."""
-        key = ["uid", "gid"]
-        payment_days = {day + timedelta(ahead) for day in days for ahead in range(self._window_ms // DAY_MS + 2)}
-        orders = self._orders.read(days)
-        stored = self._payments.read(payment_days).union(orders.select(*key, F.lit(ORDER), "order_ms", "order_date"))
-        purchases = new.select(*key).distinct()
-        concerned = stored.join(purchases, key, "left_semi").unionByName(new).distinct()
-        settled = attribution.settle_orders(concerned, self._window_ms).withColumn("order_date", day_of("order_ms"))
-        return orders.join(purchases, key, "left_anti").unionByName(settled)
+        return self._orders.read().groupBy(*_ORDER).agg(F.min("paid_ms").alias("paid_ms"))
+
+    def _changed_orders(self, new: DataFrame) -> DataFrame:
+        time = F.col("access_time")
+        reach = F.sequence(floor_div(time - self._window_ms, HOUR_MS), floor_div(time + self._window_ms, HOUR_MS))
+        hours, purchases = partition_values(new, F.explode(reach)), new.select(*_PURCHASE).distinct()
+        orders = self._orders.read(hours).join(purchases, _PURCHASE, "left_semi")
+        payments = self._payments.read(hours).join(purchases, _PURCHASE, "left_semi")
+        concerned = new.union(payments).union(orders.select(*_PURCHASE, F.lit(ORDER), "order_ms", "hour")).distinct()
+        known = orders.groupBy(*_ORDER).agg(F.struct(F.min("paid_ms").alias("paid_ms")).alias("known"))
+        return (
+            attribution.settle_orders(concerned, self._window_ms)
+            .join(known, _ORDER, "left")
+            .where("known IS NULL OR paid_ms < coalesce(known.paid_ms, paid_ms + 1)")
+        )

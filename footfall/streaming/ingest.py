@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.files import Files
 from footfall.functions.time import UTC
 from footfall.operators.geo import AddressRules
-from footfall.operators.parsing import accepted, check_lines, decode_events, with_event_columns
-from footfall.runtime import cached
+from footfall.operators.parsing import decode_events
 from footfall.sources.dataset import SCHEMAS
 from footfall.sources.logs import write_day_logs
-from footfall.storage.event_store import EventStore, distinct_requests, stored_form
+from footfall.storage.event_store import EventStore, stored_form
 from footfall.storage.schemas import TableSpec
 from footfall.storage.warehouse import Warehouse
 from footfall.streaming.job import LiveJob, PublishingJob
@@ -84,28 +82,25 @@ class LogArchive(PublishingJob):
 class ContinuousIngest(PublishingJob):
     """Fills an event store that holds each event once, however far apart its copies arrive.
 
-    The store itself remembers what was seen, so there is no second, ever-growing set of keys in Spark's state.
-    A batch reads only the key columns of the days and the time span that it touches, and appends what is new.
+    The keys that were seen are Spark's state, on disk, so a batch reads nothing of the store and only appends.
+    Every batch leaves files of its own; `compact-events` merges those of finished days.
     """
 
     def __init__(self, home: Warehouse, rules: AddressRules | None = None, zone: str = UTC):
         super().__init__(home)
         self._rules, self._zone = rules, zone
         self._store = EventStore(home)
+        self._store.claim_zone(zone)
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return accepted(check_lines(lines)).select("ip", "access_time", "query")
+        return decode_events(lines, self._zone).select(*EVENT_KEY, "ip", "query").dropDuplicates(list(EVENT_KEY))
 
     def publish(self, rows: DataFrame, batch: int) -> None:
-        table = self._store.table
-        with cached(distinct_requests(with_event_columns(rows, self._zone))) as requests:
-            days, first, last = requests.agg(
-                F.collect_set("event_date"), F.min("access_time"), F.max("access_time")
-            ).first()
-            # Probing the store with the batch, not the other way, lets Spark broadcast a small batch.
-            nearby = table.read(days).where(F.col("access_time").between(first, last))
-            seen = nearby.join(requests, list(EVENT_KEY), "left_semi")
-            table.append(stored_form(requests.join(seen, list(EVENT_KEY), "left_anti"), self._rules, self._zone))
+        if self._store.table.has_applied(batch):
+            # The state advances only when the batch is read.
+            rows.count()
+        else:
+            self._store.table.append(stored_form(rows, self._rules, self._zone), batch)
 
     def result(self) -> DataFrame:
         return self._store.read()

@@ -29,9 +29,13 @@ class LiveJob(ABC):
 
     An empty folder starts the job afresh and a used one resumes it. Spark records a batch as done only after
     it was written, so a batch may be offered twice; every job makes the second time change nothing.
+
+    The first run fixes the number of `state_partitions` for good, so set it for the traffic that is to come. By
+    default it is the session's number of shuffle partitions, or else one per core.
     """
 
     interval = "5 seconds"
+    state_partitions: int | None = None
 
     def __init__(self, home: Warehouse):
         self.home = home
@@ -59,7 +63,7 @@ class LiveJob(ABC):
 
     def _start(self, lines: DataFrame, **trigger: object) -> StreamingQuery:
         writer = self.writer(lines).option("checkpointLocation", f"{self.home.path}/checkpoint").trigger(**trigger)
-        with _stream_defaults(lines.sparkSession):
+        with _stream_settings(lines.sparkSession, self.state_partitions):
             return writer.start()
 
 
@@ -79,19 +83,19 @@ class PublishingJob(LiveJob):
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the user left open for as long as a starting query needs to copy them.
-
-    The first run fixes the number of state partitions for good, and each costs a commit in every batch. One
-    per core therefore suits better than Spark's constant 200.
-    """
+def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
+    """Apply the job's settings for as long as a starting query needs to copy them. The user's state store wins."""
     with _STARTING:
-        defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, defaults[key])
+        settings = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions or parallelism(spark))
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

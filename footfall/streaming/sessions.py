@@ -1,61 +1,71 @@
 """Sessions formed live from the pauses in each visitor's activity."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.time import day_of
+from footfall.functions.numbers import floor_div
+from footfall.functions.time import HOUR_MS
 from footfall.operators import sessions
 from footfall.operators.parsing import decode_events
 from footfall.runtime import cached
+from footfall.storage.batch_log import BatchLog
 from footfall.storage.schemas import TableSpec
 from footfall.storage.warehouse import Warehouse, partition_values
 from footfall.streaming.job import PublishingJob
 
 VISITOR_SESSIONS = TableSpec(
     "visitor_sessions",
-    "uid string, start_ms bigint, end_ms bigint, event_count bigint, page_views bigint, end_date date",
-    partition_by="end_date",
+    "uid string, start_ms bigint, end_ms bigint, event_count bigint, page_views bigint, sign int, slot bigint",
+    partition_by="slot",
 )
+_SESSION = ["uid", "start_ms", "end_ms", "event_count", "page_views"]
+
+# Time is cut into slots of an hour, of 32 hours, and so on up to millennia.
+_SLOT_WIDTHS = [HOUR_MS * 32**level for level in range(6)]
 
 
 class VisitorSessions(PublishingJob):
     """Keeps a table of sessions current, letting events that are days late extend or bridge them.
 
-    Spark's session windows must either drop such events or emit all sessions ever seen in every batch. Here
-    the table is the state. A batch forms anew only the sessions of its own visitors, and rewrites only the
-    days on which a session that it may touch ends.
+    Spark's session windows must either drop such events or emit all sessions ever seen in every batch. Here the
+    table is the state. A batch appends the sessions that it forms with `sign` 1 and those that they supersede
+    with -1. A session is filed under the slot in which it starts, of the least width that it fits, so even one
+    that lasts for months is found by looking into a few slots.
     """
 
     def __init__(self, home: Warehouse, gap_ms: int = sessions.SESSION_GAP_MS):
         super().__init__(home)
         self._gap_ms = gap_ms
-        self._table = home.table(VISITOR_SESSIONS)
+        self._changes = BatchLog(home, VISITOR_SESSIONS)
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return decode_events(lines).select("uid", "access_time", "en")
 
     def publish(self, rows: DataFrame, batch: int) -> None:
-        if self._table.has_applied(batch):
-            return
         with cached(sessions.bursts(rows, self._gap_ms).drop("tick")) as bursts:
-            days = self._days_in_reach(bursts)
-            stored, visitors = self._table.read(days), bursts.select("uid")
-            concerned = stored.join(visitors, "uid", "left_semi").drop("end_date").unionByName(bursts)
-            joined = sessions.join_spans(concerned, self._gap_ms).withColumn("end_date", day_of("end_ms"))
-            self._table.replace(stored.join(visitors, "uid", "left_anti").unionByName(joined), days, batch)
+            nearby = self._changes.read(partition_values(bursts, F.explode(self._slots_in_reach())))
+            before = _net(nearby.join(bursts.select("uid"), "uid", "left_semi")).drop("sign")
+            after = sessions.join_spans(before.unionByName(bursts), self._gap_ms)
+            changes = _net(after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1))))
+            self._changes.append(changes.withColumn("slot", _own_slot()), batch)
 
     def result(self) -> DataFrame:
-        return self._table.read().drop("end_date")
-
-    def _days_in_reach(self, bursts: DataFrame) -> list[date]:
-        """The days within one gap of a burst, and the later days on which a session across one of them ends."""
-        reach = F.sequence(day_of(F.col("start_ms") - self._gap_ms), day_of(F.col("end_ms") + self._gap_ms))
-        near = partition_values(bursts, F.explode(reach))
-        stored_days = map(date.fromisoformat, self._table.partitions())
-        later = [day for day in stored_days if near and day > near[0] and day not in near]
-        if not later:
-            return near
-        crosses = F.exists(F.lit(near), lambda day: day.between(day_of("start_ms"), F.col("end_date")))
-        return near + partition_values(self._table.read(later).where(crosses), "end_date")
+        return _net(self._changes.read()).drop("sign")
+
+    def _slots_in_reach(self) -> Column:
+        """Where a session within one gap of a burst can start: up to a slot's width before that."""
+        first, last, step = F.col("start_ms") - self._gap_ms, F.col("end_ms") + self._gap_ms, F.lit(len(_SLOT_WIDTHS))
+        return F.concat(*(F.sequence(_slot(first - width, width), _slot(last, width), step) for width in _SLOT_WIDTHS))
+
+
+def _net(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*_SESSION).agg(F.sum("sign").alias("sign")).where("sign != 0")
+
+
+def _slot(time: Column | str, width: int) -> Column:
+    return floor_div(time, width) * len(_SLOT_WIDTHS) + _SLOT_WIDTHS.index(width)
+
+
+def _own_slot() -> Column:
+    length = F.col("end_ms") - F.col("start_ms")
+    return F.coalesce(*(F.when(length <= width, _slot("start_ms", width)) for width in _SLOT_WIDTHS))

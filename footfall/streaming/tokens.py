@@ -1,15 +1,13 @@
 """Counting the words of text feeds in short windows."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import floor_div
 from footfall.functions.text import split_fields
+from footfall.storage.batch_log import BatchLog
 from footfall.storage.schemas import TableSpec
 from footfall.storage.warehouse import Warehouse
-from footfall.streaming.counters import apply_changes
 from footfall.streaming.job import PublishingJob
 
 TOKEN_COUNTS = TableSpec("token_counts", "batch_ms bigint, token string, token_count bigint, period bigint", "period")
@@ -21,7 +19,8 @@ class TokenCounts(PublishingJob):
     """Counts space-separated tokens within each window of arrival time; nothing carries over between windows.
 
     Leading and doubled spaces give empty tokens, which count. Windows follow `received_ms` rather than
-    Spark's triggers, so a backlog or a restart does not change the result.
+    Spark's triggers, so a backlog or a restart does not change the result. Each batch appends its own counts,
+    and those of a window that fell into several batches are summed on reading.
     """
 
     interval = "2 seconds"
@@ -29,7 +28,7 @@ class TokenCounts(PublishingJob):
     def __init__(self, home: Warehouse, window_ms: int = 2000):
         super().__init__(home)
         self._window_ms = window_ms
-        self._counts = home.table(TOKEN_COUNTS)
+        self._counts = BatchLog(home, TOKEN_COUNTS)
 
     def transform(self, lines: DataFrame) -> DataFrame:
         window = floor_div("received_ms", self._window_ms)
@@ -40,8 +39,7 @@ class TokenCounts(PublishingJob):
         )
 
     def publish(self, rows: DataFrame, batch: int) -> None:
-        counts = rows.groupBy(*rows.columns).agg(F.count("*").alias("token_count"))
-        self._counts.merge(counts, partial(apply_changes, keys=rows.columns), batch)
+        self._counts.append(rows.groupBy(*rows.columns).agg(F.count("*").alias("token_count")), batch)
 
     def result(self) -> DataFrame:
-        return self._counts.read().drop("period")
+        return self._counts.read().groupBy("batch_ms", "token").agg(F.sum("token_count").alias("token_count"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,6 +16,7 @@ from footfall.operators.geo import AddressRules
 from footfall.operators.parsing import decode_events
 from footfall.operators.traffic import at_all_levels
 from footfall.runtime import cached, concurrently
+from footfall.sources.feeds import unite
 from footfall.storage.dashboard import export_daily_visitors
 from footfall.storage.schemas import TableSpec
 from footfall.storage.star_schema import StarSchema
@@ -43,13 +45,24 @@ class DayClosing:
     """Close each day `grace_ms` after it ends, so that the counters' state stays bounded.
 
     An event received after its day closed goes to a side table and counts only in `late_events`. The day's
-    state is dropped once arrival times have passed its closing by `disorder`, which should cover how far
-    feeds are read out of arrival order. An event that is read only after that is set aside as late too.
+    state is dropped once the slowest of `feeds` has been read past its closing, so a feed that lags or is down
+    keeps its days open and loses nothing. `disorder` is how far the lines of one feed may be out of arrival
+    order. Only a line beyond that, or of a feed that is not listed, can find its day gone; it is set aside too.
     """
 
+    feeds: Collection[int]
     grace_ms: int = 2 * HOUR_MS
     disorder: str = "10 minutes"
 
+    def with_progress(self, lines: DataFrame) -> DataFrame:
+        """The same lines, with a watermark on `arrival` for each feed.
+
+        Spark goes by the lowest. It saves only that one, so after a restart it waits to hear from every feed.
+        """
+        feed = F.col("feed")
+        listed = [lines.where(feed == number).withWatermark("arrival", self.disorder) for number in set(self.feeds)]
+        return unite([*listed, lines.where(~feed.isin(list(self.feeds)))])
+
 
 class CountryFlow(PublishingJob):
     """Exact daily traffic counters per country.
@@ -70,15 +83,15 @@ class CountryFlow(PublishingJob):
         if not self._closing:
             return counters.flow_sightings(self._under_each_group(self._events(lines)), self.keys)
 
-        # Spark evicts by the lower of the two watermarks. That is the one on arrival, so an event dated in the
-        # future closes nothing early; the other one only marks `closes_at` as the time at which state expires.
+        # Spark evicts by the lowest watermark. That is one on arrival, so an event dated in the future closes
+        # nothing early; the one on `closes_at` only marks that column as the time at which state expires.
         closes_at = F.timestamp_millis(midnight_ms(F.date_add("event_date", 1), self._zone) + self._closing.grace_ms)
         lines = lines.withColumn("arrival", F.timestamp_millis("received_ms"))
         punctual = self._events(lines).withColumn("closes_at", closes_at).where("arrival < closes_at")
         sightings = counters.flow_sightings(
             self._under_each_group(punctual.withWatermark("closes_at", "0 seconds")), ["closes_at", *self.keys]
         )
-        events = self._events(lines.withWatermark("arrival", self._closing.disorder)).select(
+        events = self._events(self._closing.with_progress(lines)).select(
             *LATE_EVENTS.schema.names, (F.col("arrival") >= closes_at).alias("received_late")
         )
         return sightings.drop("closes_at").unionByName(events, allowMissingColumns=True)

@@ -51,8 +51,8 @@ class Inbox:
         pq.write_table(arrow_table(dataset.SCHEMAS["access_log"], rows), path)
         return path
 
-    def put(self, *lines: str, received: int = 0) -> Path:
-        return self.put_rows([(next(self._line_ids), 0, T0 + received, date(2024, 12, 1), line) for line in lines])
+    def put(self, *lines: str, received: int = 0, feed: int = 0) -> Path:
+        return self.put_rows([(next(self._line_ids), feed, T0 + received, date(2024, 12, 1), line) for line in lines])
 
 
 @pytest.fixture
@@ -152,7 +152,7 @@ def test_closed_days_leave_no_state_and_set_late_events_aside(spark, warehouse,
     rules = rules_of(spark)
 
     def job():
-        return job_class(warehouse, rules, closing=traffic.DayClosing())
+        return job_class(warehouse, rules, closing=traffic.DayClosing(feeds=[0]))
 
     inbox.put(*(beacon(uid=f"u{n}", sid=f"s{n}") for n in range(20)), beacon(400 * DAY))
     job().catch_up(inbox.lines)
@@ -175,6 +175,42 @@ def test_closed_days_leave_no_state_and_set_late_events_aside(spark, warehouse,
     assert rows_of(job().late_events.read(), "uid") == [("punctual but read too late",), ("too-late",)]
 
 
+def test_a_lagging_feed_keeps_its_day_open(spark, warehouse, inbox):
+    job = traffic.CountryFlow(warehouse, rules_of(spark), closing=traffic.DayClosing(feeds=[0, 1]))
+    job.state_partitions = 2
+    inbox.put(beacon(uid="first"))
+    inbox.put(beacon(50 * HOUR), received=50 * HOUR)
+    job.catch_up(inbox.lines)
+    inbox.put(beacon(uid="punctual, on the slow feed"), received=HOUR, feed=1)
+    for feed in (0, 1):
+        inbox.put(beacon(50 * HOUR), received=50 * HOUR, feed=feed)
+
+    [state] = job.catch_up(inbox.lines).lastProgress.stateOperators
+
+    assert rows_of(job.result().where("event_date = '2024-12-01'"), "uv", "late_events") == [(2, 0)]
+    assert (state.numRowsTotal, state.numShufflePartitions) == (len(["group", "visitor", "session"]), 2)
+
+
+@pytest.mark.parametrize("job_class", [VisitorSessions, commerce.OrderPayments, TokenCounts, ingest.ContinuousIngest])
+def test_one_more_line_writes_a_few_rows_and_reads_no_distant_hour(warehouse, inbox, job_class):
+    def stored_files():
+        return set(Path(warehouse.path).rglob("*.parquet"))
+
+    job = job_class(warehouse)
+    inbox.put(*(beacon(n % 2 * 12 * HOUR + n, uid=f"u{n}", en="e_ord", gid="7") for n in range(20_000)))
+    job.catch_up(inbox.lines)
+    before = stored_files()
+    # The files that the next batch must not open are corrupted on purpose.
+    for path in before:
+        if "u1" in pq.ParquetFile(path).read().to_pydict().get("uid", ["u1"]):
+            path.write_text("not Parquet")
+
+    inbox.put(beacon(5, uid="u0", en="e_pay", gid="7"))
+    job.catch_up(inbox.lines)
+
+    assert 1 <= sum(pq.read_metadata(path).num_rows for path in stored_files() - before) <= 2
+
+
 def test_a_late_event_bridges_sessions_that_last_for_days(warehouse, inbox):
     job = VisitorSessions(warehouse)
     inbox.put(beacon(HOUR - 240_000), *(beacon(at) for at in range(HOUR, 3 * DAY, 120_000)))
@@ -213,17 +249,25 @@ def test_the_daily_ingest_reads_the_archive(spark, warehouse, inbox):
     assert (report.input_count, report.output_count) == (2, 1)
 
 
-def test_a_queue_consumer_starts_at_the_latest_resumes_and_skips_what_expired(spark, warehouse, inbox):
-    def consume():
-        consumer = ingest.LineSink(warehouse)
-        consumer.catch_up(feeds.folder_queue(spark, str(inbox.folder), warehouse.path, start="latest"))
-        return rows_of(consumer.result(), "line")
+def test_a_file_that_expires_after_it_was_listed_is_skipped(spark, warehouse, inbox):
+    expiring, job = inbox.put("expired"), TokenCounts(warehouse)
+    inbox.put("kept")
+    publish = job.publish
+
+    def expire_and_publish(rows, batch):
+        expiring.unlink()
+        publish(rows, batch)
+
+    job.publish = expire_and_publish
+    job.catch_up(feeds.parquet_feed(spark, str(inbox.folder), **feeds.spool_options()))
+    assert rows_of(job.result(), "token") == [("kept",)]
+
 
-    inbox.put("before the consumer existed")
-    assert consume() == []
-    inbox.put("expired").unlink()
-    inbox.put("while it was stopped")
-    assert consume() == [("while it was stopped",)]
+def test_a_backlog_is_taken_in_bounded_batches(spark, warehouse, inbox):
+    inbox.put("a")
+    inbox.put("b")
+    query = ingest.LineSink(warehouse).catch_up(feeds.parquet_feed(spark, str(inbox.folder), **feeds.spool_options(1)))
+    assert [progress.numInputRows for progress in query.recentProgress] == [1, 1]
 
 
 def test_kafka_records_become_log_rows(spark):
@@ -231,6 +275,7 @@ def test_kafka_records_become_log_rows(spark):
     records = frame(spark, "value binary, partition int, offset bigint, timestamp timestamp", [(b"a\xff", 2, 9, sent)])
     assert rows_of(feeds.kafka_lines(records)) == [(9, 2, T0, date(2024, 12, 1), "a\ufffd")]
     assert feeds.kafka_options("broker:9092", ["a", "b"], "earliest", None)["failOnDataLoss"] == "false"
+    assert feeds.kafka_options("broker:9092", ["a"], client={"group.id": "shop"})["kafka.group.id"] == "shop"
     with pytest.raises(ValueError, match="start must be"):
         feeds.kafka_options("broker:9092", ["a"], "middle", None)
 
