@@ -10,15 +10,17 @@ import sys
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import asdict
+from typing import Any
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.time import HOUR_MS, UTC
-from footfall.jobs import reports
+from footfall.jobs import cleaning, reports
 from footfall.jobs.ingest import ingest_days
 from footfall.jobs.relocate import relocate
 from footfall.jobs.session_table import SessionTable
+from footfall.jobs.tracking_audit import audit_tracking
 from footfall.operators import audience, traffic
 from footfall.operators.geo import AddressRules
 from footfall.operators.tasks import load_tasks
@@ -74,11 +76,15 @@ class Invocation:
         return self.spark.read.parquet(self.args.tasks)
 
     def events_of_days(self) -> DataFrame:
-        return EventStore(self.warehouse()).table.read(logs.parse_days(self.args.days) or None)
+        return EventStore(self.warehouse()).read(logs.parse_days(self.args.days) or None)
 
     def closing(self) -> live_traffic.DayClosing | None:
         hours = self.args.close_after_hours
-        return None if hours is None else live_traffic.DayClosing(hours * HOUR_MS, self.args.disorder)
+        if hours is None:
+            return None
+        from_kafka = any(urlsplit(source).scheme == "kafka" for source in self.args.source)
+        count = max(len(self.args.source), self._required("kafka_partitions") if from_kafka else 0)
+        return live_traffic.DayClosing(range(count), hours * HOUR_MS, self.args.disorder)
 
     def lines(self) -> DataFrame:
         return feeds.unite([self._feed(number, source) for number, source in enumerate(self.args.source)])
@@ -86,13 +92,14 @@ class Invocation:
     def _feed(self, number: int, source: str) -> DataFrame:
         url = urlsplit(source)
         if url.scheme == "kafka":
-            topics = url.path.strip("/").split(",")
-            return feeds.kafka_queue(self.spark, url.netloc, topics, self.args.start, self.args.lines_per_batch)
+            topics, client = url.path.strip("/").split(","), dict(item.split("=", 1) for item in self.args.kafka_option)
+            options = feeds.kafka_options(url.netloc, topics, self.args.start, self.args.lines_per_batch, client)
+            return feeds.kafka_queue(self.spark, options)
         if url.scheme == "socket":
             return feeds.socket_feed(self.spark, url.hostname, url.port, number)
-        return feeds.text_feed(self.spark, source, number)
+        return feeds.text_feed(self.spark, source, number, **feeds.spool_options(self.args.bytes_per_batch))
 
-    def _required(self, name: str) -> str:
+    def _required(self, name: str) -> Any:
         if not getattr(self.args, name):
             raise ValueError(f"this job needs --{name.replace('_', '-')}")
         return getattr(self.args, name)
@@ -128,6 +135,7 @@ def report(run: Invocation) -> None:
     """Deliver the reports of stored tasks, replacing their earlier results."""
     names = run.args.only or list(reports.REPORTS)
     tasks = load_tasks(run.stored_tasks(), run.args.task_ids or None, run.args.zone)
+    reports.record_invalid(tasks, run.warehouse())
     goods = run.goods() if "top5_categories" in names else None
     task_reports = reports.TaskReports(tasks, EventStore(run.warehouse()).read(), goods)
     for name, rows in reports.deliver(task_reports, run.results(), names).items():
@@ -150,6 +158,23 @@ def relocate_events(run: Invocation) -> None:
     print(f"{relocate(EventStore(run.warehouse()), run.rules()).count()} events relocated")
 
 
+def clean(run: Invocation) -> None:
+    """Copy the event store to another warehouse without robots and twice-fired beacons."""
+    if run.args.target.rstrip("/") == run.warehouse().path.rstrip("/"):
+        raise ValueError("the cleaned store needs a warehouse of its own")
+    cleaning.clean(EventStore(run.warehouse()).read(), Warehouse(run.spark, run.args.target))
+
+
+def audit(run: Invocation) -> None:
+    """List the lost, misfired and incomplete beacons in the event store, and count them per day."""
+    audit_tracking(EventStore(run.warehouse()).read(), run.goods(), run.warehouse()).show(truncate=False)
+
+
+def compact_events(run: Invocation) -> None:
+    """Rewrite days of the event store that many appends have scattered over small files."""
+    EventStore(run.warehouse()).replace_days(run.events_of_days())
+
+
 def export_visitors(run: Invocation) -> None:
     """Write the dashboard's JSON series of daily visitors."""
     series = audience.visitors(EventStore(run.warehouse()).read(), ["event_date"], name="uv_count")
@@ -159,6 +184,7 @@ def export_visitors(run: Invocation) -> None:
 def live(run: Invocation) -> None:
     """Start a streaming job, or resume it from the progress saved in its home folder."""
     job = LIVE_JOBS[run.args.job](Warehouse(run.spark, run.args.home), run)
+    job.state_partitions = run.args.state_partitions
     if run.args.catch_up:
         job.catch_up(run.lines())
         job.result().show(truncate=False)
@@ -211,6 +237,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(backfill_traffic, "warehouse", "days", "database")
     add(merge_sessions, "warehouse", "days")
+    add(clean, "warehouse").add_argument("target", help="folder of the cleaned store and the quarantine")
+    add(audit, "warehouse", "goods", "database")
+    add(compact_events, "warehouse", "days")
     add(relocate_events, "warehouse", "rules")
     add(export_visitors, "warehouse").add_argument("path", help="file to write")
 
@@ -222,10 +251,18 @@ def build_parser() -> argparse.ArgumentParser:
     )
     command.add_argument("--start", choices=feeds.STARTS, default="latest", help="where a new Kafka consumer begins")
     command.add_argument("--lines-per-batch", type=int, help="most lines to take from Kafka in one batch")
+    command.add_argument(
+        "--kafka-option", action="append", default=[], metavar="NAME=VALUE", help="consumer setting, such as group.id"
+    )
+    command.add_argument("--kafka-partitions", type=int, help="the topic's partitions; days close by the slowest")
+    command.add_argument(
+        "--bytes-per-batch", type=int, default=feeds.BYTES_PER_BATCH, help="most bytes to take from a folder at once"
+    )
+    command.add_argument("--state-partitions", type=int, help="parts of the job's state, fixed by its first run")
     command.add_argument("--interval", help="time between batches, such as '5 seconds'")
     command.add_argument("--close-after-hours", type=int, help="traffic jobs: close each day this long after its end")
     command.add_argument(
-        "--disorder", default=live_traffic.DayClosing.disorder, help="how far feeds may be read out of arrival order"
+        "--disorder", default=live_traffic.DayClosing.disorder, help="how far one feed may be out of arrival order"
     )
     command.add_argument("--catch-up", action="store_true", help="process what has arrived, then stop")
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators import attribution, baskets, commerce
+from footfall.functions.query_string import parameter
+from footfall.operators import attribution, baskets, commerce, conversion, parsing
 from footfall.sources import dataset, goods
 from footfall.storage.database import Database
 from footfall.vocabulary import EVENT_KEY
@@ -19,7 +20,8 @@ def read_goods(spark: SparkSession, data_dir: str, database: Database | None = N
 
 def attach_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event about a catalogued product, with the product's category."""
-    events = commerce.with_category(dataset.events(spark, data_dir), dataset.goods(spark, data_dir))
+    events, goods = dataset.events(spark, data_dir), dataset.goods(spark, data_dir)
+    events = commerce.with_category(events, goods, spread_by="access_time")
     return events.select(*EVENT_KEY, "sid", "gid", "category_id")
 
 
@@ -88,3 +90,14 @@ def frequent_cart_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products viewed by largely the same sessions, for a list of alternatives."""
     return baskets.viewed_alike(dataset.events(spark, data_dir))
+
+
+def time_to_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, the share of visitors who have ordered within so many days, allowing for those still waiting."""
+    return conversion.first_order_curve(dataset.events(spark, data_dir))
+
+
+def trial_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arm of the split test that beacons name in their `trial` parameter, compared with the control."""
+    events = parsing.decode_events(dataset.log_lines(spark, data_dir))
+    return conversion.split_test(events.withColumn("arm", parameter("trial")))

@@ -6,18 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.jobs import relocate
+from footfall.jobs import cleaning, relocate
 from footfall.jobs.session_table import SessionTable
+from footfall.jobs.tracking_audit import audit_tracking
 from footfall.operators import dimensions, selection, traffic
 from footfall.plans import workspace
 from footfall.plans.ingest import dedupe_events
 from footfall.runtime import concurrently, materialize
 from footfall.sources import dataset
-from footfall.storage.event_store import EventStore
 from footfall.storage.star_schema import StarSchema
-from footfall.vocabulary import ADD_TO_CART, ORDER, PAGE_VIEW, PAYMENT, PLACE, SEARCH
-
-_LATEST_LOG_TIME_MS = 10**13
+from footfall.vocabulary import ADD_TO_CART, EVENT_KEY, ORDER, PAGE_VIEW, PAYMENT, PLACE, SEARCH
 
 
 def write_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +23,9 @@ def write_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.event_store(workspace.new_warehouse(spark), data_dir).read().drop("params")
 
 
-def scan_events(spark: SparkSession, data_dir: str, start_ms: int = 0, end_ms: int = _LATEST_LOG_TIME_MS) -> DataFrame:
+def scan_events(
+    spark: SparkSession, data_dir: str, start_ms: int | None = None, end_ms: int | None = None
+) -> DataFrame:
     """The columns that reports read, for the events of a time range; by default, all of them."""
     return selection.scan_events(dataset.events(spark, data_dir), start_ms, end_ms)
 
@@ -41,10 +41,21 @@ def filter_events(
 
 
 def relocate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the event history with its places corrected by the current rules, and list the events that moved."""
-    events, rules = dataset.events(spark, data_dir), dataset.address_rules(spark, data_dir)
-    EventStore(workspace.new_warehouse(spark)).replace_days(relocate.corrected(events, rules))
-    return relocate.moves(events, rules).drop("event_date")
+    """Correct the places in a store of the event history by the current rules, and list the events that moved."""
+    store = workspace.event_store(workspace.new_warehouse(spark), data_dir)
+    return relocate.relocate(store, dataset.address_rules(spark, data_dir)).drop("event_date")
+
+
+def clean_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a store without robots and twice-fired beacons, and say of every event why it was left out, if it was."""
+    judged = cleaning.clean(dataset.events(spark, data_dir), workspace.new_warehouse(spark))
+    return judged.select(*EVENT_KEY, "event_date", "reject_reason")
+
+
+def audit_event_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and check: how many events were checked for lost, misfired or incomplete beacons, and how many failed."""
+    events, goods = dataset.events(spark, data_dir), dataset.goods(spark, data_dir)
+    return audit_tracking(events, goods, workspace.new_warehouse(spark))
 
 
 def merge_session_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,22 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from footfall import cli
+from footfall.jobs.cleaning import CLEANING_EFFECT, QUARANTINE
 from footfall.jobs.reports import REPORTS, TaskReports, deliver, delivery_note
-from footfall.jobs.session_table import SESSIONS, SessionTable
+from footfall.jobs.session_table import COUNTED_EVENTS, SESSIONS, SessionTable
+from footfall.jobs.tracking_audit import FINDINGS
 from footfall.operators.selection import scan_events
 from footfall.operators.tasks import load_tasks
 from footfall.sources import dataset
 from footfall.storage import schemas
 from footfall.storage.event_store import EventStore
 from footfall.storage.star_schema import StarSchema
+from footfall.storage.warehouse import Warehouse
 from tests.support import (
     T0,
     assert_matches_definition,
@@ -89,7 +93,22 @@ def test_ingest_refuses_bad_days(ingest, warehouse, capsys, day, complaint):
 def test_days_can_follow_the_shops_time_zone(ingest, warehouse):
     ingest("--zone", "America/New_York", "2024-12-01")
     assert EventStore(warehouse).table.partitions() == ["2024-11-30"]
-    assert scan_events(EventStore(warehouse).read(), T0, T0 + 1, "America/New_York").count() == 1
+    assert scan_events(EventStore(warehouse).read(), T0, T0 + 1).count() == 1
+    assert ingest("2024-12-02") == 2
+
+
+def test_a_report_in_another_zone_than_the_store_loses_nothing(spark, ingest, run, warehouse, tmp_path):
+    carts = [beacon(hour * DAY // 24, en=name, gid="7") for hour in range(-1, 25) for name in ("e_ad", "e_l")]
+    (tmp_path / "logs/2024/12/01/access.log").write_text("\n".join(carts))
+    ingest("--zone", "Asia/Shanghai", "2024-12-01")
+    run("compact-events")
+    tasks = [(1, json.dumps({"startDate": "2024-12-01 00:00:00", "endDate": "2024-12-02 00:00:00"}))]
+    frame(spark, "task_id bigint, task_param string", tasks).write.parquet(str(tmp_path / "tasks"))
+
+    run("report", "--tasks", tmp_path / "tasks", "--only", "area_top3_products", "--only", "daily_new_users")
+
+    assert rows_of(warehouse.table(schemas.AREA_TOP_PRODUCTS).read(), "cart_count") == [(24,)]
+    assert rows_of(warehouse.table(schemas.DAILY_NEW_USERS).read()) == [(1, date(2024, 12, 1), 24)]
 
 
 def test_a_time_range_skips_other_days_and_reaches_the_files(ingest, warehouse):
@@ -158,6 +177,40 @@ def test_maintenance_commands(ingest, run, warehouse, tmp_path, capsys):
     assert [point["uvCount"] for point in json.loads((tmp_path / "uv.json").read_text())] == ["1", "1"]
 
 
+def test_cleaning_splits_the_store_and_a_rerun_replaces_its_outputs(spark, run, warehouse, tmp_path):
+    crawl = [event(DAY + n, uid="crawler", ip="9.9.9.9", b_usa="Bot") for n in range(20)]
+    store, target = EventStore(warehouse), Warehouse(spark, str(tmp_path / "clean"))
+    store.replace_days(events_frame(spark, [*map(event, (0, 1000, 2001)), event(5, uid="r", b_usa="SPIDER"), *crawl]))
+    assert run("clean", warehouse.path) == 2
+
+    run("clean", target.path)
+
+    assert rows_of(EventStore(target).read(), "access_time") == [(T0,), (T0 + 2001,)]
+    reasons = rows_of(target.table(QUARANTINE).read().groupBy("reject_reason").count())
+    assert reasons == [("crawler_address", 20), ("fired_twice", 1), ("robot_agent", 1)]
+    assert rows_of(target.table(CLEANING_EFFECT).read().drop("event_date")) == [(4, 2, 2, 1), (20, 0, 1, 0)]
+
+    store.replace_days(EventStore(target).read(), store.table.partitions())
+    run("clean", target.path)
+    assert target.table(QUARANTINE).read().isEmpty() and EventStore(target).read().count() == 2
+
+
+def test_the_audit_lists_each_failed_check(spark, run, warehouse, tmp_path):
+    steps = [(0, "e_l", 300_000), (1, "e_pay", 0), (2, "e_ord", 0), (2, "e_ad", -300_001), (3, "e_l", 0)]
+    events = [event(at, en=name, gid="7", ct=str(T0 + at + drift)) for at, name, drift in steps]
+    EventStore(warehouse).replace_days(events_frame(spark, [*events, event(4, en="e_ord", sid=None, ct=f"+{T0}")]))
+    frame(spark, "goods_id bigint, cat_id bigint", [(7, 1)]).write.parquet(str(tmp_path / "goods"))
+
+    run("audit", "--goods", tmp_path / "goods")
+
+    assert rows_of(warehouse.table(FINDINGS).read(), "access_time", "check_name") == [
+        (T0 + 1, "payment_without_order"),
+        (T0 + 2, "bad_clock"),
+        (T0 + 3, "late_launch"),
+        *((T0 + 4, name) for name in ("bad_clock", "no_session", "order_without_cart", "unknown_goods")),
+    ]
+
+
 def test_the_session_table_counts_no_event_twice(spark, warehouse):
     table = SessionTable(warehouse)
     table.merge(events_frame(spark, [event(0, sid="grows"), event(1, sid="stays")]))
@@ -173,3 +226,17 @@ def test_the_session_table_counts_no_event_twice(spark, warehouse):
         ("new", T0 + 2, T0 + 2, 1, 1, "inserted"),
         ("stays", T0 + 1, T0 + 1, 1, 1, "kept"),
     ]
+
+
+def test_a_merge_reads_neither_other_days_nor_stored_sessions(spark, warehouse):
+    table = SessionTable(warehouse)
+    table.merge(events_frame(spark, [event(0), event(DAY)]))
+    # The files that the next merge must not open are corrupted on purpose.
+    for path in Path(warehouse.path).rglob("*.parquet"):
+        if "event_date=2024-12-02" not in str(path):
+            path.write_text("not Parquet")
+
+    merge_no = table.merge(events_frame(spark, [event(DAY), event(DAY + 1)]))
+
+    assert rows_of(warehouse.table(SESSIONS).read([merge_no]), "start_ms", "event_count") == [(T0 + DAY + 1, 1)]
+    assert warehouse.table(COUNTED_EVENTS).read(["2024-12-02"]).count() == 2
