@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
-from footfall.llm.batches import binary_array, flat_bytes, python_values
+from footfall.llm.batches import binary_array, flat_bytes, python_values, struct_array
 from footfall.llm.cluster import slice_udf
+from footfall.llm.columns import with_fields
 from footfall.llm.token_automaton import TokenAutomaton
 from footfall.llm.wordwise import TOKEN_ID, WordwiseEncoder, splits_at_words
 
@@ -51,6 +52,21 @@ def decode_ids(rows: DataFrame, tokenizer_json: str, output: str = "text") -> Da
     return rows.withColumn(output, slice_udf(rows.sparkSession, "string", decode)("ids"))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """Add the `ids` of `encode_texts` and the text `decoded` that `decode_ids` makes of them.
+
+    Odd rows fare as in those two operators. Chaining them gives the same, but needs two Python workers per task.
+    """
+    codec = docs.sparkSession.sparkContext.broadcast((ByteEncoder(tokenizer_json), ByteDecoder(tokenizer_json)))
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        encoder, decoder = codec.value
+        ids = encoder.encode(texts)
+        return struct_array(ids=ids, decoded=decoder.decode(ids))
+
+    return with_fields(docs, slice_udf(docs.sparkSession, "ids binary, decoded string", round_trip)("text"))
+
+
 class ByteEncoder:
     """Splits texts into words as the tokenizer prescribes, and runs each word through the automaton."""
 

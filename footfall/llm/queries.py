@@ -16,7 +16,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.bpe import decode_ids, encode_texts
+from footfall.llm.bpe import encode_and_decode
 from footfall.llm.columns import text_or_empty
 from footfall.llm.extraction import extract_main_text
 from footfall.llm.licenses import scan_licenses
@@ -118,11 +118,11 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """For each document, its number of tokens and digests of their ids and of the text that they decode to."""
     tokenizer = read_tokenizer("byte_bpe_50k.json", tokenizer_dir)
-    return decode_ids(encode_texts(table(spark, data_dir, "documents"), tokenizer), tokenizer).select(
+    return encode_and_decode(table(spark, data_dir, "documents"), tokenizer).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
