@@ -39,6 +39,8 @@ _MARKUP = re.compile(
     rf"|<(?P<closing>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>?",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+# No character has such a number, and Python refuses to even parse one of thousands of digits.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 
@@ -118,7 +120,7 @@ class _Reader:
     def add_text(self, text: str) -> None:
         """Furniture inside a line, such as a button, is left out of it."""
         if self._open[-1][1] != FURNITURE or self._line_zone == FURNITURE:
-            self._parts.append(html.unescape(text))
+            self._parts.append(html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)))
             self._only_links &= self._depth["a"] > 0 or not any(map(str.isalnum, text))
 
     def end_line(self) -> None:

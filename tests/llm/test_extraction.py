@@ -72,8 +72,9 @@ def test_odd_rows(spark):
         ('<ul><li><a href="/">Home</a> | <li class="share">x<li>see <a href="/">this</a></ul>', ["see this"]),
         ('<p hidden>a<p style="display: none">b<p class="overflow-hidden">c<form>d</form><script>e', ["c"]),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000 + "<a" * 50_000, ["deep"]),
+        (f"a&#{'1' * 5000};b", ["a\ufffdb"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_reading_lines(page, expected):
     assert [line.text for line in page_lines(page) if line.zone != FURNITURE] == expected
