@@ -35,7 +35,7 @@ class Training:
     """Full-batch Adam on the summed cross-entropy. `sparsity` pulls whole vectors to 0, `decay` the softmax."""
 
     dimensions: int = 8
-    steps: int = 200
+    steps: int = 500
     rate: float = 0.02
     sparsity: float = 15.0
     decay: float = 10.0
