@@ -23,6 +23,9 @@ from footfall.runtime import materialize_measured
 # A text has some twenty n-grams per word, so it is cut finer when all of them are needed.
 _COUNTING_SLICE_BYTES = 256 << 10
 
+# The buckets are few however large the cluster is, and every task that ranks them offers a full list of its own.
+_RANKING_TASKS = 16
+
 # Imagined texts, split like the labels, that hold every n-gram. They keep the ratios of rare ones small.
 _PRIOR_TEXTS = 4
 
@@ -92,6 +95,7 @@ def _telling_subwords(examples: DataFrame, n_toxic: int, n_clean: int, limit: in
         .groupBy("bucket")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(toxic + clean > 1)
+        .coalesce(_RANKING_TASKS)
         .orderBy(_entropy(toxic, clean) + _entropy(n_toxic - toxic, n_clean - clean), "bucket")
         .limit(limit)
         .select("bucket", F.log(rates[0] / rates[1]).alias("log_ratio"))
