@@ -37,13 +37,13 @@ def test_session_summary(result):
         event(0, city="Y"),
         event(0, en="e_s", province="Q", city="A", kw="b,x"),
         event(0, en="e_s", uid="v", province="Q", kw=" a"),
-        event(1, en="e_s", kw="　\t"),
-        event(2, en="e_s", kw=" "),
+        event(1, en="e_s", kw="\u3000\t"),
+        event(2, en="e_s", kw="\u00a0"),
         event(3, en="e_ad", gid="9", kw="not a search"),
         event(1999, en="e_ad", gid="9"),
         event(5, sid="t", en="E_PV", gid="1"),
         event(9000, sid=None),
-    ) == [("s", "C", "P", "Y", 1, 1, " a,b,x, ", "9,9"), ("t", "C", "P", "X", 0, 0, None, None)]
+    ) == [("s", "C", "P", "Y", 1, 1, " a,b,x,\u00a0", "9,9"), ("t", "C", "P", "X", 0, 0, None, None)]
 
 
 def test_first_visits(result):
@@ -107,7 +107,7 @@ def test_search_cart_attribution(result):
         "search_cart_attribution",
         event(-1, en="e_ad", gid="1"),
         event(0, en="e_s", uid="a", kw="lesser visitor"),
-        event(0, en="e_s", uid="z", kw=" Red\t　SHOES "),
+        event(0, en="e_s", uid="z", kw=" Red\t\u3000SHOES "),
         event(0, en="e_ad", gid="1"),
         event(1, en="e_s", kw=" "),
         event(2, en="e_ad", gid="2"),
