@@ -28,7 +28,7 @@ ODD_TEXTS = [
     " \t\r\n\v\f",
     "\n\n",
     "one",
-    "Élan İ K ß Σ 😀   　 \x00 \x1c é 中文 \U0001d400",
+    "Élan İ \u212a ß Σ 😀 \u00a0 \u3000 \x00 \x1c e\u0301 中文 \U0001d400",
     "a  b   c \n d\t\te \r\n",
     "it's I'LL 12 3.5 <|endoftext|>  <|endoftext|>x <|endof",
     "a" * 20_000,

@@ -17,7 +17,7 @@ from tests.support import rows_of
 BYTE_BPE = read_tokenizer("byte_bpe_50k.json")
 LIBRARY, ENCODER, DECODER = Tokenizer.from_str(BYTE_BPE), ByteEncoder(BYTE_BPE), ByteDecoder(BYTE_BPE)
 
-FRAGMENTS = st.sampled_from([" ", "  ", "\n", "'s", "'", ".", "a", "the", "é", "1", " ", "　", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([" ", "  ", "\n", "'s", "'", ".", "a", "the", "é", "1", "\u00a0", "\u3000", "<|endoftext|>"])
 
 
 def test_query_matches_the_library(spark, corpus_data):

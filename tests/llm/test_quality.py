@@ -31,7 +31,7 @@ def test_verdicts_agree_with_held_out_labels(spark, corpus_data, tmp_path):
 
 def test_measures_and_limits_by_hand(spark):
     texts = [
-        "a b c x\n \na b c x\n \n<é> #",
+        "a b c x\n \na b c x\n \n<é>\u00a0#",
         "z z z z",
         distinct_words(49),
         distinct_words(25) + " z" * 25,
