@@ -16,12 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.columns import let, text_or_empty, unused_name, with_fields
+from footfall.runtime import materialize
 
 # In Java's patterns \s and \p{Punct} mean ASCII white space and ASCII punctuation.
 _WORD = r"\S+"
 _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 _SYMBOL = r"[#*$%&|<>]+"
 
+# All copies of one text together weigh at most as much as one of so many equal parts of the rows.
+_PARTS = 1000
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -48,6 +52,9 @@ class QualityModel:
 
         `prior` is added to a bucket's trusted count and to the count that the corpus leads one to expect, so
         thinly filled buckets weigh little. Without any trusted text all ratios are 1 and every score is 0.
+
+        A text counts for no more than a thousandth of the rows, or a good one would look like junk merely by
+        being copied very often. Edited copies still add up, so trust a few of a huge family or deduplicate first.
         """
         buckets = 2**bucket_bits
         raw, target = _bucket_counts(corpus, buckets), _bucket_counts(trusted, buckets)
@@ -161,11 +168,23 @@ def _buckets(token: Column, previous: Column, buckets: int) -> tuple[Column, Col
     return token.bitwiseAND(buckets - 1), pair.bitwiseAND(buckets - 1)
 
 
-def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
+def _weighted_texts(docs: DataFrame) -> DataFrame:
+    """Every `text` with a `weight`, which is below 1 only if its copies exceed one part of the rows.
+
+    There cannot be more such texts than parts, which bounds the broadcast.
+    """
+    texts = docs.select(text_or_empty().alias("text")).withColumn("digest", F.xxhash64("text"))
+    most = docs.count() // _PARTS + 1
+    crowded = texts.groupBy("digest").count().where(F.col("count") > most)
+    weights = materialize(crowded.select("digest", (most / F.col("count")).alias("weight")), "text-weights")
+    return texts.join(F.broadcast(weights), "digest", "left").fillna({"weight": 1.0})
+
+
+def _bucket_counts(docs: DataFrame, buckets: int) -> list[float]:
     """Each task sums its own texts, so only one row per bucket and task is shuffled, and one per bucket collected."""
-    tokens = docs.select(_token_hashes(text_or_empty()).alias("hashes")).select(
-        "hashes", F.posexplode_outer("hashes").alias("position", "token")
-    )
+    hashed = _weighted_texts(docs).select("weight", _token_hashes(F.col("text")).alias("hashes"))
+    tokens = hashed.select("*", F.posexplode_outer("hashes").alias("position", "token"))
     found = _buckets(F.col("token"), F.get("hashes", F.col("position") - 1), buckets)
-    counts = dict(tokens.select(F.explode(F.array(*found)).alias("bucket")).groupBy("bucket").count().collect())
-    return [counts.get(bucket, 0) for bucket in range(buckets)]
+    ngrams = tokens.select("weight", F.explode(F.array(*found)).alias("bucket"))
+    counts = dict(ngrams.groupBy("bucket").agg(F.round(F.sum("weight"), 3)).collect())
+    return [counts.get(bucket, 0.0) for bucket in range(buckets)]

@@ -48,12 +48,17 @@ def test_measures_and_limits_by_hand(spark):
 
 
 def test_score_is_the_mean_log_ratio(spark):
-    corpus = docs_frame(spark, enumerate(["good"] * 10 + ["bad"] * 30))
-    model = QualityModel.fit(corpus, corpus.where("text = 'good'"), prior=0.5)
-    scores = dict(rows_of(judge_quality(corpus, model), "text", "score"))
+    corpus = docs_frame(spark, ((n, word + " " * n) for n, word in enumerate(["good"] * 10 + ["bad"] * 30)))
+    model = QualityModel.fit(corpus, corpus.where("doc_id < 10"), prior=0.5)
+    scores = dict(rows_of(judge_quality(corpus, model).selectExpr("trim(text)", "score")))
     assert scores == pytest.approx({"good": math.log(10.5 / 3), "bad": math.log(0.5 / 8)}, abs=1e-4)
 
 
+def test_a_clean_text_stays_although_its_copies_are_a_third_of_the_corpus(spark):
+    corpus = docs_frame(spark, ((n, prose(min(n, 400))) for n in range(600)))
+    assert keep_quality(corpus, QualityModel.fit(corpus, corpus.where("doc_id < 200"))).count() == 600
+
+
 def test_null_and_repeated_rows_and_clashing_columns_without_trusted_text(spark):
     rows = [(None, prose(1)), (1, None), (2, ""), (3, prose(2, 100_000)), (4, prose(3)), (4, prose(3))]
     docs = with_clashing(docs_frame(spark, rows), "kept", "score", "hashes")
