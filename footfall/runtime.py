@@ -6,7 +6,8 @@ import functools
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Collects the removal of every table that is stored on the way to the result of `materialize_outcome`.
+_REMOVALS: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def build_session(
     app_name: str = "footfall", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -67,9 +71,28 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Unlike a cache it also gives the
     optimiser the true size, and lets each later reader fetch only its own columns.
     """
-    path = scratch_folder(rows.sparkSession, label)
+    spark = rows.sparkSession
+    files, run_folder = _run_folder(spark, _shared_folder(spark))
+    path = files.new_folder(run_folder, f"{label}-")
+    if removals := _REMOVALS.get():
+        removals.callback(files.discard, path)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_outcome(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store the rows that `compute` returns, and then remove the tables that it stored on its way there.
+
+    A job of many steps thus gives its scratch space back when it ends or fails, not when the application does.
+    Calls may be nested. Tables that `compute` stores from other threads stay.
+    """
+    with ExitStack() as removals:
+        outer = _REMOVALS.set(removals)
+        try:
+            rows = compute()
+        finally:
+            _REMOVALS.reset(outer)
+        return materialize(rows, label)
 
 
 def materialize_measured(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

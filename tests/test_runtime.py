@@ -1,6 +1,8 @@
 """Scratch space, and the care taken with the caller's session."""
 
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -23,6 +25,24 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         runtime.scratch_folder(cluster, "label")
 
 
+def test_an_outcome_outlives_its_steps_and_leaves_earlier_tables_alone(spark):
+    earlier, step_files = runtime.materialize(spark.range(3), "earlier"), []
+
+    def doubled(rows):
+        step_files.extend(Path(urlparse(file).path) for file in rows.inputFiles())
+        return rows.selectExpr("2 * id AS id")
+
+    def inner():
+        return doubled(runtime.materialize(earlier, "step"))
+
+    outcome = runtime.materialize_outcome(lambda: doubled(runtime.materialize_outcome(inner, "inner")), "outer")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        runtime.materialize_outcome(lambda: inner().selectExpr("1 / id AS share"), "failing")
+
+    assert rows_of(outcome) == [(0,), (4,), (8,)] and earlier.count() == 3
+    assert step_files and not any(file.exists() for file in step_files)
+
+
 def test_a_sibling_session_inherits_settings_without_changing_the_callers(spark):
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "12345678"):
         sibling = runtime.session_with(spark, {"spark.sql.adaptive.enabled": "false"})
