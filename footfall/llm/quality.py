@@ -10,21 +10,24 @@ Judging is a single column expression, so it shuffles nothing and works on strea
 from __future__ import annotations
 
 import math
+import statistics
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.columns import let, text_or_empty, unused_name, with_fields
-from footfall.runtime import materialize
 
 # In Java's patterns \s and \p{Punct} mean ASCII white space and ASCII punctuation.
 _WORD = r"\S+"
 _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 _SYMBOL = r"[#*$%&|<>]+"
+_CLAUSE = r"[^\n.,;:!?]{20,}"
 
-# All copies of one text together weigh at most as much as one of so many equal parts of the rows.
+# All copies of one text, edited or not, together weigh about as much as one of so many equal parts of the rows.
 _PARTS = 1000
+_CLAUSE_BUCKETS = 2**16
 
 
 @dataclass(frozen=True)
@@ -53,8 +56,8 @@ class QualityModel:
         `prior` is added to a bucket's trusted count and to the count that the corpus leads one to expect, so
         thinly filled buckets weigh little. Without any trusted text all ratios are 1 and every score is 0.
 
-        A text counts for no more than a thousandth of the rows, or a good one would look like junk merely by
-        being copied very often. Edited copies still add up, so trust a few of a huge family or deduplicate first.
+        A text and its copies count for no more than a thousandth of the rows, or a good one would look like junk
+        merely by being copied very often. That includes edited copies in which half of the clauses are intact.
         """
         buckets = 2**bucket_bits
         raw, target = _bucket_counts(corpus, buckets), _bucket_counts(trusted, buckets)
@@ -63,8 +66,7 @@ class QualityModel:
 
     def score(self, text: Column) -> Column:
         """The mean log ratio of the n-grams of `text`, or 0 if it has none."""
-        # One string that Spark folds into an array; a literal per bucket would take minutes to build.
-        table = F.split(F.lit(",".join(f"{ratio:.4f}" for ratio in self.log_ratios)), ",").cast("array<double>")
+        table = _table(self.log_ratios)
 
         def mean(hashes: Column) -> Column:
             def ratios(token: Column, position: Column) -> Column:
@@ -168,23 +170,47 @@ def _buckets(token: Column, previous: Column, buckets: int) -> tuple[Column, Col
     return token.bitwiseAND(buckets - 1), pair.bitwiseAND(buckets - 1)
 
 
-def _weighted_texts(docs: DataFrame) -> DataFrame:
-    """Every `text` with a `weight`, which is below 1 only if its copies exceed one part of the rows.
+def _table(values: Iterable[float]) -> Column:
+    """One string that Spark folds into an array; a literal per bucket would take minutes to build."""
+    return F.split(F.lit(",".join(f"{value:.6g}" for value in values)), ",").cast("array<double>")
 
-    There cannot be more such texts than parts, which bounds the broadcast.
+
+def _clause_buckets(text: Column) -> Column:
+    """The distinct buckets of the clauses of `text`. A text without any is one clause."""
+
+    def bucket(clause: Column) -> Column:
+        return F.xxhash64(clause).bitwiseAND(_CLAUSE_BUCKETS - 1)
+
+    buckets = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_CLAUSE), 0), bucket))
+    return let(buckets, lambda buckets: F.when(F.size(buckets) > 0, buckets).otherwise(F.array(bucket(text))))
+
+
+def _copy_weight(docs: DataFrame) -> Column:
+    """The weight of a row of `docs`, which is below 1 if the copies of its text exceed one part of the rows.
+
+    An edit changes only the clause that it falls in, so the median count of a text's clauses is the size of its
+    family. Clauses are counted by bucket, less what a typical bucket holds through collisions alone.
     """
-    texts = docs.select(text_or_empty().alias("text")).withColumn("digest", F.xxhash64("text"))
-    most = docs.count() // _PARTS + 1
-    crowded = texts.groupBy("digest").count().where(F.col("count") > most)
-    weights = materialize(crowded.select("digest", (most / F.col("count")).alias("weight")), "text-weights")
-    return texts.join(F.broadcast(weights), "digest", "left").fillna({"weight": 1.0})
+    clauses = _clause_buckets(text_or_empty())
+    counts = _totals(docs.select(F.explode_outer(clauses).alias("bucket")), F.count("*"), _CLAUSE_BUCKETS)
+    collisions, most = statistics.median(counts), docs.count() // _PARTS + 1
+    table = _table(most / max(count - collisions, most) for count in counts)
+    weights = F.sort_array(F.transform(clauses, lambda bucket: table[bucket]))
+    return let(weights, lambda weights: weights[F.shiftright(F.size(weights) - 1, 1)])
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> list[float]:
-    """Each task sums its own texts, so only one row per bucket and task is shuffled, and one per bucket collected."""
-    hashed = _weighted_texts(docs).select("weight", _token_hashes(F.col("text")).alias("hashes"))
+    """The weighted number of n-grams in each bucket, over all texts of `docs`."""
+    # Generated, since Spark would evaluate a plain column of an in-memory table before folding the weights' table.
+    weighted = docs.select("text", F.explode_outer(F.array(_copy_weight(docs))).alias("weight"))
+    hashed = weighted.select("weight", _token_hashes(text_or_empty()).alias("hashes"))
     tokens = hashed.select("*", F.posexplode_outer("hashes").alias("position", "token"))
     found = _buckets(F.col("token"), F.get("hashes", F.col("position") - 1), buckets)
     ngrams = tokens.select("weight", F.explode(F.array(*found)).alias("bucket"))
-    counts = dict(ngrams.groupBy("bucket").agg(F.round(F.sum("weight"), 3)).collect())
-    return [counts.get(bucket, 0.0) for bucket in range(buckets)]
+    return _totals(ngrams, F.round(F.sum("weight"), 3), buckets)
+
+
+def _totals(rows: DataFrame, total: Column, buckets: int) -> list[float]:
+    """Each task sums its own rows, so only one row per `bucket` and task is shuffled, and one per bucket collected."""
+    totals = dict(rows.groupBy("bucket").agg(total).collect())
+    return [totals.get(bucket, 0) for bucket in range(buckets)]

@@ -59,6 +59,22 @@ def test_a_clean_text_stays_although_its_copies_are_a_third_of_the_corpus(spark)
     assert keep_quality(corpus, QualityModel.fit(corpus, corpus.where("doc_id < 200"))).count() == 600
 
 
+def test_a_clean_text_stays_although_its_edited_copies_are_a_third_of_the_corpus(spark):
+    def sentences(seed: int) -> str:
+        return ". ".join(prose(100 * seed + n, 12) for n in range(12))
+
+    def edited(n: int) -> str:
+        words = sentences(400).split()
+        words[n % len(words)], words[7 * n % len(words)] = prose(n, 2).split()
+        return " ".join(words)
+
+    # Junk that is made up for the test.
+    junk = [(n, sentences(n).replace(" ", "### ")) for n in range(600, 610)]
+    corpus = docs_frame(spark, [(n, sentences(n) if n < 400 else edited(n)) for n in range(600)] + junk)
+    kept = keep_quality(corpus, QualityModel.fit(corpus, corpus.where("doc_id < 200")))
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(600)]
+
+
 def test_null_and_repeated_rows_and_clashing_columns_without_trusted_text(spark):
     rows = [(None, prose(1)), (1, None), (2, ""), (3, prose(2, 100_000)), (4, prose(3)), (4, prose(3))]
     docs = with_clashing(docs_frame(spark, rows), "kept", "score", "hashes")
