@@ -6,8 +6,8 @@
 3. A bucket that still spans several components may hide links that bypass its centre. Its nodes go through an
    exact prefix filter, whose buckets are again worked off as stars.
 
-Every link is confirmed on the two full sets. Steps are stored in the shared scratch space, so they survive lost
-executors, and joins read stored tables on both sides, which is what lets Spark split their hot keys.
+Every link is confirmed on the two full sets. Steps stay in the shared scratch space until the result is stored, so
+they survive lost executors. Joins read stored tables on both sides, which is what lets Spark split their hot keys.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from footfall.llm import components, minhash
 from footfall.llm.batches import binary_array, list_array, struct_array
 from footfall.llm.cluster import slice_udf, working_session
 from footfall.llm.columns import row_key, with_fields, with_findings
-from footfall.runtime import materialize, materialize_measured, moved_to
+from footfall.runtime import materialize, materialize_measured, materialize_outcome, moved_to
 
 # Centres that a bucket of the exact step gets in its first round, and the factor by which each round adds more.
 _CENTRES = 16
@@ -75,6 +75,23 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     one without words is linked with nothing. Each row is judged by its own text, also where ids repeat, and a
     null id names a component only if it has no other. Columns besides `doc_id` and `text` are not read.
     """
+    return moved_to(materialize_outcome(lambda: _verdicts(docs, similarity), "near-duplicates"), docs.sparkSession)
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Exactly one row of each component, with all its columns: the one with the least id, even if it is repeated.
+
+    The rows are shuffled once to meet their verdicts. Only those that are repeated whole are sorted to pick one.
+    """
+    kept = materialize(find_near_duplicates(docs, similarity).where("kept").groupBy("key").count(), "kept-keys")
+    joined, found = with_findings(docs, row_key(), kept, "inner")
+    is_repeated = F.col(found)["count"] > 1
+    copy_no = F.row_number().over(Window.partitionBy(F.col(found)["key"]).orderBy("doc_id"))
+    first_copies = joined.where(is_repeated).withColumn(found, copy_no).where(F.col(found) == 1)
+    return joined.where(~is_repeated).drop(found).union(first_copies.drop(found))
+
+
+def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     spark, texts = docs.sparkSession, docs.select("doc_id", "text", row_key().alias("key"))
     working = working_session(spark)
     sketches = with_fields(texts, similarity.sketch(spark)).drop("text")
@@ -93,22 +110,13 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     labels = _settle(_prefixes(materialize(unsettled, "unsettled"), similarity), labels, sets, similarity)
 
     component_id = F.coalesce("component_id", "doc_id")
-    verdicts = sketches.join(_component_ids(nodes, labels), "fingerprint", "left").select(
+    return sketches.join(_component_ids(nodes, labels), "fingerprint", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         component_id.alias("component_id"),
         component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
         "key",
     )
-    return moved_to(materialize(verdicts, "near-duplicates"), spark)
-
-
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each component, with all its columns: the one with the least id, even if it is repeated."""
-    verdicts = find_near_duplicates(docs, similarity)
-    joined, found = with_findings(docs, row_key(), verdicts.where("kept").select("key").distinct(), "inner")
-    copy_no = F.row_number().over(Window.partitionBy(F.col(found)["key"]).orderBy("doc_id"))
-    return joined.withColumn(found, copy_no).where(F.col(found) == 1).drop(found)
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +8,7 @@ import pytest
 from footfall.llm import components, minhash, queries
 from footfall.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from tests.llm.support import assert_matches_sql, docs_frame, prose, with_clashing, write_corpus
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 
 def numbered(start: int, stop: int) -> str:
@@ -61,6 +62,13 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert rows_of(result, "doc_id", "text", "kept") == [(*row, "mine") for row in kept]
 
 
+def test_single_and_repeated_rows_share_one_shuffle_of_the_texts(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[(1, "a b"), (1, "a b"), (2, "a b"), (3, "c")])
+    result = drop_near_duplicates(queries.table(spark, folder, "documents"))
+    assert sorted(row.doc_id for row in result.collect()) == [1, 3]
+    assert re.search(r"ReusedExchange .*\nOutput .*text#", plan_of(result))
+
+
 def test_empty_table(spark, empty_corpus):
     assert queries.near_dedup(spark, empty_corpus).collect() == []
 
