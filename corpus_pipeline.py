@@ -1,11 +1,14 @@
 """From raw documents to packed training sequences: filter, deduplicate, pseudonymise and pack.
 
 Every stage takes the session, the documents that the stage before kept, and the folder of the input tables. Its
-result is stored as Parquet in the shared scratch space, so a lost executor never repeats an earlier stage.
+result is stored as Parquet in the shared scratch space, so a lost executor never repeats an earlier stage, and
+the stage's own working tables are then removed.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from footfall.llm.line_dedup import dedupe_lines
 from footfall.llm.near_dedup import drop_near_duplicates
 from footfall.llm.pii import pseudonymize
 from footfall.llm.quality import keep_quality
-from footfall.runtime import materialize
+from footfall.runtime import materialize_outcome
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -57,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's `documents` through all stages. Extra columns are dropped, and no rows give no rows."""
     docs = queries.table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_outcome(partial(stage, spark, docs, sf_dir), name)
     return docs
 
 
