@@ -71,7 +71,8 @@ def ingest_days(
     )
 
     beacons = parsing.with_event_columns(parsing.accepted(checked), zone)
-    events, keys = stored_form(distinct_requests(beacons), rules, zone), beacons.select(*EVENT_KEY).distinct()
+    events = stored_form(distinct_requests(beacons), rules, zone)
+    keys = beacons.select(*EVENT_KEY, "event_date").distinct()
     concurrently(
         warehouse.spark,
         lambda: store.merge(events, keys, report.event_days),

@@ -18,7 +18,7 @@ from footfall.operators.quality import collapse_duplicates
 from footfall.operators.selection import in_zone, zone_of
 from footfall.runtime import materialize_measured
 from footfall.storage.schemas import EVENTS
-from footfall.storage.warehouse import Warehouse
+from footfall.storage.warehouse import Warehouse, partition_values
 from footfall.vocabulary import EVENT_KEY, PLACE, UNKNOWN
 
 
@@ -56,16 +56,38 @@ class EventStore:
     def merge(self, events: DataFrame, keys: DataFrame, days: Collection[date]) -> None:
         """Add distinct `events`, which lie on `days`. Each replaces, whole, a stored event with its key.
 
-        `keys` lists the events' keys and is cheaper to compute. Only keys are shuffled to find the stored
-        events that are replaced. A day without any is just added to; the others are copied without them.
+        `keys` lists the events' keys and days, and is cheaper to compute. Only keys are shuffled to find the stored
+        events that are replaced. A day without any is just added to, and one that already holds its events just
+        as they are is left alone, so a rerun writes nothing. The others are copied without the replaced events.
         """
         replaced, found = materialize_measured(
             self.table.read(days).select(*EVENT_KEY, "event_date").join(keys, list(EVENT_KEY), "left_semi"),
             "replaced-events",
             days=F.collect_set("event_date"),
         )
-        kept = self.table.read(found["days"]).join(replaced, list(EVENT_KEY), "left_anti")
-        self.table.append(kept.unionByName(EVENTS.conform(events)), dropping=found["days"])
+        unchanged = self._unchanged_days(events, keys.join(replaced, list(EVENT_KEY), "left_anti"), set(found["days"]))
+        if unchanged.issuperset(days):
+            return
+        rewritten = set(found["days"]) - unchanged
+        kept = self.table.read(rewritten).join(replaced, list(EVENT_KEY), "left_anti")
+        changed = EVENTS.conform(events).where(~F.col("event_date").isin(unchanged))
+        self.table.append(kept.unionByName(changed), dropping=rewritten)
+
+    def _unchanged_days(self, events: DataFrame, new_keys: DataFrame, days: set[date]) -> set[date]:
+        """Those of `days` that get no new key, and whose `events` equal the stored ones in a digest of all columns."""
+
+        def on_days(rows: DataFrame) -> DataFrame:
+            return rows.where(F.col("event_date").isin(days))
+
+        def digests(rows: DataFrame) -> DataFrame:
+            return rows.select(*EVENT_KEY, "event_date", F.xxhash64(F.to_json(F.struct("*"))).alias("digest"))
+
+        if days:
+            days = days.difference(partition_values(on_days(new_keys), "event_date"))
+        if days:
+            arriving, stored = digests(on_days(EVENTS.conform(events))), digests(self.table.read(days))
+            days = days.difference(partition_values(arriving.join(stored, stored.columns, "left_anti"), "event_date"))
+        return days
 
 
 def distinct_requests(events: DataFrame) -> DataFrame:

@@ -72,6 +72,21 @@ def test_ingest_merges_late_events_and_can_be_repeated(ingest, warehouse, capsys
     assert rows_of(warehouse.table(schemas.REJECTED_LINES).read()) == [(date(2024, 12, 1), "field_count", "garbage")]
 
 
+def test_a_rerun_rewrites_only_the_days_whose_events_differ(ingest, warehouse):
+    def files(day):
+        return EventStore(warehouse).read([date(2024, 12, day)]).inputFiles()
+
+    ingest("2024-12-02")
+    loaded = files(1), files(2)
+    ingest("2024-12-02")
+    assert (files(1), files(2)) == loaded
+
+    ingest("2024-12-01")
+    ingest("2024-12-02")
+    assert files(2) == loaded[1]
+    assert rows_of(EventStore(warehouse).read(), "access_time", "gid") == LOADED
+
+
 def test_an_ingest_that_stopped_loses_and_doubles_nothing(ingest, warehouse):
     ingest("2024-12-01")
     with failing_commit(schemas.EVENTS):
