@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import statistics
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from footfall.llm.columns import let, text_or_empty, unused_name, with_fields
 
 # In Java's patterns \s and \p{Punct} mean ASCII white space and ASCII punctuation.
-_WORD = r"\S+"
+_SPACE = r"\s"
 _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 _SYMBOL = r"[#*$%&|<>]+"
-_CLAUSE = r"[^\n.,;:!?]{20,}"
+_CLAUSE_END = r"[\n.,;:!?]"
+_MIN_CLAUSE_BYTES = 20
 
 # All copies of one text, edited or not, together weigh about as much as one of so many equal parts of the rows.
 _PARTS = 1000
@@ -96,7 +97,7 @@ def judge_quality(docs: DataFrame, model: QualityModel, rules: QualityRules = Qu
 def keep_quality(docs: DataFrame, model: QualityModel, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that `judge_quality` keeps, with their own columns only."""
     text, kept = text_or_empty(), unused_name(docs)
-    failed = let(_words(text), lambda words: _base_failed(F.size(words), _repeated_words(words), rules))
+    failed = _with_words(text, lambda words, _: _base_failed(F.size(words), _repeated_words(words), rules))
     # As a generated column, the costly condition cannot be copied into filters that Spark derives later.
     verdict = F.explode(F.array(~failed & (model.score(text) >= rules.min_score)))
     return docs.withColumn(kept, verdict).where(F.col(kept)).drop(kept)
@@ -105,10 +106,10 @@ def keep_quality(docs: DataFrame, model: QualityModel, rules: QualityRules = Qua
 def _verdict(text: Column, model: QualityModel, rules: QualityRules) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
 
-    def measure(words: Column) -> Column:
+    def measure(words: Column, n_spaces: Column) -> Column:
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
+            "word_chars": F.length(text) - n_spaces,
             "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, _SYMBOL, "")),
             "n_dup_lines": let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
             "n_repeat_words": _repeated_words(words),
@@ -120,7 +121,7 @@ def _verdict(text: Column, model: QualityModel, rules: QualityRules) -> Column:
         failed = _base_failed(found["n_words"], found["n_repeat_words"], rules)
         return found.withField("base_failed", failed).withField("kept", ~failed & (found["score"] >= rules.min_score))
 
-    return let(let(_words(text), measure), decide)
+    return let(_with_words(text, measure), decide)
 
 
 def _base_failed(n_words: Column, n_repeated: Column, rules: QualityRules) -> Column:
@@ -128,36 +129,42 @@ def _base_failed(n_words: Column, n_repeated: Column, rules: QualityRules) -> Co
     return (n_words < rules.min_words) | (100 * n_repeated > rules.max_repeated_percent * n_words)
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+def _with_words(text: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """`body` of the words of `text` and of its number of white space characters, both from one split."""
+    return let(
+        F.split(text, _SPACE),
+        lambda parts: let(F.array_remove(parts, ""), lambda words: body(words, F.size(parts) - 1)),
+    )
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a run of three that occurs twice or more.
+    """How many words lie in a run of three that occurs twice or more."""
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(F.size(words)))) - 1
+    starts = F.array_distinct(let(mask, lambda mask: _repeated_starts(words, mask)))
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))))
 
-    A run's key is its hash, rounded down to a multiple of the word count, plus its start. Sorting these plain
-    numbers makes equal runs neighbours, and only neighbours that close have their words compared.
+
+def _repeated_starts(words: Column, mask: Column) -> Column:
+    """Where the repeated runs of three words start. The bits of `mask` are enough to hold any start.
+
+    A run's key is its hash with those bits replaced by its inverted start. Sorting these plain numbers makes
+    equal runs neighbours, and only neighbours that agree in all other bits have their words compared.
     """
-    count = F.size(words).cast("long")
 
     def key(first: Column, start: Column) -> Column:
-        hashed = F.shiftrightunsigned(F.xxhash64(first, words[start + 1], words[start + 2]), 2)
-        return F.call_function("div", hashed, count) * count + start
+        return F.xxhash64(first, words[start + 1], words[start + 2]).bitwiseOR(mask).bitwiseXOR(start)
 
     def start_of(key: Column) -> Column:
-        return (key % count).cast("int")
-
-    def places_if_equal(key: Column, next_key: Column) -> Column:
-        starts = start_of(key), start_of(next_key)
-        equal = (next_key - key < count) & (F.slice(words, starts[0] + 1, 3) == F.slice(words, starts[1] + 1, 3))
-        return F.when(equal, F.array(*(start + step for start in starts for step in range(3)))).otherwise(F.array())
+        return F.bitwise_not(key).bitwiseAND(mask).cast("int")
 
-    def covered(keys: Column) -> Column:
-        places = F.transform(keys, lambda key, i: places_if_equal(key, F.get(keys, i + 1)))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def equal_neighbours(keys: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(keys))
+        alike = F.filter(places, lambda i: F.get(keys, i).bitwiseOR(mask) == F.get(keys, i + 1).bitwiseOR(mask))
+        pairs = F.transform(alike, lambda i: F.array(start_of(keys[i]), start_of(keys[i + 1])))
+        return F.filter(pairs, lambda pair: F.slice(words, pair[0] + 1, 3) == F.slice(words, pair[1] + 1, 3))
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return let(F.sort_array(F.transform(firsts, key)), covered)
+    return F.flatten(let(F.sort_array(F.transform(firsts, key)), equal_neighbours))
 
 
 def _token_hashes(text: Column) -> Column:
@@ -176,12 +183,13 @@ def _table(values: Iterable[float]) -> Column:
 
 
 def _clause_buckets(text: Column) -> Column:
-    """The distinct buckets of the clauses of `text`. A text without any is one clause."""
+    """The distinct buckets of the longer clauses of `text`. A text without any is one clause."""
 
     def bucket(clause: Column) -> Column:
         return F.xxhash64(clause).bitwiseAND(_CLAUSE_BUCKETS - 1)
 
-    buckets = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_CLAUSE), 0), bucket))
+    clauses = F.filter(F.split(text, _CLAUSE_END), lambda clause: F.octet_length(clause) >= _MIN_CLAUSE_BYTES)
+    buckets = F.array_distinct(F.transform(clauses, bucket))
     return let(buckets, lambda buckets: F.when(F.size(buckets) > 0, buckets).otherwise(F.array(bucket(text))))
 
 
