@@ -18,20 +18,26 @@ from footfall.storage.database import Database
 from footfall.storage.warehouse import Warehouse
 
 _BY_TASK = ("task_id",)
+_BY_SEGMENT = ("segment",)
 
 
 class TaskReports:
-    """The reports of a set of tasks. Each reads the events once for all tasks, and only its own columns."""
+    """The reports of a set of tasks. Each reads the events once for all tasks, and only its own columns.
+
+    Events are combined before they are handed to the tasks, so overlapping tasks share that work.
+    """
 
     def __init__(self, tasks: Tasks, events: DataFrame, goods: DataFrame | None = None):
         self.tasks = tasks
-        self._events = tasks.events(events)
+        self._events = tasks.segmented(events)
         self._goods = goods
 
     @cached_property
     def session_statistics(self) -> DataFrame:
         """One row per task, from which both session reports take their columns."""
-        spans = sessions.session_spans(self._events, _BY_TASK)
+        # A session has one part per segment at most. Once these lie together, its copies per task need no shuffle.
+        parts = sessions.session_spans(self._events, _BY_SEGMENT).repartition("sid")
+        spans = sessions.merged_spans(self.tasks.per_task(parts), _BY_TASK)
         return sessions.statistics(spans, self.tasks.valid.select("task_id"))
 
     def session_aggr_stat(self) -> DataFrame:
@@ -41,21 +47,26 @@ class TaskReports:
         return schemas.SESSION_AVERAGES.conform(self.session_statistics)
 
     def daily_new_users(self) -> DataFrame:
-        return audience.new_users(self._events, ["task_id", "event_date"])
+        return self.tasks.totals(audience.new_users(self._events, ["segment", "event_date"]), "event_date")
 
     def province_uv(self) -> DataFrame:
-        return audience.visitors(self._events, ["task_id", "province"])
+        return self._visitors("province")
 
     def daily_browser_uv(self) -> DataFrame:
-        return audience.visitors(self._events, ["task_id", "event_date", "b_n"])
+        return self._visitors("event_date", "b_n")
 
     def top5_categories(self) -> DataFrame:
         if self._goods is None:
             raise ValueError("the category report needs the goods catalogue")
-        return commerce.top_categories(commerce.category_funnel(self._events, self._goods, _BY_TASK), _BY_TASK)
+        funnel = commerce.category_funnel(self._events, self._goods, _BY_SEGMENT)
+        return commerce.top_categories(self.tasks.totals(funnel, "category_id"), _BY_TASK)
 
     def area_top3_products(self) -> DataFrame:
-        return commerce.top_products(commerce.province_carts(self._events, _BY_TASK), _BY_TASK)
+        carts = self.tasks.per_task(commerce.city_carts(self._events, _BY_SEGMENT))
+        return commerce.top_products(commerce.sum_cities(carts, _BY_TASK), _BY_TASK)
+
+    def _visitors(self, *by: str) -> DataFrame:
+        return self.tasks.distinct(self._events, *by, "uid").groupBy("task_id", *by).agg(F.count("uid").alias("uv"))
 
 
 @dataclass(frozen=True)

@@ -74,9 +74,12 @@ def province_carts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     The set of cities is bounded by the cities of one province, however many events there are.
     """
-    cities = F.array_join(F.sort_array(F.collect_set(F.nullif("city", F.lit("")))), ",")
-    additions = events.where(is_cart_addition())
-    return additions.groupBy(*by, "province", "gid").agg(_cart_count(), cities.alias("city_infos"))
+    return events.where(is_cart_addition()).groupBy(*by, "province", "gid").agg(_cart_count(), _city_infos())
+
+
+def sum_cities(carts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The same as `province_carts`, from rows of `city_carts`."""
+    return carts.groupBy(*by, "province", "gid").agg(F.sum("cart_count").alias("cart_count"), _city_infos())
 
 
 def top_products(carts: DataFrame, by: Sequence[str] = (), n: int = 3) -> DataFrame:
@@ -146,5 +149,9 @@ def abandoned_carts(events: DataFrame, idle_ms: int = DAY_MS) -> DataFrame:
     )
 
 
+def _city_infos() -> Column:
+    return F.array_join(F.sort_array(F.collect_set(F.nullif("city", F.lit("")))), ",").alias("city_infos")
+
+
 def _cart_count() -> Column:
     return F.count("*").alias("cart_count")

@@ -68,6 +68,11 @@ def session_spans(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return spans.withColumn("duration_s", _duration_s())
 
 
+def merged_spans(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `session_spans` of whole sessions, from those of their parts."""
+    return parts.groupBy(*by, "sid").agg(*merged_span_measures()).withColumn("duration_s", _duration_s())
+
+
 def summarize(events: DataFrame) -> DataFrame:
     """One row per session: where it began, its duration and depth, and what it searched for and carted.
 

@@ -6,8 +6,10 @@ import json
 import logging
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,9 @@ log = logging.getLogger(__name__)
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The bits of a long without its sign. Tasks are dealt into as many blocks of this size as it takes.
+_MASK_BITS = 63
+
 
 @dataclass(frozen=True)
 class Tasks:
@@ -44,24 +49,61 @@ class Tasks:
         return sorted(self.ranges)
 
     def events(self, events: DataFrame) -> DataFrame:
-        """Each event once for every valid task whose range holds it, with that `task_id` and its day in `zone`.
+        """Each event once for every valid task whose range holds it, with that `task_id` and its day in `zone`."""
+        return self.per_task(self.segmented(events))
+
+    def segmented(self, events: DataFrame) -> DataFrame:
+        """Each event that any valid task holds, once, with its `segment` and its day in `zone`.
 
         The ranges become a filter on the scan. Their ends cut time into segments, each with a fixed list of
         tasks, and an event finds its segment by binary search. No number of tasks needs a join or a shuffle.
         """
-        edges = sorted({edge for bounds in self.ranges.values() for edge in bounds})
-        holders = [[] for _ in edges]
-        for task_id, (start, end) in self.ranges.items():
-            for segment in range(bisect_left(edges, start), bisect_left(edges, end)):
-                holders[segment].append(task_id)
-
         events = during(events, self.ranges.values()).withColumn("segment", F.lit(0))
-        starts, segment = _literal(edges, "array<bigint>"), F.col("segment")
-        for power in reversed(range(len(edges).bit_length())):
+        starts, segment = _literal(self._edges, "array<bigint>"), F.col("segment")
+        for power in reversed(range(len(self._edges).bit_length())):
             reached = F.get(starts, segment + 2**power) <= F.col("access_time")
             events = events.withColumn("segment", segment + F.when(reached, 2**power).otherwise(0))
-        events = events.withColumn("task_id", F.explode(F.get(_literal(holders, "array<array<bigint>>"), segment)))
-        return in_zone(events.withColumn("event_date", day_of("access_time", self.zone)), self.zone).drop("segment")
+        return in_zone(events.withColumn("event_date", day_of("access_time", self.zone)), self.zone)
+
+    def per_task(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every task that holds its `segment`, with that `task_id` instead."""
+        holders = F.get(_literal(self._holders, "array<array<bigint>>"), F.col("segment"))
+        return rows.withColumn("task_id", F.explode(holders)).drop("segment")
+
+    def totals(self, counts: DataFrame, *by: str) -> DataFrame:
+        """Turn counts per `segment` and `by` into counts per task and `by`. All other columns are summed."""
+        sums = (F.sum(name).alias(name) for name in counts.columns if name not in ("segment", *by))
+        return self.per_task(counts).groupBy("task_id", *by).agg(*sums)
+
+    def distinct(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """`task_id` with each distinct combination of `columns` among the rows whose `segment` the task holds.
+
+        A combination is shuffled with a bit mask of the tasks that saw it, not once for each of them.
+        """
+        ids = self.ids()
+        blocks = [ids[start : start + _MASK_BITS] for start in range(0, len(ids), _MASK_BITS)]
+        masks = _literal([_masks(held, ids) for held in self._holders], "array<array<struct<block: int, mask: long>>>")
+        return (
+            rows.select(*columns, F.inline(F.get(masks, F.col("segment"))))
+            .groupBy(*columns, "block")
+            .agg(F.bit_or("mask").alias("mask"))
+            .select("*", F.posexplode(F.get(_literal(blocks, "array<array<bigint>>"), "block")).alias("bit", "task_id"))
+            .where(F.getbit("mask", "bit") == 1)
+            .select("task_id", *columns)
+        )
+
+    @cached_property
+    def _edges(self) -> list[int]:
+        return sorted({edge for bounds in self.ranges.values() for edge in bounds})
+
+    @cached_property
+    def _holders(self) -> list[list[int]]:
+        """The tasks that hold the segment which begins at each edge."""
+        holders = [[] for _ in self._edges]
+        for task_id, (start, end) in self.ranges.items():
+            for segment in range(bisect_left(self._edges, start), bisect_left(self._edges, end)):
+                holders[segment].append(task_id)
+        return holders
 
 
 def load_tasks(stored: DataFrame, task_ids: Iterable[int | str] | None = None, zone: str = UTC) -> Tasks:
@@ -107,6 +149,15 @@ def check_tasks(stored: DataFrame, zone: str = UTC) -> DataFrame:
     )
 
 
+def _masks(held: list[int], ids: list[int]) -> list[dict[str, int]]:
+    """The subset `held` of the sorted `ids`, as a bit `mask` for each `block` of ids that it touches."""
+    masks = Counter()
+    for task_id in held:
+        block, bit = divmod(bisect_left(ids, task_id), _MASK_BITS)
+        masks[block] |= 1 << bit
+    return [{"block": block, "mask": mask} for block, mask in masks.items()]
+
+
 def _literal(values: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), data_type)
 

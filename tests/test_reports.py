@@ -1,13 +1,14 @@
 """Hand-worked cases for the session, product and traffic reports, and for the tasks that they run for."""
 
 import json
+import random
 import re
 from datetime import date, datetime, timedelta
 
 import pytest
 
-from footfall.jobs.reports import record_invalid
-from footfall.operators import commerce, selection, sessions, traffic
+from footfall.jobs.reports import TaskReports, record_invalid
+from footfall.operators import audience, commerce, selection, sessions, traffic
 from footfall.operators.tasks import load_tasks
 from footfall.sources import dataset
 from footfall.storage.event_store import EventStore
@@ -15,6 +16,15 @@ from footfall.storage.schemas import INVALID_TASKS
 from tests.support import T0, event, events_frame, frame, plan_of, rows_of
 
 
+def task_rows(ranges):
+    """Stored tasks for `ranges`, which maps ids to a start and an end in milliseconds after T0."""
+
+    def wall_time(at):
+        return str(datetime(2024, 12, 1) + timedelta(milliseconds=at))
+
+    return [(n, json.dumps({"startDate": wall_time(a), "endDate": wall_time(b)})) for n, (a, b) in ranges.items()]
+
+
 def test_every_duration_bound(spark):
     seconds = [0, 3, 4, 6, 7, 9, 10, 30, 31, 60, 61, 180, 181, 600, 601, 1800, 1801]
     events = [event(at, sid=str(length)) for length in seconds for at in (0, 1000 * length + 999)]
@@ -84,12 +94,9 @@ def test_open_bounds_hide_no_event(spark):
 
 
 def test_hundreds_of_tasks_read_only_their_ranges_and_every_invalid_one_is_named(spark, warehouse, caplog):
-    def wall_time(at):
-        return str(datetime(2024, 12, 1) + timedelta(milliseconds=at))
-
     far = 55 * 86_400_000
     ranges = {n: (n % 2 * far + n // 2 * 1000, n % 2 * far + n // 2 * 1000 + 3000) for n in range(200)}
-    rows = [(n, json.dumps({"startDate": wall_time(a), "endDate": wall_time(b)})) for n, (a, b) in ranges.items()]
+    rows = task_rows(ranges)
     tasks = load_tasks(frame(spark, "task_id bigint, task_param string", rows + [(n, "{") for n in range(200, 270)]))
     times = [base + at for base in (0, far // 2, far) for at in (-1, 0, 2999, 3000, 50_500, 101_999, 102_000)]
     store = EventStore(warehouse)
@@ -105,3 +112,34 @@ def test_hundreds_of_tasks_read_only_their_ranges_and_every_invalid_one_is_named
     record_invalid(tasks, warehouse)
     assert rows_of(warehouse.table(INVALID_TASKS).read(), "task_id") == [(n,) for n in range(200, 270)]
     assert caplog.text.count("skipping task") == 70
+
+
+def test_overlapping_tasks_get_the_reports_of_their_own_events(spark):
+    rng, hour = random.Random(1), 3_600_000
+    ranges = {7 * n - 50: (rng.randrange(40) * hour, rng.randrange(10, 50) * hour) for n in range(150)}
+    tasks = load_tasks(frame(spark, "task_id bigint, task_param string", task_rows(ranges)))
+    choices = {
+        "uid": [None, *"abcdefghijklmnop"],
+        "sid": [None, *"abcdefghijklmnop"],
+        "en": ["e_l", "e_pv", "e_ad", "e_ord", "e_pay"],
+        "gid": [None, *"12345"],
+        "province": [None, "P", "Q"],
+        "city": [None, "", "X", "Y"],
+        "b_n": [None, "B"],
+    }
+    times = [rng.randrange(52) * hour - rng.randrange(2) for _ in range(300)]
+    events = events_frame(spark, [event(at, **{k: rng.choice(v) for k, v in choices.items()}) for at in times])
+    goods = frame(spark, "gid string, category_id bigint", [("1", 1), ("2", 1), ("3", 2), ("4", None)])
+
+    reports, own, by = TaskReports(tasks, events, goods), tasks.events(events), ["task_id"]
+
+    for report, expected in [
+        (reports.session_statistics, sessions.statistics(sessions.session_spans(own, by), tasks.valid.select(by))),
+        (reports.daily_new_users(), audience.new_users(own, [*by, "event_date"])),
+        (reports.province_uv(), audience.visitors(own, [*by, "province"])),
+        (reports.daily_browser_uv(), audience.visitors(own, [*by, "event_date", "b_n"])),
+        (reports.top5_categories(), commerce.top_categories(commerce.category_funnel(own, goods, by), by)),
+        (reports.area_top3_products(), commerce.top_products(commerce.province_carts(own, by), by)),
+    ]:
+        assert report.dtypes == expected.dtypes
+        assert rows_of(report) == rows_of(expected) != []
