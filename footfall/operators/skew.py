@@ -22,6 +22,8 @@ ROWS_PER_SALT = 50_000
 _MAX_SALTS = 8192
 _MAX_SALTED_KEYS = 10_000
 
+_SIEVE_WORDS = 1 << 20
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """The first `n` rows of each group, numbered from 1 in `rank_no`.
@@ -113,6 +115,28 @@ def lookup(
     return _salted_join(rows, table, _large_keys(counts, [key], "count", ROWS_PER_SALT), [spread_by], how)
 
 
+def sieve(rows: DataFrame, hashes: Sequence[Column], wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split `rows` into those that may have one of their 64-bit `hashes` in `wanted.hash`, and those that have none.
+
+    `rows` are not shuffled, and what is broadcast is a bitmap of limited size. The more hashes are wanted, the more
+    other rows end up in the first part, so that part needs an exact test.
+    """
+
+    def word_of(value: Column) -> Column:
+        return F.pmod(F.shiftright(value, 6), F.lit(_SIEVE_WORDS))
+
+    # Longer than all names in `rows`, so none of them clashes.
+    word, bits, caught = ("_" * max(map(len, rows.columns)) + name for name in ("word", "bits", "caught"))
+    set_bits = F.bit_or(F.expr("shiftleft(1L, int(hash & 63))")).alias(bits)
+    bitmap = materialize(wanted.groupBy(word_of(F.col("hash")).alias(word)).agg(set_bits), "sieve")
+    marked = rows.withColumn(caught, F.lit(False))
+    for value in hashes:
+        is_set = F.getbit(bits, value.bitwiseAND(63).cast("int")).eqNullSafe(1)
+        joined = marked.join(F.broadcast(bitmap), word_of(value) == F.col(word), "left")
+        marked = joined.withColumn(caught, F.col(caught) | is_set).drop(word, bits)
+    return marked.where(F.col(caught)).drop(caught), marked.where(~F.col(caught)).drop(caught)
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
     """Number all rows consecutively in `order`, from `first`, without sorting them in one task.
 

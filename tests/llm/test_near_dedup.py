@@ -5,10 +5,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from footfall.llm import components, minhash, queries
+from footfall.llm import components, minhash, near_dedup, queries
 from footfall.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from tests.llm.support import assert_matches_sql, docs_frame, prose, with_clashing, write_corpus
-from tests.support import frame, plan_of, rows_of
+from tests.support import filler, frame, plan_of, rows_of, shuffled_bytes
 
 
 def numbered(start: int, stop: int) -> str:
@@ -38,6 +38,23 @@ def test_links_that_bypass_the_centres_of_buckets_are_found(spark, tmp_path):
     assert_matches_sql(queries.near_dedup(spark, folder), "near_dedup", folder)
 
 
+def test_a_family_below_the_threshold_does_not_shuffle_a_set_for_each_pair(spark):
+    chance, original = random.Random(2), numbered(0, 200)
+    docs = docs_frame(spark, [(n, edited(original, 5, chance)) for n in range(800)])
+    before = shuffled_bytes(spark)
+    assert find_near_duplicates(docs).count() == 800
+    assert shuffled_bytes(spark) - before < 20 * (800 * 200 * 8)
+
+
+def test_no_link_is_lost_between_blocks_or_their_parts(spark, tmp_path, monkeypatch):
+    for name, limit in {"_BLOCK_CENTRES": 8, "_BLOCK_SHINGLES": 512, "_VISITING_SHINGLES": 4096}.items():
+        monkeypatch.setattr(near_dedup, name, limit)
+    chance = random.Random(4)
+    texts = [edited(numbered(0, chance.randint(60, 80)), chance.randint(2, 4), chance) for _ in range(300)]
+    folder = write_corpus(tmp_path, documents=enumerate(texts))
+    assert_matches_sql(queries.near_dedup(spark, folder), "near_dedup", folder)
+
+
 ODD_ROWS = [(None, "a B"), (7, "A\tb"), (7, "A\tb"), (8, "a b"), (7, "other"), (None, "alone"), (1, None), (2, " ")]
 
 
@@ -69,6 +86,14 @@ def test_single_and_repeated_rows_share_one_shuffle_of_the_texts(spark, tmp_path
     assert re.search(r"ReusedExchange .*\nOutput .*text#", plan_of(result))
 
 
+def test_texts_without_a_likeness_are_not_shuffled(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[(n, filler(n % 100, 20_000)) for n in range(101)])
+    before = shuffled_bytes(spark)
+    kept = drop_near_duplicates(queries.table(spark, folder, "documents"))
+    assert rows_of(kept, "doc_id", "text") == [(n, filler(n, 20_000)) for n in range(100)]
+    assert shuffled_bytes(spark) - before < 100 * 20_000 / 4
+
+
 def test_empty_table(spark, empty_corpus):
     assert queries.near_dedup(spark, empty_corpus).collect() == []
 

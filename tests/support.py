@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import uuid
 from collections import Counter
 from contextlib import contextmanager
@@ -60,6 +61,11 @@ def stored_events(data_dir: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / "event_log.parquet").to_pylist()
 
 
+def filler(seed: int, length: int) -> str:
+    """Made-up hex digits, which a shuffle cannot compress."""
+    return random.Random(seed).randbytes(length // 2).hex()
+
+
 def is_blank(text: str | None) -> bool:
     return all(char.isspace() and char not in "\x85\u00a0\u2007\u202f" for char in text or "")
 
@@ -116,6 +122,13 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that the tasks of a local session have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def write_data_folder(folder: Path, **tables) -> str:
     """Write every input table to `folder`; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
