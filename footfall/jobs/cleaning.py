@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import is_event
+from footfall.functions.numbers import floor_div
 from footfall.functions.time import SECOND_MS
 from footfall.operators.audience import bursting_addresses
 from footfall.operators.selection import in_zone, zone_of
-from footfall.operators.skew import lookup, with_previous
+from footfall.operators.skew import lookup, sieve, with_previous
 from footfall.runtime import concurrently, materialize
 from footfall.storage.event_store import EventStore
 from footfall.storage.schemas import EVENTS, Layout, TableSpec
@@ -48,17 +49,32 @@ def with_reject_reason(events: DataFrame, repeat_ms: int = SECOND_MS) -> DataFra
 
     `crawler_address` if its address ever made a crawler's burst of views, `robot_agent` if its user agent says so,
     and `fired_twice` if the same beacon came at most `repeat_ms` earlier, even one that is itself rejected.
+    Only the events that may be a crawler's or one of a close pair are shuffled whole to find that out.
     """
     crawlers = materialize(bursting_addresses(events).select("ip", F.lit(True).alias("is_crawler")), "crawlers")
-    sent = events.withColumn("sent_ms", F.col("access_time"))
+    suspects, others = _suspects_and_others(events, crawlers, repeat_ms)
+    sent = suspects.withColumn("sent_ms", F.col("access_time"))
     repeats = with_previous(sent, _SAME_BEACON, ["access_time"], "sent_ms")
     reason = (
         F.when(F.col("is_crawler"), "crawler_address")
         .when(F.col("b_usa").rlike(_ROBOT_AGENT), "robot_agent")
         .when(F.col("access_time") - F.col("previous") <= repeat_ms, "fired_twice")
     )
-    marked = lookup(repeats, crawlers, "ip", spread_by="access_time", how="left", counted=events)
-    return marked.select(*events.columns, reason.alias("reject_reason"))
+    marked = lookup(repeats, crawlers, "ip", spread_by="access_time", how="left", counted=suspects)
+    return marked.unionByName(others, allowMissingColumns=True).select(*events.columns, reason.alias("reject_reason"))
+
+
+def _suspects_and_others(events: DataFrame, crawlers: DataFrame, repeat_ms: int) -> tuple[DataFrame, DataFrame]:
+    """The events that may come from `crawlers` or lie within `repeat_ms` of the same beacon, and all others.
+
+    A beacon is hashed with its slice of time, and with the next one if that is near, so a close pair shares a hash.
+    """
+    time, slice_ms = F.col("access_time"), 4 * max(repeat_ms, 1)
+    moments = [F.xxhash64(*_SAME_BEACON, floor_div(at, slice_ms)) for at in (time, time + repeat_ms)]
+    counts = events.select(F.explode(F.array_distinct(F.array(*moments))).alias("hash")).groupBy("hash").count()
+    wanted = counts.where(F.col("count") > 1).select("hash").union(crawlers.select(F.xxhash64("ip")))
+    suspects, others = sieve(events.where(time.isNotNull()), [*moments, F.xxhash64("ip")], wanted)
+    return materialize(suspects, "suspects"), others
 
 
 def _effect(judged: DataFrame) -> DataFrame:
