@@ -71,7 +71,7 @@ def ingest_days(
     )
 
     beacons = parsing.with_event_columns(parsing.accepted(checked), zone)
-    events = stored_form(distinct_requests(beacons), rules, zone)
+    events = stored_form(distinct_requests(beacons, report.output_count), rules, zone)
     keys = beacons.select(*EVENT_KEY, "event_date").distinct()
     concurrently(
         warehouse.spark,

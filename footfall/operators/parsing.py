@@ -86,10 +86,20 @@ def with_event_columns(requests: DataFrame, zone: str = UTC) -> DataFrame:
     The older page tag sends the visitor as `uuid` and a search keyword as `gid`; both are put right here.
     What the server recorded (`ip`, `access_time`) is never overridden by a parameter of the same name.
     """
+    return with_event_details(with_event_key(requests), zone)
+
+
+def with_event_key(requests: DataFrame) -> DataFrame:
+    """Add `en` and `uid`, which together with `access_time` identify an event."""
+    visitor = F.coalesce(parameter("uid"), parameter("uuid"))
+    return _evaluated_once(requests, en=parameter("en")).withColumn("uid", visitor)
+
+
+def with_event_details(keyed: DataFrame, zone: str = UTC) -> DataFrame:
+    """Add the remaining columns of an event to requests that have their key."""
     keyword_in_gid = (F.col("en") == SEARCH) & ~has_parameter("kw")
-    return _evaluated_once(requests, en=parameter("en")).withColumns(
+    return keyed.withColumns(
         {
-            "uid": F.coalesce(parameter("uid"), parameter("uuid")),
             "kw": F.when(keyword_in_gid, parameter("gid")).otherwise(parameter("kw")),
             "gid": F.when(~keyword_in_gid, parameter("gid")),
             "event_date": day_of("access_time", zone),

@@ -14,6 +14,9 @@ from footfall.operators.geo import AddressRules, load_rules
 
 LOG_FORMATS = ("text", "parquet")
 
+# One task must read a gzipped file from start to end, so the files are kept short.
+_TEXT_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": 100_000}
+
 
 def parse_days(days: Iterable[date | str]) -> list[date]:
     """The distinct days in order. Anything but a real date written `yyyy-MM-dd` is refused."""
@@ -43,17 +46,18 @@ def read_day_logs(spark: SparkSession, root: str, days: Iterable[date | str], lo
 def write_day_logs(rows: DataFrame, root: str, delivery: str, log_format: str = "text") -> list[date]:
     """File `rows` under `<root>/yyyy/MM/dd/<delivery>` by their `log_day`, and return those days.
 
-    Text keeps only `line`, with null as an empty line; Parquet keeps every column. Each day's part appears
-    in one rename, and a day that already has this delivery is left alone, so a repeat doubles nothing.
+    Text keeps only `line`, gzipped and with null as an empty line; Parquet keeps every column. Each day's part
+    appears in one rename, and a day that already has this delivery is left alone, so a repeat doubles nothing.
     """
     if log_format == "text":
-        filed = rows.select(F.coalesce("line", F.lit("")), F.col("log_day").alias("day"))
+        writer = rows.select(F.coalesce("line", F.lit("")), F.col("log_day").alias("day")).write
+        writer.options(**_TEXT_OPTIONS)
     else:
-        filed = rows.withColumn("day", F.col("log_day"))
+        writer = rows.withColumn("day", F.col("log_day")).write
     files = Files(rows.sparkSession, root)
     staging = files.new_folder(root, "_staging-")
     try:
-        filed.write.save(staging, format=log_format, partitionBy="day")
+        writer.save(staging, format=log_format, partitionBy="day")
         days = [date.fromisoformat(name.removeprefix("day=")) for name in files.names(staging)]
         for day in days:
             target = f"{_day_folder(root, day)}/{delivery}"

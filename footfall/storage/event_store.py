@@ -13,7 +13,7 @@ from footfall.functions.numbers import floor_div
 from footfall.functions.query_string import with_parameter_map
 from footfall.functions.time import HOUR_MS, UTC
 from footfall.operators.geo import AddressRules
-from footfall.operators.parsing import with_event_columns
+from footfall.operators.parsing import with_event_columns, with_event_details
 from footfall.operators.quality import collapse_duplicates
 from footfall.operators.selection import in_zone, zone_of
 from footfall.runtime import materialize_measured
@@ -21,6 +21,8 @@ from footfall.storage.schemas import EVENTS
 from footfall.storage.warehouse import Warehouse, partition_values
 from footfall.vocabulary import EVENT_KEY, PLACE, UNKNOWN
 
+_REQUESTS_PER_TASK = 200_000
+
 
 class EventStore:
     """The events of a warehouse. A change costs the days that it touches, not the whole history.
@@ -56,10 +58,12 @@ class EventStore:
     def merge(self, events: DataFrame, keys: DataFrame, days: Collection[date]) -> None:
         """Add distinct `events`, which lie on `days`. Each replaces, whole, a stored event with its key.
 
-        `keys` lists the events' keys and days, and is cheaper to compute. Only keys are shuffled to find the stored
-        events that are replaced. A day without any is just added to, and one that already holds its events just
-        as they are is left alone, so a rerun writes nothing. The others are copied without the replaced events.
+        `keys` lists the events' keys and days, and is cheaper to compute. Only the keys of stored days are shuffled to
+        find the events that are replaced. A day without any is just added to, and one that already holds its events
+        just as they are is left alone, so a rerun writes nothing. The others are copied without the replaced events.
         """
+        stored_days = set(self.table.partitions())
+        keys = keys.where(F.col("event_date").isin([day for day in days if str(day) in stored_days]))
         replaced, found = materialize_measured(
             self.table.read(days).select(*EVENT_KEY, "event_date").join(keys, list(EVENT_KEY), "left_semi"),
             "replaced-events",
@@ -90,17 +94,27 @@ class EventStore:
         return days
 
 
-def distinct_requests(events: DataFrame) -> DataFrame:
-    """Collapse decoded events to one per key, keeping just what `stored_form` needs to rebuild the winner."""
-    return collapse_duplicates(events, carry=["query", "event_date"]).select(*EVENT_KEY, "event_date", "ip", "query")
+def distinct_requests(events: DataFrame, count: int) -> DataFrame:
+    """Collapse about `count` decoded events to one per key, keeping what `stored_form` needs to rebuild the winner.
+
+    The bare requests are shuffled once, into equally full ranges of time. That both brings copies together and
+    lets a time range skip whole files of the store.
+    """
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, count // _REQUESTS_PER_TASK + 1)
+    by_time = events.select(*EVENT_KEY, "ip", "query").repartitionByRange(tasks, *EVENT_KEY)
+    return collapse_duplicates(with_event_details(by_time), carry=["query"]).select(*by_time.columns)
+
+
+def gathered_by_hour(requests: DataFrame) -> DataFrame:
+    """Deal requests out by hour, a busy one being split over many tasks, so that a time range can skip whole files."""
+    return requests.withColumn("hour", floor_div("access_time", HOUR_MS)).hint("rebalance", "hour")
 
 
 def stored_form(requests: DataFrame, rules: AddressRules | None, zone: str = UTC) -> DataFrame:
     """Requests as rows of the store: known parameters as columns, all of them in `params`, and the place.
 
-    They are gathered by hour while they are still narrow, a busy hour being split over many tasks, so that a
-    time range can skip whole files. Without `rules` every place is `unknown` until the store is relocated.
+    Nothing is shuffled here, so gather them by time first, while they are still narrow. Without `rules` every
+    place is `unknown` until the store is relocated.
     """
-    by_hour = requests.withColumn("hour", floor_div("access_time", HOUR_MS)).hint("rebalance", "hour")
-    events = with_parameter_map(with_event_columns(by_hour, zone), "params")
+    events = with_parameter_map(with_event_columns(requests, zone), "params")
     return rules.locate(events) if rules else events.withColumns({level: F.lit(UNKNOWN) for level in PLACE})

@@ -26,6 +26,7 @@ class TableSpec:
 
     `partition_by` is a date or integer column without nulls; its values are the unit of replacement.
     `sort_by` orders the rows of each file, which lets range filters skip most of it.
+    `compression` names a Parquet codec to use in place of the session's.
     """
 
     name: str
@@ -33,6 +34,7 @@ class TableSpec:
     partition_by: str | None = None
     layout: Layout = Layout.BALANCED
     sort_by: tuple[str, ...] = ()
+    compression: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -64,6 +66,7 @@ EVENTS = TableSpec(
     partition_by="event_date",
     layout=Layout.AS_GIVEN,
     sort_by=("access_time",),
+    compression="zstd",
 )
 REJECTED_LINES = TableSpec("rejected_lines", "log_day date, reject_reason string, line string", "log_day")
 INVALID_TASKS = TableSpec("invalid_tasks", "task_id bigint, problem string")

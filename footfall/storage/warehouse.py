@@ -134,7 +134,8 @@ class ParquetTable:
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         target = self._files.new_folder(self._data, "write=w")
-        self.spec.arrange(rows).write.parquet(target, partitionBy=self.spec.partition_by)
+        arranged = self.spec.arrange(rows)
+        arranged.write.parquet(target, partitionBy=self.spec.partition_by, compression=self.spec.compression)
         write = target.rpartition("/")[2]
         self._own_writes[write] = None
         return self._folders_of(write)

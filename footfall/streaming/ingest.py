@@ -11,7 +11,7 @@ from footfall.operators.geo import AddressRules
 from footfall.operators.parsing import decode_events
 from footfall.sources.dataset import SCHEMAS
 from footfall.sources.logs import write_day_logs
-from footfall.storage.event_store import EventStore, stored_form
+from footfall.storage.event_store import EventStore, gathered_by_hour, stored_form
 from footfall.storage.schemas import TableSpec
 from footfall.storage.warehouse import Warehouse
 from footfall.streaming.job import LiveJob, PublishingJob
@@ -100,7 +100,7 @@ class ContinuousIngest(PublishingJob):
             # The state advances only when the batch is read.
             rows.count()
         else:
-            self._store.table.append(stored_form(rows, self._rules, self._zone), batch)
+            self._store.table.append(stored_form(gathered_by_hour(rows), self._rules, self._zone), batch)
 
     def result(self) -> DataFrame:
         return self._store.read()
