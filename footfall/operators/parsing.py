stream_closed_day_flow: decode a line twice only if it is late

Symptom: each batch decoded and located every line twice, scanned its input once per feed plus twice, and ran all publishing jobs even when it was empty.
Evidence: on 752,681 lines of four feeds the query read 7.14 million rows in 55 stages, with six scans per batch; the stages that look for late events took 82 CPU seconds beside 73 for the counting itself.
Fix: the search for late events reads only a line's time and decodes just the uncounted lines; unlisted feeds share a listed feed's scan, and one summary of the batch says which writes are needed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1026 -> 871 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 17.94 -> 10.29 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3413 -> 2887 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 106.36 -> 60.98 GB, longest task 35 -> 36 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1040 -> 875 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 17.94 -> 10.29 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -53,6 +53,13 @@ def split_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_access_time(lines: DataFrame) -> DataFrame:
+    """Add the `access_time` that each line states, or null. The rest of the line is neither split nor checked."""
+    timed = lines.withColumn("_seconds", F.substring_index(F.substring_index("line", "|", 2), "|", -1))
+    access_time = F.when(F.col("_seconds").rlike(_EPOCH_SECONDS), _epoch_ms("_seconds"))
+    return timed.withColumn("access_time", access_time).drop("_seconds")
+
+
 def read_requests(lines: DataFrame) -> DataFrame:
     """As `split_lines`, adding the tidy `query` and rejecting lines with a bad escape in it."""
     tidied = F.col("_tidied")

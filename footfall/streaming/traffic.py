@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import count_events
 from footfall.functions.sketches import distinct_sketch
-from footfall.functions.time import HOUR_MS, UTC, midnight_ms
+from footfall.functions.time import HOUR_MS, UTC, day_of, midnight_ms
 from footfall.operators.geo import AddressRules
-from footfall.operators.parsing import decode_events
+from footfall.operators.parsing import decode_events, with_access_time
 from footfall.operators.traffic import at_all_levels
 from footfall.runtime import cached, concurrently
 from footfall.sources.feeds import unite
@@ -58,10 +58,15 @@ class DayClosing:
         """The same lines, with a watermark on `arrival` for each feed.
 
         Spark goes by the lowest. It saves only that one, so after a restart it waits to hear from every feed.
+        Every branch scans the source, so unlisted feeds travel with the first one, without moving its watermark.
         """
-        feed = F.col("feed")
-        listed = [lines.where(feed == number).withWatermark("arrival", self.disorder) for number in set(self.feeds)]
-        return unite([*listed, lines.where(~feed.isin(list(self.feeds)))])
+        feed, branches = F.col("feed"), []
+        for position, number in enumerate(set(self.feeds)):
+            own = feed == number
+            carried = lines.where(own if position else own | ~feed.isin(list(self.feeds)))
+            progress = F.when(own, F.col("arrival")).otherwise(F.timestamp_millis(F.lit(0)))
+            branches.append(carried.withColumn("_progress", progress).withWatermark("_progress", self.disorder))
+        return unite(branches).drop("_progress") if branches else lines
 
 
 class CountryFlow(PublishingJob):
@@ -91,24 +96,43 @@ class CountryFlow(PublishingJob):
         sightings = counters.flow_sightings(
             self._under_each_group(punctual.withWatermark("closes_at", "0 seconds")), ["closes_at", *self.keys]
         )
-        events = self._events(self._closing.with_progress(lines)).select(
-            *LATE_EVENTS.schema.names, (F.col("arrival") >= closes_at).alias("received_late")
+        # Any line may find its day gone, so all are passed on. They stay text, and `publish` decodes the late ones.
+        timed = with_access_time(self._closing.with_progress(lines))
+        undecoded = timed.withColumn("event_date", day_of("access_time", self._zone)).select(
+            "event_date", "received_ms", "line", (F.col("arrival") >= closes_at).alias("received_late")
         )
-        return sightings.drop("closes_at").unionByName(events, allowMissingColumns=True)
+        return sightings.drop("closes_at").unionByName(undecoded, allowMissingColumns=True)
 
     def publish(self, rows: DataFrame, batch: int) -> None:
         if not self._closing:
             self._apply(self._changes(rows, is_late=F.lit(False)), batch)
             return
+        is_sighting, in_time = F.col("kind").isNotNull(), F.col("received_late").eqNullSafe(False)
+        replayed = self.late_events.has_applied(batch)
         with cached(rows):
-            is_event = F.col("received_late").isNotNull()
-            sightings = rows.where(~is_event)
-            # The aggregation ignores a day whose state is gone, so such a day has events but no sightings.
-            counted_days = partition_values(sightings, "event_date")
-            late = rows.where(is_event & (F.col("received_late") | ~F.col("event_date").isin(counted_days)))
-            if not self.late_events.has_applied(batch) and late.count():
-                self.late_events.append(late, batch)
-            self._apply(self._changes(sightings.unionByName(self._under_each_group(late)), is_late=is_event), batch)
+            sightings = rows.where(is_sighting)
+            # The aggregation ignores a day whose state is gone, so such a day has lines but no sightings.
+            days = (
+                rows.dropna(subset="event_date")
+                .groupBy("event_date")
+                .agg(F.bool_or(is_sighting).alias("counted"), F.bool_and(is_sighting | in_time).alias("all_in_time"))
+                .collect()
+            )
+            if not days:
+                return
+            if all(day.counted and day.all_in_time for day in days):
+                self._apply(self._changes(sightings, is_late=F.lit(False)), batch)
+                return
+
+            was_counted = in_time & F.col("event_date").isin([day.event_date for day in days if day.counted])
+            uncounted = rows.where(~is_sighting & ~was_counted).select("received_ms", "line")
+            with cached(self._events(uncounted).select(*LATE_EVENTS.schema.names)) as events:
+                # An event without a time of arrival is neither punctual nor late; it only gives its group a row.
+                is_late = F.col("received_ms").isNotNull()
+                if not replayed:
+                    self.late_events.append(events.where(is_late), batch)
+                grouped = self._under_each_group(events.where(is_late)).unionByName(events.where(~is_late))
+                self._apply(self._changes(sightings.unionByName(grouped, allowMissingColumns=True), is_late), batch)
 
     def result(self) -> DataFrame:
         return self._totals.read() if self._closing else self._totals.read().drop("late_events")
