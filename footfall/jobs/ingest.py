@@ -57,9 +57,9 @@ def ingest_days(
     checked, found = materialize_measured(
         lines.select(
             "log_day", "reject_reason", F.when(rejected, F.col("line")).alias("line"), "ip", "access_time", "query"
-        ),
+        ).withColumn("event_date", F.when(~rejected, day_of("access_time", zone))),
         "checked-lines",
-        event_days=F.collect_set(F.when(~rejected, day_of("access_time", zone))),
+        event_days=F.collect_set("event_date"),
         **audit_counts(),
     )
     report = IngestReport(
@@ -72,7 +72,8 @@ def ingest_days(
 
     beacons = parsing.with_event_columns(parsing.accepted(checked), zone)
     events = stored_form(distinct_requests(beacons, report.output_count), rules, zone)
-    keys = beacons.select(*EVENT_KEY, "event_date").distinct()
+    # With the day as it was stored, the merge's filter on it reaches the files and skips the other days' lines.
+    keys = parsing.with_event_key(parsing.accepted(checked)).select(*EVENT_KEY, "event_date").distinct()
     concurrently(
         warehouse.spark,
         lambda: store.merge(events, keys, report.event_days),

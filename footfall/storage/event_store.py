@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from footfall.files import Files
@@ -62,36 +62,39 @@ class EventStore:
         find the events that are replaced. A day without any is just added to, and one that already holds its events
         just as they are is left alone, so a rerun writes nothing. The others are copied without the replaced events.
         """
-        stored_days = set(self.table.partitions())
-        keys = keys.where(F.col("event_date").isin([day for day in days if str(day) in stored_days]))
-        replaced, found = materialize_measured(
-            self.table.read(days).select(*EVENT_KEY, "event_date").join(keys, list(EVENT_KEY), "left_semi"),
-            "replaced-events",
-            days=F.collect_set("event_date"),
-        )
-        unchanged = self._unchanged_days(events, keys.join(replaced, list(EVENT_KEY), "left_anti"), set(found["days"]))
+        replaced, matched_days, grown_days = self._match(keys, days)
+        unchanged = self._unchanged_days(events, matched_days - grown_days)
         if unchanged.issuperset(days):
             return
-        rewritten = set(found["days"]) - unchanged
+        rewritten = matched_days - unchanged
         kept = self.table.read(rewritten).join(replaced, list(EVENT_KEY), "left_anti")
         changed = EVENTS.conform(events).where(~F.col("event_date").isin(unchanged))
         self.table.append(kept.unionByName(changed), dropping=rewritten)
 
-    def _unchanged_days(self, events: DataFrame, new_keys: DataFrame, days: set[date]) -> set[date]:
-        """Those of `days` that get no new key, and whose `events` equal the stored ones in a digest of all columns."""
+    def _match(self, keys: DataFrame, days: Collection[date]) -> tuple[DataFrame, set[date], set[date]]:
+        """From one join: those of `keys` that are stored, their days, and the stored days that get a new key."""
+        stored_days, stored_on, new_keys = set(self.table.partitions()), F.col("stored_on"), Observation()
+        matches = (
+            keys.where(F.col("event_date").isin([day for day in days if str(day) in stored_days]))
+            .join(self.table.read(days).selectExpr(*EVENT_KEY, "event_date AS stored_on"), list(EVENT_KEY), "left")
+            .observe(new_keys, F.collect_set(F.when(stored_on.isNull(), F.col("event_date"))).alias("days"))
+        )
+        replaced, found = materialize_measured(
+            matches.where(stored_on.isNotNull()).drop("event_date"), "replaced-events", days=F.collect_set(stored_on)
+        )
+        return replaced.select(*EVENT_KEY), set(found["days"]), set(new_keys.get["days"])
 
-        def on_days(rows: DataFrame) -> DataFrame:
-            return rows.where(F.col("event_date").isin(days))
+    def _unchanged_days(self, events: DataFrame, days: set[date]) -> set[date]:
+        """Those of `days` whose `events` equal the stored ones in a digest of all columns."""
 
         def digests(rows: DataFrame) -> DataFrame:
             return rows.select(*EVENT_KEY, "event_date", F.xxhash64(F.to_json(F.struct("*"))).alias("digest"))
 
-        if days:
-            days = days.difference(partition_values(on_days(new_keys), "event_date"))
-        if days:
-            arriving, stored = digests(on_days(EVENTS.conform(events))), digests(self.table.read(days))
-            days = days.difference(partition_values(arriving.join(stored, stored.columns, "left_anti"), "event_date"))
-        return days
+        if not days:
+            return days
+        arriving = digests(EVENTS.conform(events).where(F.col("event_date").isin(days)))
+        stored = digests(self.table.read(days))
+        return days.difference(partition_values(arriving.join(stored, stored.columns, "left_anti"), "event_date"))
 
 
 def distinct_requests(events: DataFrame, count: int) -> DataFrame:

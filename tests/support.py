@@ -129,6 +129,15 @@ def shuffled_bytes(spark: SparkSession) -> int:
     return context.statusStore().executorList(True).head().totalShuffleWrite()
 
 
+def rows_read(spark: SparkSession) -> dict[int, int]:
+    """The rows that each recent stage of a local session has read from files, by the stage's id."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+    return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+
+
 def write_data_folder(folder: Path, **tables) -> str:
     """Write every input table to `folder`; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -1,11 +1,24 @@
-"""What the daily ingest shuffles and writes."""
+"""What the daily ingest reads, shuffles and writes. All log lines are made up for the tests."""
 
 from datetime import date
 
+from footfall.functions.time import DAY_MS
 from footfall.jobs.ingest import ingest_days
 from footfall.sources.logs import read_day_logs, write_day_logs
 from footfall.storage.event_store import EventStore
-from tests.support import T0, beacon, filler, frame, rows_of, rule_line, rules_of, shuffled_bytes
+from tests.support import (
+    T0,
+    beacon,
+    event,
+    events_frame,
+    filler,
+    frame,
+    rows_of,
+    rows_read,
+    rule_line,
+    rules_of,
+    shuffled_bytes,
+)
 
 DAY = date(2024, 12, 1)
 
@@ -24,6 +37,33 @@ def test_requests_are_shuffled_once(spark, warehouse, tmp_path):
     assert rows_of(EventStore(warehouse).read(), "access_time", "url") == expected
 
 
+def test_only_the_lines_of_stored_days_are_read_to_match_keys(spark, warehouse, tmp_path):
+    store, root, rules = EventStore(warehouse), str(tmp_path / "logs"), rules_of(spark)
+    store.replace_days(events_frame(spark, [event(0), event(1)]))
+    new_day = [(date(2024, 12, 2), beacon(DAY_MS + n)) for n in range(1000)]
+    lines = frame(spark, "log_day date, line string", [(DAY, beacon(1)), (DAY, beacon(2)), *new_day])
+    days, before = write_day_logs(lines, root, "all"), rows_read(spark)
+
+    ingest_days(warehouse, root, days, rules)
+
+    # One pass checks the text, one finds the ranges of time, and one deals the requests out to them.
+    assert sum(rows for stage, rows in rows_read(spark).items() if stage not in before) < 3.5 * len(new_day)
+    assert store.read().count() == 3 + len(new_day)
+
+
+def test_repeated_and_null_keys_are_replaced_only_by_a_match(spark, warehouse, tmp_path):
+    store, rules = EventStore(warehouse), rules_of(spark)
+    store.replace_days(events_frame(spark, [event(0, gid="old"), event(0, uid=None), event(1, gid="stays")] * 2))
+    lines = [beacon(0, gid="new"), beacon(0, gid="new"), beacon(0, uid=None), None]
+    expected = [(T0, None, None)] * 2 + [(T0, "u", "new")] + [(T0 + 1, "u", "stays")] * 2
+
+    ingest_days(warehouse, str(tmp_path / "first"), day_folder(spark, tmp_path / "first", lines), rules)
+    assert rows_of(store.read(), "access_time", "uid", "gid") == expected
+
+    ingest_days(warehouse, str(tmp_path / "more"), day_folder(spark, tmp_path / "more", [*lines, beacon(2)]), rules)
+    assert rows_of(store.read(), "access_time", "uid", "gid") == [*expected, (T0 + 2, "u", None)]
+
+
 def test_day_folders_are_compressed_and_read_back_whole(spark, tmp_path):
     lines = [beacon(n) for n in range(5000)]
     days = day_folder(spark, tmp_path, [*lines, None])
