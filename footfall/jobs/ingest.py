@@ -13,7 +13,7 @@ from footfall.functions.time import UTC, day_of
 from footfall.operators import parsing
 from footfall.operators.geo import AddressRules
 from footfall.operators.quality import AUDIT_COLUMNS, audit_counts
-from footfall.runtime import concurrently, materialize_measured
+from footfall.runtime import concurrently, materialize_measured, moved_to, session_with
 from footfall.sources.logs import parse_days, read_day_logs
 from footfall.storage.event_store import EventStore, distinct_requests, stored_form
 from footfall.storage.schemas import REJECTED_LINES
@@ -22,6 +22,9 @@ from footfall.vocabulary import EVENT_KEY
 
 log = logging.getLogger(__name__)
 
+# A task writes accepted and rejected lines side by side. Spark would sort them first if its open files reached this.
+_CHECK_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -48,7 +51,8 @@ def ingest_days(
     folders. The store changes in one commit, and loading the same days again leaves it as it is.
     """
     days = parse_days(days)
-    lines = parsing.check_lines(read_day_logs(warehouse.spark, log_root, days, log_format))
+    checking = session_with(warehouse.spark, _CHECK_SETTINGS)
+    lines = parsing.check_lines(read_day_logs(checking, log_root, days, log_format))
     store = EventStore(warehouse)
     store.claim_zone(zone)
     rejected = F.col("reject_reason").isNotNull()
@@ -57,8 +61,9 @@ def ingest_days(
     checked, found = materialize_measured(
         lines.select(
             "log_day", "reject_reason", F.when(rejected, F.col("line")).alias("line"), "ip", "access_time", "query"
-        ).withColumn("event_date", F.when(~rejected, day_of("access_time", zone))),
+        ).withColumns({"event_date": F.when(~rejected, day_of("access_time", zone)), "rejected": rejected}),
         "checked-lines",
+        partition_by="rejected",
         event_days=F.collect_set("event_date"),
         **audit_counts(),
     )
@@ -70,14 +75,16 @@ def ingest_days(
         event_days=sorted(found["event_days"]),
     )
 
-    beacons = parsing.with_event_columns(parsing.accepted(checked), zone)
+    checked = moved_to(checked, warehouse.spark)
+    requests = parsing.accepted(checked.where("NOT rejected"))
+    beacons = parsing.with_event_columns(requests, zone)
     events = stored_form(distinct_requests(beacons, report.output_count), rules, zone)
     # With the day as it was stored, the merge's filter on it reaches the files and skips the other days' lines.
-    keys = parsing.with_event_key(parsing.accepted(checked)).select(*EVENT_KEY, "event_date").distinct()
+    keys = parsing.with_event_key(requests).select(*EVENT_KEY, "event_date").distinct()
     concurrently(
         warehouse.spark,
         lambda: store.merge(events, keys, report.event_days),
-        lambda: warehouse.table(REJECTED_LINES).replace(checked.where(rejected), days),
+        lambda: warehouse.table(REJECTED_LINES).replace(checked.where("rejected"), days),
     )
     log.info("lines: %(input_count)d read, %(rejected_count)d rejected, %(output_count)d loaded", found)
     return report

@@ -65,18 +65,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.new_folder(run_folder, f"{label}-")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Write `rows` to the scratch space and read them back.
 
     This cuts the lineage in a way that survives lost executors. Unlike a cache it also gives the
-    optimiser the true size, and lets each later reader fetch only its own columns.
+    optimiser the true size, and lets each later reader fetch only its own columns. A reader that filters
+    on the column `partition_by` also fetches only its own rows.
     """
     spark = rows.sparkSession
     files, run_folder = _run_folder(spark, _shared_folder(spark))
     path = files.new_folder(run_folder, f"{label}-")
     if removals := _REMOVALS.get():
         removals.callback(files.discard, path)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -95,11 +96,13 @@ def materialize_outcome(compute: Callable[[], DataFrame], label: str) -> DataFra
         return materialize(rows, label)
 
 
-def materialize_measured(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, label: str, partition_by: str | None = None, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate the aggregates in `metrics` during the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-    return materialize(observed, label), observation.get
+    return materialize(observed, label, partition_by), observation.get
 
 
 @contextmanager

@@ -2,10 +2,13 @@
 
 from datetime import date
 
+import pytest
+
 from footfall.functions.time import DAY_MS
 from footfall.jobs.ingest import ingest_days
 from footfall.sources.logs import read_day_logs, write_day_logs
 from footfall.storage.event_store import EventStore
+from footfall.storage.schemas import REJECTED_LINES
 from tests.support import (
     T0,
     beacon,
@@ -64,6 +67,32 @@ def test_repeated_and_null_keys_are_replaced_only_by_a_match(spark, warehouse, t
     assert rows_of(store.read(), "access_time", "uid", "gid") == [*expected, (T0 + 2, "u", None)]
 
 
+def test_rejected_and_accepted_lines_are_read_back_without_each_other(spark, warehouse, tmp_path):
+    lines = [beacon(n) if n % 2 else f"garbage {n}" for n in range(1000)]
+    days, rules = day_folder(spark, tmp_path / "logs", lines), rules_of(spark)
+    before = rows_read(spark)
+
+    ingest_days(warehouse, str(tmp_path / "logs"), days, rules)
+
+    # All of the text, the accepted half twice, and the rejected half once.
+    assert sum(rows for stage, rows in rows_read(spark).items() if stage not in before) <= 1000 + 2 * 500 + 500
+    assert rows_of(warehouse.table(REJECTED_LINES).read(), "line") == sorted((line,) for line in lines[::2])
+    assert EventStore(warehouse).read().count() == 500
+
+
+@pytest.mark.parametrize("text, reasons", [("", []), ("\nx\nx\n", ["blank", "field_count", "field_count"])])
+def test_a_day_without_events_is_still_accounted_for(spark, warehouse, tmp_path, text, reasons):
+    folder = tmp_path / "logs/2024/12/01"
+    folder.mkdir(parents=True)
+    (folder / "access.log").write_text(text)
+
+    report = ingest_days(warehouse, str(tmp_path / "logs"), [DAY], rules_of(spark))
+
+    assert (report.input_count, report.rejected_count, report.event_days) == (len(reasons), len(reasons), [])
+    assert rows_of(warehouse.table(REJECTED_LINES).read(), "reject_reason") == [(reason,) for reason in reasons]
+    assert EventStore(warehouse).read().isEmpty()
+
+
 def test_day_folders_are_compressed_and_read_back_whole(spark, tmp_path):
     lines = [beacon(n) for n in range(5000)]
     days = day_folder(spark, tmp_path, [*lines, None])
